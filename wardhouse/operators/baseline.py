@@ -34,7 +34,11 @@ class AnomalyRule:
     def baseline(self, value: str, series: WindowSpec) -> Column:
         """A struct of the earlier values' `size`, `mean` and sample `stddev`."""
         earlier = series.rowsBetween(-self.window_runs, -1)
-        statistics = F.struct(*[f(value).over(earlier) for f in (F.count, F.avg, F.stddev_samp)])
+        # Doubles lose their last digits when summed, which shows in the z-score of a nearly flat
+        # series. Their single-precision heads add up exactly, and the tiny remainders almost so.
+        head = f"double(float({value}))"
+        mean = F.expr(f"avg({head})").over(earlier) + F.expr(f"avg({value} - {head})").over(earlier)
+        statistics = F.struct(F.count(value).over(earlier), mean, F.stddev(value).over(earlier))
         return statistics.cast("struct<size int, mean double, stddev double>")
 
     def z_score(self, value: str, baseline: str) -> Column:
