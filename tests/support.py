@@ -7,6 +7,7 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardhouse.sources.tables import StoredTable
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -59,6 +62,22 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_after_write(label: str, count: int = 1) -> Iterator[None]:
+    """Make a job fail right after it has finished `count` table writes under `label`."""
+    write, written = StoredTable._write, []
+
+    def write_then_stop(self, rows, path):
+        write(self, rows, path)
+        if path.endswith(label):
+            written.append(path)
+            if len(written) == count:
+                raise RuntimeError("stopped")
+
+    with patch.object(StoredTable, "_write", write_then_stop):
+        yield
+
+
 def duckdb_over(folder: str):
     """A DuckDB connection with a view for each Parquet file or folder in `folder`."""
     connection = duckdb.connect()

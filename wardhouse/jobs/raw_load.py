@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.jobs.store import Store
 from wardhouse.operators.checks import Tables
-from wardhouse.operators.keyed import union_named
+from wardhouse.operators.keyed import union_named, with_match
 from wardhouse.operators.upsert import upsert, upsert_counts
 from wardhouse.session import concurrently
 from wardhouse.sources.database import Database
@@ -72,10 +72,6 @@ def merge_staged(store: Store, table: SourceTable, strict: bool = False) -> list
     waiting = sorted(store.staging.extracts(table.name).keys() - set(finished))
     if not waiting:
         return []
-    if finished and waiting[0] < finished[-1]:
-        raise ValueError(
-            f"{table.name}: the extract of {waiting[0]} would overwrite that of {finished[-1]}"
-        )
     raw = store.raw(table)
     target = raw.read()
     source = extracts.with_raw_types(store.staging.read(table.name, waiting), table, strict)
@@ -85,6 +81,10 @@ def merge_staged(store: Store, table: SourceTable, strict: bool = False) -> list
             "rows_before": F.lit(target.count() if raw.exists() else 0).cast("bigint"),
         }
     )
+    if finished and waiting[0] < finished[-1]:
+        # An extract came late. Stored rows from newer ones compete again, so it can't undo them.
+        newer = target.where(F.col("extract_date") > waiting[0])
+        source = source.unionByName(with_match(newer, source, table.raw_key))
     merged = upsert(target, source, table.raw_key, EXTRACT_ORDER, extracts.AUDIT_NAMES)
     log = raw.log(LOAD_LOG).unionByName(counts)
     raw.replace(merged.drop("merge_action"), f"through-{waiting[-1]}", log)

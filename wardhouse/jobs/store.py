@@ -74,7 +74,7 @@ class Store:
 
     def raw(self, table: SourceTable) -> StoredTable:
         """A raw table. It is read with the full layout, so absent audit columns appear as nulls."""
-        return self.table(f"raw/{table.name}", raw_schema(table))
+        return self.table(f"raw/{table.name}", raw_schema(table), keys=table.raw_key)
 
     def mart(self, name: str) -> StoredTable:
         return self.table(f"marts/{name}")

@@ -31,7 +31,7 @@ def raw_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_load.stage_extracts(store, ORDERS, orders)
     restarted = Store(spark, store.root)
     raw_load.merge_staged(restarted, ORDERS)
-    return lower_case(restarted.raw(ORDERS).read())
+    return lower_case(restarted.raw(ORDERS).read().drop(*EXTRACT_ORDER))
 
 
 def raw_lineitem_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

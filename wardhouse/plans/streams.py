@@ -18,7 +18,7 @@ def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = inputs.new_store()
     loading.start_raw_upsert(store, CUSTOMER, replay(inputs.extract(CUSTOMER))).awaitTermination()
-    return lower_case(loading.streamed_raw_table(store, CUSTOMER).read().drop(*EXTRACT_ORDER))
+    return lower_case(store.raw(CUSTOMER).read().drop(*EXTRACT_ORDER))
 
 
 def stream_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every Column makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Graph loops and micro-batches run the same stages again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

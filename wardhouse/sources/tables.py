@@ -114,10 +114,10 @@ class StoredTable:
 
     def log(self, schema: str) -> DataFrame:
         """The newest log that was stored together with the table."""
-        for write in reversed(self.writes()):
-            if write.is_full and Folder(self.spark, f"{write.path}.log").exists():
-                return self.spark.read.schema(schema).parquet(f"{write.path}.log")
-        return empty_table(self.spark, schema)
+        logged = self._logged_write()
+        if logged is None:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(f"{logged.path}.log")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add a batch of rows, creating the table if it is absent."""
@@ -136,9 +136,14 @@ class StoredTable:
         self.append(rows, label)
 
     def superseded(self) -> list[str]:
-        """The folders that `read` no longer needs. They also record their labels as done."""
+        """The folders that `read` and `log` no longer need. Their labels go with them."""
         full, batches = self._current()
-        return [write.path for write in self.writes() if write != full and write not in batches]
+        needed = {full, *batches, self._logged_write()}
+        return [write.path for write in self.writes() if write not in needed]
+
+    def _logged_write(self) -> Write | None:
+        logs = set(map(self.folder.child, self.folder.names()))
+        return next((w for w in reversed(self.writes()) if f"{w.path}.log" in logs), None)
 
     def _current(self) -> tuple[Write | None, list[Write]]:
         full, batches = None, []

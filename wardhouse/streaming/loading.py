@@ -16,7 +16,7 @@ from wardhouse.sources.tables import StoredTable
 from wardhouse.streaming.batches import start
 from wardhouse.warehouse import extracts
 from wardhouse.warehouse.rules import SOURCE_RULES
-from wardhouse.warehouse.tables import EXTRACT_COLUMNS, EXTRACT_ORDER, SourceTable
+from wardhouse.warehouse.tables import EXTRACT_ORDER, SourceTable
 
 # The running count that each kind of row check feeds.
 CHECK_COUNTS = {
@@ -26,21 +26,15 @@ CHECK_COUNTS = {
 }
 
 
-def streamed_raw_table(store: Store, table: SourceTable) -> StoredTable:
-    """The raw table that a stream feeds. Each row also records the source row that it came from."""
-    schema = f"{extracts.raw_schema(table)}, {EXTRACT_COLUMNS}"
-    return store.table(f"streams/upsert_{table.name}/rows", schema, keys=table.raw_key)
-
-
 def start_raw_upsert(
     store: Store, table: SourceTable, source_rows: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert extracted rows into `streamed_raw_table`, in whatever order they arrive.
+    """Upsert extracted rows into the raw table, in whatever order they arrive.
 
     A late row never overwrites a newer one, though it does move the key's load time back.
     Each batch writes only the keys that it touches.
     """
-    raw = streamed_raw_table(store, table)
+    raw = store.raw(table)
 
     def merge(rows: DataFrame, label: str) -> None:
         touched = with_match(raw.read(), rows, table.raw_key)

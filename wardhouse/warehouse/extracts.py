@@ -13,14 +13,13 @@ from wardhouse.operators.layout import NewColumn, cast_columns
 from wardhouse.operators.upsert import merged_rows
 from wardhouse.sources.csv_files import csv_columns, read_csv
 from wardhouse.sources.database import Database
-from wardhouse.warehouse.tables import EXTRACT_ORDER, SOURCE_TABLES, SourceTable
+from wardhouse.warehouse.tables import EXTRACT_COLUMNS, EXTRACT_ORDER, SOURCE_TABLES, SourceTable
 
 SOURCE_SYSTEM = "postgres"
 
 # When a raw row was first loaded, and from where. Updates leave both alone.
 AUDIT_COLUMNS = (NewColumn("_LOADED_AT", "timestamp_ntz"), NewColumn("_SOURCE", "string"))
 AUDIT_NAMES = [column.name for column in AUDIT_COLUMNS]
-AUDIT_SCHEMA = ", ".join(f"{column.name} {column.data_type}" for column in AUDIT_COLUMNS)
 
 
 def read_csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -80,5 +79,7 @@ def raw_rows(extracts: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def raw_schema(table: SourceTable) -> str:
-    columns = (f"{field.raw_name} {field.data_type}" for field in table.fields)
-    return ", ".join([*columns, AUDIT_SCHEMA])
+    """The business and audit columns, then the extracted row that the values last came from."""
+    business = (f"{field.raw_name} {field.data_type}" for field in table.fields)
+    audit = (f"{column.name} {column.data_type}" for column in AUDIT_COLUMNS)
+    return ", ".join([*business, *audit, EXTRACT_COLUMNS])
