@@ -70,8 +70,7 @@ def test_an_incident_marks_only_the_first_run_within_a_day(spark):
     runs = history(spark, "row_count", {"m": [1, 1, 1]})
     began = [START - timedelta(hours=24, microseconds=1), START + timedelta(1), START + timedelta(3)]
     incidents = [{"incident_id": "z" + str(at), "affected_model": "M", "injected_at": at} for at in began]
-    labelled = anomalies.label_faulty_runs(runs, table(spark, schemas.INCIDENTS, incidents))
-    assert rows_of(labelled, "metric_id", "is_faulty") == [("m-00", False), ("m-01", True), ("m-02", False)]
+    assert rows_of(anomalies.faulty_runs(runs, table(spark, schemas.INCIDENTS, incidents))) == [("m-01",)]
 
 
 def test_freshness_at_its_boundaries(spark):

@@ -47,6 +47,13 @@ def test_sliced_series_equal_the_plain_window(spark, series, slice_rows):
         assert rows_of(sliced) == rows_of(neighbours(series, plain))
 
 
+def test_all_series_are_sliced_when_the_long_ones_are_too_many_to_list(spark, series, monkeypatch):
+    monkeypatch.setattr("wardhouse.operators.series.MAX_LISTED_SERIES", 1)
+    with settings(spark, {SLICE_ROWS_SETTING: 20}):
+        sliced = over_series(series, ["k"], ORDER, neighbours, before=7, after=2)
+    assert rows_of(sliced) == rows_of(neighbours(series, Window.partitionBy("k").orderBy(*ORDER)))
+
+
 def test_no_window_holds_more_than_a_slice_and_its_borrowed_rows(spark, series):
     def window_size(rows, window):
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -42,12 +42,11 @@ def labelled_runs(history: DataFrame, incidents: DataFrame) -> DataFrame:
         timed = runs.withColumn("hours_since_last_run", gap)
         return anomalies.with_volume_scores(anomalies.with_null_scores(timed, series), series)
 
-    runs = anomalies.label_faulty_runs(
-        history.select(*MODEL, *RUN_ORDER, "row_count", "max_null_rate"),
-        incidents.where("incident_type IN ('volume_anomaly', 'null_surge')"),
-    )
+    runs = anomalies.as_runs(history).select(*MODEL, *RUN_ORDER, "row_count", "max_null_rate")
     reach = max(VOLUME_RULE.window_runs, NULL_RULE.window_runs)
-    return over_series(runs, MODEL, RUN_ORDER, with_signals, before=reach)
+    scored = over_series(runs, MODEL, RUN_ORDER, with_signals, before=reach)
+    faults = incidents.where("incident_type IN ('volume_anomaly', 'null_surge')")
+    return anomalies.with_fault_label(scored, anomalies.faulty_runs(history, faults))
 
 
 def train_fault_model(runs: DataFrame) -> LinearModel:

@@ -211,28 +211,33 @@ def hourly_volumes(
     return with_volume_scores(filled.agg(F.expr("sum(row_count) AS row_count")), series, rule)
 
 
-def label_faulty_runs(runs: DataFrame, incidents: DataFrame, within_hours: int = 24) -> DataFrame:
-    """Add `is_faulty`: the run is its model's first since an incident began, and came in time.
+def faulty_runs(history: DataFrame, incidents: DataFrame, within_hours: int = 24) -> DataFrame:
+    """The `metric_id` of each run that is its model's first since an incident began, and in time.
 
     Incidents and runs are merged into one timeline instead of being joined. A run is faulty
     exactly if the entry just before it is a recent enough incident.
     """
 
-    def with_label(entries: DataFrame, timeline: WindowSpec) -> DataFrame:
-        return entries.withColumn("_deadline", F.lag("_deadline").over(timeline))
+    def with_deadline(entries: DataFrame, timeline: WindowSpec) -> DataFrame:
+        return entries.withColumn("deadline", F.lag("deadline").over(timeline))
 
     faults = incidents.selectExpr(
         "upper(affected_model) AS model_name",
         "injected_at AS collected_at",
         "incident_id AS metric_id",
-        "false AS _is_run",
-        f"injected_at + INTERVAL {within_hours} HOURS AS _deadline",
+        "false AS is_run",
+        f"injected_at + INTERVAL {within_hours} HOURS AS deadline",
     )
-    entries = as_runs(runs).selectExpr("*", "true AS _is_run")
-    entries = entries.unionByName(faults, allowMissingColumns=True)
-    order = ["collected_at", "_is_run", "metric_id"]
-    labelled = over_series(entries, MODEL, order, with_label, before=1).where("_is_run")
-    return labelled.selectExpr(*runs.columns, "(collected_at <= _deadline) IS TRUE AS is_faulty")
+    runs = as_runs(history).selectExpr(*MODEL, *RUN_ORDER, "true AS is_run")
+    entries = runs.unionByName(faults, allowMissingColumns=True)
+    timeline = over_series(entries, MODEL, ["collected_at", "is_run", "metric_id"], with_deadline, before=1)
+    return timeline.where("is_run AND collected_at <= deadline").select("metric_id")
+
+
+def with_fault_label(runs: DataFrame, faulty: DataFrame) -> DataFrame:
+    """Add `is_faulty`: whether the run is one of `faulty_runs`."""
+    labels = materialize(faulty).selectExpr("metric_id", "true AS is_faulty")
+    return runs.join(labels, "metric_id", "left").fillna({"is_faulty": False})
 
 
 def backtest_volume_rule(
@@ -249,10 +254,9 @@ def backtest_volume_rule(
             {f"last_{size}": rule.baseline("row_count", series) for size, rule in by_window.items()}
         )
 
-    runs = label_faulty_runs(
-        history.select(*MODEL, *RUN_ORDER, "row_count"),
-        incidents.where("incident_type = 'volume_anomaly'"),
-    )
+    runs = as_runs(history).select(*MODEL, *RUN_ORDER, "row_count")
+    scored = over_series(runs, MODEL, RUN_ORDER, with_baselines, before=max(windows))
+    faulty = faulty_runs(history, incidents.where("incident_type = 'volume_anomaly'"))
     rules = [replace(VOLUME_RULE, window_runs=w, threshold=t) for w in windows for t in thresholds]
     alarms = {
         f"alarm_{number}": rule.is_anomaly("row_count", f"last_{rule.window_runs}")
@@ -266,8 +270,7 @@ def backtest_volume_rule(
         for alarm, rule in zip(alarms, rules)
     )
     return (
-        over_series(runs, MODEL, RUN_ORDER, with_baselines, before=max(windows))
-        .withColumns(alarms)
+        with_fault_label(scored.withColumns(alarms), faulty)
         .selectExpr(f"inline(array({outcomes}))")
         .selectExpr(
             "*",

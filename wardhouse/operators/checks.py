@@ -91,12 +91,8 @@ def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def repeated_key_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`repeated_values`, with `version_count`: how many of the key's rows differ at all.
-
-    The keys are found first, so that only the rows of repeated keys are shuffled in full.
-    """
-    repeats = skew_join(rows, repeated_values(rows, keys).select(*keys), keys, "left_semi")
-    versions = repeats.groupBy(rows.columns).agg(F.expr("count(*) AS _copies"))
+    """`repeated_values`, with `version_count`: how many of the key's rows differ at all."""
+    versions = rows.dropna(subset=list(keys)).groupBy(rows.columns).agg(F.expr("count(*) AS _copies"))
     return versions.groupBy(*keys).agg(
         F.expr("sum(_copies) AS row_count"), F.expr("count(*) AS version_count")
     )

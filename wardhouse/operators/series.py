@@ -16,11 +16,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardhouse.operators.keyed import skew_join
 from wardhouse.session import materialize
 
 SLICE_ROWS_SETTING = "spark.wardhouse.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 50_000
+MAX_LISTED_SERIES = 1000
 
 Order = Sequence[Column | str]
 
@@ -93,25 +93,28 @@ def _split(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The numbered rows of the short series, and those of the long ones if there are any."""
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
-    # Structs compare their null fields as equal, so a null key is a series like any other.
-    tagged = rows.withColumn("_series", F.struct(*keys))
-    long_series = tagged.groupBy("_series").count().where(f"count > {_slice_rows(rows)}")
-    if long_series.isEmpty():
+    # Slicing is right for a series of any length. So it does no harm if a short series shares
+    # its hash with a long one, or if all are sliced because the long ones are too many to list.
+    series = F.xxhash64(*keys)
+    sizes = rows.groupBy(series).count().where(f"count > {_slice_rows(rows)}")
+    long_series = [row[0] for row in sizes.take(MAX_LISTED_SERIES + 1)]
+    if not long_series:
         return rows.withColumn(position, number), None
-    long_series = materialize(long_series.select("_series"))
-    short = skew_join(tagged, long_series, ["_series"], "left_anti").withColumn(position, number)
-    long = _number_by_range(skew_join(tagged, long_series, ["_series"], "left_semi"), order, position)
-    return short.drop("_series"), long.drop("_series")
+    is_long = series.isin(long_series) if len(long_series) <= MAX_LISTED_SERIES else F.lit(True)
+    short = rows.where(~is_long).withColumn(position, number)
+    return short, _number_by_range(rows.where(is_long), keys, order, position)
 
 
-def _number_by_range(rows: DataFrame, order: Order, position: str) -> DataFrame:
+def _number_by_range(rows: DataFrame, keys: Sequence[str], order: Order, position: str) -> DataFrame:
     """A row's number is its offset in its sorted range plus its series' rows in earlier ranges."""
     # Range boundaries are sampled, so they are fixed on disk before the ranges are read twice.
     ranges = materialize(
-        rows.repartitionByRange("_series", *order)
-        .sortWithinPartitions("_series", *order)
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
     )
+    # Structs compare their null fields as equal, so a null key is a series like any other.
+    ranges = ranges.withColumn("_series", F.struct(*keys))
     offsets = (
         ranges.groupBy("_series", "_range")
         .agg(F.expr("count(*) AS size"), F.expr("max(_row) AS last_row"))
@@ -122,4 +125,4 @@ def _number_by_range(rows: DataFrame, order: Order, position: str) -> DataFrame:
         )
     )
     numbered = ranges.join(materialize(offsets), ["_series", "_range"])
-    return numbered.withColumn(position, F.expr("_row + _offset")).drop("_range", "_row", "_offset")
+    return numbered.select(*rows.columns, F.expr("_row + _offset").alias(position))
