@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.support import rows_of, table
-from wardhouse.jobs.incidents import apply_requests, raise_current_anomalies, raise_incidents
+from wardhouse.jobs.incidents import apply_requests, raise_current_anomalies, raise_incidents, submit_request
 from wardhouse.jobs.store import Store
 from wardhouse.operators import incident_reports as reports
 from wardhouse.operators.detections import link_detections
@@ -58,6 +58,18 @@ def test_requests_apply_in_turn_and_illegal_ones_are_handed_back(spark, store):
     ]
 
 
+def test_one_incident_can_be_walked_through_by_hand(store):
+    fields = {"incident_type": "sla_breach", "affected_model": "m", "severity": "low", "details": {"a": [1]}}
+    [created] = {submit_request(store, "create", NOW, **fields) for _ in range(2)}
+    with pytest.raises(ValueError, match="not_detected"):
+        submit_request(store, "resolve", NOW, incident_id=created)
+    with pytest.raises(TypeError, match="rank"):
+        submit_request(store, "detect", NOW, incident_id=created, rank=2)
+    submit_request(store, "detect", NOW, incident_id=created, rank_value=2)
+    state = rows_of(store.incidents.read(), "incident_id", "status", "blast_radius_rank", "incident_details")
+    assert state == [(created, "DETECTED", 2, '{"a":[1]}')] and re.fullmatch("INC-[0-9A-F]{12}", created)
+
+
 @pytest.mark.parametrize("stored_wins, severity, z_score", [(True, "LOW", 1.0), (False, "HIGH", 3.0)])
 def test_a_detection_takes_the_newest_undetected_incident(spark, tmp_path, stored_wins, severity, z_score):
     store = store_with(

@@ -17,6 +17,7 @@ FREE_COLUMNS = {
     "blast_radius_report": ["report_json"],
     "incident_details_merge": ["value_json"],
     "anomaly_incident_linking": ["incident_id"],
+    "drift_incident_linking": ["incident_id"],
 }
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")

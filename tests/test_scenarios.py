@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, data_dir, duckdb_over, rows_of, stop_after_write, table
 from wardhouse import cli
 from wardhouse.jobs.daily_run import run_daily
-from wardhouse.jobs.freshness_monitor import monitor_freshness
+from wardhouse.jobs.freshness_monitor import monitor_freshness, published_catalog
 from wardhouse.jobs.incidents import apply_requests
 from wardhouse.jobs.quality_monitor import monitor_quality
 from wardhouse.jobs.schema_registration import register_schemas
@@ -136,6 +136,8 @@ def test_the_commands_take_extracts_through_to_marts(spark, tmp_path, inputs):
         return cli.main([command, "--data", inputs.folder, "--store", str(tmp_path), *more])
 
     assert [run("init"), run("validate"), run("load")] == [0, 1, 0]
+    catalog = published_catalog(Store(spark, tmp_path)).selectExpr("model_name", "sla_hours", "last_altered IS NULL")
+    assert {("STG_ORDERS", 24, False), ("FACT_ORDERS", 24, True), ("DIM_PART", 48, True)} < set(rows_of(catalog))
     assert [run(command, "--run-at", "2025-04-01") for command in ("build", "requests")] == [1, 0]
     lines = Store(spark, tmp_path).mart("fact_lineitem").read()
     assert_matches_sql(lines.toArrow(), duckdb_over(inputs.folder), star_schema_sql.FACT_LINEITEM)

@@ -13,6 +13,7 @@ from wardhouse.operators import drift, narrative
 from wardhouse.operators.impact import RiskWeights, rank_blast_radius
 from wardhouse.operators.triage import triage_pages, triage_summaries
 from wardhouse.sources import catalog, schemas
+from wardhouse.sources.manifest_files import read_manifest_files
 
 NOW = datetime(2025, 4, 1)
 DRIFT = "model_name string, column_name string, change_type string, from_type string, to_type string, severity string"
@@ -87,6 +88,18 @@ def test_a_refresh_leaves_nothing_of_the_earlier_lineage(spark, store):
     assert rows_of(result.unreadable) == [(3, "p", NOW, 2, True)]
 
 
+def test_manifests_are_read_from_a_tree_of_files(spark, store, tmp_path):
+    node = {"resource_type": "model", "depends_on": {"nodes": ["a"]}}
+    document = json.dumps({"metadata": {"project_name": "shop"}, "nodes": {"b": node}}, indent=2)
+    # The second manifest is cut off on purpose; made up for the test.
+    for name, text in {"x/target/manifest.json": document, "y/manifest.json": "{", "y/notes.json": "{}"}.items():
+        (tmp_path / "builds" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "builds" / name).write_text(text)
+    result = refresh_lineage(store, read_manifest_files(spark, str(tmp_path / "builds")), NOW)
+    assert rows_of(result.edges) == [("shop", "a", "b", NOW)]
+    assert [row.project_name.endswith("/builds/y") for row in result.unreadable.collect()] == [True]
+
+
 def test_a_large_fragile_asset_outranks_a_nearer_clean_one(situation, triage):
     assert rows_of(triage.ranking, "risk_rank", "asset_node", "score", "risk_level") == [
         (1, "m.p.fragile", 8, "CRITICAL"),

@@ -14,6 +14,9 @@ from wardhouse.jobs.store import Store, run_label
 from wardhouse.operators.detections import freshness_detections
 from wardhouse.operators.freshness import check_freshness
 from wardhouse.operators.keyed import without_match
+from wardhouse.sources.files import storage_summary
+from wardhouse.sources.literals import literal_table
+from wardhouse.warehouse.models import MARTS, MODEL_NAMES, freshness_catalog, source_of
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,21 @@ def monitor_freshness(
     return FreshnessRun(stored, _errors(stored, store.incidents.read()))
 
 
+def published_catalog(store: Store) -> DataFrame:
+    """A catalog of the store's own models, which last changed when their files were written.
+
+    A view changes with its raw table. A model that was never built has no known change time.
+    """
+
+    def last_change(name: str) -> DataFrame:
+        writes = (store.mart(name) if name in MARTS else store.raw(source_of(name))).writes()
+        if not writes:
+            return literal_table(store.spark, [{}], "last_modified timestamp_ntz")
+        return storage_summary(store.spark, writes[-1].path).select("last_modified")
+
+    return freshness_catalog({name: last_change(name) for name in MODEL_NAMES})
+
+
 def _with_incidents(checks: DataFrame, links: DataFrame) -> DataFrame:
     filed = links.selectExpr(
         "model_name AS model_key", "matched_incident_id AS linked_incident_id", "incident_id"

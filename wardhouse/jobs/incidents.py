@@ -6,16 +6,21 @@ what was stored. A retry reuses those decisions, so it can't open or reject anyt
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from wardhouse.functions.times import as_utc
 from wardhouse.jobs.store import Store, run_label
 from wardhouse.operators import detections as findings
 from wardhouse.operators.anomalies import score_latest_runs
 from wardhouse.operators.incident_requests import changed_incidents, decide_requests
 from wardhouse.operators.keyed import with_match, without_match
+from wardhouse.sources.literals import literal_table
+from wardhouse.sources.schemas import INCIDENT_REQUESTS
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,26 @@ def apply_requests(store: Store, requests: DataFrame, label: str) -> RequestRun:
     return RequestRun(store.incidents.read(), decided.where("reason IS NOT NULL"))
 
 
+def submit_request(store: Store, request_type: str, requested_at: datetime, **fields: object) -> str:
+    """Apply a single request by hand and return its incident's id, or raise why it is refused.
+
+    `fields` are further columns of a request, with `details` as a dict. A create without an
+    `incident_id` is given one. Submitting the same request again changes nothing.
+    """
+    request = {"request_type": request_type, "requested_at": as_utc(requested_at).isoformat(), **fields}
+    unknown = request.keys() - set(store.requests.read().columns)
+    if unknown:
+        raise TypeError(f"A request has no {sorted(unknown)}")
+    digest = hashlib.sha256(json.dumps(request, sort_keys=True).encode()).hexdigest().upper()
+    request["request_id"] = int(digest[:15], 16)
+    if request_type == "create":
+        request.setdefault("incident_id", f"INC-{digest[:12]}")
+    rows = literal_table(store.spark, [request], INCIDENT_REQUESTS)
+    if refused := apply_requests(store, rows, f"manual-{digest[:15]}").rejected.first():
+        raise ValueError(f"Refused to {request_type} {refused.incident_id}: {refused.reason}")
+    return request["incident_id"]
+
+
 def raise_incidents(store: Store, detections: DataFrame, label: str, stored_wins: bool) -> DataFrame:
     """File new detections under incidents, store those as detected, and return the links."""
     if not store.detections.has(label):
@@ -53,8 +78,16 @@ def raise_incidents(store: Store, detections: DataFrame, label: str, stored_wins
 def raise_current_anomalies(store: Store, run_at: datetime) -> DataFrame:
     """Raise an incident for each anomaly in a model's latest measurement, and return them."""
     detections = findings.quality_detections(score_latest_runs(store.quality_metrics.read()))
-    label = run_label("anomalies", run_at)
+    return _raise_and_read(store, detections, run_label("anomalies", run_at))
+
+
+def raise_current_drift(store: Store, run_at: datetime) -> DataFrame:
+    """Raise an incident for each model whose latest schema breaks its baseline, and return them."""
+    detections = findings.drift_detections(store.schema_registry.read())
+    return _raise_and_read(store, detections, run_label("drift", run_at))
+
+
+def _raise_and_read(store: Store, detections: DataFrame, label: str) -> DataFrame:
     links = raise_incidents(store, detections, label, stored_wins=True)
-    return links.select("model_name", "matched_incident_id", "incident_id").join(
-        store.incidents.batch(label), "incident_id"
-    )
+    filed = links.select("model_name", "matched_incident_id", "incident_id")
+    return filed.join(store.incidents.batch(label), "incident_id")

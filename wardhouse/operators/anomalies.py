@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.times import hour_start
 from wardhouse.operators.baseline import NULL_RULE, VOLUME_RULE, AnomalyRule
-from wardhouse.operators.keyed import latest_per_key, top_per_key
+from wardhouse.operators.keyed import latest_per_key, top_per_key, without_nulls
 from wardhouse.operators.profile import per_column_nulls
 from wardhouse.operators.series import over_series
 from wardhouse.session import materialize
@@ -196,7 +196,7 @@ def hourly_volumes(
     first, so everything after that is bounded by the hours in the calendar.
     """
     counts = materialize(
-        events.dropna(subset=[group, time])
+        without_nulls(events, [group, time])
         .groupBy(group, hour_start(F.col(time)).alias("hour_start"))
         .agg(F.expr("count(*) AS row_count"))
     )

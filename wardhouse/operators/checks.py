@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.text import sql_string
 from wardhouse.functions.times import strict_date
-from wardhouse.operators.keyed import skew_join, top_per_key, union_all, without_match
+from wardhouse.operators.keyed import top_per_key, union_all, without_match, without_nulls
 from wardhouse.sources.literals import literal_table
 
 Tables = Mapping[str, DataFrame]
@@ -86,16 +86,17 @@ def row_violations(rows: DataFrame, checks: Sequence[RowCheck], keep: Sequence[s
 
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of `columns` that occur more than once, with their `row_count`. Nulls pass."""
-    counted = rows.dropna(subset=list(columns)).groupBy(*columns).agg(_row_count())
+    counted = without_nulls(rows, columns).groupBy(*columns).agg(_row_count())
     return counted.where("row_count > 1")
 
 
 def repeated_key_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`repeated_values`, with `version_count`: how many of the key's rows differ at all."""
-    versions = rows.dropna(subset=list(keys)).groupBy(rows.columns).agg(F.expr("count(*) AS _copies"))
-    return versions.groupBy(*keys).agg(
+    versions = without_nulls(rows, keys).groupBy(rows.columns).agg(F.expr("count(*) AS _copies"))
+    counted = versions.groupBy(*keys).agg(
         F.expr("sum(_copies) AS row_count"), F.expr("count(*) AS version_count")
     )
+    return counted.where("row_count > 1")
 
 
 def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[object]) -> DataFrame:
@@ -106,7 +107,7 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[object])
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """The rows of `child` whose non-null `column` is in no row of `parent`."""
     parent_keys = parent.selectExpr(f"{parent_column} AS {column}")
-    return without_match(child.dropna(subset=[column]), parent_keys, [column])
+    return without_match(without_nulls(child, [column]), parent_keys, [column])
 
 
 def broken_foreign_keys(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.json_objects import json_object, merge_objects
 from wardhouse.functions.text import derived_id
 from wardhouse.operators.baseline import NULL_RULE, VOLUME_RULE, AnomalyRule
+from wardhouse.operators.drift import schema_drift
 from wardhouse.operators.keyed import latest_per_key, top_per_key, union_all, with_match
 from wardhouse.session import materialize_measured
 
@@ -69,6 +70,21 @@ def freshness_detections(checks: DataFrame) -> DataFrame:
     return _detections(breaches, "'sla_breach'", "checked_at", evidence, known="override_incident_id")
 
 
+def drift_detections(registry: DataFrame) -> DataFrame:
+    """A CRITICAL detection for each model with breaking drift, as of its latest snapshot."""
+    breaking = (
+        schema_drift(registry, keep=["latest_at"])
+        .where("severity = 'HIGH'")
+        .groupBy(F.expr("upper(model_name) AS model_name"))
+        .agg(
+            F.expr("max(latest_at) AS latest_at"),
+            F.expr("sort_array(collect_set((column_name, change_type, from_type, to_type))) AS changes"),
+        )
+    )
+    evidence = json_object(changes="changes")
+    return _detections(breaking, "'schema_drift'", "latest_at", evidence, severity="CRITICAL")
+
+
 def link_detections(detections: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add `incident_id`: the newest undetected incident of that type and model, or an unused id.
 
@@ -128,6 +144,7 @@ def _detections(
     incident_type: str,
     detected_at: str,
     evidence: Column,
+    severity: str = "HIGH",
     z_score: str = "NULL",
     known: str = "NULL",
 ) -> DataFrame:
@@ -135,7 +152,7 @@ def _detections(
         "upper(model_name) AS model_name",
         f"{incident_type} AS incident_type",
         f"{detected_at} AS detected_at",
-        "'HIGH' AS severity",
+        f"'{severity}' AS severity",
         f"double({z_score}) AS z_score",
         "evidence",
         f"string({known}) AS matched_incident_id",

@@ -98,9 +98,33 @@ def schema_changes(before: str, after: str) -> Column:
             nvl2(old, 'HIGH', 'LOW') AS severity)))))""")
 
 
-def schema_drift(registry: DataFrame) -> DataFrame:
-    """One row per model and column that differs between its baseline and its latest snapshot."""
-    return _change_rows(baseline_and_latest(registry), ["model_name"], "baseline", "latest")
+def schema_drift(registry: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per model and column that differs between its baseline and its latest snapshot.
+
+    `keep` names further columns of `baseline_and_latest` to include.
+    """
+    return _change_rows(baseline_and_latest(registry), ["model_name", *keep], "baseline", "latest")
+
+
+def likely_renames(registry: DataFrame) -> DataFrame:
+    """The dropped columns whose place was taken by an added column of the same type.
+
+    Drift reports these as a drop and an add, but an alias downstream is enough to repair them.
+    """
+    pairs = baseline_and_latest(registry).where("baseline != latest")
+    return (
+        pairs.selectExpr("*", "posexplode(arrays_zip(baseline, latest))")
+        .where("""col.baseline.data_type = col.latest.data_type
+            AND NOT array_contains(latest.column_name, col.baseline.column_name)
+            AND NOT array_contains(baseline.column_name, col.latest.column_name)""")
+        .selectExpr(
+            "model_name",
+            "pos + 1 AS ordinal_position",
+            "col.baseline.column_name AS old_name",
+            "col.latest.column_name AS new_name",
+            "col.latest.data_type",
+        )
+    )
 
 
 def distinct_snapshots(registry: DataFrame) -> DataFrame:
@@ -164,4 +188,7 @@ def activity_by_day(registry: DataFrame) -> DataFrame:
 
 
 def _change_rows(pairs: DataFrame, keep: Sequence[str], before: str, after: str) -> DataFrame:
-    return pairs.where(f"{before} != {after}").select(*keep, F.inline(schema_changes(before, after)))
+    # The list is built in a step of its own: Spark 4.1 prunes the wrong column when a generator
+    # reads several fields of one nested column.
+    changed = pairs.where(f"{before} != {after}").select(*keep, schema_changes(before, after).alias("changes"))
+    return changed.select(*keep, F.inline("changes"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.operators.keyed import latest_per_key, skew_join
+from wardhouse.operators.keyed import latest_per_key, skew_join, without_nulls
 
 
 def version_changes(
@@ -28,9 +28,8 @@ def version_changes(
     Sightings are reduced to one per key and time on the map side, so the window over a key
     holds at most one row per snapshot.
     """
-    newest = latest_per_key(
-        sightings.dropna(subset=[key]), [key, "valid_from"], order or tracked
-    ).drop(*order)
+    keyed = without_nulls(sightings, [key])
+    newest = latest_per_key(keyed, [key, "valid_from"], order or tracked).drop(*order)
     columns = [name for name in newest.columns if name != "valid_from"] + ["valid_from"]
     timeline = Window.partitionBy(key).orderBy("valid_from")
     rows = newest.selectExpr(*columns, "false AS _stored")
@@ -52,12 +51,31 @@ def version_changes(
 def attach_version(rows: DataFrame, history: DataFrame, key: str, at: Column) -> DataFrame:
     """Add to each row the columns of its key's version that was valid at the time `at`.
 
-    They are null where there is none. Versions are looked up once per distinct key and time,
-    so the rows of a hot key are not each compared with all of its versions.
+    They are null where there is none. The distinct keys and times are merged with the versions
+    into one timeline per key, so no row is compared with all versions of its key. `at` should be
+    as coarse as the snapshots, such as a day, which bounds that timeline by the calendar.
     """
     timed = rows.withColumn("_at", at)
-    moments = timed.select(key, "_at").distinct()
-    valid = moments.join(history, key).where(
-        "valid_from <= _at AND (valid_to IS NULL OR _at < valid_to)"
+    moments = without_nulls(timed, [key]).select(key, "_at").distinct()
+    version = F.struct(*history.drop(key).columns).alias("_opened")
+    openings = history.select(key, F.expr("valid_from AS _at"), version)
+    timeline = Window.partitionBy(key).orderBy("_at")
+    valid = (
+        openings.unionByName(moments, allowMissingColumns=True)
+        .withColumn("_version", F.last("_opened", ignorenulls=True).over(timeline))
+        .where("_opened IS NULL AND (_version.valid_to <= _at) IS NOT TRUE")
+        .select(key, "_at", "_version.*")
     )
     return skew_join(timed, valid, [key, "_at"], "left").drop("_at")
+
+
+def vanished_keys(copies: DataFrame, key: str, version_column: str) -> DataFrame:
+    """The keys of earlier full copies of a table that its newest copy lacks.
+
+    Upserts and histories never delete, so such a key lives on downstream as if it were current.
+    """
+    seen = copies.groupBy(key).agg(
+        F.expr(f"min({version_column}) AS first_seen"), F.expr(f"max({version_column}) AS last_seen")
+    )
+    newest = copies.agg(F.max(version_column)).scalar()
+    return without_nulls(seen, [key]).where(F.col("last_seen") < newest)

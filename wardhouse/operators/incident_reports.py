@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.json_objects import KEEP_NULLS, merge_objects
 from wardhouse.functions.times import seconds_between
 from wardhouse.operators.incident_requests import STATUSES
-from wardhouse.operators.keyed import skew_join, top_per_key
+from wardhouse.operators.keyed import MAP_SIDE_LIMIT, skew_join, top_per_key, without_nulls
 from wardhouse.operators.series import number_series
 
 EVERY_STATUS = "ALL"
@@ -53,8 +53,11 @@ def list_incidents(incidents: DataFrame, *statuses: str, limit: int = 100) -> Da
     lists = F.array_intersect(F.lit(wanted), F.array(F.lit(EVERY_STATUS), "status"))
     listed = incidents.withColumn("status_filter", F.explode(lists))
     newest_first = [F.desc("injected_at"), "incident_id"]
-    top = top_per_key(listed, ["status_filter"], newest_first, limit, "list_position")
-    return top.select("status_filter", "list_position", *incidents.columns)
+    if limit <= MAP_SIDE_LIMIT:
+        top = top_per_key(listed, ["status_filter"], newest_first, limit, "position")
+    else:
+        top = number_series(listed, ["status_filter"], newest_first, "position").where(f"position <= {limit}")
+    return top.selectExpr("status_filter", "int(position) AS list_position", *incidents.columns)
 
 
 def response_summary(incidents: DataFrame) -> DataFrame:
@@ -132,7 +135,7 @@ def backlog_by_day(incidents: DataFrame) -> DataFrame:
 
 def rank_accuracy(incidents: DataFrame) -> DataFrame:
     """Per type, how closely the proposed blast-radius ranks match the ranks verified by hand."""
-    ranked = incidents.dropna(subset=["blast_radius_rank", "actual_rank"])
+    ranked = without_nulls(incidents, ["blast_radius_rank", "actual_rank"])
     return (
         ranked.selectExpr("*", "abs(bigint(blast_radius_rank) - actual_rank) AS error")
         .groupBy("incident_type")

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.text import quoted, sql_string
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+MAP_SIDE_LIMIT = 1000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -23,6 +26,16 @@ def union_named(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     )
 
 
+def any_null(columns: Sequence[str]) -> str:
+    """SQL that is true if one of the columns is null."""
+    return "(" + " OR ".join(f"{column} IS NULL" for column in columns) + ")"
+
+
+def without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with a value in all of the columns. Unlike `dropna`, this filter reaches the scan."""
+    return rows.where(f"NOT {any_null(columns)}")
+
+
 def top_per_key(
     rows: DataFrame,
     keys: Sequence[Column | str],
@@ -32,9 +45,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first `limit` rows of each key, numbered from 1 in the column `position`.
 
-    For limits up to `spark.sql.optimizer.windowGroupLimitThreshold` (1000 by default) Spark
-    plans a partial WindowGroupLimit below the shuffle. Each map task then sends at most `limit`
-    rows per key, so a hot key never piles up in one task.
+    For limits up to `MAP_SIDE_LIMIT`, Spark plans a partial WindowGroupLimit below the shuffle.
+    Each map task then sends at most `limit` rows per key, so a hot key never piles up in one task.
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(position, number).where(f"{position} <= {limit}")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wardhouse.functions.json_objects import parse_object
-from wardhouse.operators.keyed import latest_per_key
+from wardhouse.operators.keyed import latest_per_key, skew_join
 from wardhouse.operators.series import over_series
 from wardhouse.session import materialize
 
@@ -48,16 +48,12 @@ def unreadable_manifests(parsed: DataFrame) -> DataFrame:
         .groupBy("project_name")
         .agg(F.expr("max((built_at, manifest_id)) AS current"))
     )
-    return (
-        parsed.where("nodes IS NULL")
-        .join(newest_readable, "project_name", "left")
-        .selectExpr(
-            "manifest_id",
-            "project_name",
-            "built_at",
-            "current.manifest_id AS current_manifest_id",
-            "(current > (built_at, manifest_id)) IS NOT TRUE AS hides_changes",
-        )
+    return skew_join(parsed.where("nodes IS NULL"), newest_readable, ["project_name"], "left").selectExpr(
+        "manifest_id",
+        "project_name",
+        "built_at",
+        "current.manifest_id AS current_manifest_id",
+        "(current > (built_at, manifest_id)) IS NOT TRUE AS hides_changes",
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.json_objects import json_object
 from wardhouse.functions.text import node_model
+from wardhouse.operators.keyed import skew_join
 from wardhouse.operators.series import number_series
 
 ASSETS_PER_PAGE = 10_000
@@ -19,28 +20,24 @@ def triage_pages(
     """One document per drifted model, with its `changes` and its `assets` in rank order.
 
     A hub can have much of the graph below it, so a document with more than `assets_per_page`
-    assets continues on further pages. No row and no task ever holds more than a page.
+    assets continues on further pages. No group ever holds more than a page.
     """
     change = "struct(change_type, column_name, from_type, to_type, severity)"
     asset = """struct(
         risk_rank, changed_node, asset_node, depth, risk_level, score, row_count, null_pk_rate, reason)"""
-    changes = drift.groupBy("model_name").agg(F.expr(f"sort_array(collect_list({change})) changes"))
+    changes = drift.groupBy("model_name").agg(
+        F.expr("upper(model_name) AS model_key"), F.expr(f"sort_array(collect_list({change})) AS changes")
+    )
     keyed = ranking.withColumn("model_key", node_model("changed_node"))
-    pages = (
+    # Every drifted model adds a blank entry, which gives it a first page even without assets.
+    entries = (
         number_series(keyed, ["model_key"], ["risk_rank", "changed_node"], "position")
-        .groupBy("model_key", F.expr(f"int((position - 1) div {assets_per_page}) + 1 AS page"))
-        .agg(F.expr(f"sort_array(collect_list({asset})) AS assets"))
+        .selectExpr("model_key", f"int((position - 1) div {assets_per_page}) + 1 AS page", f"{asset} asset")
+        .unionByName(changes.selectExpr("model_key", "1 AS page"), allowMissingColumns=True)
     )
-    return (
-        changes.withColumn("model_key", F.upper("model_name"))
-        .join(pages, "model_key", "left")
-        .selectExpr(
-            "model_name",
-            "coalesce(page, 1) AS page",
-            "changes",
-            "coalesce(assets, array()) AS assets",
-            f"nvl2(assets, NULL, '{NOTHING_DOWNSTREAM}') AS note",
-        )
+    pages = entries.groupBy("model_key", "page").agg(F.expr("sort_array(collect_list(asset)) AS assets"))
+    return skew_join(pages, changes, ["model_key"]).selectExpr(
+        "model_name", "page", "changes", "assets", f"if(size(assets) = 0, '{NOTHING_DOWNSTREAM}', NULL) AS note"
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.checks import repeated_values
-from wardhouse.operators.keyed import latest_per_key, skew_join, without_match
+from wardhouse.operators.keyed import any_null, latest_per_key, skew_join, without_match, without_nulls
 
 
 def merged_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -63,7 +63,7 @@ def upsert(
         batch = source
     else:
         raise ValueError(f"The source repeats a value of {list(keys)}; give an order to pick one")
-    stored = target.dropna(subset=list(keys)).select(*keys, F.struct(*audit).alias("_stored"))
+    stored = without_nulls(target, keys).select(*keys, F.struct(*audit).alias("_stored"))
     matched = skew_join(batch, stored, keys, "left")
     changed = matched.selectExpr(
         *[f"if(_stored IS NULL, {c}, _stored.{c}) {c}" if c in audit else c for c in target.columns],
@@ -82,12 +82,12 @@ def upsert_counts(
     and `superseded_rows`. Every match is an update, changed or not. Only keys are shuffled,
     and only once, however many batches there are.
     """
-    keyless = _any_null(keys)
+    keyless = any_null(keys)
     sightings = source.select(*keys, batch_column).unionByName(
         target.select(*keys), allowMissingColumns=True
     )
     per_key = (
-        sightings.where(f"NOT ({keyless})")
+        without_nulls(sightings, keys)
         .groupBy(*keys)
         .agg(
             F.expr(f"sort_array(collect_set({batch_column})) AS batches"),
@@ -112,10 +112,6 @@ def upsert_counts(
     )
 
 
-def _any_null(keys: Sequence[str]) -> str:
-    return " OR ".join(f"{key} IS NULL" for key in keys)
-
-
 def _keyless_tag(keys: Sequence[str], order: Sequence[str]) -> Column:
     """Makes each row without a key a group of its own, which also spreads them over the tasks."""
-    return F.when(F.expr(_any_null(keys)), F.concat_ws("/", *order))
+    return F.when(F.expr(any_null(keys)), F.concat_ws("/", *order))

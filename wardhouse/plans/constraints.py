@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from wardhouse.jobs.source_validation import validate_sources
 from wardhouse.jobs.warehouse_build import publish_models
-from wardhouse.operators import checks
+from wardhouse.operators import checks, history
 from wardhouse.operators.keyed import union_all, union_named
 from wardhouse.operators.upsert import merged_rows
 from wardhouse.plans.inputs import Inputs
 from wardhouse.session import materialize
 from wardhouse.warehouse import reports, rules
 from wardhouse.warehouse.rules import MART_TESTS, SOURCE_RULES
-from wardhouse.warehouse.tables import EXTRACT_ORDER, LINEITEM, ORDERS, SOURCE_TABLES
+from wardhouse.warehouse.tables import CUSTOMER, EXTRACT_ORDER, LINEITEM, ORDERS, PART, SOURCE_TABLES, SUPPLIER
 
 
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +82,18 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(orphans).select("table_name", "row_id", "column_name", "missing_key")
 
 
+def vanished_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, suppliers and parts that the source no longer sends but the marts still hold."""
+    inputs = Inputs(spark, data_dir)
+    vanished = {
+        table.name: history.vanished_keys(
+            inputs.extract(table).withColumnRenamed(table.key[0], "key_value"), "key_value", "extract_date"
+        )
+        for table in (CUSTOMER, SUPPLIER, PART)
+    }
+    return union_named(vanished, "table_name")
+
+
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extract's row count against what is expected, to catch cut-off or inflated files."""
     return reports.reconcile_row_counts(Inputs(spark, data_dir).extracts())

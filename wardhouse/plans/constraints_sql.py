@@ -120,6 +120,14 @@ unmatched AS (
     FROM lineitem_rows ANTI JOIN src_supplier ON l_suppkey = s_suppkey)
 FROM unmatched WHERE missing_key IS NOT NULL"""
 
+VANISHED_KEYS = f"""
+WITH {EXTRACTED_KEYS},
+newest AS (FROM extracted QUALIFY extract_date = max(extract_date) OVER (PARTITION BY table_name))
+SELECT table_name, key_value::BIGINT AS key_value, min(extract_date) AS first_seen,
+    max(extract_date) AS last_seen
+FROM extracted ANTI JOIN newest USING (table_name, key_value)
+WHERE table_name IN ('customer', 'supplier', 'part') AND key_value IS NOT NULL GROUP BY 1, 2"""
+
 ROW_COUNT_RECONCILIATION = f"""
 WITH {EXTRACTED_KEYS},
 counted AS (

@@ -6,12 +6,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.jobs.incidents import apply_requests, raise_current_anomalies
+from wardhouse.jobs.incidents import apply_requests, raise_current_anomalies, raise_current_drift
 from wardhouse.operators import incident_reports as reports
 from wardhouse.operators.incident_requests import STATUSES, decide_requests, detail_sources
 from wardhouse.plans.inputs import RUN_AT, Inputs
 
 BOOKKEEPING_COLUMNS = ("incident_details", "created_at")
+RAISED_COLUMNS = (
+    "model_name",
+    "incident_type",
+    "matched_incident_id",
+    "incident_id",
+    "injected_at",
+    "detected_at",
+    "status",
+    "severity",
+    "z_score",
+)
 
 
 def incident_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,17 +52,13 @@ def anomaly_incident_linking(
 ) -> DataFrame:
     """Turn each model's current anomalies into detected incidents, reusing undetected ones."""
     store = Inputs(spark, data_dir).new_store("quality_history", "incidents")
-    return raise_current_anomalies(store, run_at).select(
-        "model_name",
-        "incident_type",
-        "matched_incident_id",
-        "incident_id",
-        "injected_at",
-        "detected_at",
-        "status",
-        "severity",
-        "z_score",
-    )
+    return raise_current_anomalies(store, run_at).select(*RAISED_COLUMNS)
+
+
+def drift_incident_linking(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Turn each model's breaking schema drift into a detected incident, reusing an undetected one."""
+    store = Inputs(spark, data_dir).new_store("schema_registry", "incidents")
+    return raise_current_drift(store, run_at).select(*RAISED_COLUMNS).drop("z_score")
 
 
 def incident_durations(spark: SparkSession, data_dir: str) -> DataFrame:

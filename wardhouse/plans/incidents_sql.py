@@ -1,6 +1,6 @@
 """The results of the incident queries, stated in DuckDB SQL."""
 
-from wardhouse.plans.inputs_sql import SCORED_RUNS, UNDETECTED
+from wardhouse.plans.inputs_sql import DRIFT, SCORED_RUNS, UNDETECTED
 
 # Replays each incident's requests one at a time. `replayed` holds its state after every turn.
 REPLAY = r"""
@@ -95,6 +95,17 @@ SELECT model_name, incident_type, incident_id AS matched_incident_id,
     coalesce(undetected.z_score, found.z_score) AS z_score
 FROM found LEFT JOIN undetected USING (model_name, incident_type)"""
 
+# Likewise without `incident_id`.
+DRIFT_INCIDENT_LINKING = f"""
+WITH {DRIFT}, {UNDETECTED},
+found AS (
+    SELECT upper(model_name) AS model_name, 'schema_drift' AS incident_type, max(after_at) AS seen_at
+    FROM schema_changes WHERE severity = 'HIGH' GROUP BY 1)
+SELECT model_name, incident_type, incident_id AS matched_incident_id,
+    coalesce(injected_at, seen_at) AS injected_at, seen_at AS detected_at, 'DETECTED' AS status,
+    coalesce(severity, 'CRITICAL') AS severity
+FROM found LEFT JOIN undetected USING (model_name, incident_type)"""
+
 INCIDENT_DURATIONS = """
 SELECT incident_id, incident_type, affected_model, status, severity,
     date_diff('millisecond', injected_at, detected_at) / 1000 AS mttd_seconds,

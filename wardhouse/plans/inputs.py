@@ -12,7 +12,7 @@ from wardhouse.operators.freshness import check_freshness
 from wardhouse.operators.manifests import lineage_graph
 from wardhouse.session import scratch_path
 from wardhouse.sources import schemas
-from wardhouse.warehouse.extracts import raw_rows
+from wardhouse.warehouse.extracts import raw_null_patterns, raw_rows
 from wardhouse.warehouse.models import Models
 from wardhouse.warehouse.tables import SOURCE_TABLES, SourceTable
 
@@ -62,6 +62,10 @@ class Inputs:
     def models(self) -> Models:
         return Models(self.raw)
 
+    def model_null_patterns(self) -> Models:
+        """The models with their keys and nulls only, which is much cheaper to profile."""
+        return Models(lambda table: raw_null_patterns(self.extract(table), table))
+
     def graph(self) -> DataFrame:
         return lineage_graph(self["manifests"])
 

@@ -30,7 +30,7 @@ def raw_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_load.load_table(store, ORDERS, orders.where(~_in_newest_extract(orders)))
     raw_load.stage_extracts(store, ORDERS, orders)
     restarted = Store(spark, store.root)
-    raw_load.merge_staged(restarted, ORDERS)
+    raw_load.load_table(restarted, ORDERS, orders)
     return lower_case(restarted.raw(ORDERS).read().drop(*EXTRACT_ORDER))
 
 

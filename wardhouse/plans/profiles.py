@@ -26,7 +26,7 @@ NULL_COLUMNS = ("ordinal_position", "row_count", "null_count", "null_rate")
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null count and rate of every column of the ten models."""
-    measured = profile.measure_tables(Inputs(spark, data_dir).models())
+    measured = profile.measure_tables(Inputs(spark, data_dir).model_null_patterns())
     return profile.per_column_nulls(measured).selectExpr(
         "upper(model_name) AS model_name", "upper(column_name) AS column_name", *NULL_COLUMNS
     )

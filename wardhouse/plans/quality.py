@@ -5,11 +5,17 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardhouse.functions.times import midnight
 from wardhouse.jobs.freshness_monitor import monitor_freshness
 from wardhouse.jobs.quality_monitor import monitor_quality
 from wardhouse.operators import anomalies, health
+from wardhouse.operators.freshness import check_freshness
 from wardhouse.plans.inputs import RUN_AT, Inputs
+from wardhouse.sources.literals import empty_table
+from wardhouse.sources.schemas import FRESHNESS_OVERRIDES
+from wardhouse.warehouse.models import MODEL_NAMES, freshness_catalog, source_of
 
 BACKTEST_WINDOWS = (14, 30, 60)
 BACKTEST_THRESHOLDS = (2.0, 2.5, 3.0, 4.0)
@@ -20,7 +26,7 @@ def quality_monitor(spark: SparkSession, data_dir: str, run_at: datetime = RUN_A
     """Measure the ten models, score them against their history, and raise incidents."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_store("quality_history", "incidents")
-    return monitor_quality(store, inputs.models(), run_at).select(
+    return monitor_quality(store, inputs.model_null_patterns(), run_at).select(
         "model_name",
         "row_count",
         "null_pk_count",
@@ -52,6 +58,17 @@ def freshness_monitor(spark: SparkSession, data_dir: str, run_at: datetime = RUN
     )
 
 
+def data_freshness(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """The age of the ten models by their newest extract, which a rebuild can't make look fresh."""
+    newest = {
+        name: rows.agg(midnight(F.max("extract_date")))
+        for name, rows in Inputs(spark, data_dir).extracts().items()
+    }
+    catalog = freshness_catalog({name: newest[source_of(name).name] for name in MODEL_NAMES})
+    checks = check_freshness(catalog, empty_table(spark, FRESHNESS_OVERRIDES), run_at)
+    return checks.select("model_name", "last_updated_at", "sla_hours", "age_hours", "is_breached")
+
+
 def volume_anomaly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's row count against its rolling baseline, with expected range and flag."""
     scored = anomalies.score_volumes(Inputs(spark, data_dir)["quality_history"])

@@ -34,6 +34,18 @@ SELECT f.model_name, last_updated_at, sla_hours, age_hours, is_breached,
 FROM freshness f
 LEFT JOIN undetected u ON u.model_name = upper(f.model_name) AND u.incident_type = 'sla_breach'"""
 
+DATA_FRESHNESS = """
+WITH newest(models, sla_hours, extract_date) AS (
+    SELECT ['STG_CUSTOMER', 'DIM_CUSTOMER'], 48, max(extract_date) FROM src_customer
+    UNION ALL SELECT ['STG_SUPPLIER', 'DIM_SUPPLIER'], 48, max(extract_date) FROM src_supplier
+    UNION ALL SELECT ['STG_PART', 'DIM_PART'], 48, max(extract_date) FROM src_part
+    UNION ALL SELECT ['STG_ORDERS', 'FACT_ORDERS'], 24, max(extract_date) FROM src_orders
+    UNION ALL SELECT ['STG_LINEITEM', 'FACT_LINEITEM'], 24, max(extract_date) FROM src_lineitem)
+SELECT unnest(models) AS model_name, extract_date::TIMESTAMP AS last_updated_at, sla_hours,
+    if(extract_date > DATE '2025-04-01', 0, 24 * (DATE '2025-04-01' - extract_date))::DOUBLE AS age_hours,
+    age_hours > sla_hours AS is_breached
+FROM newest"""
+
 VOLUME_ANOMALY_HISTORY = f"""
 WITH {SCORED_RUNS}
 SELECT metric_id, model_name, collected_at, row_count, n AS baseline_sample_count,

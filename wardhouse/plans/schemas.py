@@ -45,6 +45,11 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).drift()
 
 
+def likely_column_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drops and adds in the drift that are probably one column under a new name."""
+    return drift.likely_renames(Inputs(spark, data_dir)["schema_registry"])
+
+
 def schema_change_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each column was dropped, retyped or added, including changes that were undone."""
     changes = drift.change_timeline(Inputs(spark, data_dir)["schema_registry"])

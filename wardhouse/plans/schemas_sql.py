@@ -37,6 +37,19 @@ FROM (FROM newest WHERE is_baseline) b FULL JOIN (FROM newest WHERE NOT is_basel
 
 SCHEMA_DRIFT = f"WITH {DRIFT} FROM drift"
 
+LIKELY_COLUMN_RENAMES = f"""
+WITH {DRIFT},
+placed AS (
+    SELECT model_name, snapshot_at, generate_subscripts(schema_snapshot, 1)::INT AS ordinal_position,
+        unnest(schema_snapshot, recursive := true)
+    FROM snapshots),
+changed AS (
+    FROM schema_changes JOIN placed USING (model_name, column_name)
+    WHERE snapshot_at IN (before_at, after_at))
+SELECT model_name, ordinal_position, dropped.column_name AS old_name, added.column_name AS new_name, data_type
+FROM changed dropped JOIN changed added USING (model_name, ordinal_position, data_type)
+WHERE dropped.change_type = 'column_dropped' AND added.change_type = 'column_added'"""
+
 SCHEMA_CHANGE_TIMELINE = f"""
 WITH {SNAPSHOT_COLUMNS},
 compared AS (

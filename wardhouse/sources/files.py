@@ -33,7 +33,11 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
-        self._files.setTimes(self._hadoop_path(self.child(name)), epoch_millis, -1)
+        """Set a file's modification time. Object stores silently ignore this, so it is checked."""
+        path = self._hadoop_path(self.child(name))
+        self._files.setTimes(path, epoch_millis, -1)
+        if self._files.getFileStatus(path).getModificationTime() != epoch_millis:
+            raise OSError(f"The file system of {self.path} can't set modification times")
 
 
 def require(spark: SparkSession, path: str, what: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of settings or metadata. Columns that a row leaves out are null."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
 
 

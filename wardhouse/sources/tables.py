@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.operators.keyed import latest_per_key, union_all
+from wardhouse.operators.keyed import any_null, latest_per_key, union_all, without_nulls
 from wardhouse.sources.files import Folder
 from wardhouse.sources.literals import empty_table
 
@@ -161,9 +161,8 @@ class StoredTable:
             self.load([write]).withColumn("_batch", F.lit(number))
             for number, write in enumerate(batches)
         )
-        keyless = " OR ".join(f"{key} IS NULL" for key in self.keys)
-        newest = latest_per_key(rows.where(f"NOT ({keyless})"), self.keys, ["_batch"])
-        return newest.unionByName(rows.where(keyless)).drop("_batch")
+        newest = latest_per_key(without_nulls(rows, self.keys), self.keys, ["_batch"])
+        return newest.unionByName(rows.where(any_null(self.keys))).drop("_batch")
 
     def _empty(self) -> DataFrame:
         if self.schema is None:

@@ -78,6 +78,21 @@ def raw_rows(extracts: DataFrame, table: SourceTable) -> DataFrame:
     return merged_rows(typed, table.raw_key, EXTRACT_ORDER)
 
 
+def raw_null_patterns(extracts: DataFrame, table: SourceTable) -> DataFrame:
+    """`raw_rows` with every value but the keys replaced by true; nulls stay null.
+
+    That is all a null profile needs. The pattern crosses the shuffle as a single number, so the
+    rows are small, and all models that read the table share one scan and one shuffle.
+    """
+    keys = [f.raw_name for f in table.fields if f.source_name in table.key or f.model_name.endswith("_key")]
+    bits = {f.raw_name: 1 << n for n, f in enumerate(table.fields) if f.raw_name not in keys}
+    pattern = " + ".join(f"nvl2({name}, {bit}L, 0)" for name, bit in bits.items())
+    packed = in_raw_form(extracts, table).selectExpr(*keys, *EXTRACT_ORDER, f"{pattern} AS pattern")
+    return merged_rows(packed, table.raw_key, EXTRACT_ORDER).selectExpr(
+        *keys, *[f"if(pattern & {bit} = 0, NULL, true) AS {name}" for name, bit in bits.items()]
+    )
+
+
 def raw_schema(table: SourceTable) -> str:
     """The business and audit columns, then the extracted row that the values last came from."""
     business = (f"{field.raw_name} {field.data_type}" for field in table.fields)

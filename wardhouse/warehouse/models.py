@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.times import midnight
-from wardhouse.operators.keyed import skew_join
+from wardhouse.operators.keyed import skew_join, union_named
 from wardhouse.warehouse.tables import PART, SOURCE_TABLES, SUPPLIER, SourceTable
 
 STAGING_MODELS = {f"stg_{table.name}": table for table in SOURCE_TABLES}
@@ -35,6 +35,11 @@ MARTS = {
     ),
 }
 
+MODEL_NAMES = (*STAGING_MODELS, *MARTS)
+
+# The greatest age allowed, in hours, for the models built from each source table.
+SLA_HOURS = {"customer": 48, "supplier": 48, "part": 48, "orders": 24, "lineitem": 24}
+
 
 class Snapshot(NamedTuple):
     """A dimension whose changes in the `tracked` columns are kept as type-2 history."""
@@ -55,6 +60,20 @@ PART_SNAPSHOT = Snapshot(
 SNAPSHOTS = (SUPPLIER_SNAPSHOT, PART_SNAPSHOT)
 
 
+def source_of(model_name: str) -> SourceTable:
+    """The source table whose rows a model holds."""
+    return STAGING_MODELS[MARTS[model_name].staging_model if model_name in MARTS else model_name]
+
+
+def freshness_catalog(last_changes: Mapping[str, DataFrame]) -> DataFrame:
+    """Catalog rows for the freshness monitor, from each model's one-value table of its last change."""
+    entries = {
+        name: change.toDF("last_altered").withColumn("sla_hours", F.lit(SLA_HOURS[source_of(name).name]))
+        for name, change in last_changes.items()
+    }
+    return union_named(entries, "model_name").withColumn("model_name", F.upper("model_name"))
+
+
 def staging_model(raw: DataFrame, table: SourceTable) -> DataFrame:
     """A raw table's business columns under their model names.
 
@@ -99,10 +118,10 @@ class Models(Mapping[str, DataFrame]):
         return self._defined[name]
 
     def __iter__(self) -> Iterator[str]:
-        return iter([*STAGING_MODELS, *MARTS])
+        return iter(MODEL_NAMES)
 
     def __len__(self) -> int:
-        return len(STAGING_MODELS) + len(MARTS)
+        return len(MODEL_NAMES)
 
 
 def extract_sightings(extracts: DataFrame, snapshot: Snapshot) -> DataFrame:
