@@ -128,7 +128,8 @@ def test_a_stopped_daily_run_is_finished_without_doubling_anything(spark, tmp_pa
     reported = store.reports("blast_radius").read()
     assert rows_of(reported, "model_name") == rows_of(run.triage.drift.select("model_name").distinct())
     failures = dict(rows_of(run.build.test_results, "test_name", "failures"))
-    assert run.build.tests_failed and MART_TESTS[-1].offending_rows(run.build.models).count() == failures["orders_have_lines"]
+    assert run.build.tests_failed
+    assert MART_TESTS[-1].offending_rows(run.build.models).count() == failures["orders_have_lines"]
 
 
 def test_the_commands_take_extracts_through_to_marts(spark, tmp_path, inputs):

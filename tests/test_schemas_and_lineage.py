@@ -127,7 +127,8 @@ def test_reports_hold_every_change_and_asset_however_they_are_paged(store, triag
 
 def test_briefings_come_from_the_rules_without_a_language_model(store, triage):
     lonely, orders = rows_of(write_briefings(store, triage, NOW), "model_name", "written_by", "narrative")
-    assert lonely[1:] == ("rules", "lonely changed: PRICE went from NUMBER to TEXT.\nNothing is downstream of this model.")
+    assert lonely[1] == orders[1] == "rules"
+    assert lonely[2] == "lonely changed: PRICE went from NUMBER to TEXT.\nNothing is downstream of this model."
     assert orders[2].splitlines()[1].startswith("1. CRITICAL: m.p.fragile is 2 hops below")
 
 

@@ -125,7 +125,8 @@ def test_a_raw_table_gains_the_audit_columns(spark, store):
 
 
 def test_history_is_the_same_day_by_day_as_all_at_once(spark, tmp_path):
-    rows = OddTables(2).extracts(PART) + [{**row, "row_id": row["row_id"] + 1000} for row in OddTables(3).extracts(PART)]
+    both = OddTables(2).extracts(PART) + OddTables(3).extracts(PART)
+    rows = [{**row, "row_id": number} for number, row in enumerate(both)]
     extracts = table(spark, PART.extract_schema, rows)
     at_once = update_history_from_extracts(Store(spark, tmp_path / "a"), PART_SNAPSHOT, extracts)
     days = sorted({row["extract_date"] for row in rows})

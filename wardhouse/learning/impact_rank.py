@@ -13,6 +13,7 @@ from wardhouse.operators.incident_requests import INCIDENT_TYPES, SEVERITIES
 FEATURES = {
     **{kind: f"lower(incident_type) <=> '{kind}'" for kind in INCIDENT_TYPES},
     **{level.lower(): f"upper(severity) <=> '{level}'" for level in SEVERITIES},
+    "is_fact_table": "startswith(upper(affected_model), 'FACT_') IS TRUE",
     "has_z_score": "z_score IS NOT NULL",
     "z_size": "nvl2(z_score, rint(least(abs(z_score), 20) * 4) / 4, 0)",
     "has_proposed_rank": "blast_radius_rank IS NOT NULL",

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardhouse.session import materialize_measured
 
-REGULARIZATION = 1e-4
+# Weights are pulled towards zero with the force of this many rows, which steadies a small sample.
+PRIOR_ROWS = 2
 
 # Weights are cut to this many decimals, which hides the order in which floats were summed.
 WEIGHT_DECIMALS = 6
@@ -39,30 +40,28 @@ class LinearModel:
 
 def fit_least_squares(rows: DataFrame, features: Mapping[str, str], label: str) -> LinearModel:
     """A model whose margin predicts the number `label`; 0 if there are no rows."""
-    counted, (low, high) = _count_combinations(rows, features, label)
-    if low == high:
-        return LinearModel(features, low or 0.0, {})
-    solver = LinearRegression(solver="normal", weightCol="count", regParam=REGULARIZATION)
+    counted, labels = _count_combinations(rows, features, label)
+    if labels.low == labels.high:
+        return LinearModel(features, labels.low or 0.0, {})
+    solver = LinearRegression(solver="normal", weightCol="count", regParam=PRIOR_ROWS / labels.size)
     return _as_model(solver.fit(_with_vectors(counted)), features)
 
 
 def fit_logistic(rows: DataFrame, features: Mapping[str, str], label: str) -> LinearModel:
     """A model whose margin is the log-odds of the flag `label`; 0 unless both values occur."""
-    counted, (low, high) = _count_combinations(rows, features, label)
-    if low == high:
+    counted, labels = _count_combinations(rows, features, label)
+    if labels.low == labels.high:
         return LinearModel(features, 0.0, {})
-    solver = LogisticRegression(weightCol="count", regParam=REGULARIZATION, maxIter=30, tol=1e-5)
+    solver = LogisticRegression(weightCol="count", regParam=PRIOR_ROWS / labels.size, maxIter=30, tol=1e-5)
     return _as_model(solver.fit(_with_vectors(counted)), features)
 
 
-def _count_combinations(
-    rows: DataFrame, features: Mapping[str, str], label: str
-) -> tuple[DataFrame, tuple[float | None, float | None]]:
-    """The counts, and the least and greatest label."""
+def _count_combinations(rows: DataFrame, features: Mapping[str, str], label: str) -> tuple[DataFrame, Row]:
+    """The counts, and the labels' number (`size`), least (`low`) and greatest (`high`)."""
     values = ", ".join(f"double({sql})" for sql in features.values())
     counted = rows.groupBy(F.expr(f"array({values}) AS x"), F.expr(f"double({label}) AS label")).count()
-    ordered = counted.sortWithinPartitions("x", "label")
-    return materialize_measured(ordered, F.array(F.min("label"), F.max("label")))
+    labels = F.expr("struct(sum(count) AS size, min(label) AS low, max(label) AS high)")
+    return materialize_measured(counted.sortWithinPartitions("x", "label"), labels)
 
 
 def _with_vectors(counted: DataFrame) -> DataFrame:
