@@ -56,7 +56,7 @@ def test_a_nearly_flat_baseline_keeps_its_precision(spark):
     # Where one of n values differs, the others lie exactly 1 / sqrt(n) deviations from the mean.
     rate = 0.19668740340977878
     runs = history(spark, "max_null_rate", {"m": [rate] * 17 + [rate + 1e-8] + [rate] * 13})
-    assert rows_of(anomalies.score_latest_runs(runs), "null_z_score") == [(pytest.approx(-(30**-0.5), abs=2e-8),)]
+    assert rows_of(anomalies.score_latest_runs(runs), "null_z_score") == [(pytest.approx(-(30**-0.5), abs=1e-14),)]
 
 
 def test_the_expected_range_exists_from_two_runs_and_may_be_negative(spark):

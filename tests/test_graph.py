@@ -15,13 +15,18 @@ def random_edges(seed, node_count, edge_count):
     return {(f"n{pick(node_count)}", f"n{pick(node_count)}") for _ in range(edge_count)}
 
 
+SHAPES = {
+    "shortcut": {("a", "b"), ("b", "c"), ("a", "c"), ("d", "d"), ("e", "f"), ("f", "e"), ("a", "f")},
+    "lasso": {(f"n{n:02}", f"n{n + 1:02}") for n in range(18)} | {("n18", "n09")},
+    "rings": {(f"{r}{n}", f"{r}{(n + 1) % 3}") for r in "abc" for n in range(3)}
+    | {("a0", "x"), ("x", "b1"), ("b2", "c0")},
+    **{f"random{seed}": random_edges(seed, 40, 30 + 15 * seed) for seed in range(4)},
+}
+
+# The shapes lie side by side in one graph, so that each traversal has to run only once.
 GRAPHS = {
     "empty": set(),
-    "shortcut and loops": {("a", "b"), ("b", "c"), ("a", "c"), ("d", "d"), ("e", "f"), ("f", "e"), ("a", "f")},
-    "chain into a ring": {(f"n{n:02}", f"n{n + 1:02}") for n in range(18)} | {("n18", "n09")},
-    "rings in a row": {(f"{r}{n}", f"{r}{(n + 1) % 3}") for r in "abc" for n in range(3)}
-    | {("a0", "x"), ("x", "b1"), ("b2", "c0")},
-    "random": random_edges(1, 40, 60),
+    "all shapes": {(f"{shape}.{a}", f"{shape}.{b}") for shape, edges in SHAPES.items() for a, b in edges},
 }
 
 
@@ -69,7 +74,7 @@ def test_cycles_are_the_groups_that_reach_each_other(case):
 
 def test_each_wave_follows_all_of_its_affected_parents(spark, case):
     graph, edges, reached = case
-    changed = sorted(reached)[:2]
+    changed = [node for shape in SHAPES for node in sorted(n for n in reached if n.startswith(shape))[:2]]
     affected = set(changed).union(*[reached[node] for node in changed])
     blocked = set().union(*[reached[node] for node in affected if node in reached[node]])
 
@@ -81,6 +86,13 @@ def test_each_wave_follows_all_of_its_affected_parents(spark, case):
     assert rows_of(waves) == in_order(expected)
 
 
+def test_a_deep_graph_is_walked_to_its_end(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "MAX_PIECES", 2)
+    chain = table(spark, EDGES, [(f"n{n}", f"n{n + 1}") for n in range(13)])
+    found = graphs.descendants(chain, table(spark, "node_id string", [("n0",), ("unknown",)]))
+    assert rows_of(found, "depth", "asset_node") == [(n, f"n{n}") for n in range(1, 14)]
+
+
 def test_reach_beyond_the_sketch_size_is_within_ten_percent(spark):
     edges = [(f"hub{n % 3}", f"leaf{n // 2}") for n in range(40_000)]
     edges += [("root", f"hub{n}") for n in range(3)] + [("leaf0", "root")]

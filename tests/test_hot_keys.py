@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, plan_of, rows_of, settings, table
+from tests.support import data_dir, plan_of, rows_of, table
 from wardhouse.operators.keyed import latest_per_key, skew_join, without_match
 from wardhouse.operators.series import SLICE_ROWS_SETTING, fill_forward, number_series, over_series
 from wardhouse.plans import constraints
+from wardhouse.session import session_settings
 
 # Makes adaptive execution treat a few kilobytes the way it treats gigabytes on a cluster.
 TINY_THRESHOLDS = {
@@ -40,7 +41,8 @@ def test_sliced_series_equal_the_plain_window(spark, series, slice_rows):
     plain = Window.partitionBy("k").orderBy(*ORDER)
     numbered = series.withColumn("n", F.row_number().over(plain))
     filled = series.withColumn("v", F.last("v", ignorenulls=True).over(plain))
-    with settings(spark, {SLICE_ROWS_SETTING: slice_rows, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    many_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with session_settings(spark, {SLICE_ROWS_SETTING: slice_rows, **many_ranges}):
         assert rows_of(number_series(series, ["k"], ORDER, "n")) == rows_of(numbered)
         assert rows_of(fill_forward(series, ["k"], ORDER, "v")) == rows_of(filled)
         sliced = over_series(series, ["k"], ORDER, neighbours, before=7, after=2)
@@ -49,7 +51,7 @@ def test_sliced_series_equal_the_plain_window(spark, series, slice_rows):
 
 def test_all_series_are_sliced_when_the_long_ones_are_too_many_to_list(spark, series, monkeypatch):
     monkeypatch.setattr("wardhouse.operators.series.MAX_LISTED_SERIES", 1)
-    with settings(spark, {SLICE_ROWS_SETTING: 20}):
+    with session_settings(spark, {SLICE_ROWS_SETTING: 20}):
         sliced = over_series(series, ["k"], ORDER, neighbours, before=7, after=2)
     assert rows_of(sliced) == rows_of(neighbours(series, Window.partitionBy("k").orderBy(*ORDER)))
 
@@ -59,7 +61,7 @@ def test_no_window_holds_more_than_a_slice_and_its_borrowed_rows(spark, series):
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumn("size", F.count("*").over(whole))
 
-    with settings(spark, {SLICE_ROWS_SETTING: 20}):
+    with session_settings(spark, {SLICE_ROWS_SETTING: 20}):
         sizes = over_series(series, ["k"], ORDER, window_size, before=3, after=1)
     assert sizes.agg(F.max("size")).first()[0] == 24
 
@@ -72,7 +74,7 @@ def test_the_latest_row_per_key_is_chosen_before_the_shuffle(series):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_join_key_is_split_even_between_aggregates_on_that_key(spark, how):
     facts = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 1, id) AS k", "xxhash64(id) AS v")
-    with settings(spark, TINY_THRESHOLDS):
+    with session_settings(spark, TINY_THRESHOLDS):
         joined = skew_join(facts, facts.where("k < 20000").groupBy("k").count(), ["k"], how)
         totals = joined.groupBy("k").max()
         totals.collect()
@@ -85,6 +87,6 @@ def test_null_keys_match_nothing(spark):
 
 
 def test_scans_read_only_the_columns_that_a_query_uses(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = plan_of(constraints.unaccepted_segments(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<row_id:bigint,extract_date:date,c_custkey:bigint,c_mktsegment:string>" in plan

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import rows_of, table
+from tests.support import rows_of, stop_after_write, table
 from wardhouse.jobs.incidents import apply_requests, raise_current_anomalies, raise_incidents, submit_request
 from wardhouse.jobs.store import Store
 from wardhouse.operators import incident_reports as reports
@@ -58,6 +58,16 @@ def test_requests_apply_in_turn_and_illegal_ones_are_handed_back(spark, store):
     ]
 
 
+def test_requests_of_a_run_that_stopped_halfway_are_not_lost(spark, tmp_path):
+    store = store_with(spark, tmp_path, incident("A"))
+    detect, resolve = request(1, "detect"), request(2, "resolve")
+    with stop_after_write("first"), pytest.raises(RuntimeError, match="stopped"):
+        apply_requests(store, table(spark, schemas.INCIDENT_REQUESTS, [detect]), "first")
+    assert rows_of(store.incidents.read(), "status") == [("INJECTED",)]
+    run = apply_requests(store, table(spark, schemas.INCIDENT_REQUESTS, [detect, resolve]), "second")
+    assert rows_of(run.incidents, "status") == [("RESOLVED",)] and run.rejected.isEmpty()
+
+
 def test_one_incident_can_be_walked_through_by_hand(store):
     fields = {"incident_type": "sla_breach", "affected_model": "m", "severity": "low", "details": {"a": [1]}}
     [created] = {submit_request(store, "create", NOW, **fields) for _ in range(2)}

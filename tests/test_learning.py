@@ -8,9 +8,10 @@ from statistics import mean, median
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import data_dir, duckdb_over, rows_of, settings, table
+from tests.support import data_dir, duckdb_over, rows_of, table
 from wardhouse.learning import forecast, impact_rank
 from wardhouse.plans import predictions
+from wardhouse.session import session_settings
 from wardhouse.sources import schemas
 
 START = datetime(2025, 1, 6)
@@ -24,7 +25,7 @@ def test_learned_ranks_beat_the_training_median(spark):
     verified = [(actual, predicted) for _, actual, predicted in ranks if actual is not None]
     assert len(verified) >= 50
     assert mean(abs(a - p) for a, p in verified) <= 0.7 * mean(abs(a - guess) for a, _ in verified)
-    with settings(spark, OTHER_PARTITIONING):
+    with session_settings(spark, OTHER_PARTITIONING):
         assert rows_of(predictions.learned_impact_rank(spark, data_dir("sf0.01"))) == ranks
 
 
@@ -40,7 +41,7 @@ def test_faulty_runs_outscore_sound_ones(spark):
     faulty, sound = ([score for score, label in scored if label is wanted] for wanted in (True, False))
     wins = sum(bisect_left(sound, score) + bisect_right(sound, score) for score in faulty) / 2
     assert wins / (len(faulty) * len(sound)) >= 0.7
-    with settings(spark, OTHER_PARTITIONING):
+    with session_settings(spark, OTHER_PARTITIONING):
         again = predictions.learned_fault_detector(spark, data_dir("sf0.01"))
         assert rows_of(again, "fault_score", "is_faulty") == scored
 

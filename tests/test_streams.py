@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql, duckdb_over, rows_of, stop_after_write, table
 from wardhouse.jobs.store import Store
+from wardhouse.operators.layout import lower_case
 from wardhouse.plans import incidents_sql, streams_sql
 from wardhouse.plans.inputs import Inputs
-from wardhouse.plans.loading import lower_case
 from wardhouse.sources import schemas
 from wardhouse.streaming import loading, monitors
 from wardhouse.streaming.batches import replay, start

@@ -17,8 +17,7 @@ from wardhouse.functions.times import as_utc
 from wardhouse.jobs.store import Store, run_label
 from wardhouse.operators import detections as findings
 from wardhouse.operators.anomalies import score_latest_runs
-from wardhouse.operators.incident_requests import changed_incidents, decide_requests
-from wardhouse.operators.keyed import with_match, without_match
+from wardhouse.operators.incident_requests import changed_incidents, decide_requests, unhandled_requests
 from wardhouse.sources.literals import literal_table
 from wardhouse.sources.schemas import INCIDENT_REQUESTS
 
@@ -34,14 +33,13 @@ class RequestRun:
 def apply_requests(store: Store, requests: DataFrame, label: str) -> RequestRun:
     """Apply a batch of requests. One that an earlier batch has handled is ignored."""
     if not store.requests.has(label):
-        if store.requests.exists():
-            # Narrowed to this batch first, so that the long log is scanned but not shuffled.
-            handled = with_match(store.requests.read(), requests, ["request_id"])
-            requests = without_match(requests, handled, ["request_id"])
+        if earlier := store.requests.writes():
+            # The batch before may have stopped halfway and never been retried.
+            _apply_decisions(store, earlier[-1].label)
+            requests = unhandled_requests(requests, store.requests.read())
         store.requests.append(decide_requests(store.incidents.read(), requests), label)
-    decided = store.requests.batch(label)
-    store.incidents.update(changed_incidents(store.incidents.read(), decided), label)
-    return RequestRun(store.incidents.read(), decided.where("reason IS NOT NULL"))
+    _apply_decisions(store, label)
+    return RequestRun(store.incidents.read(), store.requests.batch(label).where("reason IS NOT NULL"))
 
 
 def submit_request(store: Store, request_type: str, requested_at: datetime, **fields: object) -> str:
@@ -87,6 +85,11 @@ def raise_current_drift(store: Store, run_at: datetime) -> DataFrame:
     return _raise_and_read(store, detections, run_label("drift", run_at))
 
 
+def _apply_decisions(store: Store, label: str) -> None:
+    if not store.incidents.has(label):
+        store.incidents.update(changed_incidents(store.incidents.read(), store.requests.batch(label)), label)
+
+
 def _raise_and_read(store: Store, detections: DataFrame, label: str) -> DataFrame:
     links = raise_incidents(store, detections, label, stored_wins=True)
     filed = links.select("model_name", "matched_incident_id", "incident_id")

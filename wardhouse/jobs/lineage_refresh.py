@@ -24,22 +24,17 @@ class LineageRefresh:
 
 
 def refresh_lineage(store: Store, manifests: DataFrame, run_at: datetime) -> LineageRefresh:
-    """Parse each manifest once, then replace the node and edge tables in full."""
+    """Parse each manifest once, replace the node and edge tables in full, and report the unreadable."""
     parsed = materialize(lineage.parse_manifests(manifests))
     current = lineage.current_manifests(parsed)
     now, label = timestamp(run_at), run_label("lineage", run_at)
-    nodes = lineage.manifest_nodes(current).withColumn("captured_at", now)
-    edges = lineage.manifest_edges(current).drop("manifest_id").withColumn("parsed_at", now)
-    concurrently(
-        store.spark,
-        [
-            partial(store.lineage_nodes.replace, nodes, label),
-            partial(store.lineage_edges.replace, edges, label),
-        ],
-    )
-    return LineageRefresh(
-        store.lineage_nodes.read(), store.lineage_edges.read(), lineage.unreadable_manifests(parsed)
-    )
+    contents = {
+        store.lineage_nodes: lineage.manifest_nodes(current).withColumn("captured_at", now),
+        store.lineage_edges: lineage.manifest_edges(current).drop("manifest_id").withColumn("parsed_at", now),
+        store.reports("unreadable_manifests"): lineage.unreadable_manifests(parsed),
+    }
+    concurrently(store.spark, [partial(table.replace, rows, label) for table, rows in contents.items()])
+    return LineageRefresh(*[table.read() for table in contents])
 
 
 def stored_graph(store: Store) -> DataFrame:

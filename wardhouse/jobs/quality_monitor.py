@@ -32,8 +32,8 @@ def monitor_quality(
         scored = materialize(_measure_and_score(store, models, run_at, key_columns or {}))
         links = raise_incidents(store, quality_detections(scored), label, stored_wins=True)
         incident_ids = links.groupBy("model_name").agg(
-            F.expr("max(if(incident_type = 'volume_anomaly', incident_id, NULL)) volume_incident_id"),
-            F.expr("max(if(incident_type = 'null_surge', incident_id, NULL)) null_incident_id"),
+            F.expr("max(if(incident_type = 'volume_anomaly', incident_id, NULL)) AS volume_incident_id"),
+            F.expr("max(if(incident_type = 'null_surge', incident_id, NULL)) AS null_incident_id"),
         )
         store.quality_metrics.append(scored.join(incident_ids, "model_name", "left"), label)
     metrics = store.quality_metrics.batch(label)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -36,7 +37,7 @@ def validate_sources(
     `sources` is the tables by name, or a folder of `<table>.csv` files. Give an `extract_date`
     if they have no such column. A missing table or file is an error; a failed check is not.
     """
-    tables = read_csv_tables(store.spark, sources) if isinstance(sources, str) else sources
+    tables = sources if isinstance(sources, Mapping) else read_csv_tables(store.spark, sources)
     missing = [name for name in rules.keys if name not in tables]
     if missing:
         raise ValueError(f"Source tables are missing: {missing}")

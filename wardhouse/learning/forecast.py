@@ -3,7 +3,7 @@
 The model is log(1 + rows) = level + growth * day + the weekday's offset. Every part is a median,
 so drops and spikes don't bend it, and the level comes from the newest days alone, so it follows a
 lasting shift. Runs are reduced to one value per day first, which bounds every window below by
-`TRAINING_DAYS` however often a model is measured.
+the calendar, however often a model is measured.
 """
 
 from __future__ import annotations
@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from wardhouse.operators.anomalies import MODEL, as_runs, recent_runs
 from wardhouse.operators.baseline import VOLUME_RULE
-from wardhouse.operators.keyed import skew_join, top_per_key
+from wardhouse.operators.keyed import skew_join
 
 MIN_TRAINING_RUNS = 14
-TRAINING_DAYS = 56
 LEVEL_DAYS = 11
 
 # Growth is not carried on for more days than this past the last one trained on.
@@ -40,7 +39,7 @@ def fit_trends(history: DataFrame, min_runs: int = MIN_TRAINING_RUNS) -> DataFra
     model = "PARTITION BY model_name"
     weekday = f"{model}, weekday"
     trends = (
-        top_per_key(per_day, MODEL, [F.desc("day")], TRAINING_DAYS, "age")
+        per_day.selectExpr("*", f"row_number() OVER ({model} ORDER BY day DESC) AS age")
         .selectExpr("*", "pmod(day, 7) AS weekday", f"max(day) OVER ({model}) AS last_day")
         # Comparing a day with the same weekday before it takes the weekly rhythm out of the slope.
         .selectExpr("*", f"lag((day, y)) OVER ({weekday} ORDER BY day) AS earlier")

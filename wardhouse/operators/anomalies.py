@@ -52,11 +52,10 @@ def with_volume_scores(
         "rolling_stddev": F.expr("_volume.stddev"),
         "expected_range_low": low,
         "expected_range_high": high,
-        "z_score": rule.z_score("row_count", "_volume"),
-        "is_volume_anomaly": rule.is_anomaly("row_count", "_volume"),
+        "z_score": rule.z_score("_volume"),
+        "is_volume_anomaly": rule.is_anomaly("_volume"),
     }
-    baseline = rule.baseline("row_count", series)
-    return runs.withColumn("_volume", baseline).withColumns(scores).drop("_volume")
+    return rule.with_baseline(runs, series, "row_count", "_volume").withColumns(scores).drop("_volume")
 
 
 def with_null_scores(runs: DataFrame, series: WindowSpec, rule: AnomalyRule = NULL_RULE) -> DataFrame:
@@ -65,11 +64,10 @@ def with_null_scores(runs: DataFrame, series: WindowSpec, rule: AnomalyRule = NU
         "baseline_sample_count": F.expr("_nulls.size"),
         "max_null_baseline_mean": F.expr("_nulls.mean"),
         "max_null_baseline_stddev": F.expr("_nulls.stddev"),
-        "null_z_score": rule.z_score("max_null_rate", "_nulls"),
-        "is_null_anomaly": rule.is_anomaly("max_null_rate", "_nulls"),
+        "null_z_score": rule.z_score("_nulls"),
+        "is_null_anomaly": rule.is_anomaly("_nulls"),
     }
-    baseline = rule.baseline("max_null_rate", series)
-    return runs.withColumn("_nulls", baseline).withColumns(scores).drop("_nulls")
+    return rule.with_baseline(runs, series, "max_null_rate", "_nulls").withColumns(scores).drop("_nulls")
 
 
 def score_volumes(
@@ -112,10 +110,7 @@ def column_null_surges(history: DataFrame, rule: AnomalyRule = NULL_RULE) -> Dat
     The worst null rate of a run misses surges in the key and those behind a column that is
     mostly null anyway. `is_hidden` marks the surges that it would not have named.
     """
-
-    def score(rates: DataFrame, series: WindowSpec) -> DataFrame:
-        return rates.withColumn("baseline", rule.baseline("null_rate", series))
-
+    score = partial(rule.with_baseline, value="null_rate", name="baseline")
     rates = per_column_nulls(as_runs(history)).selectExpr(
         "metric_id",
         "column_name",
@@ -125,10 +120,12 @@ def column_null_surges(history: DataFrame, rule: AnomalyRule = NULL_RULE) -> Dat
         "NOT column_name <=> max_null_column AS is_hidden",
     )
     scored = over_series(rates, [*MODEL, "column_name"], RUN_ORDER, score, before=rule.window_runs)
-    return scored.where(rule.is_anomaly("null_rate", "baseline")).select(
+    # Most columns have no nulls at all. They can't surge, which saves working out their baselines.
+    surges = scored.where("null_rate > 0").where(rule.is_anomaly("baseline"))
+    return surges.select(
         *rates.columns[:-1],
         F.expr("baseline.mean AS baseline_mean"),
-        rule.z_score("null_rate", "baseline").alias("z_score"),
+        rule.z_score("baseline").alias("z_score"),
         "is_hidden",
     )
 
@@ -249,17 +246,16 @@ def backtest_volume_rule(
     """
 
     def with_baselines(runs: DataFrame, series: WindowSpec) -> DataFrame:
-        by_window = {size: replace(VOLUME_RULE, window_runs=size) for size in windows}
-        return runs.withColumns(
-            {f"last_{size}": rule.baseline("row_count", series) for size, rule in by_window.items()}
-        )
+        for size in windows:
+            runs = replace(VOLUME_RULE, window_runs=size).with_baseline(runs, series, "row_count", f"last_{size}")
+        return runs
 
     runs = as_runs(history).select(*MODEL, *RUN_ORDER, "row_count")
     scored = over_series(runs, MODEL, RUN_ORDER, with_baselines, before=max(windows))
     faulty = faulty_runs(history, incidents.where("incident_type = 'volume_anomaly'"))
     rules = [replace(VOLUME_RULE, window_runs=w, threshold=t) for w in windows for t in thresholds]
     alarms = {
-        f"alarm_{number}": rule.is_anomaly("row_count", f"last_{rule.window_runs}")
+        f"alarm_{number}": rule.is_anomaly(f"last_{rule.window_runs}")
         for number, rule in enumerate(rules)
     }
     outcomes = ", ".join(

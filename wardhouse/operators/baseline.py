@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from wardhouse.operators.layout import with_costly_column
+
 # A baseline whose deviation is at most this is flat, and has no z-score.
 FLAT_DEVIATION = 1e-12
 
@@ -23,7 +25,7 @@ class AnomalyRule:
     shift stops alarming. With fewer than `min_runs` nothing alarms. Unless the rule is
     `two_sided`, only a rise counts.
 
-    The methods take column names: that of the value, and that under which `baseline` was added.
+    The scoring methods take the name under which `with_baseline` added its column.
     """
 
     threshold: float
@@ -31,31 +33,39 @@ class AnomalyRule:
     window_runs: int = 30
     min_runs: int = 10
 
-    def baseline(self, value: str, series: WindowSpec) -> Column:
-        """A struct of the earlier values' `size`, `mean` and sample `stddev`."""
-        earlier = series.rowsBetween(-self.window_runs, -1)
-        # Doubles lose their last digits when summed, which shows in the z-score of a nearly flat
-        # series. Their single-precision heads add up exactly, and the tiny remainders almost so.
-        head = f"double(float({value}))"
-        mean = F.expr(f"avg({head})").over(earlier) + F.expr(f"avg({value} - {head})").over(earlier)
-        statistics = F.struct(F.count(value).over(earlier), mean, F.stddev(value).over(earlier))
-        return statistics.cast("struct<size int, mean double, stddev double>")
-
-    def z_score(self, value: str, baseline: str) -> Column:
+    def with_baseline(self, rows: DataFrame, series: WindowSpec, value: str, name: str) -> DataFrame:
+        """Add a struct of the earlier values' `size`, `mean` and sample `stddev`, and this one's `excess`."""
+        earlier = F.collect_list(value).over(series.rowsBetween(-self.window_runs, -1))
+        # Values are summed as distances from the first one. Plain sums would lose the digits in
+        # which the values of a nearly flat series differ, and with them its z-scores.
+        size, first = "size(_earlier)", "get(_earlier, 0)"
+        offset = f"try_divide(aggregate(_earlier, 0D, (sum, x) -> sum + (x - _first)), {size})"
+        squares = "aggregate(_earlier, 0D, (sum, x) -> sum + pow(x - _first - _offset, 2))"
+        baseline = F.expr(f"""struct(
+            {size} AS size,
+            _first + _offset AS mean,
+            if({size} > 1, sqrt({squares} / ({size} - 1)), NULL) AS stddev,
+            {value} - _first - _offset AS excess)""")
+        centred = (
+            rows.withColumn("_earlier", earlier)
+            .selectExpr("*", f"{first} AS _first")
+            .selectExpr("*", f"{offset} AS _offset")
+        )
+        return with_costly_column(centred, name, baseline).drop("_earlier", "_first", "_offset")
+
+    def z_score(self, baseline: str) -> Column:
         """Null if the baseline is too short or flat."""
-        return F.expr(f"""if(
-            {baseline}.size >= {self.min_runs} AND {baseline}.stddev > {FLAT_DEVIATION},
-            ({value} - {baseline}.mean) / {baseline}.stddev, NULL)""")
+        has_spread = f"{baseline}.size >= {self.min_runs} AND {baseline}.stddev > {FLAT_DEVIATION}"
+        return F.expr(f"if({has_spread}, {baseline}.excess / {baseline}.stddev, NULL)")
 
-    def is_anomaly(self, value: str, baseline: str) -> Column:
+    def is_anomaly(self, baseline: str) -> Column:
         """True or false, never null."""
-        excess, noise = f"({value} - {baseline}.mean)", f"{ABSOLUTE_NOISE}"
+        excess, noise = f"{baseline}.excess", f"{ABSOLUTE_NOISE}"
         if self.two_sided:
-            excess = f"abs{excess}"
-            scale = f"greatest(abs({value}), abs({baseline}.mean))"
-            noise = f"greatest({RELATIVE_NOISE} * {scale}, {noise})"
+            scale = f"greatest(abs({baseline}.mean + {excess}), abs({baseline}.mean))"
+            excess, noise = f"abs({excess})", f"greatest({RELATIVE_NOISE} * {scale}, {noise})"
         return F.expr(f"""CASE
-            WHEN {baseline}.size < {self.min_runs} OR {baseline}.stddev IS NULL THEN false
+            WHEN {baseline}.size < {self.min_runs} THEN false
             WHEN {baseline}.stddev <= {FLAT_DEVIATION} THEN {excess} > {noise}
             ELSE {excess} / {baseline}.stddev > {self.threshold}D
         END IS TRUE""")

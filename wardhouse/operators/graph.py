@@ -21,6 +21,9 @@ from wardhouse.sources.literals import empty_table
 
 HOPS_PER_JOB = 4
 
+# On a deep graph, the results of this many jobs are merged into one table to keep plans small.
+MAX_PIECES = 8
+
 # A sketch of 2^11 hashes counts exactly up to that size, and within about 2% beyond it.
 REACH_SKETCH_BITS = 11
 
@@ -44,9 +47,9 @@ def subgraph(graph: DataFrame, members: DataFrame) -> DataFrame:
 def summary(graph: DataFrame) -> DataFrame:
     """One row with the numbers of nodes, edges, roots and leaves, and the greatest degrees."""
     degrees = (
-        graph.selectExpr("stack(2, upstream_node, 1, 0, downstream_node, 0, 1) AS (node, out, in)")
+        graph.selectExpr("stack(2, upstream_node, 1, 0, downstream_node, 0, 1) AS (node, leaving, entering)")
         .groupBy("node")
-        .agg(F.expr("sum(out) AS out_degree"), F.expr("sum(`in`) AS in_degree"))
+        .agg(F.expr("sum(leaving) AS out_degree"), F.expr("sum(entering) AS in_degree"))
     )
     return degrees.selectExpr(
         "count(*) AS node_count",
@@ -68,26 +71,25 @@ def descendants(graph: DataFrame, starts: DataFrame | None = None, route: bool =
     seeds = graph.select("upstream_node") if starts is None else starts.select("node_id")
     frontier = seeds.toDF("start_node").distinct().selectExpr("*", "start_node AS asset_node")
     pair = ["start_node", "asset_node"]
+    via = [F.expr("min((depth, upstream_node)).upstream_node AS via_node")] if route else []
     found, depth = [], 0
     while True:
         hops = []
         for _ in range(HOPS_PER_JOB):
             depth += 1
-            arrivals = _follow(frontier.select(pair), "asset_node", graph)
-            via = [F.expr("min(upstream_node) AS via_node")] if route else []
-            frontier = arrivals.groupBy(pair).agg(F.expr(f"{depth} AS depth"), *via)
-            hops.append(frontier)
-        via = [F.expr("min_by(via_node, depth) AS via_node")] if route else []
+            arrivals = _follow(frontier, "asset_node", graph).where("start_node != asset_node")
+            hops.append(arrivals.withColumn("depth", F.lit(depth)))
+            frontier = arrivals.select(pair).distinct()
         nearest = union_all(hops).groupBy(pair).agg(F.expr("min(depth) AS depth"), *via)
         if found:
             nearest = nearest.join(union_all(found).select(pair), pair, "left_anti")
-        fresh, deepest = materialize_measured(
-            nearest.where("start_node != asset_node"), F.max("depth")
-        )
+        fresh, deepest = materialize_measured(nearest, F.max("depth"))
         found.append(fresh)
         if deepest != depth:
             return union_all(found)
-        frontier = fresh.where(f"depth = {depth}")
+        if len(found) == MAX_PIECES:
+            found = [materialize(union_all(found))]
+        frontier = fresh.where(f"depth = {depth}").select(pair)
 
 
 def upstream_of_final_assets(graph: DataFrame) -> DataFrame:
@@ -247,9 +249,9 @@ def _without_dead_ends(graph: DataFrame) -> tuple[DataFrame, int]:
     previous_count = None
     while True:
         inner = (
-            graph.selectExpr("stack(2, upstream_node, true, downstream_node, false) (node_id, out)")
+            graph.selectExpr("stack(2, upstream_node, true, downstream_node, false) AS (node_id, leaving)")
             .groupBy("node_id")
-            .agg(F.expr("any(out) AND any(NOT out) AS is_inner"))
+            .agg(F.expr("any(leaving) AND any(NOT leaving) AS is_inner"))
             .where("is_inner")
         )
         graph, count = materialize_measured(subgraph(graph, inner), F.count("*"))

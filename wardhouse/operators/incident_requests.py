@@ -50,6 +50,15 @@ OUT_OF_TURN = f"""CASE
 END"""
 
 
+def unhandled_requests(requests: DataFrame, handled: DataFrame) -> DataFrame:
+    """The requests that aren't redeliveries of `handled` ones.
+
+    A redelivery has its original's time, so the scan skips the files of the log's earlier days.
+    """
+    recent = handled.where(F.col("requested_at") >= requests.agg(F.min("requested_at")).scalar())
+    return skew_join(requests, recent.select("request_id"), ["request_id"], "left_anti")
+
+
 def decide_requests(incidents: DataFrame, requests: DataFrame) -> DataFrame:
     """Each distinct request, tidied, with the `reason` why it is rejected; null if accepted."""
     tidied = latest_per_key(requests, ["request_id"], ["requested_at"]).withColumns(
@@ -79,7 +88,9 @@ def changed_incidents(incidents: DataFrame, decided: DataFrame) -> DataFrame:
         ]
     )
     stored = with_match(incidents, accepted, ["incident_id"])
-    details = merge_objects(F.col("incident_details"), *[F.col(f"by_{s}.details") for s in STEPS])
+    merged = merge_objects(F.col("incident_details"), *[F.col(f"by_{step}.details") for step in STEPS])
+    only_ranked = F.isnull(F.coalesce(*[f"by_{step}" for step in STEPS]))
+    details = F.when(only_ranked, F.col("incident_details")).otherwise(merged)
     return (
         per_incident.join(stored, "incident_id", "left")
         .withColumn("incident_details", details)
@@ -110,7 +121,7 @@ def detail_sources(incidents: DataFrame, decided: DataFrame) -> DataFrame:
 
     `set_by_request` is null where the stored value stands.
     """
-    stored = incidents.selectExpr("incident_id", f"{EARLIER_TURN} turn", "incident_details details")
+    stored = incidents.selectExpr("incident_id", f"{EARLIER_TURN} AS turn", "incident_details AS details")
     sent = decided.where(f"reason IS NULL AND request_type IN {STEPS}").selectExpr(
         "incident_id", f"{TURN} AS turn", "details"
     )

@@ -21,6 +21,20 @@ class NewColumn:
     default: str = "NULL"
 
 
+def lower_case(rows: DataFrame) -> DataFrame:
+    """`rows` with its column names in lower case."""
+    return rows.toDF(*map(str.lower, rows.columns))
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """`withColumn` for a value that must be computed only once per row.
+
+    Spark copies a column's expression into every filter that it pushes below it, but it pushes
+    none through a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def cast_columns(rows: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
     """Cast the named columns. A value that doesn't fit becomes null, or fails the job if `strict`.
 

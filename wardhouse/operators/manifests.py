@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.json_objects import parse_object
 from wardhouse.operators.keyed import latest_per_key, skew_join
+from wardhouse.operators.layout import with_costly_column
 from wardhouse.operators.series import over_series
 from wardhouse.session import materialize
 
@@ -36,8 +37,7 @@ KEPT_NODES = """transform(
 def parse_manifests(manifests: DataFrame) -> DataFrame:
     """Replace `manifest_json` by `nodes`, the list of kept nodes; null if it is unreadable."""
     document = parse_object(F.col("manifest_json"), MANIFEST_SHAPE)
-    # Spark pushes no filter through a generator, so the text is parsed only once.
-    parsed = manifests.withColumn("document", F.explode(F.array(document)))
+    parsed = with_costly_column(manifests, "document", document)
     return parsed.selectExpr("project_name", *BUILD_ORDER, f"{KEPT_NODES} AS nodes")
 
 

@@ -46,7 +46,7 @@ def anomaly_origins(graph: DataFrame, anomalous_runs: DataFrame) -> DataFrame:
         "start_node AS origin",
         "depth",
     )
-    own = anomalous.selectExpr("explode(days) AS run_date", "node_id", "node_id origin", "0 depth")
+    own = anomalous.selectExpr("explode(days) AS run_date", "node_id", "node_id AS origin", "0 AS depth")
     return (
         own.unionByName(inherited)
         .groupBy("run_date", "node_id")

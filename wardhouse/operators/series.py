@@ -48,7 +48,7 @@ def over_series(
         first = f"greatest({position} - 1 - {after}, 0) div {size}"
         last = f"({position} - 1 + {before}) div {size}"
         lent = long.selectExpr("*", f"explode(sequence({first}, {last})) AS _slice")
-        computed = compute(lent, Window.partitionBy(*keys, "_slice").orderBy(position))
+        computed = compute(_spread(lent, keys), Window.partitionBy(*keys, "_slice").orderBy(position))
         own = computed.where(f"_slice = ({position} - 1) div {size}")
         result = result.unionByName(own.drop("_slice"))
     return result.drop("_position")
@@ -77,9 +77,8 @@ def fill_forward(rows: DataFrame, keys: Sequence[str], order: Order, column: str
         )
         # A handed-on row has no position, so it sorts first in the slice that receives it.
         in_slice = so_far.partitionBy(*keys, "_slice").orderBy("_position")
-        filled = sliced.unionByName(handed_on, allowMissingColumns=True).withColumn(
-            column, last_value.over(in_slice)
-        )
+        received = _spread(sliced.unionByName(handed_on, allowMissingColumns=True), keys)
+        filled = received.withColumn(column, last_value.over(in_slice))
         result = result.unionByName(filled.where("_position IS NOT NULL").drop("_slice"))
     return result.drop("_position")
 
@@ -88,6 +87,15 @@ def _slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def _spread(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal the slices out to a fixed number of tasks.
+
+    Sorted rows compress so well that adaptive execution would pack the slices together again.
+    """
+    tasks = int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return slices.repartition(tasks, *keys, "_slice")
+
+
 def _split(
     rows: DataFrame, keys: Sequence[str], order: Order, position: str
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -32,7 +32,7 @@ def triage_pages(
     # Every drifted model adds a blank entry, which gives it a first page even without assets.
     entries = (
         number_series(keyed, ["model_key"], ["risk_rank", "changed_node"], "position")
-        .selectExpr("model_key", f"int((position - 1) div {assets_per_page}) + 1 AS page", f"{asset} asset")
+        .selectExpr("model_key", f"int((position - 1) div {assets_per_page}) + 1 AS page", f"{asset} AS asset")
         .unionByName(changes.selectExpr("model_key", "1 AS page"), allowMissingColumns=True)
     )
     pages = entries.groupBy("model_key", "page").agg(F.expr("sort_array(collect_list(asset)) AS assets"))

@@ -66,7 +66,7 @@ def upsert(
     stored = without_nulls(target, keys).select(*keys, F.struct(*audit).alias("_stored"))
     matched = skew_join(batch, stored, keys, "left")
     changed = matched.selectExpr(
-        *[f"if(_stored IS NULL, {c}, _stored.{c}) {c}" if c in audit else c for c in target.columns],
+        *[f"if(_stored IS NULL, {c}, _stored.{c}) AS {c}" if c in audit else c for c in target.columns],
         "if(_stored IS NULL, 'inserted', 'updated') AS merge_action",
     )
     untouched = without_match(target, source, keys).selectExpr("*", "'untouched' AS merge_action")
@@ -95,7 +95,7 @@ def upsert_counts(
         )
     )
     keyed = per_key.selectExpr("is_stored", "posexplode(batches)").selectExpr(
-        f"col AS {batch_column}", "0 AS extracted", "1 AS merged", "int(pos = 0 AND NOT is_stored) new"
+        f"col AS {batch_column}", "0 AS extracted", "1 AS merged", "int(pos = 0 AND NOT is_stored) AS new"
     )
     extracted = source.selectExpr(
         batch_column, "1 AS extracted", f"int({keyless}) AS merged", f"int({keyless}) AS new"

@@ -43,6 +43,15 @@ def day(text: str) -> str:
     return f"(CASE WHEN {valid} THEN try_cast({text} AS DATE) END)"
 
 
+def precise_spread(rate: str) -> str:
+    """SQL for the `sd` of a rate over the window `earlier`, and its `excess` over their mean.
+
+    Both come from differences between rates, which keep their digits when the rates barely move.
+    """
+    return f"""list({rate}) OVER earlier AS rates,
+        list_stddev_samp([r - rates[1] FOR r IN rates]) AS sd, list_avg([{rate} - r FOR r IN rates]) AS excess"""
+
+
 def for_each(names: tuple[str, ...], select: str) -> str:
     """The union of `select` with each name in place of `$name`."""
     return "\nUNION ALL\n".join(f"({select.replace('$name', name)})" for name in names)
@@ -89,24 +98,23 @@ fact_lineitem AS (
     WHERE part_key IN (SELECT part_key FROM dim_part)
         AND supplier_key IN (SELECT supplier_key FROM dim_supplier))"""
 
-SCORED_RUNS = """
+SCORED_RUNS = f"""
 runs AS (SELECT * REPLACE (upper(model_name) AS model_name) FROM quality_history),
 baselines AS (
     SELECT *, (count(*) OVER earlier)::INT AS n,
         avg(row_count) OVER earlier AS rows_mean, stddev_samp(row_count) OVER earlier AS rows_sd,
         avg(max_null_rate) OVER earlier AS null_mean,
-        stddev_samp(max_null_rate) OVER earlier AS null_sd
+        {precise_spread("max_null_rate")}
     FROM runs
     WINDOW earlier AS (PARTITION BY model_name ORDER BY collected_at, metric_id
         ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)),
 scored AS (
     SELECT *,
         CASE WHEN n >= 10 AND rows_sd > 1e-12 THEN (row_count - rows_mean) / rows_sd END AS z_score,
-        CASE WHEN n >= 10 AND null_sd > 1e-12 THEN (max_null_rate - null_mean) / null_sd
-            END AS null_z_score,
+        CASE WHEN n >= 10 AND sd > 1e-12 THEN excess / sd END AS null_z_score,
         n >= 10 AND coalesce(abs(z_score) > 2.5,
             abs(row_count - rows_mean) > 1e-9 * greatest(row_count, rows_mean)) AS is_volume_anomaly,
-        n >= 10 AND coalesce(null_z_score > 2, max_null_rate - null_mean > 1e-12) AS is_null_anomaly
+        n >= 10 AND coalesce(null_z_score > 2, excess > 1e-12) AS is_null_anomaly
     FROM baselines),
 latest_runs AS (
     FROM scored

@@ -22,7 +22,7 @@ def lineage_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models and snapshots that the current manifests define."""
     nodes = manifests.manifest_nodes(manifests.current_manifests(_parsed(spark, data_dir)))
     return nodes.selectExpr(
-        "* EXCEPT (columns)", "array_join(columns, ',') AS column_names", "size(columns) column_count"
+        "* EXCEPT (columns)", "array_join(columns, ',') AS column_names", "size(columns) AS column_count"
     )
 
 

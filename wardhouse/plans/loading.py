@@ -31,7 +31,7 @@ def raw_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_load.stage_extracts(store, ORDERS, orders)
     restarted = Store(spark, store.root)
     raw_load.load_table(restarted, ORDERS, orders)
-    return lower_case(restarted.raw(ORDERS).read().drop(*EXTRACT_ORDER))
+    return layout.lower_case(restarted.raw(ORDERS).read().drop(*EXTRACT_ORDER))
 
 
 def raw_lineitem_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def raw_lineitem_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = collapse(lines.where(~is_newest), key, EXTRACT_ORDER, AUDIT_NAMES)
     table.replace(earlier.drop(*EXTRACT_ORDER))
     table.replace(upsert(table.read(), lines.where(is_newest), key, EXTRACT_ORDER, AUDIT_NAMES))
-    return lower_case(table.read())
+    return layout.lower_case(table.read())
 
 
 def staged_text_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def staged_text_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     store = inputs.new_store()
     raw_load.stage_extracts(store, CUSTOMER, inputs.extract(CUSTOMER))
     columns = ["row_id", "extract_date", *[field.raw_name for field in CUSTOMER.fields], *AUDIT_NAMES]
-    return lower_case(store.staging.read_as_text(CUSTOMER.name, columns))
+    return layout.lower_case(store.staging.read_as_text(CUSTOMER.name, columns))
 
 
 def cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +89,5 @@ def table_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_named(contents, "table_name").join(union_named(files, "table_name"), "table_name")
 
 
-def lower_case(rows: DataFrame) -> DataFrame:
-    """`rows` with its column names in lower case."""
-    return rows.toDF(*map(str.lower, rows.columns))
-
-
 def _in_newest_extract(rows: DataFrame) -> Column:
     return F.col("extract_date") == rows.agg(F.max("extract_date")).first()[0]

@@ -1,6 +1,6 @@
 """The results of the quality and freshness queries, stated in DuckDB SQL."""
 
-from wardhouse.plans.inputs_sql import FRESHNESS, SCORED_RUNS, UNDETECTED
+from wardhouse.plans.inputs_sql import FRESHNESS, SCORED_RUNS, UNDETECTED, precise_spread
 from wardhouse.plans.profiles_sql import COLUMN_NULL_PROFILE
 
 # Hides the stored history behind one that ends with a new measurement of the ten models.
@@ -60,21 +60,21 @@ SELECT metric_id, model_name, collected_at, max_null_column, max_null_rate,
     n AS baseline_sample_count, null_mean AS baseline_mean, null_z_score, is_null_anomaly
 FROM scored"""
 
-COLUMN_NULL_SURGES = """
-WITH rates AS (
+COLUMN_NULL_SURGES = f"""
+WITH measured AS (
     SELECT *, if(row_count = 0, 0, null_count / row_count) AS null_rate
     FROM (SELECT metric_id, upper(model_name) AS model_name, collected_at, row_count, max_null_column,
         unnest(column_nulls, recursive := true) FROM quality_history)),
 baselines AS (
     SELECT *, count(*) OVER earlier AS n, avg(null_rate) OVER earlier AS baseline_mean,
-        stddev_samp(null_rate) OVER earlier AS sd
-    FROM rates
+        {precise_spread("null_rate")}
+    FROM measured
     WINDOW earlier AS (PARTITION BY model_name, column_name ORDER BY collected_at, metric_id
         ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING))
 SELECT metric_id, column_name, model_name, collected_at, null_rate, baseline_mean,
-    CASE WHEN sd > 1e-12 THEN (null_rate - baseline_mean) / sd END AS z_score,
+    CASE WHEN sd > 1e-12 THEN excess / sd END AS z_score,
     column_name IS DISTINCT FROM max_null_column AS is_hidden
-FROM baselines WHERE n >= 10 AND coalesce(z_score > 2, null_rate - baseline_mean > 1e-12)"""
+FROM baselines WHERE n >= 10 AND coalesce(z_score > 2, excess > 1e-12)"""
 
 ANOMALY_EPISODES = f"""
 WITH {SCORED_RUNS},

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.operators.anomalies import RUN_ORDER
+from wardhouse.operators.layout import lower_case
 from wardhouse.plans.incidents import BOOKKEEPING_COLUMNS
 from wardhouse.plans.inputs import Inputs
-from wardhouse.plans.loading import lower_case
 from wardhouse.streaming import loading, monitors
 from wardhouse.streaming.batches import replay
 from wardhouse.warehouse.tables import CUSTOMER, EXTRACT_ORDER, LINEITEM

@@ -35,9 +35,17 @@ def start(
     The stream ends when it has caught up, unless it is to look for more `every` so often, as in
     "1 minute".
     """
+
+    def handle_cached(rows: DataFrame, number: int) -> None:
+        # Handlers use their rows several times, and each use would read the source again.
+        try:
+            handle(rows.persist(), f"{name}-{number}")
+        finally:
+            rows.unpersist()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
+        stream.writeStream.foreachBatch(handle_cached)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/streams/{name}/progress")
         .trigger(**trigger)
@@ -46,7 +54,7 @@ def start(
 
 
 def replay(rows: DataFrame, order: Sequence[str] = (), batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about `batches` micro-batches, which follow `order` if given.
+    """A stored table as a stream of `batches` micro-batches or a few more, in `order` if given.
 
     This backfills a stream's state from history before it is pointed at live data.
     """
@@ -61,4 +69,4 @@ def replay(rows: DataFrame, order: Sequence[str] = (), batches: int = 3) -> Data
     for number, name in enumerate(files, start=1):
         feed.set_modified(name[0], 1000 * number)
     reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(len(files) / batches)).parquet(feed.path)
+    return reader.option("maxFilesPerTrigger", max(len(files) // batches, 1)).parquet(feed.path)

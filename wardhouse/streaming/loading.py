@@ -12,12 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from wardhouse.jobs.store import Store
 from wardhouse.operators.keyed import with_match
 from wardhouse.operators.upsert import collapse
+from wardhouse.session import session_settings
 from wardhouse.sources.tables import StoredTable
 from wardhouse.streaming.batches import start
 from wardhouse.warehouse import extracts
 from wardhouse.warehouse.rules import SOURCE_RULES
 from wardhouse.warehouse.tables import EXTRACT_ORDER, SourceTable
 
+STATE_PARTITIONS = 4
+
 # The running count that each kind of row check feeds.
 CHECK_COUNTS = {
     "not_null": "null_key_rows",
@@ -72,4 +75,7 @@ def start_source_checks(
         )
     )
     stored = check_counts_table(store, table)
-    return start(store, f"checks_{table.name}", counts, stored.replace, every, "complete")
+    # A stream keeps the settings that it starts with, and commits every state partition on every
+    # batch. Rows are counted before the shuffle, so a cluster's thousands would all but idle.
+    with session_settings(source_rows.sparkSession, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
+        return start(store, f"checks_{table.name}", counts, stored.replace, every, "complete")
