@@ -12,7 +12,7 @@ from wardhouse.plans import loading, profiles
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
-def folder(request, tmp_path_factory):
+def folder(request, spark, tmp_path_factory):
     if request.param == "sample":
         return data_dir("sf0.1")
     odd = tmp_path_factory.mktemp("odd")

@@ -136,10 +136,10 @@ def test_the_commands_take_extracts_through_to_marts(spark, tmp_path, inputs):
     def run(command, *more):
         return cli.main([command, "--data", inputs.folder, "--store", str(tmp_path), *more])
 
-    assert [run("init"), run("validate"), run("load")] == [0, 1, 0]
+    assert [run("init"), run("validate"), run("load")] == [0, cli.CHECKS_FAILED, 0]
     catalog = published_catalog(Store(spark, tmp_path)).selectExpr("model_name", "sla_hours", "last_altered IS NULL")
     assert {("STG_ORDERS", 24, False), ("FACT_ORDERS", 24, True), ("DIM_PART", 48, True)} < set(rows_of(catalog))
-    assert [run(command, "--run-at", "2025-04-01") for command in ("build", "requests")] == [1, 0]
+    assert [run(command, "--run-at", "2025-04-01") for command in ("build", "requests")] == [cli.CHECKS_FAILED, 0]
     lines = Store(spark, tmp_path).mart("fact_lineitem").read()
     assert_matches_sql(lines.toArrow(), duckdb_over(inputs.folder), star_schema_sql.FACT_LINEITEM)
     assert len(list(Path(tmp_path).glob("staging/orders/*/extract_date=*"))) == 6

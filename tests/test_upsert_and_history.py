@@ -7,11 +7,11 @@ from tests.odd_tables import OddTables
 from tests.support import in_order, rows_of, table
 from wardhouse.jobs import raw_load
 from wardhouse.jobs.store import Store
-from wardhouse.jobs.warehouse_build import update_history_from_extracts
+from wardhouse.jobs.warehouse_build import publish_models, update_history_from_extracts
 from wardhouse.operators.layout import cast_columns, cast_rejects
 from wardhouse.operators.upsert import upsert, upsert_counts
 from wardhouse.warehouse.models import PART_SNAPSHOT, Models
-from wardhouse.warehouse.tables import ORDERS, PART
+from wardhouse.warehouse.tables import ORDERS, PART, SOURCE_TABLES
 
 ROWS = "k int, v string, loaded int"
 
@@ -82,6 +82,13 @@ def test_a_load_needs_its_staging_folder(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_build_needs_loaded_raw_tables_but_they_may_be_empty(spark, store):
+    with pytest.raises(FileNotFoundError, match="has not been loaded"):
+        publish_models(store)
+    raw_load.load_raw_layer(store, {t.name: table(spark, t.extract_schema, []) for t in SOURCE_TABLES})
+    assert publish_models(store)["fact_lineitem"].isEmpty()
+
+
 def test_a_failed_load_resumes_without_losing_or_doubling_rows(spark, store):
     first = [(1, 1, 1, "2025-01-01"), (2, 1, None, None)]
     both = orders(spark, *first, (3, 2, 1, "soon"), (4, 2, None, None))

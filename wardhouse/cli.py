@@ -1,8 +1,8 @@
-"""Run one job against a store. The exit status is 1 if the data failed its checks."""
+"""Run one job against a store. The exit status is 3 if it finished but the data failed its checks."""
 
 from __future__ import annotations
 
-import argparse
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -13,80 +13,97 @@ from wardhouse.jobs.raw_load import load_raw_layer
 from wardhouse.jobs.source_validation import validate_sources
 from wardhouse.jobs.store import Store, run_label
 from wardhouse.jobs.warehouse_build import build_warehouse
+from wardhouse.operators.incident_reports import EVERY_STATUS, list_incidents, with_json
 from wardhouse.operators.narrative import configured_model
 from wardhouse.plans.inputs import Inputs
 from wardhouse.session import build_session
 from wardhouse.sources.files import Folder
 
+# Unlike a crash, which exits with 1, this is no reason to run the job again.
+CHECKS_FAILED = 3
+
 # Input tables that, where they exist, hold the history from before the store was set up.
 EARLIER_TABLES = ("incidents", "quality_history", "schema_registry")
 
 
-def init(store: Store, inputs: Inputs, run_at: datetime) -> bool:
+def init(store: Store, inputs: Inputs, options: Namespace) -> bool:
     """Create the store's staging folder."""
     store.staging.create()
     return True
 
 
-def validate(store: Store, inputs: Inputs, run_at: datetime) -> bool:
+def validate(store: Store, inputs: Inputs, options: Namespace) -> bool:
     """Check the source extracts and write a report for each."""
     result = validate_sources(store, inputs.extracts())
     result.reports.select("extract_date", "status", "error_count").show()
     return not result.failed
 
 
-def load(store: Store, inputs: Inputs, run_at: datetime) -> bool:
+def load(store: Store, inputs: Inputs, options: Namespace) -> bool:
     """Upsert the unfinished extracts into the raw layer."""
     load_raw_layer(store, inputs.extracts()).orderBy("extract_date", ascending=False).show()
     return True
 
 
-def build(store: Store, inputs: Inputs, run_at: datetime) -> bool:
+def build(store: Store, inputs: Inputs, options: Namespace) -> bool:
     """Build and test the star schema from the raw layer."""
-    result = build_warehouse(store, run_at)
+    result = build_warehouse(store, options.run_at)
     result.test_results.show(truncate=False)
     return not result.tests_failed
 
 
-def daily(store: Store, inputs: Inputs, run_at: datetime) -> bool:
+def daily(store: Store, inputs: Inputs, options: Namespace) -> bool:
     """Build, refresh lineage, record schemas, measure quality and triage drift."""
-    result = run_daily(store, inputs["manifests"], run_at, complete=configured_model(store.spark))
+    result = run_daily(store, inputs["manifests"], options.run_at, complete=configured_model(store.spark))
     result.summary.show(truncate=False)
+    result.build.test_results.where("NOT passed").show(truncate=False)
     return not result.build.tests_failed
 
 
-def freshness(store: Store, inputs: Inputs, run_at: datetime) -> bool:
+def freshness(store: Store, inputs: Inputs, options: Namespace) -> bool:
     """Check each monitored table's age; fails if an age is unknown."""
-    result = monitor_freshness(store, inputs["model_catalog"], inputs["freshness_overrides"], run_at)
+    result = monitor_freshness(store, inputs["model_catalog"], inputs["freshness_overrides"], options.run_at)
     result.checks.groupBy("is_breached").count().show()
     result.errors.show(truncate=False)
     return result.errors.isEmpty()
 
 
-def requests(store: Store, inputs: Inputs, run_at: datetime) -> bool:
+def requests(store: Store, inputs: Inputs, options: Namespace) -> bool:
     """Apply the incident requests that haven't been handled yet."""
-    result = apply_requests(store, inputs["incident_requests"], run_label("requests", run_at))
+    result = apply_requests(store, inputs["incident_requests"], run_label("requests", options.run_at))
     result.rejected.groupBy("reason").count().show()
     return True
 
 
-def main(arguments: Sequence[str]) -> int:
-    parser = argparse.ArgumentParser(prog="wardhouse", description=__doc__)
+def incidents(store: Store, inputs: Inputs, options: Namespace) -> bool:
+    """Print the newest incidents as JSON, one per line."""
+    listed = list_incidents(store.incidents.read(), options.status, limit=options.limit)
+    for row in with_json(listed).orderBy("list_position").toLocalIterator():
+        print(row.incident_json)
+    return True
+
+
+def argument_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="wardhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for job in (init, validate, load, build, daily, freshness, requests):
+    for job in (init, validate, load, build, daily, freshness, requests, incidents):
         command = commands.add_parser(job.__name__, help=job.__doc__)
-        command.set_defaults(job=job, run_at=None)
+        command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--store", required=True, help="folder of the stored tables")
-        if job not in (init, validate, load):
-            command.add_argument(
-                "--run-at",
-                required=True,
-                type=datetime.fromisoformat,
-                help="the run's time in UTC; give the same one to retry a run",
-            )
-    options = parser.parse_args(arguments)
+        if job in (build, daily, freshness, requests):
+            about = "the run's time in UTC; give the same one to retry a run"
+            command.add_argument("--run-at", required=True, type=datetime.fromisoformat, help=about)
+        if job is incidents:
+            command.add_argument("--status", default=EVERY_STATUS, help="list only this status")
+            command.add_argument("--limit", default=20, type=int, help="how many to list")
+    return parser
+
+
+def main(arguments: Sequence[str]) -> int:
+    options = argument_parser().parse_args(arguments)
     spark = build_session()
     inputs = Inputs(spark, options.data)
     earlier = {n: inputs[n] for n in EARLIER_TABLES if Folder(spark, inputs.path(n)).exists()}
-    return 0 if options.job(Store(spark, options.store, **earlier), inputs, options.run_at) else 1
+    passed = options.job(Store(spark, options.store, **earlier), inputs, options)
+    return 0 if passed else CHECKS_FAILED

@@ -70,10 +70,12 @@ def merge_staged(store: Store, table: SourceTable, strict: bool = False) -> list
     """Merge the staged extracts that aren't finished, and return their dates."""
     finished = finished_extracts(store, table)
     waiting = sorted(store.staging.extracts(table.name).keys() - set(finished))
-    if not waiting:
-        return []
     raw = store.raw(table)
     target = raw.read()
+    if not waiting:
+        if not raw.exists():
+            raw.replace(target, "empty")
+        return []
     source = extracts.with_raw_types(store.staging.read(table.name, waiting), table, strict)
     counts = upsert_counts(target, source, table.raw_key, "extract_date").withColumns(
         {

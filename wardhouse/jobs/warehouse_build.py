@@ -68,7 +68,7 @@ def build_warehouse(
 
 def publish_models(store: Store, read_raw: RawReader | None = None) -> dict[str, DataFrame]:
     """Write the dimensions, then the facts, and register every model as a view of its name."""
-    read_raw = read_raw or (lambda table: store.raw(table).read())
+    read_raw = read_raw or partial(_loaded_raw_table, store)
     models = {name: star.staging_model(read_raw(t), t) for name, t in star.STAGING_MODELS.items()}
 
     def write_mart(name: str) -> DataFrame:
@@ -100,3 +100,11 @@ def update_history_from_extracts(
 ) -> DataFrame:
     """`update_history` from one or more daily extracts, each as of 00:00 on its date."""
     return update_history(store, snapshot, star.extract_sightings(extracts, snapshot), ["row_id"])
+
+
+def _loaded_raw_table(store: Store, table: SourceTable) -> DataFrame:
+    """Empty marts pass every test, so a raw table that was never loaded must be an error."""
+    raw = store.raw(table)
+    if not raw.exists():
+        raise FileNotFoundError(f"The raw table {table.name} has not been loaded: {raw.folder.path}")
+    return raw.read()

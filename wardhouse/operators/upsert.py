@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.operators.checks import repeated_values
@@ -79,35 +79,24 @@ def upsert_counts(
     """What each batch of `source` does if they are merged one after another, in order.
 
     One row per value of `batch_column`, with `extracted_rows`, `inserted_rows`, `updated_rows`
-    and `superseded_rows`. Every match is an update, changed or not. Only keys are shuffled,
-    and only once, however many batches there are.
+    and `superseded_rows`. Every match is an update, changed or not. Only keys are shuffled, and
+    they are counted per batch first, so the window over a key holds one row per batch.
     """
     keyless = any_null(keys)
-    sightings = source.select(*keys, batch_column).unionByName(
-        target.select(*keys), allowMissingColumns=True
-    )
-    per_key = (
-        without_nulls(sightings, keys)
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"sort_array(collect_set({batch_column})) AS batches"),
-            F.expr(f"any({batch_column} IS NULL) AS is_stored"),
-        )
-    )
-    keyed = per_key.selectExpr("is_stored", "posexplode(batches)").selectExpr(
-        f"col AS {batch_column}", "0 AS extracted", "1 AS merged", "int(pos = 0 AND NOT is_stored) AS new"
-    )
-    extracted = source.selectExpr(
-        batch_column, "1 AS extracted", f"int({keyless}) AS merged", f"int({keyless}) AS new"
-    )
+    # A stored key has a null batch, which sorts before all others.
+    sightings = source.select(*keys, batch_column).unionByName(target.select(*keys), allowMissingColumns=True)
+    is_new = F.row_number().over(Window.partitionBy(*keys).orderBy(batch_column)) == 1
     return (
-        keyed.unionByName(extracted)
+        sightings.groupBy(*keys, batch_column)
+        .count()
+        .withColumn("is_new", is_new)
+        .where(f"{batch_column} IS NOT NULL")
         .groupBy(batch_column)
         .agg(
-            F.expr("sum(extracted) AS extracted_rows"),
-            F.expr("sum(new) AS inserted_rows"),
-            F.expr("sum(merged - new) AS updated_rows"),
-            F.expr("sum(extracted - merged) AS superseded_rows"),
+            F.expr("sum(count) AS extracted_rows"),
+            F.expr(f"sum(if({keyless}, count, int(is_new))) AS inserted_rows"),
+            F.expr(f"count_if(NOT {keyless} AND NOT is_new) AS updated_rows"),
+            F.expr(f"sum(if({keyless}, 0, count - 1)) AS superseded_rows"),
         )
     )
 

@@ -46,14 +46,19 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found: {path}")
 
 
-def storage_summary(spark: SparkSession, path: str) -> DataFrame:
-    """One row with the `file_count`, `total_bytes` and `last_modified` of a stored table.
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `length` and `modificationTime` of each file at or below `path`, from the listing alone.
 
-    Only the listing is read, never the files' content. Marker and checksum files don't count.
+    Marker and checksum files don't count.
     """
-    require(spark, path, "Table")
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.agg(
+    return listing.select("length", "modificationTime")
+
+
+def storage_summary(spark: SparkSession, path: str) -> DataFrame:
+    """One row with the `file_count`, `total_bytes` and `last_modified` of a stored table."""
+    require(spark, path, "Table")
+    return data_files(spark, path).agg(
         F.expr("count(*) AS file_count"),
         F.expr("coalesce(sum(length), 0) AS total_bytes"),
         instant_in_utc(F.max("modificationTime")).alias("last_modified"),

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardhouse.operators.keyed import any_null, latest_per_key, union_all, without_nulls
 from wardhouse.sources.files import Folder
@@ -22,11 +23,15 @@ from wardhouse.sources.literals import empty_table
 # After this many updates the table is written in full, which keeps reading it cheap.
 MAX_PENDING_UPDATES = 16
 
-FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|part)-(?P<label>[\w-]+)")
+FOLDER_NAME = re.compile(r"(\d+)-(full|part)-([\w-]+)")
 
 
 class Write(NamedTuple):
+    """One folder of a table: either all of its rows, or a batch on top of the earlier ones."""
+
+    name: str
     path: str
+    number: int
     is_full: bool
     label: str
 
@@ -59,17 +64,16 @@ class StoredTable:
         self.initial = initial
         self.file_format = file_format
         self.partition_by = list(partition_by)
-        self._finished: set[str] = set()
-        self._written_schemas = {}
+        self._finished: set[Write] = set()
+        self._written_schemas: dict[str, StructType] = {}
 
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
-        found = []
-        for name in self._folder_names():
-            if name[0] in self._finished or self.folder.exists(f"{name[0]}/_SUCCESS"):
-                self._finished.add(name[0])
-                found.append(Write(self.folder.child(name[0]), name["kind"] == "full", name["label"]))
-        return found
+        attempts = self._attempts()
+        for write in set(attempts) - self._finished:
+            if self.folder.exists(f"{write.name}/_SUCCESS"):
+                self._finished.add(write)
+        return [write for write in attempts if write in self._finished]
 
     def exists(self) -> bool:
         return bool(self.writes())
@@ -108,6 +112,7 @@ class StoredTable:
         """Make `rows` the whole table. A `log` becomes visible together with them, or never."""
         path = self._next_path("full", label)
         if log is not None:
+            # Claim the number first, so that no later write can inherit this one's log.
             Folder(self.spark, path).create()
             log.write.parquet(f"{path}.log")
         self._write(rows, path)
@@ -175,11 +180,17 @@ class StoredTable:
         self._written_schemas[path] = rows.schema
 
     def _next_path(self, kind: str, label: str) -> str:
-        number = max((int(name["number"]) for name in self._folder_names()), default=0) + 1
+        number = max((write.number for write in self._attempts()), default=0) + 1
         name = f"{number:09d}-{kind}-{label}"
         if not FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '-' and '_': {label!r}")
         return self.folder.child(name)
 
-    def _folder_names(self) -> list[re.Match]:
-        return [match for match in map(FOLDER_NAME.fullmatch, self.folder.names()) if match]
+    def _attempts(self) -> list[Write]:
+        """Every write that was begun, finished or not, oldest first."""
+        attempts = []
+        for name in self.folder.names():
+            if match := FOLDER_NAME.fullmatch(name):
+                number, kind, label = match.groups()
+                attempts.append(Write(name, self.folder.child(name), int(number), kind == "full", label))
+        return attempts

@@ -19,7 +19,7 @@ from wardhouse.jobs.store import Store
 from wardhouse.session import scratch_path
 from wardhouse.sources.files import Folder
 
-PART_FILE = re.compile(r"part-(?P<task>\d+)-.*[-.]c(?P<file>\d+)\..*")
+PART_FILE = re.compile(r"part-(\d+)-.*[-.]c(\d+)\..*")
 
 
 def start(
@@ -63,10 +63,13 @@ def replay(rows: DataFrame, order: Sequence[str] = (), batches: int = 3) -> Data
     rows_per_batch = math.ceil(rows.count() / batches)
     ordered = rows.orderBy(*order) if order else rows
     ordered.write.option("maxRecordsPerFile", rows_per_batch).parquet(feed.path)
-    files = [match for match in map(PART_FILE.fullmatch, feed.names()) if match]
-    files.sort(key=lambda name: (int(name["task"]), int(name["file"])))
+    files = sorted(filter(PART_FILE.fullmatch, feed.names()), key=_task_and_file_number)
     # The file source takes files in the order of their modification times.
     for number, name in enumerate(files, start=1):
-        feed.set_modified(name[0], 1000 * number)
+        feed.set_modified(name, 1000 * number)
     reader = spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", max(len(files) // batches, 1)).parquet(feed.path)
+
+
+def _task_and_file_number(file_name: str) -> list[int]:
+    return [int(number) for number in PART_FILE.fullmatch(file_name).groups()]
