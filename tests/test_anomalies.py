@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.support import rows_of, table
-from wardhouse.operators import anomalies
+from wardhouse.operators import anomalies, backtest, episodes
 from wardhouse.operators.freshness import check_freshness
 from wardhouse.sources import schemas
 
@@ -67,7 +67,7 @@ def test_the_expected_range_exists_from_two_runs_and_may_be_negative(spark):
 
 def test_consecutive_flags_form_one_episode(spark):
     runs = history(spark, "row_count", {"m": [100] * 20 + [0, 0, 100, 900]})
-    assert rows_of(anomalies.anomaly_episodes(runs), "first_metric_id", "run_count", "cleared_at") == [
+    assert rows_of(episodes.anomaly_episodes(runs), "first_metric_id", "run_count", "cleared_at") == [
         ("m-20", 2, START + timedelta(22)),
         ("m-23", 1, None),
     ]
@@ -77,7 +77,7 @@ def test_an_incident_marks_only_the_first_run_within_a_day(spark):
     runs = history(spark, "row_count", {"m": [1, 1, 1]})
     began = [START - timedelta(hours=24, microseconds=1), START + timedelta(1), START + timedelta(3)]
     incidents = [{"incident_id": "z" + str(at), "affected_model": "M", "injected_at": at} for at in began]
-    assert rows_of(anomalies.faulty_runs(runs, table(spark, schemas.INCIDENTS, incidents))) == [("m-01",)]
+    assert rows_of(backtest.faulty_runs(runs, table(spark, schemas.INCIDENTS, incidents))) == [("m-01",)]
 
 
 def test_freshness_at_its_boundaries(spark):

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from tests.support import in_order, rows_of, table
+from tests.support import data_dir, duckdb_over, in_order, rows_of, table
 from wardhouse.operators import graph as graphs
+from wardhouse.plans import lineage, lineage_sql
 
 EDGES = "upstream_node string, downstream_node string"
 
@@ -101,6 +102,12 @@ def test_reach_beyond_the_sketch_size_is_within_ten_percent(spark):
         assert estimate == pytest.approx(len(distances(edges, node)), rel=0.1)
 
 
+def test_estimated_reach_on_the_sample_lineage_is_close(spark):
+    exact = duckdb_over(data_dir("sf0.01")).sql(lineage_sql.LINEAGE_REACH).fetchall()
+    expected = [(node, children, pytest.approx(count, rel=0.1, abs=2)) for node, children, count, _ in sorted(exact)]
+    assert rows_of(lineage.approx_lineage_reach(spark, data_dir("sf0.01"))) == expected
+
+
 def test_the_summary_counts_a_self_loop_as_both_in_and_out(spark):
     assert rows_of(graphs.summary(table(spark, EDGES, []))) == [(0, 0, 0, 0, 0, 0)]
     graph = table(spark, EDGES, [("a", "a"), ("a", "b"), ("c", "b")])

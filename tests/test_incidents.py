@@ -80,8 +80,8 @@ def test_one_incident_can_be_walked_through_by_hand(store):
     assert state == [(created, "DETECTED", 2, '{"a":[1]}')] and re.fullmatch("INC-[0-9A-F]{12}", created)
 
 
-@pytest.mark.parametrize("stored_wins, severity, z_score", [(True, "LOW", 1.0), (False, "HIGH", 3.0)])
-def test_a_detection_takes_the_newest_undetected_incident(spark, tmp_path, stored_wins, severity, z_score):
+@pytest.mark.parametrize("overrules, severity, z_score", [(False, "LOW", 1.0), (True, "HIGH", 3.0)])
+def test_a_detection_takes_the_newest_undetected_incident(spark, tmp_path, overrules, severity, z_score):
     store = store_with(
         spark,
         tmp_path,
@@ -89,7 +89,7 @@ def test_a_detection_takes_the_newest_undetected_incident(spark, tmp_path, store
         incident("newest", severity="LOW", z_score=1.0, incident_details='{"a": 1, "b": 1}'),
         incident("noticed", injected_at=NOW + timedelta(1), detected_at=NOW),
     )
-    links = raise_incidents(store, detections(spark, "M"), "run", stored_wins)
+    links = raise_incidents(store, detections(spark, "M", overrules=overrules), "run")
     assert rows_of(links, "matched_incident_id", "incident_id") == [("newest", "newest")]
     changed = store.incidents.read().where("status = 'DETECTED'")
     assert rows_of(changed, "incident_id", "detected_at", "severity", "z_score", "incident_details") == [

@@ -11,13 +11,16 @@ from tests.support import assert_matches_sql, data_dir, duckdb_over, plan_of
 from wardhouse import plans
 from wardhouse.operators.series import SLICE_ROWS_SETTING
 
-# Freely worded or formatted columns, which SQL doesn't state. Other tests cover them.
+# Predictions and freely worded columns, which SQL doesn't state. Other tests cover them.
 FREE_COLUMNS = {
     "blast_radius_ranking": ["reason"],
     "blast_radius_report": ["report_json"],
     "incident_details_merge": ["value_json"],
     "anomaly_incident_linking": ["incident_id"],
     "drift_incident_linking": ["incident_id"],
+    "learned_impact_rank": ["predicted_rank"],
+    "learned_fault_detector": ["fault_score"],
+    "row_count_forecast": ["predicted_rows"],
 }
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")

@@ -137,6 +137,7 @@ def test_the_commands_take_extracts_through_to_marts(spark, tmp_path, inputs):
         return cli.main([command, "--data", inputs.folder, "--store", str(tmp_path), *more])
 
     assert [run("init"), run("validate"), run("load")] == [0, cli.CHECKS_FAILED, 0]
+    assert [run("validate", "--day", day) for day in ("2025-03-28", "2030-01-01")] == [0, cli.CHECKS_FAILED]
     catalog = published_catalog(Store(spark, tmp_path)).selectExpr("model_name", "sla_hours", "last_altered IS NULL")
     assert {("STG_ORDERS", 24, False), ("FACT_ORDERS", 24, True), ("DIM_PART", 48, True)} < set(rows_of(catalog))
     assert [run(command, "--run-at", "2025-04-01") for command in ("build", "requests")] == [cli.CHECKS_FAILED, 0]

@@ -4,14 +4,16 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import rows_of, table
+from tests.support import assert_matches_sql, data_dir, duckdb_over, rows_of, table
 from wardhouse.jobs.lineage_refresh import refresh_lineage
 from wardhouse.jobs.schema_registration import register_schemas
 from wardhouse.jobs.triage import Triage, write_briefings, write_triage_reports
 from wardhouse.operators import drift, narrative
 from wardhouse.operators.impact import RiskWeights, rank_blast_radius
 from wardhouse.operators.triage import triage_pages, triage_summaries
+from wardhouse.plans import impact, impact_sql
 from wardhouse.sources import catalog, schemas
 from wardhouse.sources.manifest_files import read_manifest_files
 
@@ -132,6 +134,13 @@ def test_briefings_come_from_the_rules_without_a_language_model(store, triage):
     assert orders[2].splitlines()[1].startswith("1. CRITICAL: m.p.fragile is 2 hops below")
 
 
+def test_the_briefings_cover_every_drifted_model_and_asset_of_the_sample(spark):
+    briefings = impact.blast_radius_narrative(spark, data_dir("sf0.01"))
+    listed = briefings.groupBy("model_name").agg(F.expr("sum(regexp_count(narrative, ' below ')) AS asset_count"))
+    expected = f"SELECT model_name, asset_count FROM ({impact_sql.BLAST_RADIUS_REPORT})"
+    assert_matches_sql(listed.toArrow(), duckdb_over(data_dir("sf0.01")), expected)
+
+
 def test_each_page_is_put_to_the_model_and_failures_fall_back(triage):
     # A stand-in for a language model, with a made-up answer.
     def complete(prompt):

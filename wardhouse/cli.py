@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from wardhouse.jobs.daily_run import run_daily
 from wardhouse.jobs.freshness_monitor import monitor_freshness
@@ -33,10 +33,13 @@ def init(store: Store, inputs: Inputs, options: Namespace) -> bool:
 
 
 def validate(store: Store, inputs: Inputs, options: Namespace) -> bool:
-    """Check the source extracts and write a report for each."""
-    result = validate_sources(store, inputs.extracts())
+    """Check the source extracts and write a report for each; fails if there is none."""
+    extracts = inputs.extracts()
+    if options.day:
+        extracts = {name: rows.where(rows.extract_date == options.day) for name, rows in extracts.items()}
+    result = validate_sources(store, extracts)
     result.reports.select("extract_date", "status", "error_count").show()
-    return not result.failed
+    return not result.failed and not result.checks.isEmpty()
 
 
 def load(store: Store, inputs: Inputs, options: Namespace) -> bool:
@@ -94,6 +97,8 @@ def argument_parser() -> ArgumentParser:
         if job in (build, daily, freshness, requests):
             about = "the run's time in UTC; give the same one to retry a run"
             command.add_argument("--run-at", required=True, type=datetime.fromisoformat, help=about)
+        if job is validate:
+            command.add_argument("--day", type=date.fromisoformat, help="check only this day's extracts")
         if job is incidents:
             command.add_argument("--status", default=EVERY_STATUS, help="list only this status")
             command.add_argument("--limit", default=20, type=int, help="how many to list")

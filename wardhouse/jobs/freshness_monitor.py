@@ -38,7 +38,7 @@ def monitor_freshness(
     label = run_label("freshness", run_at)
     if not store.freshness_checks.has(label):
         checks = check_freshness(catalog, overrides, run_at)
-        links = raise_incidents(store, freshness_detections(checks), label, stored_wins=False)
+        links = raise_incidents(store, freshness_detections(checks), label)
         store.freshness_checks.append(_with_incidents(checks, links), label)
     stored = store.freshness_checks.batch(label)
     return FreshnessRun(stored, _errors(stored, store.incidents.read()))

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +22,7 @@ from wardhouse.operators.anomalies import score_latest_runs
 from wardhouse.operators.incident_requests import changed_incidents, decide_requests, unhandled_requests
 from wardhouse.sources.literals import literal_table
 from wardhouse.sources.schemas import INCIDENT_REQUESTS
+from wardhouse.sources.tables import StoredTable
 
 
 @dataclass(frozen=True)
@@ -32,14 +35,13 @@ class RequestRun:
 
 def apply_requests(store: Store, requests: DataFrame, label: str) -> RequestRun:
     """Apply a batch of requests. One that an earlier batch has handled is ignored."""
-    if not store.requests.has(label):
-        if earlier := store.requests.writes():
-            # The batch before may have stopped halfway and never been retried.
-            _apply_decisions(store, earlier[-1].label)
-            requests = unhandled_requests(requests, store.requests.read())
-        store.requests.append(decide_requests(store.incidents.read(), requests), label)
-    _apply_decisions(store, label)
-    return RequestRun(store.incidents.read(), store.requests.batch(label).where("reason IS NOT NULL"))
+
+    def decide(incidents: DataFrame) -> DataFrame:
+        new = unhandled_requests(requests, store.requests.read()) if store.requests.exists() else requests
+        return decide_requests(incidents, new)
+
+    decided = _decide_then_apply(store, store.requests, label, decide, changed_incidents)
+    return RequestRun(store.incidents.read(), decided.where("reason IS NOT NULL"))
 
 
 def submit_request(store: Store, request_type: str, requested_at: datetime, **fields: object) -> str:
@@ -62,15 +64,11 @@ def submit_request(store: Store, request_type: str, requested_at: datetime, **fi
     return request["incident_id"]
 
 
-def raise_incidents(store: Store, detections: DataFrame, label: str, stored_wins: bool) -> DataFrame:
+def raise_incidents(store: Store, detections: DataFrame, label: str) -> DataFrame:
     """File new detections under incidents, store those as detected, and return the links."""
-    if not store.detections.has(label):
-        unfiled = detections.join(store.detections.read(), [*findings.SUBJECT, "detected_at"], "anti")
-        store.detections.append(findings.link_detections(unfiled, store.incidents.read()), label)
-    links = store.detections.batch(label)
-    changes = findings.detected_incidents(store.incidents.read(), links, stored_wins)
-    store.incidents.update(changes, label)
-    return links
+    unfiled = detections.join(store.detections.read(), [*findings.SUBJECT, "detected_at"], "left_anti")
+    link = partial(findings.link_detections, unfiled)
+    return _decide_then_apply(store, store.detections, label, link, findings.detected_incidents)
 
 
 def raise_current_anomalies(store: Store, run_at: datetime) -> DataFrame:
@@ -85,12 +83,29 @@ def raise_current_drift(store: Store, run_at: datetime) -> DataFrame:
     return _raise_and_read(store, detections, run_label("drift", run_at))
 
 
-def _apply_decisions(store: Store, label: str) -> None:
-    if not store.incidents.has(label):
-        store.incidents.update(changed_incidents(store.incidents.read(), store.requests.batch(label)), label)
+def _decide_then_apply(
+    store: Store,
+    log: StoredTable,
+    label: str,
+    decide: Callable[[DataFrame], DataFrame],
+    changes: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Log `decide(incidents)`, store `changes(incidents, decisions)`, and return the decisions."""
+
+    def apply(batch: str) -> None:
+        if not store.incidents.has(batch):
+            store.incidents.update(changes(store.incidents.read(), log.batch(batch)), batch)
+
+    if not log.has(label):
+        if earlier := log.writes():
+            # The batch before may have stopped between the two steps and never been retried.
+            apply(earlier[-1].label)
+        log.append(decide(store.incidents.read()), label)
+    apply(label)
+    return log.batch(label)
 
 
 def _raise_and_read(store: Store, detections: DataFrame, label: str) -> DataFrame:
-    links = raise_incidents(store, detections, label, stored_wins=True)
+    links = raise_incidents(store, detections, label)
     filed = links.select("model_name", "matched_incident_id", "incident_id")
     return filed.join(store.incidents.batch(label), "incident_id")

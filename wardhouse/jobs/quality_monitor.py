@@ -13,6 +13,7 @@ from wardhouse.functions.times import timestamp
 from wardhouse.jobs.incidents import raise_incidents
 from wardhouse.jobs.store import Store, run_label
 from wardhouse.operators.anomalies import column_metrics, score_latest_runs
+from wardhouse.operators.baseline import NULL_RULE, VOLUME_RULE, AnomalyRule
 from wardhouse.operators.checks import Tables
 from wardhouse.operators.detections import quality_detections
 from wardhouse.operators.profile import measure_tables
@@ -20,7 +21,12 @@ from wardhouse.session import materialize
 
 
 def monitor_quality(
-    store: Store, models: Tables, run_at: datetime, key_columns: Mapping[str, str] | None = None
+    store: Store,
+    models: Tables,
+    run_at: datetime,
+    key_columns: Mapping[str, str] | None = None,
+    volume_rule: AnomalyRule = VOLUME_RULE,
+    null_rule: AnomalyRule = NULL_RULE,
 ) -> DataFrame:
     """Store and return one scored metric row per model, and store its per-column null rates.
 
@@ -29,8 +35,9 @@ def monitor_quality(
     """
     label = run_label("quality", run_at)
     if not store.quality_metrics.has(label):
-        scored = materialize(_measure_and_score(store, models, run_at, key_columns or {}))
-        links = raise_incidents(store, quality_detections(scored), label, stored_wins=True)
+        history = _history_with_new_run(store, models, run_at, key_columns or {})
+        scored = materialize(score_latest_runs(history, volume_rule, null_rule))
+        links = raise_incidents(store, quality_detections(scored, volume_rule, null_rule), label)
         incident_ids = links.groupBy("model_name").agg(
             F.expr("max(if(incident_type = 'volume_anomaly', incident_id, NULL)) AS volume_incident_id"),
             F.expr("max(if(incident_type = 'null_surge', incident_id, NULL)) AS null_incident_id"),
@@ -46,9 +53,7 @@ def append_column_metrics(store: Store, runs: DataFrame, label: str) -> None:
     store.column_metrics.append(column_metrics(runs), label)
 
 
-def _measure_and_score(
-    store: Store, models: Tables, run_at: datetime, key_columns: Mapping[str, str]
-) -> DataFrame:
+def _history_with_new_run(store: Store, models: Tables, run_at: datetime, key_columns: Mapping[str, str]) -> DataFrame:
     tables = {name.upper(): rows.toDF(*map(str.upper, rows.columns)) for name, rows in models.items()}
     keys = {name.upper(): column for name, column in key_columns.items()}
     now = timestamp(run_at)
@@ -59,4 +64,4 @@ def _measure_and_score(
         (F.col("collected_at") < now) & F.upper("model_name").isin(*tables)
     )
     baseline = earlier.select("metric_id", "model_name", "collected_at", "row_count", "max_null_rate")
-    return score_latest_runs(measured.unionByName(baseline, allowMissingColumns=True))
+    return measured.unionByName(baseline, allowMissingColumns=True)

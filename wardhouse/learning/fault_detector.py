@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.times import hours_between
 from wardhouse.learning.linear import LinearModel, fit_logistic
-from wardhouse.operators import anomalies
-from wardhouse.operators.anomalies import MODEL, RUN_ORDER
+from wardhouse.operators.anomalies import MODEL, RUN_ORDER, as_runs, with_both_scores
+from wardhouse.operators.backtest import faulty_runs, with_fault_label
 from wardhouse.operators.baseline import NULL_RULE, VOLUME_RULE
 from wardhouse.operators.series import over_series
 
@@ -39,14 +39,13 @@ def labelled_runs(history: DataFrame, incidents: DataFrame) -> DataFrame:
 
     def with_signals(runs: DataFrame, series: WindowSpec) -> DataFrame:
         gap = hours_between(F.lag("collected_at").over(series), F.col("collected_at"))
-        timed = runs.withColumn("hours_since_last_run", gap)
-        return anomalies.with_volume_scores(anomalies.with_null_scores(timed, series), series)
+        return with_both_scores(runs.withColumn("hours_since_last_run", gap), series)
 
-    runs = anomalies.as_runs(history).select(*MODEL, *RUN_ORDER, "row_count", "max_null_rate")
+    runs = as_runs(history).select(*MODEL, *RUN_ORDER, "row_count", "max_null_rate")
     reach = max(VOLUME_RULE.window_runs, NULL_RULE.window_runs)
     scored = over_series(runs, MODEL, RUN_ORDER, with_signals, before=reach)
     faults = incidents.where("incident_type IN ('volume_anomaly', 'null_surge')")
-    return anomalies.with_fault_label(scored, anomalies.faulty_runs(history, faults))
+    return with_fault_label(scored, faulty_runs(history, faults))
 
 
 def train_fault_model(runs: DataFrame) -> LinearModel:

@@ -7,7 +7,6 @@ Each row of a history is a run. Model names are upper-cased, and a model's runs
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -70,6 +69,13 @@ def with_null_scores(runs: DataFrame, series: WindowSpec, rule: AnomalyRule = NU
     return rule.with_baseline(runs, series, "max_null_rate", "_nulls").withColumns(scores).drop("_nulls")
 
 
+def with_both_scores(
+    runs: DataFrame, series: WindowSpec, volume_rule: AnomalyRule = VOLUME_RULE, null_rule: AnomalyRule = NULL_RULE
+) -> DataFrame:
+    """Add the null and the volume scores. `baseline_sample_count` is that of the volume baseline."""
+    return with_volume_scores(with_null_scores(runs, series, null_rule), series, volume_rule)
+
+
 def score_volumes(
     history: DataFrame, rule: AnomalyRule = VOLUME_RULE, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -100,8 +106,7 @@ def score_latest_runs(
     """
     recent = recent_runs(history, max(volume_rule.window_runs, null_rule.window_runs) + 1)
     series = Window.partitionBy(*MODEL).orderBy(*RUN_ORDER)
-    scored = with_volume_scores(with_null_scores(recent, series, null_rule), series, volume_rule)
-    return scored.where("age = 1").drop("age")
+    return with_both_scores(recent, series, volume_rule, null_rule).where("age = 1").drop("age")
 
 
 def column_null_surges(history: DataFrame, rule: AnomalyRule = NULL_RULE) -> DataFrame:
@@ -123,67 +128,13 @@ def column_null_surges(history: DataFrame, rule: AnomalyRule = NULL_RULE) -> Dat
     # Most columns have no nulls at all. They can't surge, which saves working out their baselines.
     surges = scored.where("null_rate > 0").where(rule.is_anomaly("baseline"))
     return surges.select(
-        *rates.columns[:-1],
+        *rates.drop("is_hidden").columns,
         F.expr("baseline.mean AS baseline_mean"),
         rule.z_score("baseline").alias("z_score"),
         "is_hidden",
     )
 
 
-def anomaly_episodes(
-    history: DataFrame, volume_rule: AnomalyRule = VOLUME_RULE, null_rule: AnomalyRule = NULL_RULE
-) -> DataFrame:
-    """One row per unbroken sequence of a model's runs that are flagged for one type of anomaly."""
-
-    def with_neighbours(runs: DataFrame, series: WindowSpec) -> DataFrame:
-        scored = with_volume_scores(with_null_scores(runs, series, null_rule), series, volume_rule)
-        flags = F.expr("map('volume_anomaly', is_volume_anomaly, 'null_surge', is_null_anomaly)")
-        return scored.withColumn("flags", flags).withColumns(
-            {
-                "flags_before": F.lag("flags").over(series),
-                "flags_after": F.lead("flags").over(series),
-                "next_run_at": F.lead("collected_at").over(series),
-            }
-        )
-
-    def with_last_run(ends: DataFrame, series: WindowSpec) -> DataFrame:
-        run = F.struct("run_number", "collected_at", "next_run_at")
-        last_run = F.when(F.expr("is_last"), run).otherwise(F.lead(run).over(series))
-        return ends.withColumn("last_run", last_run)
-
-    runs = as_runs(history).select(*MODEL, *RUN_ORDER, "row_count", "max_null_rate")
-    reach = max(volume_rule.window_runs, null_rule.window_runs) + 1
-    ends = (
-        over_series(
-            runs, MODEL, RUN_ORDER, with_neighbours, before=reach, after=1, position="run_number"
-        )
-        .selectExpr("*", "explode(flags) AS (anomaly_type, is_flagged)")
-        .where("is_flagged")
-        .selectExpr(
-            *MODEL,
-            *RUN_ORDER,
-            "anomaly_type",
-            "run_number",
-            "next_run_at",
-            "flags_before[anomaly_type] IS NOT TRUE AS is_first",
-            "flags_after[anomaly_type] IS NOT TRUE AS is_last",
-        )
-        .where("is_first OR is_last")
-    )
-    paired = over_series(
-        materialize(ends), [*MODEL, "anomaly_type"], ["run_number"], with_last_run, after=1
-    )
-    return paired.where("is_first").selectExpr(
-        "anomaly_type",
-        "metric_id AS first_metric_id",
-        "model_name",
-        "collected_at AS started_at",
-        "last_run.collected_at AS last_seen_at",
-        "last_run.run_number - run_number + 1 AS run_count",
-        "last_run.next_run_at AS cleared_at",
-    )
-
-
 def hourly_volumes(
     events: DataFrame, group: str, time: str, rule: AnomalyRule = VOLUME_RULE
 ) -> DataFrame:
@@ -206,71 +157,3 @@ def hourly_volumes(
     filled = counts.unionByName(zeros).groupBy(group, "hour_start")
     series = Window.partitionBy(group).orderBy("hour_start")
     return with_volume_scores(filled.agg(F.expr("sum(row_count) AS row_count")), series, rule)
-
-
-def faulty_runs(history: DataFrame, incidents: DataFrame, within_hours: int = 24) -> DataFrame:
-    """The `metric_id` of each run that is its model's first since an incident began, and in time.
-
-    Incidents and runs are merged into one timeline instead of being joined. A run is faulty
-    exactly if the entry just before it is a recent enough incident.
-    """
-
-    def with_deadline(entries: DataFrame, timeline: WindowSpec) -> DataFrame:
-        return entries.withColumn("deadline", F.lag("deadline").over(timeline))
-
-    faults = incidents.selectExpr(
-        "upper(affected_model) AS model_name",
-        "injected_at AS collected_at",
-        "incident_id AS metric_id",
-        "false AS is_run",
-        f"injected_at + INTERVAL {within_hours} HOURS AS deadline",
-    )
-    runs = as_runs(history).selectExpr(*MODEL, *RUN_ORDER, "true AS is_run")
-    entries = runs.unionByName(faults, allowMissingColumns=True)
-    timeline = over_series(entries, MODEL, ["collected_at", "is_run", "metric_id"], with_deadline, before=1)
-    return timeline.where("is_run AND collected_at <= deadline").select("metric_id")
-
-
-def with_fault_label(runs: DataFrame, faulty: DataFrame) -> DataFrame:
-    """Add `is_faulty`: whether the run is one of `faulty_runs`."""
-    labels = materialize(faulty).selectExpr("metric_id", "true AS is_faulty")
-    return runs.join(labels, "metric_id", "left").fillna({"is_faulty": False})
-
-
-def backtest_volume_rule(
-    history: DataFrame, incidents: DataFrame, windows: Sequence[int], thresholds: Sequence[float]
-) -> DataFrame:
-    """Alarms, precision and recall of the volume rule under each window and threshold.
-
-    The logged volume incidents are the truth. All settings share one pass over the history.
-    """
-
-    def with_baselines(runs: DataFrame, series: WindowSpec) -> DataFrame:
-        for size in windows:
-            runs = replace(VOLUME_RULE, window_runs=size).with_baseline(runs, series, "row_count", f"last_{size}")
-        return runs
-
-    runs = as_runs(history).select(*MODEL, *RUN_ORDER, "row_count")
-    scored = over_series(runs, MODEL, RUN_ORDER, with_baselines, before=max(windows))
-    faulty = faulty_runs(history, incidents.where("incident_type = 'volume_anomaly'"))
-    rules = [replace(VOLUME_RULE, window_runs=w, threshold=t) for w in windows for t in thresholds]
-    alarms = {
-        f"alarm_{number}": rule.is_anomaly(f"last_{rule.window_runs}")
-        for number, rule in enumerate(rules)
-    }
-    outcomes = ", ".join(
-        f"""struct(
-            {rule.window_runs} AS window_runs, {rule.threshold} AS z_threshold,
-            count_if({alarm}) AS alarms, count_if(is_faulty) AS faulty_runs,
-            count_if({alarm} AND is_faulty) AS true_alarms)"""
-        for alarm, rule in zip(alarms, rules)
-    )
-    return (
-        with_fault_label(scored.withColumns(alarms), faulty)
-        .selectExpr(f"inline(array({outcomes}))")
-        .selectExpr(
-            "*",
-            "try_divide(true_alarms, alarms) AS alarm_precision",
-            "try_divide(true_alarms, faulty_runs) AS fault_recall",
-        )
-    )

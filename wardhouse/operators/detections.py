@@ -1,15 +1,14 @@
 """Turning what the monitors find into incidents.
 
-A detection has `model_name`, `incident_type`, `detected_at`, `severity`, `z_score`, `evidence`
-(a JSON object) and `matched_incident_id`, which a monitor may set if it knows the incident.
-A batch holds at most one detection per model and type.
+A detection has `model_name`, `incident_type`, `detected_at`, `evidence` (a JSON object) and the
+`OPTIONAL_COLUMNS`. A batch holds at most one detection per model and type.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.json_objects import json_object, merge_objects
@@ -17,10 +16,20 @@ from wardhouse.functions.text import derived_id
 from wardhouse.operators.baseline import NULL_RULE, VOLUME_RULE, AnomalyRule
 from wardhouse.operators.drift import schema_drift
 from wardhouse.operators.keyed import latest_per_key, top_per_key, union_all, with_match
+from wardhouse.operators.layout import NewColumn, add_missing_columns
 from wardhouse.session import materialize_measured
 
 SUBJECT = ["model_name", "incident_type"]
 
+OPTIONAL_COLUMNS = (
+    NewColumn("severity", "string", "'HIGH'"),
+    NewColumn("z_score", "double"),
+    # Whether this severity and z-score replace those that a matched incident has already.
+    NewColumn("overrules", "boolean", "false"),
+    # Set by a monitor that knows the incident.
+    NewColumn("matched_incident_id", "string"),
+)
+
 
 def quality_detections(
     scored: DataFrame, volume_rule: AnomalyRule = VOLUME_RULE, null_rule: AnomalyRule = NULL_RULE
@@ -47,15 +56,13 @@ def quality_detections(
     )
     findings = scored.withColumns({"volume": volume_evidence, "nulls": null_evidence}).selectExpr(
         "model_name",
-        "collected_at",
+        "collected_at AS detected_at",
         """stack(2,
             'volume_anomaly', is_volume_anomaly, z_score, volume,
             'null_surge', is_null_anomaly, null_z_score, nulls
-        ) AS (kind, is_flagged, z_score, evidence)""",
-    )
-    return _detections(
-        findings.where("is_flagged"), "kind", "collected_at", F.col("evidence"), z_score="z_score"
+        ) AS (incident_type, is_flagged, z_score, evidence)""",
     )
+    return _detections(findings.where("is_flagged").drop("is_flagged"))
 
 
 def freshness_detections(checks: DataFrame) -> DataFrame:
@@ -66,23 +73,28 @@ def freshness_detections(checks: DataFrame) -> DataFrame:
         age_hours=F.bround("age_hours", 4),
         freshness_source="freshness_source",
     )
-    breaches = checks.where("is_breached")
-    return _detections(breaches, "'sla_breach'", "checked_at", evidence, known="override_incident_id")
+    breaches = checks.where("is_breached").select(
+        "model_name",
+        F.expr("'sla_breach' AS incident_type"),
+        F.expr("checked_at AS detected_at"),
+        evidence.alias("evidence"),
+        F.expr("true AS overrules"),
+        F.expr("override_incident_id AS matched_incident_id"),
+    )
+    return _detections(breaches)
 
 
 def drift_detections(registry: DataFrame) -> DataFrame:
     """A CRITICAL detection for each model with breaking drift, as of its latest snapshot."""
-    breaking = (
-        schema_drift(registry, keep=["latest_at"])
-        .where("severity = 'HIGH'")
-        .groupBy(F.expr("upper(model_name) AS model_name"))
-        .agg(
-            F.expr("max(latest_at) AS latest_at"),
-            F.expr("sort_array(collect_set((column_name, change_type, from_type, to_type))) AS changes"),
-        )
+    changes = F.expr("sort_array(collect_set((column_name, change_type, from_type, to_type)))")
+    breaking = schema_drift(registry, keep=["latest_at"]).where("severity = 'HIGH'")
+    findings = breaking.groupBy(F.expr("upper(model_name) AS model_name")).agg(
+        F.expr("'schema_drift' AS incident_type"),
+        F.expr("max(latest_at) AS detected_at"),
+        json_object(changes=changes).alias("evidence"),
+        F.expr("'CRITICAL' AS severity"),
     )
-    evidence = json_object(changes="changes")
-    return _detections(breaking, "'schema_drift'", "latest_at", evidence, severity="CRITICAL")
+    return _detections(findings)
 
 
 def link_detections(detections: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -103,33 +115,30 @@ def link_detections(detections: DataFrame, incidents: DataFrame) -> DataFrame:
     return _with_incident_ids(matched, incidents.select("incident_id"))
 
 
-def detected_incidents(incidents: DataFrame, links: DataFrame, stored_wins: bool) -> DataFrame:
+def detected_incidents(incidents: DataFrame, links: DataFrame) -> DataFrame:
     """The incidents that `link_detections` opens or changes, with the evidence merged in.
 
-    If `stored_wins`, an incident keeps the severity and z-score that it has, and takes evidence
-    even when it is already detected. Otherwise the detection's values win, and an incident that
-    is already detected is left alone. A link to an incident that doesn't exist changes nothing.
+    A link to an incident that is already detected, or that doesn't exist, changes nothing.
     """
-    first = top_per_key(links, ["incident_id"], ["detected_at", *SUBJECT], 1, "position")
-    found = first.selectExpr("incident_id", "struct(*) AS found")
-    rows = found.join(with_match(incidents, links, ["incident_id"]), "incident_id", "left")
-    rows = rows.where("status IS NOT NULL OR found.matched_incident_id IS NULL")
-    if not stored_wins:
-        rows = rows.where("detected_at IS NULL")
 
     def preferred(column: str) -> str:
-        choices = [column, f"found.{column}"] if stored_wins else [f"found.{column}", column]
-        return f"coalesce({', '.join(choices)}) AS {column}"
+        return f"coalesce(if(found.overrules, found.{column}, NULL), {column}, found.{column}) AS {column}"
 
+    first = top_per_key(links, ["incident_id"], ["detected_at", *SUBJECT], 1, "position")
+    rows = (
+        first.selectExpr("incident_id", "struct(*) AS found")
+        .join(with_match(incidents, links, ["incident_id"]), "incident_id", "left")
+        .where("detected_at IS NULL AND (status IS NOT NULL OR found.matched_incident_id IS NULL)")
+    )
     details = merge_objects(F.col("incident_details"), F.col("found.evidence"))
     return rows.withColumn("incident_details", details).selectExpr(
         "incident_id",
         "coalesce(incident_type, found.incident_type) AS incident_type",
         "coalesce(affected_model, found.model_name) AS affected_model",
         "coalesce(injected_at, found.detected_at) AS injected_at",
-        "coalesce(detected_at, found.detected_at) AS detected_at",
+        "found.detected_at",
         "resolved_at",
-        "if(detected_at IS NULL, 'DETECTED', status) AS status",
+        "'DETECTED' AS status",
         preferred("severity"),
         preferred("z_score"),
         "blast_radius_rank",
@@ -139,24 +148,8 @@ def detected_incidents(incidents: DataFrame, links: DataFrame, stored_wins: bool
     )
 
 
-def _detections(
-    findings: DataFrame,
-    incident_type: str,
-    detected_at: str,
-    evidence: Column,
-    severity: str = "HIGH",
-    z_score: str = "NULL",
-    known: str = "NULL",
-) -> DataFrame:
-    return findings.withColumn("evidence", evidence).selectExpr(
-        "upper(model_name) AS model_name",
-        f"{incident_type} AS incident_type",
-        f"{detected_at} AS detected_at",
-        f"'{severity}' AS severity",
-        f"double({z_score}) AS z_score",
-        "evidence",
-        f"string({known}) AS matched_incident_id",
-    )
+def _detections(findings: DataFrame) -> DataFrame:
+    return add_missing_columns(findings.withColumn("model_name", F.upper("model_name")), OPTIONAL_COLUMNS)
 
 
 def _with_incident_ids(pending: DataFrame, used_ids: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import midnight
 from wardhouse.jobs.freshness_monitor import monitor_freshness
 from wardhouse.jobs.quality_monitor import monitor_quality
-from wardhouse.operators import anomalies, health
+from wardhouse.operators import anomalies, backtest, episodes, health
 from wardhouse.operators.freshness import check_freshness
 from wardhouse.plans.inputs import RUN_AT, Inputs
 from wardhouse.sources.literals import empty_table
@@ -95,7 +95,7 @@ def column_null_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive anomalous runs folded into one event each."""
-    return anomalies.anomaly_episodes(Inputs(spark, data_dir)["quality_history"])
+    return episodes.anomaly_episodes(Inputs(spark, data_dir)["quality_history"])
 
 
 def event_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def event_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the volume rule would have done under twelve settings, against the logged incidents."""
     inputs = Inputs(spark, data_dir)
-    return anomalies.backtest_volume_rule(
+    return backtest.backtest_volume_rule(
         inputs["quality_history"], inputs["incidents"], BACKTEST_WINDOWS, BACKTEST_THRESHOLDS
     )
 

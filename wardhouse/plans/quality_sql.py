@@ -3,6 +3,16 @@
 from wardhouse.plans.inputs_sql import FRESHNESS, SCORED_RUNS, UNDETECTED, precise_spread
 from wardhouse.plans.profiles_sql import COLUMN_NULL_PROFILE
 
+
+def faulty_runs(*incident_types: str) -> str:
+    """SQL for the first run within a day of each incident of these types."""
+    return f"""
+    SELECT first(metric_id ORDER BY collected_at, metric_id)
+    FROM incidents JOIN quality_history ON upper(model_name) = upper(affected_model)
+        AND collected_at BETWEEN injected_at AND injected_at + INTERVAL 24 HOUR
+    WHERE incident_type IN {list(incident_types)} GROUP BY incident_id"""
+
+
 # Hides the stored history behind one that ends with a new measurement of the ten models.
 HISTORY_WITH_NEW_RUN = f"""
 profiled AS ({COLUMN_NULL_PROFILE}),
@@ -114,13 +124,9 @@ SELECT event_type, hour_start, row_count, n AS baseline_sample_count,
         AS is_volume_anomaly
 FROM baselines"""
 
-THRESHOLD_BACKTEST = """
+THRESHOLD_BACKTEST = f"""
 WITH runs AS (SELECT * REPLACE (upper(model_name) AS model_name) FROM quality_history),
-faulty AS (
-    SELECT first(metric_id ORDER BY collected_at, metric_id) AS metric_id
-    FROM incidents JOIN runs ON model_name = upper(affected_model)
-        AND collected_at BETWEEN injected_at AND injected_at + INTERVAL 24 HOUR
-    WHERE incident_type = 'volume_anomaly' GROUP BY incident_id),
+faulty AS ({faulty_runs("volume_anomaly")}),
 baselines AS (
     SELECT window_runs, row_count, metric_id IN (FROM faulty) AS is_faulty, count(*) OVER earlier AS n,
         avg(row_count) OVER earlier AS mean, stddev_samp(row_count) OVER earlier AS sd

@@ -53,4 +53,4 @@ REQUEST_OUTCOMES = f"{INCIDENT_REQUESTS}, reason string"
 # What the monitors found, and the incident that each finding was filed under.
 DETECTIONS = """
     model_name string, incident_type string, detected_at timestamp_ntz, severity string,
-    z_score double, evidence string, matched_incident_id string, incident_id string"""
+    z_score double, overrules boolean, evidence string, matched_incident_id string, incident_id string"""
