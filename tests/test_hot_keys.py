@@ -49,9 +49,8 @@ def test_sliced_series_equal_the_plain_window(spark, series, slice_rows):
         assert rows_of(sliced) == rows_of(neighbours(series, plain))
 
 
-def test_all_series_are_sliced_when_the_long_ones_are_too_many_to_list(spark, series, monkeypatch):
-    monkeypatch.setattr("wardhouse.operators.series.MAX_LISTED_SERIES", 1)
-    with session_settings(spark, {SLICE_ROWS_SETTING: 20}):
+def test_results_hold_when_there_are_too_many_long_series_to_slice_them_all(spark, series):
+    with session_settings(spark, {SLICE_ROWS_SETTING: 3, "spark.sql.shuffle.partitions": 1}):
         sliced = over_series(series, ["k"], ORDER, neighbours, before=7, after=2)
     assert rows_of(sliced) == rows_of(neighbours(series, Window.partitionBy("k").orderBy(*ORDER)))
 

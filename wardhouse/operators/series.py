@@ -1,4 +1,4 @@
-"""Window functions over ordered series, without ever giving one task a long series.
+"""Window functions over ordered series, without giving one task a dominant series.
 
 A plain window sorts each series in a single task, which fails when one model, project or
 incident type holds a large share of the rows. Here the series are counted first. Short ones get
@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from wardhouse.session import materialize
 
 SLICE_ROWS_SETTING = "spark.wardhouse.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
-MAX_LISTED_SERIES = 1000
+DEFAULT_SLICE_ROWS = 5000
+
+# This many of the longest series per shuffle task may be sliced. Every other series then holds
+# at most an eighth of an average task's rows, and can't unbalance the stage.
+LONG_SERIES_PER_TASK = 8
 
 Order = Sequence[Column | str]
 
@@ -87,13 +90,16 @@ def _slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _spread(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal the slices out to a fixed number of tasks.
 
     Sorted rows compress so well that adaptive execution would pack the slices together again.
     """
-    tasks = int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return slices.repartition(tasks, *keys, "_slice")
+    return slices.repartition(_task_count(slices), *keys, "_slice")
 
 
 def _split(
@@ -101,14 +107,13 @@ def _split(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The numbered rows of the short series, and those of the long ones if there are any."""
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
-    # Slicing is right for a series of any length. So it does no harm if a short series shares
-    # its hash with a long one, or if all are sliced because the long ones are too many to list.
-    series = F.xxhash64(*keys)
-    sizes = rows.groupBy(series).count().where(f"count > {_slice_rows(rows)}")
-    long_series = [row[0] for row in sizes.take(MAX_LISTED_SERIES + 1)]
-    if not long_series:
+    # Slicing is right for a series of any length, so a short one may share a long one's hash.
+    series = f"xxhash64({', '.join(keys)})"
+    sizes = rows.groupBy(F.expr(series)).count().where(f"count > {_slice_rows(rows)}")
+    longest = sizes.orderBy(F.desc("count")).take(LONG_SERIES_PER_TASK * _task_count(rows))
+    if not longest:
         return rows.withColumn(position, number), None
-    is_long = series.isin(long_series) if len(long_series) <= MAX_LISTED_SERIES else F.lit(True)
+    is_long = F.expr(f"{series} IN ({', '.join(str(row[0]) for row in longest)})")
     short = rows.where(~is_long).withColumn(position, number)
     return short, _number_by_range(rows.where(is_long), keys, order, position)
 
