@@ -8,6 +8,7 @@ from tests.support import in_order, rows_of, table
 from wardhouse.jobs import raw_load
 from wardhouse.jobs.store import Store
 from wardhouse.jobs.warehouse_build import publish_models, update_history_from_extracts
+from wardhouse.operators.history import version_changes
 from wardhouse.operators.layout import cast_columns, cast_rejects
 from wardhouse.operators.upsert import upsert, upsert_counts
 from wardhouse.warehouse.models import PART_SNAPSHOT, Models
@@ -65,6 +66,14 @@ def test_merging_many_batches_at_once_equals_merging_them_row_by_row(spark):
     assert rows_of(upsert_counts(target, rows, ["a", "b"], "batch")) == [(b, *c) for b, c in counts.items()]
 
 
+def test_column_names_may_hold_spaces_and_keywords(spark):
+    layout = "`order id` int, `from` string, `loaded at` int"
+    old, new = table(spark, layout, [(1, "a", 1)]), table(spark, layout, [(1, "b", 2)])
+    assert rows_of(upsert(old, new, ["order id"], ["from"], ["loaded at"])) == [(1, "b", 1, "updated")]
+    sightings = old.union(new).withColumnRenamed("loaded at", "valid_from")
+    assert rows_of(version_changes(sightings, "order id", ["from"])) == [(1, "a", 1, 2), (1, "b", 2, None)]
+
+
 def test_casting_nulls_misfits_lists_them_or_fails(spark):
     landed = table(spark, "id int, day string, n string", [(1, "2025-01-02", "7"), (2, "", "7.5"), (3, None, None)])
     types = {"id": "int", "day": "date", "n": "int"}

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.text import sql_string
+from wardhouse.functions.text import quoted, sql_string
 from wardhouse.functions.times import strict_date
 from wardhouse.operators.keyed import top_per_key, union_all, without_match, without_nulls
 from wardhouse.sources.literals import literal_table
@@ -55,7 +55,7 @@ def not_null(column: str) -> RowCheck:
 
 def nonnegative(column: str) -> RowCheck:
     """The column is not below zero."""
-    return RowCheck("nonnegative", column, lambda rows: F.expr(f"{column} < 0"))
+    return RowCheck("nonnegative", column, lambda rows: F.col(column) < 0)
 
 
 def date_order(earlier: str, later: str) -> RowCheck:
@@ -68,7 +68,7 @@ def date_order(earlier: str, later: str) -> RowCheck:
         reversed_days = day(later) < day(earlier)
         if _type_of(rows, earlier) == _type_of(rows, later) == "string":
             # Valid dates sort like their text, so only the few suspect rows need parsing.
-            return F.expr(f"{later} < {earlier}") & reversed_days
+            return (F.col(later) < F.col(earlier)) & reversed_days
         return reversed_days
 
     return RowCheck("date_order", later, is_reversed)
@@ -106,7 +106,7 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[object])
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """The rows of `child` whose non-null `column` is in no row of `parent`."""
-    parent_keys = parent.selectExpr(f"{parent_column} AS {column}")
+    parent_keys = parent.select(parent_column).toDF(column)
     return without_match(without_nulls(child, [column]), parent_keys, [column])
 
 
@@ -118,10 +118,10 @@ def broken_foreign_keys(
     The columns are `keep`, `table_name`, `column_name` and `missing_key`. All the keys are
     checked by one join, so `child` is computed once.
     """
-    pairs = ", ".join(f"{number}, {key.column}" for number, key in enumerate(foreign_keys))
-    used = child.selectExpr(*keep, f"stack({len(foreign_keys)}, {pairs}) AS (number, value)")
+    pairs = ", ".join(f"{number}, {quoted(key.column)}" for number, key in enumerate(foreign_keys))
+    used = child.selectExpr(*map(quoted, keep), f"stack({len(foreign_keys)}, {pairs}) AS (number, value)")
     known = union_all(
-        parents[key.parent_table].selectExpr(f"{number} AS number", f"{key.parent_column} AS value")
+        parents[key.parent_table].selectExpr(f"{number} AS number", f"{quoted(key.parent_column)} AS value")
         for number, key in enumerate(foreign_keys)
     )
     missing = without_match(used.where("value IS NOT NULL"), known, ["number", "value"])
@@ -134,17 +134,16 @@ def orphan_values(tables: Tables, foreign_keys: Sequence[ForeignKey], by: str) -
     The columns are `by`, `table_name`, `column_name`, `missing_key` and `affected_rows`. Parents
     and children meet in one aggregate instead of joins, so hot keys shrink on the map side.
     """
+
+    def values(number: int, table: str, column: str, is_parent: bool) -> DataFrame:
+        return without_nulls(tables[table], [column]).selectExpr(
+            by, f"{number} AS number", f"{quoted(column)} AS value", f"{is_parent} AS known"
+        )
+
     sides = []
     for number, key in enumerate(foreign_keys):
-        for table, column, is_parent in (
-            (key.table, key.column, False),
-            (key.parent_table, key.parent_column, True),
-        ):
-            sides.append(
-                tables[table]
-                .where(f"{column} IS NOT NULL")
-                .selectExpr(by, f"{number} AS number", f"{column} AS value", f"{is_parent} AS known")
-            )
+        sides.append(values(number, key.table, key.column, is_parent=False))
+        sides.append(values(number, key.parent_table, key.parent_column, is_parent=True))
     missing = (
         union_all(sides)
         .groupBy(by, "number", "value")

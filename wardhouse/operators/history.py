@@ -32,9 +32,9 @@ def version_changes(
     newest = latest_per_key(keyed, [key, "valid_from"], order or tracked).drop(*order)
     columns = [name for name in newest.columns if name != "valid_from"] + ["valid_from"]
     timeline = Window.partitionBy(key).orderBy("valid_from")
-    rows = newest.selectExpr(*columns, "false AS _stored")
+    rows = newest.select(*columns, F.expr("false AS _stored"))
     if history is not None:
-        still_open = history.where("valid_to IS NULL").selectExpr(*columns, "true AS _stored")
+        still_open = history.where("valid_to IS NULL").select(*columns, F.expr("true AS _stored"))
         open_since = F.expr("max(if(_stored, valid_from, NULL))").over(Window.partitionBy(key))
         rows = rows.unionByName(still_open).withColumn("_open_since", open_since)
         rows = rows.where("_stored OR _open_since IS NULL OR valid_from > _open_since")

@@ -28,7 +28,7 @@ def union_named(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
 
 def any_null(columns: Sequence[str]) -> str:
     """SQL that is true if one of the columns is null."""
-    return "(" + " OR ".join(f"{column} IS NULL" for column in columns) + ")"
+    return "(" + " OR ".join(f"{quoted(column)} IS NULL" for column in columns) + ")"
 
 
 def without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -65,10 +65,10 @@ def upsert(
         raise ValueError(f"The source repeats a value of {list(keys)}; give an order to pick one")
     stored = without_nulls(target, keys).select(*keys, F.struct(*audit).alias("_stored"))
     matched = skew_join(batch, stored, keys, "left")
-    changed = matched.selectExpr(
-        *[f"if(_stored IS NULL, {c}, _stored.{c}) AS {c}" if c in audit else c for c in target.columns],
-        "if(_stored IS NULL, 'inserted', 'updated') AS merge_action",
-    )
+    is_new = F.isnull("_stored")
+    first_load = {name: F.when(is_new, F.col(name)).otherwise(F.col("_stored")[name]) for name in audit}
+    action = F.when(is_new, "inserted").otherwise("updated").alias("merge_action")
+    changed = matched.withColumns(first_load).select(*target.columns, action)
     untouched = without_match(target, source, keys).selectExpr("*", "'untouched' AS merge_action")
     return untouched.unionByName(changed)
 
@@ -90,7 +90,7 @@ def upsert_counts(
         sightings.groupBy(*keys, batch_column)
         .count()
         .withColumn("is_new", is_new)
-        .where(f"{batch_column} IS NOT NULL")
+        .where(F.isnotnull(batch_column))
         .groupBy(batch_column)
         .agg(
             F.expr("sum(count) AS extracted_rows"),

@@ -136,7 +136,11 @@ class StoredTable:
         """
         if not self.keys:
             raise ValueError(f"{self.folder.path} has no keys to update by")
-        if len(self._current()[1]) >= MAX_PENDING_UPDATES and not self.has(label):
+        full, batches = self._current()
+        if not full and not batches and self.initial is None:
+            self.replace(rows, label or "all")
+            return
+        if len(batches) >= MAX_PENDING_UPDATES and not self.has(label):
             self.replace(self.read(), "compacted")
         self.append(rows, label)
 
