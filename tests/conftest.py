@@ -5,22 +5,27 @@ from wardhouse.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run thousands of tiny jobs, so their time goes into each job's fixed costs.
+SMALL_JOBS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.buffer.pageSize": "1m",
-            # Not UTC on purpose: no result may depend on the session's zone.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+    # Not UTC on purpose: no result may depend on the session's zone.
+    session = build_session("local[*]", {**SMALL_JOBS, "spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
