@@ -26,6 +26,15 @@ def union_named(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     )
 
 
+def free_name(name: str, *frames: DataFrame) -> str:
+    """A name for a helper column that clashes with no column of `frames`."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    name = f"_{name}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def any_null(columns: Sequence[str]) -> str:
     """SQL that is true if one of the columns is null."""
     return "(" + " OR ".join(f"{quoted(column)} IS NULL" for column in columns) + ")"
@@ -70,16 +79,23 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     gives the join a partitioning of its own. A side whose measured size is small is still
     broadcast. Unless the join is inner, the side with the hot keys must be `left`.
 
-    The columns of `left` keep their order.
+    Keys of different types match as in a plain join. The columns of `left` keep their order.
     """
-    key_hash = F.hash(*on)
-    joined = left.withColumn("_key_hash", key_hash).join(
-        right.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how
-    )
-    added = [name for name in joined.columns if name not in {*left.columns, "_key_hash"}]
+    key_hash = F.hash(*[_as_common_type(left, right, key) for key in on])
+    helper = free_name("key_hash", left, right)
+    joined = left.withColumn(helper, key_hash).join(right.withColumn(helper, key_hash), [*on, helper], how)
+    added = [name for name in joined.columns if name not in {*left.columns, helper}]
     return joined.selectExpr([quoted(name) for name in left.columns + added])
 
 
+def _as_common_type(left: DataFrame, right: DataFrame, key: str) -> Column:
+    """The key in the type in which a join compares it: equal numbers of two types hash differently."""
+    column = F.col(quoted(key))
+    if key in left.columns and key in right.columns and left.schema[key].dataType == right.schema[key].dataType:
+        return column
+    return column.cast(left.select(column).union(right.select(column)).schema[0].dataType)
+
+
 def with_match(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`. Either side may have hot keys."""
     return skew_join(rows, others.select(*on).distinct(), on, "left_semi")
