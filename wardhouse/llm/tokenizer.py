@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Callable
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -18,7 +20,9 @@ MAX_FILE_BYTES = 64 << 20
 # Larger chunks repeat more of their words, and each distinct word is looked up only once.
 ENCODE_CHUNK_BYTES = 4 << 20
 MEMO_BYTES = 48 << 20
-TEXTS_PER_CALL = 2048
+
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+LETTERS_AND_REST = re.compile(rf"([{LATIN_LETTERS}]+(?=[{re.escape(string.punctuation)}]|\Z)|)(.*)", re.DOTALL)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,7 +46,10 @@ def _worker_codec(definition: bytes) -> Codec:
 
 
 class Codec:
-    """Encodes and decodes Arrow arrays of whole texts, adding no special tokens and no padding."""
+    """Encodes and decodes Arrow arrays of whole texts, adding no special tokens and no padding.
+
+    Where a word's ids can't depend on its neighbours, each distinct word goes to the library only once.
+    """
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
@@ -51,13 +58,13 @@ class Codec:
         self._memo = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], TOKEN_IDS)})
 
     def encode_one(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        return np.array(self._library_ids(text), np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none."""
         texts = texts.cast(pa.string()).fill_null("")
         if not self._encodes_words_alone:
-            return self._encode_each(texts)
+            return pa.array(map(self._library_ids, texts.to_pylist()), TOKEN_IDS)
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         ids = self._ids_of_words(coded.dictionary).take(coded.indices)
@@ -78,26 +85,39 @@ class Codec:
 
     @cached_property
     def _encodes_words_alone(self) -> bool:
-        """Whether the model marks word ends and drops white space, so that a word's ids never vary."""
-        word = self.encode_one("Word's,").tolist()
-        return bool(getattr(self._tokenizer.model, "end_of_word_suffix", None)) and all(
-            self.encode_one(f"{space}Word's,{space}Word's,{space * 2}").tolist() == word * 2 for space in " \t\n\v\f\r"
-        )
+        """Whether the model marks word ends, drops white space and takes a run of letters as one piece."""
+        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            return False
+        words = [LATIN_LETTERS, *[f"Word{mark}s{mark}" for mark in string.punctuation]]
+        apart = self._encode_words(words).flatten().to_pylist()
+        return all(self._library_ids(gap.join(["", *words, gap])) == apart for gap in string.whitespace)
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], TOKEN_IDS)]
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[start : start + TEXTS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], TOKEN_IDS))
-        return pa.concat_arrays(parts)
+    @cached_property
+    def _letter_symbols(self) -> dict[int, str]:
+        """What the model gets to see of each Latin letter, once it is normalized and pre-tokenized."""
+        suffix = self._tokenizer.model.end_of_word_suffix
+        encodings = self._tokenizer.encode_batch(list(LATIN_LETTERS), add_special_tokens=False)
+        return {ord(letter): "".join(own.tokens).removesuffix(suffix) for letter, own in zip(LATIN_LETTERS, encodings)}
+
+    def _library_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """A word's leading letters go straight to the model, which takes a quarter of the time."""
+        tokenize, ids_of_rest = self._tokenizer.model.tokenize, lru_cache(maxsize=None)(self._library_ids)
+        parts = (LETTERS_AND_REST.match(word).groups() for word in words)
+        ids = (
+            [token.id for token in tokenize(letters.translate(self._letter_symbols))] + ids_of_rest(rest)
+            for letters, rest in parts
+        )
+        return pa.array(ids, TOKEN_IDS)
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. A bounded memo spares the library those that it has seen."""
         places = pc.index_in(self._memo["word"], words)
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
-        fresh = pa.table({"word": words.take(new), "ids": self._encode_each(words.take(new))})
+        fresh = pa.table({"word": words.take(new), "ids": self._encode_words(words.take(new).to_pylist())})
         ids = pa.concat_arrays([*self._memo["ids"].filter(places.is_valid()).chunks, *fresh["ids"].chunks])
         self._memo = pa.concat_tables([self._memo, fresh]) if len(fresh) else self._memo
         while self._memo.nbytes > MEMO_BYTES:
