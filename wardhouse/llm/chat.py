@@ -1,7 +1,8 @@
 r"""Formatting conversations as training windows that fit a token budget.
 
 A turn is written as `### role: text</turn>` and a line feed. Inside a text, a backslash breaks up anything
-that could pass for these marks, so no speaker can forge a turn and every text can be read back exactly.
+that could pass for these marks or for a special token such as `<|endoftext|>`. So no speaker can forge a
+turn, and every text can be read back exactly.
 
 Prefix sums of the turns' tokens choose spans of whole turns. Every window keeps the opening system turn
 and repeats a little history. Only assistant texts are targets, and only in the window where they are new.
@@ -31,7 +32,7 @@ from wardhouse.session import materialize_measured
 
 SYSTEM, ASSISTANT = "system", "assistant"
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
-NEEDS_ESCAPE = re.compile(r"\\|(?<=#)#|(?<=<)/(?=turn>)")
+NEEDS_ESCAPE = re.compile(r"\\|(?<=#)#|(?<=<)/(?=turn>)|(?<=<)\|")
 ESCAPED = re.compile(r"\\(.)")
 ESCAPED_ROLE = re.compile(r"(?:[^\\:]|\\.)*")
 
