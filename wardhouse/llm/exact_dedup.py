@@ -29,6 +29,7 @@ from wardhouse.llm.tasks import part_count, ship_package
 from wardhouse.llm.text import whole_text
 from wardhouse.operators.keyed import skew_join, union_all
 from wardhouse.session import materialize_measured
+from wardhouse.sources.files import Folder
 from wardhouse.sources.literals import literal_table
 
 TEXTS = "digest binary, text string, keep_id bigint, group_size bigint"
@@ -51,19 +52,21 @@ class Snapshot:
         Texts are equal if their bytes are, with null as empty. Should two different texts of one batch
         ever share a SHA-256 digest, the job fails rather than lose one.
         """
+        if Folder(self.spark, self.path).names():
+            raise FileExistsError(f"A snapshot needs a new folder: {self.path}")
         ship_package(self.spark)
         # With a bucket per shuffle partition, grouping the batch also deals it into its buckets.
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         with _temporary_name(self.spark) as name:
             writer = _distinct_texts(batch).write.bucketBy(buckets, "digest").sortBy("digest")
-            writer.saveAsTable(name, format="parquet", mode="errorifexists", path=self._unused("texts"))
+            writer.saveAsTable(name, format="parquet", path=f"{self.path}/texts")
             texts = self.spark.table(name)
         count = texts.count()
         shards = part_count(self.spark, count, KEYS_PER_TASK)
         keys = texts.select(_filter_key().alias("key"), F.pmod(_filter_key(), F.lit(shards)).alias("shard"))
         keys.groupBy("shard").applyInArrow(_filter_row, FILTERS).write.parquet(f"{self.path}/filters")
 
-        matches = [snapshot._same_texts(texts, count).withColumn("seen_before", F.lit(True)) for snapshot in earlier]
+        matches = [snapshot.same_texts(texts, count).withColumn("seen_before", F.lit(True)) for snapshot in earlier]
         parts = union_all([texts.drop("text").withColumn("seen_before", F.lit(False)), *matches])
         parts.groupBy("digest").agg(
             F.max("keep_id").alias("keep_id"),
@@ -98,20 +101,15 @@ class Snapshot:
         filters = self.spark.read.schema(FILTERS).parquet(f"{self.path}/filters").withColumn("task", tasks)
         return keys.groupBy("task").cogroup(filters.groupBy("task")).applyInArrow(_passing_rows, "digest binary")
 
-    def _same_texts(self, incoming: DataFrame, count: int) -> DataFrame:
-        """The snapshot's rows, less their text, whose bytes equal those of an incoming text."""
+    def same_texts(self, incoming: DataFrame, count: int) -> DataFrame:
+        """The snapshot's rows, less their text, whose bytes equal one of `count` distinct incoming texts."""
         positives, found = materialize_measured(self.screen(incoming, count), F.count("*"))
         if not found:
             return incoming.drop("text").limit(0)
         suspects = incoming.join(positives, "digest", "left_semi").selectExpr("digest", "text AS incoming")
         # An equality would become part of the join's key, and the buckets would be shuffled by it.
-        same_bytes = (F.octet_length("text") == F.octet_length("incoming")) & F.startswith("text", "incoming")
-        return self.texts().join(suspects, "digest").where(same_bytes.cast("int") > 0).drop("text", "incoming")
-
-    def _unused(self, table: str) -> str:
-        """The path of a table, after making sure that no snapshot was begun here before."""
-        literal_table(self.spark, [], SIZES).write.parquet(f"{self.path}/begun")
-        return f"{self.path}/{table}"
+        same_bytes = F.startswith("text", "incoming") & F.startswith("incoming", "text")
+        return self.texts().join(suspects, "digest").where(same_bytes).drop("text", "incoming")
 
     @cached_property
     def _sizes(self) -> Row:
