@@ -67,9 +67,17 @@ def test_members_keep_their_kind_and_repeats(spark):
 def test_text_that_is_no_json_object_has_no_members(spark):
     # Corrupted on purpose; made up for the test.
     texts = [None, "", "null", "[{}]", '{"a": 1', '{"a": 1} x', '{"a": 1}, {"b": 2}', "{'a': 1}", '{"a": NaN}']
+    texts += ['{"a": 1}] junk', '{"a": 1}]', "{1: 2}", '{"a": 01}']
     assert evaluate(spark, "string", texts, json_objects.object_members) == [[]] * len(texts)
 
 
+def test_a_merge_keeps_every_digit_of_every_number(spark):
+    numbers = "12345678901234567.89,1e400,-0.10,123456789012345678901234567890123456789012345.5E-400"
+    old = f'{{"a":12345678901234567.89,"b":1e400,"c":{{":1":[{numbers},"1:",":"]}},"d":"7:"}}'
+    merged = evaluate(spark, "string", [old], lambda stored: json_objects.merge_objects(stored, F.lit('{"e": 1.0}')))
+    assert merged == [old[:-1] + ',"e":1.0}']
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(JSON_OBJECTS, JSON_OBJECTS), min_size=8, max_size=8))
 def test_merging_objects_equals_updating_a_dict(spark, pairs):

@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 KEEP_NULLS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
+# Spark's parser rounds numbers, and read as text, "1" and 1 look alike. So both are parsed as strings,
+# marked by a colon before a string's text or after a number's digits.
+MARK = f'"({STRING_BODY})"|({NUMBER})', '"$2:$1"'
+UNMARK = f'("):({STRING_BODY}")|"({NUMBER}):"', "$1$2$3"
 
 
 def parse_object(text: Column, shape: str) -> Column:
     """`text` parsed as `shape`, or null unless the whole text is one JSON object.
 
-    `from_json` stops at the end of the first value. Parsing the text as the only element of
-    an array makes anything that trails the object an error.
+    `from_json` stops at the end of the first value. Parsing the text as the only element of an
+    array makes anything that trails the object an error, provided the text doesn't close that array itself.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    values = F.from_json(wrapped, f"array<{shape}>", STANDARD_JSON)
-    return _once(values, lambda parsed: F.when(F.size(parsed) == 1, F.get(parsed, 0)))
+    opened = F.concat(F.lit("["), text)
+    values = F.from_json(F.concat(opened, F.lit("]")), f"array<{shape}>", STANDARD_JSON)
+    only_value = _once(values, lambda parsed: F.when(F.size(parsed) == 1, F.get(parsed, 0)))
+    return F.when(F.isnull(F.json_array_length(opened)), only_value)
 
 
 def json_object(**members: Column | str) -> Column:
@@ -33,14 +40,11 @@ def object_members(text: Column) -> Column:
     """The top-level members of a JSON object, in document order and with repeats.
 
     Each is a struct of `key`, `value_kind`, `string_value` and `value_json`. Text that is
-    null or no JSON object has no members.
+    null or no JSON object has no members. Numbers keep their digits, at any depth.
     """
-    # Read as a map of strings, "1" and 1 look alike. In a second copy every JSON string gets
-    # the prefix "s", so that the first character of a value there gives away its kind.
-    plain = parse_object(text, "map<string,string>")
-    marked = F.from_json(F.regexp_replace(text, JSON_STRING, '"s$1"'), "map<string,string>")
-    members = F.zip_with(F.map_entries(plain), F.map_values(marked), _member)
-    return F.coalesce(members, F.array())
+    marked = F.from_json(F.regexp_replace(text, *MARK), "map<string,string>")
+    is_object = F.isnotnull(parse_object(text, "map<string,string>"))
+    return F.when(is_object, F.transform(F.map_entries(marked), _member)).otherwise(F.array())
 
 
 def merge_objects(*texts: Column) -> Column:
@@ -55,22 +59,27 @@ def merge_objects(*texts: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(written, ","), F.lit("}"))
 
 
-def _member(entry: Column, marked_value: Column) -> Column:
-    value, mark = entry["value"], F.substring(marked_value, 1, 1)
-    is_string = mark == "s"
+def _member(marked: Column) -> Column:
+    value = marked["value"]
+    first = F.substring(value, 1, 1)
     kind = (
         F.when(F.isnull(value), "null")
-        .when(is_string, "string")
-        .when(mark == "{", "object")
-        .when(mark == "[", "array")
-        .when(mark.isin("t", "f"), "boolean")
+        .when(first == ":", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    as_json = F.coalesce(F.when(is_string, _json_string(value)), value, F.lit("null"))
+    string_value = F.when(first == ":", F.substr(value, F.lit(2)))
+    as_json = (
+        F.when(first == ":", _json_string(string_value))
+        .when(first.isin("{", "["), F.regexp_replace(value, *UNMARK))
+        .otherwise(F.coalesce(F.rtrim(value, F.lit(":")), F.lit("null")))
+    )
     return F.struct(
-        entry["key"].alias("key"),
+        F.substr(marked["key"], F.lit(2)).alias("key"),
         kind.alias("value_kind"),
-        F.when(is_string, value).alias("string_value"),
+        string_value.alias("string_value"),
         as_json.alias("value_json"),
     )
 
