@@ -59,6 +59,21 @@ def test_descendants_are_at_their_fewest_hops(case):
     assert rows_of(graphs.descendants(graph, route=True)) == sorted(expected)
 
 
+def test_reach_counts_each_descendant_once(case, monkeypatch):
+    monkeypatch.setattr(graphs, "MAX_PIECES", 3)
+    graph, _, reached = case
+    depths = {node: [depth for other, depth in found.items() if other != node] for node, found in reached.items()}
+    expected = [(node, own.count(1), len(own), max(own, default=0)) for node, own in depths.items()]
+    assert rows_of(graphs.reach(graph)) == sorted(expected)
+
+
+def test_distances_among_some_nodes_lead_through_all_others(spark, case):
+    graph, _, reached = case
+    members = sorted(reached)[::2]
+    expected = [(a, b, reached[a][b]) for a in members for b in members if a != b and b in reached[a]]
+    assert rows_of(graphs.distances_among(graph, table(spark, "node_id string", zip(members)))) == expected
+
+
 def test_small_reach_is_estimated_exactly(case):
     graph, edges, reached = case
     expected = [

@@ -10,7 +10,7 @@ which tells whether to go on, leaves the cluster. There is no limit on depth.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,17 +109,29 @@ def upstream_of_final_assets(graph: DataFrame) -> DataFrame:
 
 
 def reach(graph: DataFrame, starts: DataFrame | None = None) -> DataFrame:
-    """Per start, its `child_count`, `descendant_count` and the `max_depth` among them."""
-    listed = (nodes(graph) if starts is None else starts).selectExpr("node_id", "0 AS depth")
-    reached = descendants(graph, starts).selectExpr("start_node AS node_id", "depth")
-    return (
-        listed.unionByName(reached)
-        .groupBy("node_id")
-        .agg(
-            F.expr("count_if(depth = 1) AS child_count"),
-            F.expr("count_if(depth > 0) AS descendant_count"),
-            F.expr("max(depth) AS max_depth"),
-        )
+    """Per start, its exact `child_count`, `descendant_count` and the `max_depth` among them."""
+    numbered = _numbered(nodes(graph) if starts is None else starts)
+    pieces = [numbered.selectExpr("start", "0L AS child_count", "0L AS descendant_count", "0 AS max_depth")]
+
+    def totals() -> DataFrame:
+        sums = [F.sum("child_count"), F.sum("descendant_count"), F.max("max_depth")]
+        return union_all(pieces).groupBy("start").agg(*sums).toDF(*pieces[0].columns)
+
+    for arrivals in _first_arrivals(graph, numbered):
+        if len(pieces) == MAX_PIECES:
+            pieces = [materialize(totals())]
+        pieces.append(_by_start(arrivals).selectExpr("start", "bigint(depth = 1)", "1L", "depth").toDF(*pieces[0].columns))
+    return numbered.join(totals(), "start").drop("start")
+
+
+def distances_among(graph: DataFrame, members: DataFrame) -> DataFrame:
+    """`descendants`, but only from and to the `node_id`s of `members`, though through any nodes."""
+    leading_there = _propagate(members.selectExpr("node_id", "true AS value").distinct(), reverse(graph), F.max)
+    useful = materialize(with_match(graph, leading_there.selectExpr("node_id AS downstream_node"), ["downstream_node"]))
+    numbered = _numbered(members)
+    found = _by_start(with_match(union_all(_first_arrivals(useful, numbered)), numbered, ["node_id"]))
+    return skew_join(found, numbered.toDF("start_node", "start"), ["start"]).selectExpr(
+        "start_node", "node_id AS asset_node", "depth"
     )
 
 
@@ -217,6 +229,44 @@ def _follow(rows: DataFrame, node_column: str, graph: DataFrame) -> DataFrame:
     return arriving.withColumnRenamed("downstream_node", node_column)
 
 
+def _numbered(starts: DataFrame) -> DataFrame:
+    """Number the nodes as `start` in the order of their ids, so that a project's share their words."""
+    ordered = starts.select("node_id").distinct().orderBy("node_id")
+    return materialize(ordered.withColumn("start", F.monotonically_increasing_id()))
+
+
+def _first_arrivals(graph: DataFrame, numbered: DataFrame) -> Iterator[DataFrame]:
+    """Search from 64 starts per `word`: the bits `lanes` are those that first reach `node_id` at `depth`.
+
+    No pair of nodes is stored. One row stands for all the starts of a word that have seen a node, and a
+    word's rows are let go once none of its searches moves any more (Then et al., "The More the Merrier").
+    """
+    seen = numbered.selectExpr("start div 64 AS word", "node_id", "shiftleft(1L, int(start % 64)) AS lanes")
+    frontier, depth, place = seen, 0, ["word", "node_id"]
+    hop_numbers = range(1, HOPS_PER_JOB + 1)
+    while True:
+        hops = [seen.withColumn("hop", F.lit(0))]
+        for hop in hop_numbers:
+            frontier = _follow(frontier, "node_id", graph).groupBy(place).agg(F.expr("bit_or(lanes) AS lanes"))
+            hops.append(frontier.withColumn("hop", F.lit(hop)))
+        by_hop = [F.expr(f"bit_or(if(hop <= {hop}, lanes, 0)) AS by_{hop}") for hop in (0, *hop_numbers)]
+        newest = f"by_{HOPS_PER_JOB} ^ by_{HOPS_PER_JOB - 1}"
+        state, moving = materialize_measured(union_all(hops).groupBy(place).agg(*by_hop), F.expr(f"any({newest} != 0)"))
+        fresh = ", ".join(f"{depth + hop}, by_{hop} ^ by_{hop - 1}" for hop in hop_numbers)
+        yield state.selectExpr(*place, f"stack({HOPS_PER_JOB}, {fresh}) AS (depth, lanes)").where("lanes != 0")
+        if not moving:
+            return
+        depth += HOPS_PER_JOB
+        frontier = state.selectExpr(*place, f"{newest} AS lanes").where("lanes != 0")
+        seen = with_match(state.selectExpr(*place, f"by_{HOPS_PER_JOB} AS lanes"), frontier, ["word"])
+
+
+def _by_start(arrivals: DataFrame) -> DataFrame:
+    """One row per `start` among the lanes, for an aggregate or a join to take in as they stream by."""
+    lanes = arrivals.selectExpr("*", "explode(sequence(0, 63)) AS lane").where("bit_get(lanes, lane) = 1")
+    return lanes.selectExpr("64 * word + lane AS start", "node_id", "depth")
+
+
 def _propagate(values: DataFrame, graph: DataFrame, merge: Callable[[str], Column]) -> DataFrame:
     """Send each node's `value` along the edges, merging on arrival, until no value changes.
 

@@ -37,7 +37,7 @@ def anomaly_origins(graph: DataFrame, anomalous_runs: DataFrame) -> DataFrame:
     )
     anomalous = materialize(nodes_of_models(graph, days))
     # The graph is walked once per node, not once per day; the days are then intersected.
-    pairs = graphs.descendants(graph, anomalous)
+    pairs = graphs.distances_among(graph, anomalous)
     pairs = skew_join(pairs, anomalous.toDF("asset_node", "days"), ["asset_node"])
     pairs = skew_join(pairs, anomalous.toDF("start_node", "start_days"), ["start_node"])
     inherited = pairs.selectExpr(
