@@ -124,7 +124,7 @@ def column_null_surges(history: DataFrame, rule: AnomalyRule = NULL_RULE) -> Dat
         "null_rate",
         "NOT column_name <=> max_null_column AS is_hidden",
     )
-    scored = over_series(rates, [*MODEL, "column_name"], RUN_ORDER, score, before=rule.window_runs)
+    scored = over_series(materialize(rates), [*MODEL, "column_name"], RUN_ORDER, score, before=rule.window_runs)
     # Most columns have no nulls at all. They can't surge, which saves working out their baselines.
     surges = scored.where("null_rate > 0").where(rule.is_anomaly("baseline"))
     return surges.select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import timestamp
 from wardhouse.operators.keyed import latest_per_key, skew_join
 from wardhouse.operators.series import fill_forward, over_series
+from wardhouse.session import materialize
 
 SNAPSHOT_KEY = ["model_name", "snapshot_at"]
 
@@ -109,21 +110,32 @@ def schema_drift(registry: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def likely_renames(registry: DataFrame) -> DataFrame:
     """The dropped columns whose place was taken by an added column of the same type.
 
-    Drift reports these as a drop and an add, but an alias downstream is enough to repair them.
+    A column's place is given by the last surviving column before it, so other drops and adds don't
+    shift it. Where several share a place, a pair must be each other's best match: by similar names
+    first, then by their order. Drift reports a rename as a drop and an add, but an alias downstream
+    is enough to repair it. `ordinal_position` is that of the new name.
     """
     pairs = baseline_and_latest(registry).where("baseline != latest")
+    dropped = _columns_only_in(pairs, "baseline", "latest").toDF("model_name", "after", "data_type", "old")
+    added = _columns_only_in(pairs, "latest", "baseline").toDF("model_name", "after", "data_type", "new")
+    difference = "levenshtein(old.name, new.name) / greatest(length(old.name), length(new.name))"
+    best_first = f"ORDER BY least({difference}, 0.5), abs(old.offset - new.offset), old.offset, new.offset"
     return (
-        pairs.selectExpr("*", "posexplode(arrays_zip(baseline, latest))")
-        .where("""col.baseline.data_type = col.latest.data_type
-            AND NOT array_contains(latest.column_name, col.baseline.column_name)
-            AND NOT array_contains(baseline.column_name, col.latest.column_name)""")
-        .selectExpr(
-            "model_name",
-            "pos + 1 AS ordinal_position",
-            "col.baseline.column_name AS old_name",
-            "col.latest.column_name AS new_name",
-            "col.latest.data_type",
-        )
+        dropped.join(added, ["model_name", "after", "data_type"])
+        .selectExpr("*", *[f"row_number() OVER (PARTITION BY model_name, {s}.name {best_first}) {s}_rank" for s in ("old", "new")])
+        .where("old_rank = 1 AND new_rank = 1")
+        .selectExpr("model_name", "new.ordinal_position", "old.name AS old_name", "new.name AS new_name", "data_type")
+    )
+
+
+def _columns_only_in(pairs: DataFrame, own: str, other: str) -> DataFrame:
+    """Each such column, with the last shared column before it (a list of one or none) and its `offset` from that."""
+    names = pairs.selectExpr("model_name", own, f"{own}.column_name AS names", f"{other}.column_name AS others")
+    columns = names.selectExpr("*", f"posexplode({own})").where("NOT array_contains(others, col.column_name)")
+    placed = columns.selectExpr("*", "slice(reverse(array_intersect(slice(names, 1, pos), others)), 1, 1) AS after")
+    offset = "pos - coalesce(array_position(names, get(after, 0)), 0)"
+    return placed.selectExpr(
+        "model_name", "after", "col.data_type", f"(col.column_name AS name, pos + 1 AS ordinal_position, {offset} AS offset)"
     )
 
 
@@ -143,7 +155,7 @@ def change_timeline(registry: DataFrame) -> DataFrame:
             }
         )
 
-    snapshots = distinct_snapshots(registry)
+    snapshots = materialize(distinct_snapshots(registry))
     pairs = over_series(snapshots, ["model_name"], ["snapshot_at"], with_previous, before=1)
     keep = [*SNAPSHOT_KEY, "previous_snapshot_at"]
     return _change_rows(pairs, keep, "previous", "schema_snapshot")

@@ -6,7 +6,8 @@ the plain window. Long ones are numbered by a distributed range sort and cut int
 length, and each slice borrows the few neighbouring rows that its window frames reach. The result
 is exactly that of the plain window.
 
-`order` must tell all rows of a series apart.
+`order` must tell all rows of a series apart. The input is read several times, so store it first if it
+is costly to compute.
 """
 
 from __future__ import annotations

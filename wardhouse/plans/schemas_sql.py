@@ -43,12 +43,22 @@ placed AS (
     SELECT model_name, snapshot_at, generate_subscripts(schema_snapshot, 1)::INT AS ordinal_position,
         unnest(schema_snapshot, recursive := true)
     FROM snapshots),
-changed AS (
-    FROM schema_changes JOIN placed USING (model_name, column_name)
-    WHERE snapshot_at IN (before_at, after_at))
-SELECT model_name, ordinal_position, dropped.column_name AS old_name, added.column_name AS new_name, data_type
-FROM changed dropped JOIN changed added USING (model_name, ordinal_position, data_type)
-WHERE dropped.change_type = 'column_dropped' AND added.change_type = 'column_added'"""
+anchored AS (
+    SELECT p.*, change_type,
+        arg_max(p.column_name, ordinal_position) FILTER (change_type IS NULL) OVER earlier AS anchor,
+        ordinal_position - coalesce(max(ordinal_position) FILTER (change_type IS NULL) OVER earlier, 0) AS steps
+    FROM placed p JOIN compared c ON c.model_name = p.model_name AND snapshot_at IN (c.before_at, c.after_at)
+    LEFT JOIN drift d ON d.model_name = p.model_name AND d.column_name = p.column_name AND change_type != 'type_changed'
+    WINDOW earlier AS (PARTITION BY p.model_name, snapshot_at ORDER BY ordinal_position)),
+candidates AS (
+    SELECT model_name, a.ordinal_position, d.column_name AS old_name, a.column_name AS new_name, data_type,
+        [least(levenshtein(old_name, new_name) / greatest(length(old_name), length(new_name)), 0.5),
+            abs(d.steps - a.steps), d.steps, a.steps] AS cost
+    FROM anchored d JOIN anchored a USING (model_name, data_type)
+    WHERE d.change_type = 'column_dropped' AND a.change_type = 'column_added' AND d.anchor IS NOT DISTINCT FROM a.anchor)
+SELECT * EXCLUDE (cost) FROM candidates
+QUALIFY cost = min(cost) OVER (PARTITION BY model_name, old_name)
+    AND cost = min(cost) OVER (PARTITION BY model_name, new_name)"""
 
 SCHEMA_CHANGE_TIMELINE = f"""
 WITH {SNAPSHOT_COLUMNS},
