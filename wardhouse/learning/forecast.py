@@ -18,9 +18,6 @@ from wardhouse.operators.keyed import skew_join
 MIN_TRAINING_RUNS = 14
 LEVEL_DAYS = 11
 
-# Growth is not carried on for more days than this past the last one trained on.
-GROWTH_HORIZON_DAYS = 60
-
 DAY = "unix_date(date(collected_at))"
 
 
@@ -58,9 +55,12 @@ def fit_trends(history: DataFrame, min_runs: int = MIN_TRAINING_RUNS) -> DataFra
     return trends.join(newest.agg(F.expr("avg(row_count) AS baseline_rows")), MODEL)
 
 
-def with_forecast(runs: DataFrame, trends: DataFrame) -> DataFrame:
-    """The runs of the models in `trends`, with `baseline_rows` and `predicted_rows`."""
-    days_ahead = f"least({DAY} - last_day, {GROWTH_HORIZON_DAYS})"
+def with_forecast(runs: DataFrame, trends: DataFrame, growth_days: int | None = None) -> DataFrame:
+    """The runs of the models in `trends`, with `baseline_rows` and `predicted_rows`.
+
+    Growth goes on for ever, or for only `growth_days` past the last day trained on.
+    """
+    days_ahead = f"({DAY} - last_day)" if growth_days is None else f"least({DAY} - last_day, {growth_days})"
     log_rows = f"level + growth * {days_ahead} + coalesce(offsets[pmod({DAY}, 7)], 0)"
     # A row count is a bigint, so it can't exceed e^44.
     predicted = f"greatest(expm1(least({log_rows}, 44)), 0) AS predicted_rows"

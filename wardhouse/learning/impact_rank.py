@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wardhouse.learning.linear import LinearModel, fit_least_squares
 from wardhouse.operators.incident_requests import INCIDENT_TYPES, SEVERITIES
 
-# An unknown type or severity sets none of its indicators. Numbers are clipped, so that a wild
-# value can't dominate the fit, and each has an indicator for being absent.
+# An unknown type or severity sets none of its indicators. The z-score is clipped, so that a wild
+# value can't dominate the fit, and each number has an indicator for being absent.
 FEATURES = {
     **{kind: f"lower(incident_type) <=> '{kind}'" for kind in INCIDENT_TYPES},
     **{level.lower(): f"upper(severity) <=> '{level}'" for level in SEVERITIES},
@@ -17,7 +17,7 @@ FEATURES = {
     "has_z_score": "z_score IS NOT NULL",
     "z_size": "nvl2(z_score, rint(least(abs(z_score), 20) * 4) / 4, 0)",
     "has_proposed_rank": "blast_radius_rank IS NOT NULL",
-    "proposed_rank": "nvl2(blast_radius_rank, greatest(least(blast_radius_rank, 100), 1), 0)",
+    "proposed_rank": "nvl2(blast_radius_rank, greatest(blast_radius_rank, 1), 0)",
 }
 
 
