@@ -11,7 +11,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,19 +50,32 @@ def plan_of(frame: DataFrame) -> str:
 @contextmanager
 def stop_after_write(label: str, count: int = 1) -> Iterator[None]:
     """Make a job fail right after it has finished `count` table writes under `label`."""
-    write, written = StoredTable._write, []
+    commit, written = StoredTable._commit, []
 
-    def write_then_stop(self, rows, path):
-        write(self, rows, path)
-        if path.endswith(label):
-            written.append(path)
+    def commit_then_stop(self, version):
+        commit(self, version)
+        if version.newest.label == label:
+            written.append(version)
             if len(written) == count:
                 raise RuntimeError("stopped")
 
-    with patch.object(StoredTable, "_write", write_then_stop):
+    with patch.object(StoredTable, "_commit", commit_then_stop):
         yield
 
 
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Gather every DataFrame that is written to files meanwhile, be it to a table or to scratch space."""
+    frames, start_writing = [], DataFrameWriter.__init__
+
+    def note(writer, frame):
+        frames.append(frame)
+        start_writing(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", note):
+        yield frames
+
+
 def duckdb_over(folder: str):
     """A DuckDB connection with a view for each Parquet file or folder in `folder`."""
     connection = duckdb.connect()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, table
-from wardhouse.jobs.source_validation import validate_sources
+from wardhouse.jobs.source_validation import reports_table, validate_sources
 from wardhouse.operators import checks
 from wardhouse.operators.validation import Rules
 
@@ -45,7 +45,7 @@ def test_validation_runs_every_check_and_writes_a_report_per_extract(store, fami
         "error_count": 4,
         "errors": [
             "child.id: 3 rows repeat a key",
-            "child.parent_id: 1 distinct values have no parent row",
+            "child.parent_id: 1 distinct values have no parent row, such as 9",
             "child.x: 1 rows fail small",
             "child.x: 2 values are missing",
         ],
@@ -53,6 +53,16 @@ def test_validation_runs_every_check_and_writes_a_report_per_extract(store, fami
     assert tuesday == {"status": "PASSED", "row_counts": {"child": 0, "parent": 1}, "error_count": 0, "errors": []}
 
 
+def test_validating_a_day_again_replaces_only_its_report(store, family):
+    def validate(day, condition="true"):
+        validate_sources(store, {n: t.where(t.extract_date == day).where(condition) for n, t in family.items()}, rules=RULES)
+        return rows_of(reports_table(store).read(), "extract_date", "error_count")
+
+    validate(TUESDAY)
+    assert validate(MONDAY) == [(MONDAY, 4), (TUESDAY, 0)]
+    assert validate(MONDAY, "id IS NULL") == [(MONDAY, 2), (TUESDAY, 0)]
+
+
 def test_a_missing_table_is_an_error(store, family):
     with pytest.raises(ValueError, match="child"):
         validate_sources(store, {"parent": family["parent"]}, rules=RULES)

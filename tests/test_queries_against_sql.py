@@ -7,7 +7,7 @@ from pkgutil import iter_modules
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, data_dir, duckdb_over, plan_of
+from tests.support import assert_matches_sql, data_dir, duckdb_over, plan_of, written_frames
 from wardhouse import plans
 from wardhouse.operators.series import SLICE_ROWS_SETTING
 
@@ -42,23 +42,26 @@ QUERIES = dict(stated_queries())
 @pytest.fixture(scope="module", params=["sample", "odd"])
 def results(request, spark, tmp_path_factory):
     """DuckDB over one set of tables, and the selected queries, which run a few at a time."""
-    session = spark.newSession()
-    if request.param == "odd":
-        folder = tmp_path_factory.mktemp("odd")
+    is_odd = request.param == "odd"
+    folder = tmp_path_factory.mktemp("odd") if is_odd else data_dir("sf0.01")
+    if is_odd:
         write_odd_tables(folder)
-        session.conf.set(SLICE_ROWS_SETTING, "12")
-    else:
-        folder = data_dir("sf0.01")
 
     def run(name):
+        """The query's rows, and its last plan. On the odd tables, also the plans of all that it wrote."""
+        session = spark.newSession()
+        if is_odd:
+            session.conf.set(SLICE_ROWS_SETTING, "12")
         frame = QUERIES[name][0](session, str(folder))
-        return frame.toArrow(), plan_of(frame)
+        rows, steps = frame.toArrow(), [step for step in written if is_odd and step.sparkSession is session]
+        return rows, "\n".join(map(plan_of, [*steps, frame]))
 
     chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [params["name"] for params in chosen if params["results"] == request.param]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield duckdb_over(str(folder)), {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with written_frames() as written:
+        yield duckdb_over(str(folder)), {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, data_dir, duckdb_over, rows_of, stop_after_write, table
 from wardhouse import cli
 from wardhouse.jobs.daily_run import run_daily
+from wardhouse.jobs.fault_drill import STANDARD_FAULTS, Drill
 from wardhouse.jobs.freshness_monitor import monitor_freshness, published_catalog
 from wardhouse.jobs.incidents import apply_requests
 from wardhouse.jobs.quality_monitor import monitor_quality
@@ -124,8 +125,10 @@ def test_a_stopped_daily_run_is_finished_without_doubling_anything(spark, tmp_pa
     assert store.incidents.read().count() == earlier["incidents"].count() + opened
     assert store.quality_metrics.read().count() == earlier["quality_history"].count() + 10
     assert store.schema_registry.read().count() == earlier["schema_registry"].count() + 10
-    assert store.history(PART_SNAPSHOT).read().count() == spark.table("dim_part").dropna(subset="part_key").count()
-    reported = store.reports("blast_radius").read()
+    assert store.history(PART_SNAPSHOT).read().count() == run.build.models["dim_part"].dropna(subset="part_key").count()
+    assert store.mart("fact_lineitem").version().number == store.lineage.version().number == 1
+    assert spark.newSession().table(f"{store.database}.incidents").count() == store.incidents.read().count()
+    reported = store.reports("blast_radius").read().where("page = 0")
     assert rows_of(reported, "model_name") == rows_of(run.triage.drift.select("model_name").distinct())
     failures = dict(rows_of(run.build.test_results, "test_name", "failures"))
     assert run.build.tests_failed
@@ -144,3 +147,19 @@ def test_the_commands_take_extracts_through_to_marts(spark, tmp_path, inputs):
     lines = Store(spark, tmp_path).mart("fact_lineitem").read()
     assert_matches_sql(lines.toArrow(), duckdb_over(inputs.folder), star_schema_sql.FACT_LINEITEM)
     assert len(list(Path(tmp_path).glob("staging/orders/*/extract_date=*"))) == 6
+    assert run("reload", "--table", "orders", "--day", "2025-03-29") == run("publish", "--database", "shop") == 0
+    assert spark.table("shop.staged_orders").count() == inputs["src_orders"].count()
+    assert_matches_sql(spark.table("shop.stg_orders").toArrow(), duckdb_over(inputs.folder), star_schema_sql.STG_ORDERS)
+    assert run("whatif", "--change", "model.core.stg_orders", "CLERK", "column_dropped") == 0
+
+
+def test_a_drilled_fault_is_undone_only_once_it_is_detected(spark, store, marts):
+    fault = next(fault for fault in STANDARD_FAULTS if fault.name == "schema_column_rename")
+    drill = Drill(store, fault, marts[fault.model], NOW)
+    assert not drill.alarm_before()
+    drill.inject()
+    with pytest.raises(ValueError, match="has not been detected"):
+        drill.undo()
+    assert "mktsegment" in drill.mart.read().columns and drill.monitor().is_raised
+    assert drill.undo() == marts[fault.model].count() and drill.mart.read().dtypes == marts[fault.model].dtypes
+    assert rows_of(store.incidents.read(), "affected_model", "severity", "status") == [("DIM_CUSTOMER", "CRITICAL", "RESOLVED")]

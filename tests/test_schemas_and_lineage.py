@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, data_dir, duckdb_over, rows_of, table
 from wardhouse.jobs.lineage_refresh import refresh_lineage
 from wardhouse.jobs.schema_registration import register_schemas
-from wardhouse.jobs.triage import Triage, write_briefings, write_triage_reports
+from wardhouse.jobs.store import Store
+from wardhouse.jobs.triage import Triage, assess_changes, write_briefings, write_triage_reports
 from wardhouse.operators import drift, narrative
 from wardhouse.operators.impact import RiskWeights, rank_blast_radius
-from wardhouse.operators.triage import triage_pages, triage_summaries
+from wardhouse.operators.triage import triage_documents, triage_summaries
 from wardhouse.plans import impact, impact_sql
 from wardhouse.sources import catalog, schemas
 from wardhouse.sources.manifest_files import read_manifest_files
@@ -118,42 +119,73 @@ def test_a_large_fragile_asset_outranks_a_nearer_clean_one(situation, triage):
 
 def test_reports_hold_every_change_and_asset_however_they_are_paged(store, triage):
     stored = triage_summaries(write_triage_reports(store, triage, NOW))
-    assert rows_of(stored) == rows_of(triage_summaries(triage_pages(triage.drift, triage.ranking, 2)))
+    assert rows_of(stored) == rows_of(triage_summaries(triage_documents(triage.drift, triage.ranking, 2)))
     lonely, orders = (json.loads(text) for _, text in rows_of(stored, "model_name", "report_json"))
     assert lonely["assets"] == [] and "Nothing is downstream" in lonely["note"]
     assert [change["column_name"] for change in orders["changes"]] == ["PRIORITY"]
     assert [asset["asset_node"] for asset in orders["assets"]] == ["m.p.fragile", "m.p.small", "m.p.unmeasured"]
     lines = [line for path in Path(store.root).rglob("*.json") for line in path.read_text().splitlines()]
-    assert sorted(json.loads(line)["model_name"] for line in lines) == ["lonely", "orders"]
+    documents = [(d["model_name"], d["page"], d.get("page_count")) for d in map(json.loads, lines)]
+    assert sorted(documents) == [("lonely", 0, 0), ("orders", 0, 1), ("orders", 1, None)]
+    heads = triage_documents(triage.drift, triage.ranking, 2).where("page = 0")
+    assert rows_of(heads, "model_name", "asset_count", "page_count") == [("lonely", 0, 0), ("orders", 3, 2)]
+
+
+def test_proposed_changes_are_ranked_each_by_itself_and_store_nothing(spark, tmp_path, situation):
+    graph, _, history = situation
+    store, layout = Store(spark, tmp_path, quality_history=history), "changed_node string, column_name string, change_type string"
+    rename = [("m.p.orders", "A", "column_dropped"), ("m.p.orders", "B", "column_added")] * 2
+    others = [("m.p.small", "C", "column_added"), ("m.p.fragile", "D", "type_changed"), ("m.p.ORDERS", "E", "type_changed")]
+    result = assess_changes(store, graph, table(spark, layout, rename + others))
+    assert rows_of(result.ranking, "changed_node", "risk_rank", "asset_node", "depth", "score") == [
+        ("m.p.orders", 1, "m.p.fragile", 2, 8),
+        ("m.p.orders", 2, "m.p.small", 1, 6),
+        ("m.p.orders", 3, "m.p.unmeasured", 2, 5),
+        ("m.p.small", 1, "m.p.fragile", 1, 0),
+        ("m.p.small", 2, "m.p.unmeasured", 1, 0),
+    ]
+    assert rows_of(result.nothing_downstream) == [("m.p.ORDERS",), ("m.p.fragile",)] and not list(tmp_path.iterdir())
+    with pytest.raises(Exception, match="Unknown change type renamed"):
+        assess_changes(store, graph, table(spark, layout, [("m.p.orders", "A", "renamed")]))
 
 
 def test_briefings_come_from_the_rules_without_a_language_model(store, triage):
-    lonely, orders = rows_of(write_briefings(store, triage, NOW), "model_name", "written_by", "narrative")
-    assert lonely[1] == orders[1] == "rules"
-    assert lonely[2] == "lonely changed: PRICE went from NUMBER to TEXT.\nNothing is downstream of this model."
-    assert orders[2].splitlines()[1].startswith("1. CRITICAL: m.p.fragile is 2 hops below")
+    lonely, first, *_ = write_briefings(store, triage, NOW).orderBy("model_name", "briefing_rank").collect()
+    assert (lonely.what_changed, lonely.narrative) == ("PRICE went from NUMBER to TEXT", "Nothing is downstream of this model.")
+    assert (first.risk_level, first.written_by, lonely.prompt) == ("CRITICAL", "rules", None)
+    assert first.narrative.startswith("m.p.fragile is 2 hops below")
+    assert "PRIORITY was dropped" in first.prompt and '"table":"m.p.fragile","hops":2,"rows":1500000' in first.prompt
 
 
 def test_the_briefings_cover_every_drifted_model_and_asset_of_the_sample(spark):
     briefings = impact.blast_radius_narrative(spark, data_dir("sf0.01"))
-    listed = briefings.groupBy("model_name").agg(F.expr("sum(regexp_count(narrative, ' below ')) AS asset_count"))
+    listed = briefings.groupBy("model_name").agg(F.expr("count(asset_node) AS asset_count"))
     expected = f"SELECT model_name, asset_count FROM ({impact_sql.BLAST_RADIUS_REPORT})"
     assert_matches_sql(listed.toArrow(), duckdb_over(data_dir("sf0.01")), expected)
 
 
-def test_each_page_is_put_to_the_model_and_failures_fall_back(triage):
-    # A stand-in for a language model, with a made-up answer.
-    def complete(prompt):
-        if "unmeasured" in prompt:
+def test_the_model_can_put_a_hubs_last_asset_first_and_only_failed_calls_are_repeated(spark, store, situation):
+    _, changes, history = situation
+    hub = table(spark, "upstream_node string, downstream_node string", [("m.p.orders", f"a{n:03}") for n in range(150)])
+    triage = Triage(changes.where("model_name = 'orders'"), rank_blast_radius(hub, changes, history))
+
+    # Two stand-ins for a language model, with made-up answers.
+    def flaky(prompt):
+        if "a001" in prompt:
             raise TimeoutError("too slow")
-        return " Repair the fragile table first. "
-
-    briefings = narrative.narrate(triage_pages(triage.drift, triage.ranking, 2), complete, 2, pause_seconds=0)
-    lonely, first, second = briefings.orderBy("model_name", "page").collect()
-    assert (lonely.prompt, lonely.written_by, lonely.model_error) == (None, "rules", None)
-    assert (first.narrative, first.written_by) == ("Repair the fragile table first.", "language_model")
-    assert "PRIORITY" in first.prompt and '"table":"m.p.fragile","hops":2,"rows":1500000' in first.prompt
-    assert (second.written_by, second.model_error) == ("rules", "TimeoutError('too slow')")
+        if "a149" in prompt:
+            return 'Here you are: {"level": "critical", "danger": 99, "sentence": " Repair this first. "}'
+        return "no idea" if "a002" in prompt else '{"level": "LOW", "danger": 5, "sentence": "It can wait."}'
+
+    def recovered(prompt):
+        return '{"level": "MEDIUM", "danger": 40, "sentence": "Asked again."}'
+
+    runs = [write_briefings(store, triage, NOW, narrative.Narrator(model, 2, pause_seconds=0)) for model in (flaky, recovered)]
+    first, second = (rows_of(run, "briefing_rank", "asset_node", "written_by", "model_error", "narrative") for run in runs)
+    assert first[0] == second[0] == (1, "a149", "language_model", None, "Repair this first.")
+    assert [row[1:4] for row in first[1:3]] == [("a001", "rules", "TimeoutError('too slow')"), ("a002", "rules", "unreadable answer")]
+    assert [row[4] for row in second[1:]] == ["Asked again."] * 2 + ["It can wait."] * 147
+    assert runs[0].schema == runs[1].schema == store.reports("briefings").read().schema
 
 
 def test_the_endpoint_client_speaks_the_chat_format(monkeypatch):

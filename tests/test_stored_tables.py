@@ -1,4 +1,5 @@
 import os
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -28,18 +29,21 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, tmp_path):
     stored.replace(before.where("k = 2"))
     assert rows_of(StoredTable(spark, tmp_path).read()) == [(2, "b")]
     assert before.count() == 2
-    assert stored.superseded() == [stored.writes()[0].path]
+    assert stored.superseded() == [str(path) for path in tmp_path.glob("000000001-*")]
 
 
-def test_a_failed_write_leaves_table_and_log_as_they_were(spark, tmp_path):
-    stored, rows = StoredTable(spark, tmp_path), table(spark, PAIRS, [(1, "a")])
-    stored.replace(rows, log=rows)
+def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, tmp_path):
+    stored, rows = StoredTable(spark, tmp_path, keys=["k"]), table(spark, PAIRS, [(1, "a")])
+    stored.update(rows, notes=lambda written: {"rows": written.count()})
     failing = stored.read().withColumn("v", F.raise_error(F.lit("disk full")).cast("string"))
     with pytest.raises(Exception, match="disk full"):
-        stored.replace(failing, log=rows.union(rows))
-    assert rows_of(stored.read()) == rows_of(stored.log(PAIRS)) == [(1, "a")]
+        stored.replace(failing, "second")
+    with pytest.raises(ZeroDivisionError):
+        stored.update(table(spark, PAIRS, [(1, "b")]), "second", notes=lambda written: {"rows": 1 / 0})
+    reopened = StoredTable(spark, tmp_path, keys=["k"])
+    assert (rows_of(reopened.read()), reopened.version().notes, reopened.has("second")) == ([(1, "a")], {"rows": 1}, False)
     stored.replace(table(spark, PAIRS, [(3, "c")]))
-    assert rows_of(stored.read()) == [(3, "c")]
+    assert rows_of(reopened.read()) == [(3, "c")]
 
 
 def test_a_labelled_batch_is_appended_once_and_earlier_files_stay(spark, tmp_path):
@@ -54,14 +58,28 @@ def test_a_labelled_batch_is_appended_once_and_earlier_files_stay(spark, tmp_pat
 
 
 def test_updates_replace_rows_by_key_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPDATES", 2)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     initial = table(spark, PAIRS, [(1, "old"), (2, "kept"), (None, "keyless")])
     stored = StoredTable(spark, tmp_path, keys=["k"], initial=initial)
     for value in "abcca":
         stored.update(table(spark, PAIRS, [(1, value), (None, value)]), value)
     keyless = [(None, "a"), (None, "b"), (None, "c"), (None, "keyless")]
     assert rows_of(stored.read()) == [*keyless, (1, "c"), (2, "kept")]
-    assert [write.is_full for write in stored.writes()] == [False, False, True, False]
+    assert [write.label for write in stored.version().current] == ["compacted", "c"]
+
+
+def test_small_batches_are_merged_without_the_large_base_and_labels_outlive_their_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    stored = StoredTable(spark, tmp_path)
+    stored.append(spark.range(100, 50_100), "base")
+    for number in range(6):
+        stored.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+    assert [write.label for write in stored.version().current] == ["base", "compacted", "batch-5"]
+    for folder in stored.superseded():
+        shutil.rmtree(folder)
+    reopened = StoredTable(spark, tmp_path)
+    reopened.append(spark.range(1), "batch-0")
+    assert rows_of(reopened.read().where("id <= 100")) == [(number,) for number in (*range(6), 100)]
 
 
 def test_a_label_cannot_point_outside_the_table(spark, tmp_path):

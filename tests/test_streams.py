@@ -15,7 +15,7 @@ from wardhouse.plans import incidents_sql, streams_sql
 from wardhouse.plans.inputs import Inputs
 from wardhouse.sources import schemas
 from wardhouse.streaming import loading, monitors
-from wardhouse.streaming.batches import replay, start
+from wardhouse.streaming.batches import Replay, start
 from wardhouse.warehouse.tables import CUSTOMER, LINEITEM
 
 NOW = datetime(2025, 4, 1)
@@ -83,11 +83,11 @@ def deliver(spark, folder, schema, rows):
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_resumes_after_a_stop(spark, tmp_path, inputs, name):
     source, order, start_stream, result, sql = STREAMS[name]
-    rows = replay(inputs[source], [F.expr(column) for column in order], batches=4)
+    rows = Replay(inputs[source], [F.expr(column) for column in order], batches=4)
     open_store = partial(Store, spark, tmp_path, incidents=inputs["incidents"])
     with stop_after_write(f"{name}-2"), pytest.raises(StreamingQueryException, match="stopped"):
-        start_stream(open_store(), rows).awaitTermination()
-    start_stream(open_store(), rows).awaitTermination()
+        rows.feed(partial(start_stream, open_store()))
+    rows.feed(partial(start_stream, open_store()))
     connection = duckdb_over(inputs.folder)
     assert_matches_sql(lower_case(result(open_store()).read()).toArrow(), connection, sql)
     if name == "incident_requests":
@@ -97,8 +97,8 @@ def test_a_stream_resumes_after_a_stop(spark, tmp_path, inputs, name):
 
 def test_a_replay_delivers_ordered_batches(spark, store):
     batches = []
-    rows = replay(spark.range(0, 9, 1, 3).selectExpr("8 - id AS n"), ["n"])
-    start(store, "test", rows, lambda batch, label: batches.append((label, rows_of(batch)))).awaitTermination()
+    rows = Replay(spark.range(0, 9, 1, 3).selectExpr("8 - id AS n"), ["n"])
+    rows.feed(partial(start, store, "test", handle=lambda batch, label: batches.append((label, rows_of(batch)))))
     assert batches == [(f"test-{b}", [(3 * b,), (3 * b + 1,), (3 * b + 2,)]) for b in range(3)]
 
 
@@ -113,6 +113,14 @@ def test_a_silence_is_stored_while_it_lasts(spark, store, tmp_path):
     assert measure(("QUIET", 60)) == [("QUIET", NOW, NOW + timedelta(hours=60), 60.0)]
 
 
+def test_a_late_snapshot_is_reported_and_a_repeat_of_the_newest_is_not(spark, store, tmp_path):
+    baseline, late, newest = (("m", NOW + timedelta(n), [(name, "TEXT", True)], n == 0) for n, name in enumerate("ABC"))
+    for batch in ([baseline, newest], [late, newest]):
+        monitors.start_drift_alerts(store, deliver(spark, tmp_path / "in", schemas.SCHEMA_REGISTRY, batch)).awaitTermination()
+    assert rows_of(monitors.drift_alerts_table(store).read(), "snapshot_at") == [(newest[1],)]
+    assert rows_of(monitors.late_snapshots_table(store).read(), "snapshot_at", "checked_through") == [(late[1], newest[1])]
+
+
 def test_a_rejected_request_is_not_tried_again_when_it_is_redelivered(spark, store, tmp_path):
     create, resolve, detect = (
         (number, kind, NOW, "A", "sla_breach", "m", "LOW")

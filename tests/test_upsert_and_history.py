@@ -2,15 +2,17 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import OddTables
-from tests.support import in_order, rows_of, table
+from tests.support import in_order, plan_of, rows_of, table, written_frames
 from wardhouse.jobs import raw_load
 from wardhouse.jobs.store import Store
 from wardhouse.jobs.warehouse_build import publish_models, update_history_from_extracts
 from wardhouse.operators.history import version_changes
 from wardhouse.operators.layout import cast_columns, cast_rejects
-from wardhouse.operators.upsert import upsert, upsert_counts
+from wardhouse.operators.upsert import upsert, upsert_changes, upsert_counts
+from wardhouse.session import session_settings
 from wardhouse.warehouse.models import PART_SNAPSHOT, Models
 from wardhouse.warehouse.tables import ORDERS, PART, SOURCE_TABLES
 
@@ -46,6 +48,18 @@ def test_repeated_source_keys_need_an_order(spark):
     assert rows_of(upsert(target, source, ["k"], ["loaded"])) == [(1, "late", 2, "inserted")]
 
 
+@pytest.mark.parametrize("audit", [[], ["loaded"]])
+def test_rows_without_a_key_all_survive_even_if_their_order_ties(spark, audit):
+    source = table(spark, ROWS, [(None, "a", 1), (None, "a", 1), (None, "b", 1)])
+    merged = upsert(table(spark, ROWS, []), source, ["k"], ["loaded"], audit)
+    assert rows_of(merged, "v", "merge_action") == [("a", "inserted"), ("a", "inserted"), ("b", "inserted")]
+
+
+def test_a_narrower_key_type_still_matches(spark):
+    target, source = table(spark, "k bigint, v string", [(1, "old")]), table(spark, "k int, v string", [(1, "new")])
+    assert rows_of(upsert(target, source, ["k"])) == [(1, "new", "updated")]
+
+
 def test_merging_many_batches_at_once_equals_merging_them_row_by_row(spark):
     pick = random.Random(5).choice
     stored = {(1, n): ("stored", 0) for n in range(3)}
@@ -63,7 +77,8 @@ def test_merging_many_batches_at_once_equals_merging_them_row_by_row(spark):
     rows = table(spark, "batch int, n int, a int, b int, v string", source).selectExpr("*", "batch AS loaded")
     merged = upsert(target, rows, ["a", "b"], ["batch", "n"], ["loaded"]).drop("merge_action")
     assert rows_of(merged) == in_order(keyless + [(*key, *row) for key, row in stored.items()])
-    assert rows_of(upsert_counts(target, rows, ["a", "b"], "batch")) == [(b, *c) for b, c in counts.items()]
+    changes = upsert_changes(target, rows, ["a", "b"], ["batch", "n"], ["loaded"], "batch")
+    assert rows_of(upsert_counts(changes, rows, "batch")) == [(b, *c) for b, c in counts.items()]
 
 
 def test_column_names_may_hold_spaces_and_keywords(spark):
@@ -108,10 +123,10 @@ def test_a_failed_load_resumes_without_losing_or_doubling_rows(spark, store):
     assert raw_load.finished_extracts(store, ORDERS) == [date(2025, 3, 1)]
 
     restarted = Store(spark, store.root)
-    assert raw_load.merge_staged(restarted, ORDERS) == [date(2025, 3, 2)]
-    writes = restarted.raw(ORDERS).writes()
-    raw_load.load_table(restarted, ORDERS, both)
-    assert restarted.raw(ORDERS).writes() == writes
+    assert raw_load.merge_staged(restarted, ORDERS).merged == [date(2025, 3, 2)]
+    version = restarted.raw(ORDERS).version()
+    assert raw_load.load_table(restarted, ORDERS, both).skipped == [date(2025, 3, 1), date(2025, 3, 2)]
+    assert restarted.raw(ORDERS).version() == version
     assert rows_of(restarted.raw(ORDERS).read(), "O_ORDERKEY", "O_ORDERDATE", "_LOADED_AT") == [
         (None, None, datetime(2025, 3, 1)),
         (None, None, datetime(2025, 3, 2)),
@@ -132,10 +147,52 @@ def test_a_late_extract_never_overwrites_a_newer_one(spark, store):
     assert raw_load.finished_extracts(store, ORDERS) == [date(2025, 3, day) for day in (1, 2, 3)]
 
 
+def test_a_small_load_scans_only_the_keys_of_a_large_table_once_and_writes_only_its_rows(spark, store, monkeypatch):
+    one = orders(spark, (0, 1, 0, "2025-01-01")).withColumn("row_id", F.explode(F.sequence(F.lit(0), F.lit(49_999).cast("bigint"))))
+    raw_load.load_table(store, ORDERS, one.withColumn("o_orderkey", F.col("row_id")))
+    [base] = store.raw(ORDERS).version().current
+    monkeypatch.setattr(type(one), "count", None)
+    with written_frames() as written:
+        load = raw_load.load_table(store, ORDERS, orders(spark, *[(n, 2, 49_995 + n, "2025-01-02") for n in range(10)]))
+    monkeypatch.undo()
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        [scan] = [line for frame in written for line in plan_of(frame).splitlines() if base.name in line]
+    assert "ReadSchema: struct<O_ORDERKEY:bigint,_LOADED_AT:timestamp_ntz,_SOURCE:string>" in scan
+    assert store.raw(ORDERS).version().current[0] == base
+    assert rows_of(load.counts()) == [("inserted", 5), ("updated", 5)] and load.rows.count() == 50_005
+    assert rows_of(raw_load.load_log(store))[1] == ("orders", date(2025, 3, 2), 10, 5, 5, 0, 50_005)
+
+
+def test_a_reload_repairs_its_date_without_doubling_rows_or_undoing_later_days(spark, store):
+    day, wrong, right, later = date(2025, 3, 2), "2025-01-01", "2025-01-02", "2025-01-03"
+    first = [(1, 1, None, wrong), (2, 2, 1, wrong), (3, 2, 2, wrong), (4, 2, None, wrong), (5, 3, 2, later)]
+    corrected = orders(spark, (1, 2, 1, right), (3, 2, 2, right), (6, 2, 3, right), (7, 2, None, right))
+    raw_load.load_table(store, ORDERS, orders(spark, *first))
+    assert raw_load.load_table(store, ORDERS, corrected).skipped == [day]
+    before = rows_of(store.raw(ORDERS).read())
+    with pytest.raises(Exception, match="does not fit"):
+        raw_load.reload_extract(store, ORDERS, orders(spark, (1, 2, 1, "soon")), day, strict=True)
+    assert rows_of(store.raw(ORDERS).read()) == before
+
+    reloaded = raw_load.reload_extract(store, ORDERS, corrected, day)
+    assert rows_of(reloaded.with_actions().selectExpr("O_ORDERKEY", "string(O_ORDERDATE)", "day(_LOADED_AT)", "merge_action")) == [
+        (None, wrong, 1, "untouched"),
+        (None, right, 2, "replaced"),
+        (1, right, 2, "updated"),
+        (2, later, 2, "kept_newer"),
+        (3, right, 2, "inserted"),
+    ]
+    assert rows_of(raw_load.reload_extract(store, ORDERS, corrected, day).rows) == rows_of(reloaded.rows)
+    assert rows_of(raw_load.load_log(store), "extract_date", "rows_after")[1] == (day, 5)
+    store.publisher.view("raw_orders", store.raw(ORDERS))
+    assert rows_of(spark.table(f"{store.database}.raw_orders")) == rows_of(reloaded.rows)
+
+
 def test_a_raw_table_gains_the_audit_columns(spark, store):
     store.raw(ORDERS).replace(table(spark, "O_ORDERKEY bigint", [(1,), (2,)]))
     raw_load.load_table(store, ORDERS, orders(spark, (1, 1, 2, None), (2, 1, 3, None)))
-    stored = spark.read.parquet(store.raw(ORDERS).writes()[-1].path)
+    store.publisher.view("raw_orders", store.raw(ORDERS))
+    stored = spark.table(f"{store.database}.raw_orders")
     assert rows_of(stored, "O_ORDERKEY", "_SOURCE") == [(1, None), (2, None), (3, "postgres")]
     assert rows_of(raw_load.load_log(store), "rows_after") == [(3,)]
 
@@ -154,6 +211,17 @@ def test_history_is_the_same_day_by_day_as_all_at_once(spark, tmp_path):
     assert open_keys == sorted({(row["p_partkey"],) for row in rows if row["p_partkey"]})
 
 
+def test_a_snapshot_that_comes_after_a_newer_one_is_refused(spark, store):
+    def apply(*days_and_brands):
+        rows = [{"row_id": 1, "extract_date": date(2025, 1, d), "p_partkey": 1, "p_brand": b} for d, b in days_and_brands]
+        return update_history_from_extracts(store, PART_SNAPSHOT, table(spark, PART.extract_schema, rows))
+
+    apply((1, "A"), (3, "A"))
+    with pytest.raises(ValueError, match="2025-01-02 00:00:00 is too late"):
+        apply((2, "B"))
+    assert rows_of(apply((3, "A")), "brand", "valid_to") == [("A", None)]
+
+
 def test_a_source_without_its_keys_is_an_error(spark):
     with pytest.raises(ValueError, match="L_LINENUMBER"):
         Models(lambda source: table(spark, "L_ORDERKEY int", []))["stg_lineitem"]

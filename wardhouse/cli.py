@@ -7,17 +7,25 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from wardhouse.jobs.daily_run import run_daily
+from wardhouse.jobs.fault_drill import run_fault_drill
 from wardhouse.jobs.freshness_monitor import monitor_freshness
 from wardhouse.jobs.incidents import apply_requests
-from wardhouse.jobs.raw_load import load_raw_layer
+from wardhouse.jobs.lineage_refresh import stored_graph
+from wardhouse.jobs.publication import publish_monitoring, publish_store
+from wardhouse.jobs.quarantine import load_with_quarantine
+from wardhouse.jobs.raw_load import load_raw_layer, reload_extract
 from wardhouse.jobs.source_validation import validate_sources
 from wardhouse.jobs.store import Store, run_label
+from wardhouse.jobs.triage import assess_changes
 from wardhouse.jobs.warehouse_build import build_warehouse
 from wardhouse.operators.incident_reports import EVERY_STATUS, list_incidents, with_json
-from wardhouse.operators.narrative import configured_model
+from wardhouse.operators.narrative import configured_narrator
 from wardhouse.plans.inputs import Inputs
 from wardhouse.session import build_session
 from wardhouse.sources.files import Folder
+from wardhouse.sources.literals import literal_table
+from wardhouse.warehouse.models import MARTS
+from wardhouse.warehouse.tables import SOURCE_TABLES
 
 # Unlike a crash, which exits with 1, this is no reason to run the job again.
 CHECKS_FAILED = 3
@@ -43,11 +51,30 @@ def validate(store: Store, inputs: Inputs, options: Namespace) -> bool:
 
 
 def load(store: Store, inputs: Inputs, options: Namespace) -> bool:
-    """Upsert the unfinished extracts into the raw layer."""
-    load_raw_layer(store, inputs.extracts()).orderBy("extract_date", ascending=False).show()
+    """Upsert the unfinished extracts into the raw layer, and name the finished ones that are skipped."""
+    result = load_raw_layer(store, inputs.extracts())
+    result.log.orderBy("extract_date", ascending=False).show()
+    for name, table in result.tables.items():
+        if table.skipped:
+            print(f"{name}: skipped as finished: {', '.join(map(str, table.skipped))}")
     return True
 
 
+def reload(store: Store, inputs: Inputs, options: Namespace) -> bool:
+    """Load one table's corrected extract of a finished day again."""
+    table = next(table for table in SOURCE_TABLES if table.name == options.table)
+    result = reload_extract(store, table, inputs.extract(table), options.day)
+    result.counts().show()
+    return bool(result.merged)
+
+
+def quarantine(store: Store, inputs: Inputs, options: Namespace) -> bool:
+    """Load only the sound rows of the unfinished extracts; fails if any row is set aside."""
+    result = load_with_quarantine(store, inputs.extracts())
+    result.outcomes.orderBy("extract_date", ascending=False).show(50)
+    return not result.any_quarantined
+
+
 def build(store: Store, inputs: Inputs, options: Namespace) -> bool:
     """Build and test the star schema from the raw layer."""
     result = build_warehouse(store, options.run_at)
@@ -57,7 +84,7 @@ def build(store: Store, inputs: Inputs, options: Namespace) -> bool:
 
 def daily(store: Store, inputs: Inputs, options: Namespace) -> bool:
     """Build, refresh lineage, record schemas, measure quality and triage drift."""
-    result = run_daily(store, inputs["manifests"], options.run_at, complete=configured_model(store.spark))
+    result = run_daily(store, inputs["manifests"], options.run_at, narrator=configured_narrator(store.spark))
     result.summary.show(truncate=False)
     result.build.test_results.where("NOT passed").show(truncate=False)
     return not result.build.tests_failed
@@ -66,6 +93,7 @@ def daily(store: Store, inputs: Inputs, options: Namespace) -> bool:
 def freshness(store: Store, inputs: Inputs, options: Namespace) -> bool:
     """Check each monitored table's age; fails if an age is unknown."""
     result = monitor_freshness(store, inputs["model_catalog"], inputs["freshness_overrides"], options.run_at)
+    publish_monitoring(store)
     result.checks.groupBy("is_breached").count().show()
     result.errors.show(truncate=False)
     return result.errors.isEmpty()
@@ -74,6 +102,7 @@ def freshness(store: Store, inputs: Inputs, options: Namespace) -> bool:
 def requests(store: Store, inputs: Inputs, options: Namespace) -> bool:
     """Apply the incident requests that haven't been handled yet."""
     result = apply_requests(store, inputs["incident_requests"], run_label("requests", options.run_at))
+    publish_monitoring(store)
     result.rejected.groupBy("reason").count().show()
     return True
 
@@ -86,19 +115,51 @@ def incidents(store: Store, inputs: Inputs, options: Namespace) -> bool:
     return True
 
 
+def publish(store: Store, inputs: Inputs, options: Namespace) -> bool:
+    """Give all of the store's tables their names in the catalog."""
+    publish_store(store)
+    print(f"Published in the database {store.database}")
+    return True
+
+
+def whatif(store: Store, inputs: Inputs, options: Namespace) -> bool:
+    """Rank the assets that proposed schema changes would put at risk."""
+    columns = ("changed_node", "column_name", "change_type")
+    rows = [dict(zip(columns, change)) for change in options.change]
+    changes = literal_table(store.spark, rows, ", ".join(f"{name} string" for name in columns))
+    result = assess_changes(store, stored_graph(store) if store.lineage.exists() else inputs.graph(), changes)
+    result.ranking.orderBy("risk_rank").select("risk_level", "reason").show(truncate=False)
+    result.nothing_downstream.toDF("nothing_downstream").show(truncate=False)
+    return True
+
+
+def drill(store: Store, inputs: Inputs, options: Namespace) -> bool:
+    """Inject five faults into copies of the marts; fails if a monitor misses one."""
+    results = run_fault_drill(store, {name: store.mart(name).read() for name in MARTS}, options.run_at)
+    results.show(truncate=False)
+    return results.where("NOT detected").isEmpty()
+
+
 def argument_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for job in (init, validate, load, build, daily, freshness, requests, incidents):
+    for job in (init, validate, load, reload, quarantine, build, daily, freshness, requests, incidents, publish, whatif, drill):
         command = commands.add_parser(job.__name__, help=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--store", required=True, help="folder of the stored tables")
-        if job in (build, daily, freshness, requests):
+        command.add_argument("--database", help="catalog database in which tables are published")
+        if job in (build, daily, freshness, requests, drill):
             about = "the run's time in UTC; give the same one to retry a run"
             command.add_argument("--run-at", required=True, type=datetime.fromisoformat, help=about)
         if job is validate:
             command.add_argument("--day", type=date.fromisoformat, help="check only this day's extracts")
+        if job is reload:
+            command.add_argument("--table", required=True, choices=[table.name for table in SOURCE_TABLES])
+            command.add_argument("--day", required=True, type=date.fromisoformat, help="the extract's date")
+        if job is whatif:
+            about = "TYPE is column_dropped, type_changed or column_added; may be repeated"
+            command.add_argument("--change", required=True, action="append", nargs=3, metavar=("NODE", "COLUMN", "TYPE"), help=about)
         if job is incidents:
             command.add_argument("--status", default=EVERY_STATUS, help="list only this status")
             command.add_argument("--limit", default=20, type=int, help="how many to list")
@@ -110,5 +171,5 @@ def main(arguments: Sequence[str]) -> int:
     spark = build_session()
     inputs = Inputs(spark, options.data)
     earlier = {n: inputs[n] for n in EARLIER_TABLES if Folder(spark, inputs.path(n)).exists()}
-    passed = options.job(Store(spark, options.store, **earlier), inputs, options)
+    passed = options.job(Store(spark, options.store, database=options.database, **earlier), inputs, options)
     return 0 if passed else CHECKS_FAILED

@@ -9,16 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.jobs.lineage_refresh import refresh_lineage, stored_graph
+from wardhouse.jobs.lineage_refresh import publish_lineage, refresh_lineage, stored_graph
+from wardhouse.jobs.publication import publish_monitoring
 from wardhouse.jobs.quality_monitor import monitor_quality
 from wardhouse.jobs.schema_registration import register_schemas
-from wardhouse.jobs.store import Store
+from wardhouse.jobs.store import Store, run_label
 from wardhouse.jobs.triage import Triage, assess_drift, write_briefings, write_triage_reports
 from wardhouse.jobs.warehouse_build import RawReader, WarehouseBuild, build_warehouse
 from wardhouse.operators.graph import reach
-from wardhouse.operators.narrative import Completion
+from wardhouse.operators.narrative import Narrator
 from wardhouse.session import concurrently
 from wardhouse.sources.catalog import describe_tables
+from wardhouse.sources.literals import literal_table
 
 
 @dataclass(frozen=True)
@@ -36,38 +38,46 @@ def run_daily(
     run_at: datetime,
     read_raw: RawReader | None = None,
     project: str = "core",
-    complete: Completion | None = None,
+    narrator: Narrator | None = None,
 ) -> DailyRun:
     """Build the warehouse; refresh lineage, schemas and metrics; then rank the impact of drift.
 
-    `project` is the one whose manifest lists the built models. With `complete`, a language model
+    `project` is the one whose manifest lists the built models. With a `narrator`, a language model
     also writes briefings. Failed mart tests don't stop the run, but an error in a stage stops
-    the stages after it. Starting again with the same `run_at` finishes the run without doubling
-    any history row or incident.
+    the stages after it. Starting again with the same `run_at` skips the finished stages, and doubles
+    no history row or incident. All tables are published in the store's database.
     """
     spark = store.spark
     build = build_warehouse(store, run_at, read_raw)
-    metrics, _, _ = concurrently(
+    node_id = F.concat(F.lit(f"model.{project}."), "model_name")
+
+    def trace_lineage() -> tuple[DataFrame, DataFrame]:
+        if store.lineage.has(run_label("lineage", run_at)):
+            publish_lineage(store)
+        else:
+            refresh_lineage(store, manifests, run_at)
+        graph = stored_graph(store)
+        names = literal_table(spark, [{"model_name": name} for name in build.models], "model_name string")
+        return graph, reach(graph, names.select(node_id.alias("node_id")))
+
+    metrics, (graph, reached), _ = concurrently(
         spark,
         [
             partial(monitor_quality, store, build.models, run_at),
-            partial(refresh_lineage, store, manifests, run_at),
+            trace_lineage,
             partial(register_schemas, store, describe_tables(spark, build.models), run_at),
         ],
     )
-    graph = stored_graph(store)
-    built = metrics.withColumn("model_name", F.lower("model_name")).withColumn(
-        "node_id", F.concat(F.lit(f"model.{project}."), "model_name")
-    )
+    built = metrics.withColumn("model_name", F.lower("model_name")).withColumn("node_id", node_id)
 
     def report_drift() -> Triage:
         triage = assess_drift(store, graph)
         write_triage_reports(store, triage, run_at)
-        if complete is not None:
-            write_briefings(store, triage, run_at, complete)
+        if narrator is not None:
+            write_briefings(store, triage, run_at, narrator)
         return triage
 
-    triage, reached = concurrently(spark, [report_drift, partial(reach, graph, built)])
+    triage, _ = concurrently(spark, [report_drift, partial(publish_monitoring, store)])
     return DailyRun(build, triage, _summary(built, reached, triage))
 
 

@@ -51,10 +51,10 @@ def published_catalog(store: Store) -> DataFrame:
     """
 
     def last_change(name: str) -> DataFrame:
-        writes = (store.mart(name) if name in MARTS else store.raw(source_of(name))).writes()
-        if not writes:
+        table = store.mart(name) if name in MARTS else store.raw(source_of(name))
+        if not (write := table.version().newest):
             return literal_table(store.spark, [{}], "last_modified timestamp_ntz")
-        return storage_summary(store.spark, writes[-1].path).select("last_modified")
+        return storage_summary(store.spark, table.folder.child(write.name)).select("last_modified")
 
     return freshness_catalog({name: last_change(name) for name in MODEL_NAMES})
 

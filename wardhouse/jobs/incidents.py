@@ -97,9 +97,9 @@ def _decide_then_apply(
             store.incidents.update(changes(store.incidents.read(), log.batch(batch)), batch)
 
     if not log.has(label):
-        if earlier := log.writes():
+        if earlier := log.version().newest:
             # The batch before may have stopped between the two steps and never been retried.
-            apply(earlier[-1].label)
+            apply(earlier.label)
         log.append(decide(store.incidents.read()), label)
     apply(label)
     return log.batch(label)

@@ -1,4 +1,7 @@
-"""Replace the stored lineage with what the projects' current manifests say."""
+"""Replace the stored lineage with what the projects' current manifests say.
+
+Nodes and edges are two kinds of row in one stored table, so they always change over together.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +10,23 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardhouse.functions.times import timestamp
 from wardhouse.jobs.store import Store, run_label
 from wardhouse.operators import manifests as lineage
 from wardhouse.session import concurrently, materialize
 
+# The columns of each kind of row, under the name that it is published by.
+LINEAGE_COLUMNS = {
+    "lineage_nodes": "project_name node_id node_name resource_type schema_name database_name columns captured_at".split(),
+    "lineage_edges": "project_name upstream_node downstream_node parsed_at".split(),
+}
+
 
 @dataclass(frozen=True)
 class LineageRefresh:
-    """The two stored tables, and the manifests that couldn't be read."""
+    """The stored nodes and edges, and the manifests that couldn't be read."""
 
     nodes: DataFrame
     edges: DataFrame
@@ -24,20 +34,35 @@ class LineageRefresh:
 
 
 def refresh_lineage(store: Store, manifests: DataFrame, run_at: datetime) -> LineageRefresh:
-    """Parse each manifest once, replace the node and edge tables in full, and report the unreadable."""
+    """Parse each manifest once, replace and publish the nodes and edges, and report the unreadable."""
     parsed = materialize(lineage.parse_manifests(manifests))
-    current = lineage.current_manifests(parsed)
-    now, label = timestamp(run_at), run_label("lineage", run_at)
+    current, now = lineage.current_manifests(parsed), timestamp(run_at)
+    nodes = lineage.manifest_nodes(current).withColumns({"captured_at": now, "kind": F.lit("lineage_nodes")})
+    edges = lineage.manifest_edges(current).withColumns({"parsed_at": now, "kind": F.lit("lineage_edges")})
+    report = store.reports("unreadable_manifests")
     contents = {
-        store.lineage_nodes: lineage.manifest_nodes(current).withColumn("captured_at", now),
-        store.lineage_edges: lineage.manifest_edges(current).drop("manifest_id").withColumn("parsed_at", now),
-        store.reports("unreadable_manifests"): lineage.unreadable_manifests(parsed),
+        store.lineage: nodes.unionByName(edges.drop("manifest_id"), allowMissingColumns=True),
+        report: lineage.unreadable_manifests(parsed),
     }
+    label = run_label("lineage", run_at)
     concurrently(store.spark, [partial(table.replace, rows, label) for table, rows in contents.items()])
-    return LineageRefresh(*[table.read() for table in contents])
+    publish_lineage(store)
+    return LineageRefresh(*[stored_lineage(store, kind) for kind in LINEAGE_COLUMNS], report.read())
+
+
+def publish_lineage(store: Store) -> None:
+    """Publish `lineage_nodes` and `lineage_edges` as views of the one table `lineage`."""
+    store.publisher.table("lineage", store.lineage)
+    table = store.publisher.full_name("lineage")
+    for kind, columns in LINEAGE_COLUMNS.items():
+        store.publisher.query(kind, f"SELECT {', '.join(columns)} FROM {table} WHERE kind = '{kind}'")
+
+
+def stored_lineage(store: Store, kind: str) -> DataFrame:
+    """The stored `lineage_nodes` or `lineage_edges`."""
+    return store.lineage.read().where(F.col("kind") == kind).select(LINEAGE_COLUMNS[kind])
 
 
 def stored_graph(store: Store) -> DataFrame:
-    """The lineage graph of the stored edge table, ready for traversal."""
-    edges = store.lineage_edges.read().select("upstream_node", "downstream_node")
-    return materialize(edges.distinct())
+    """The lineage graph of the stored edges, ready for traversal."""
+    return materialize(stored_lineage(store, "lineage_edges").select("upstream_node", "downstream_node").distinct())

@@ -35,8 +35,7 @@ def monitor_quality(
     """
     label = run_label("quality", run_at)
     if not store.quality_metrics.has(label):
-        history = _history_with_new_run(store, models, run_at, key_columns or {})
-        scored = materialize(score_latest_runs(history, volume_rule, null_rule))
+        scored = materialize(score_models(store, models, run_at, key_columns, volume_rule, null_rule))
         links = raise_incidents(store, quality_detections(scored, volume_rule, null_rule), label)
         incident_ids = links.groupBy("model_name").agg(
             F.expr("max(if(incident_type = 'volume_anomaly', incident_id, NULL)) AS volume_incident_id"),
@@ -48,6 +47,18 @@ def monitor_quality(
     return metrics
 
 
+def score_models(
+    store: Store,
+    models: Tables,
+    run_at: datetime,
+    key_columns: Mapping[str, str] | None = None,
+    volume_rule: AnomalyRule = VOLUME_RULE,
+    null_rule: AnomalyRule = NULL_RULE,
+) -> DataFrame:
+    """The metric rows that `monitor_quality` would store, without storing or raising anything."""
+    return score_latest_runs(_history_with_new_run(store, models, run_at, key_columns or {}), volume_rule, null_rule)
+
+
 def append_column_metrics(store: Store, runs: DataFrame, label: str) -> None:
     """Append a null count and rate per run and column, unless this batch is stored already."""
     store.column_metrics.append(column_metrics(runs), label)

@@ -1,31 +1,66 @@
 """The daily load: rename, stamp and stage the extracts, then upsert them into the raw layer.
 
-However many extracts are waiting, a raw table is read and written once. Its load log, which
-records the finished extracts, becomes visible in the same step as the table. A load that stops
-at any point can therefore be started again, and neither loses nor doubles a row.
+However many extracts are waiting, a merge scans the raw table's keys once and writes only the rows
+that change. Its load log, which records the finished extracts, becomes visible in the same step. A load
+that stops at any point can therefore be started again, and neither loses nor doubles a row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.jobs.store import Store
 from wardhouse.operators.checks import Tables
-from wardhouse.operators.keyed import union_named, with_match
-from wardhouse.operators.upsert import upsert, upsert_counts
+from wardhouse.operators.keyed import any_null, with_match
+from wardhouse.operators.upsert import upsert_changes, upsert_counts
 from wardhouse.session import concurrently
 from wardhouse.sources.database import Database
+from wardhouse.sources.literals import literal_table
+from wardhouse.sources.tables import StoredTable
 from wardhouse.warehouse import extracts
 from wardhouse.warehouse.tables import EXTRACT_ORDER, LOAD_TIERS, SOURCE_TABLES, SourceTable
 
-# Extracts that were merged together share `merged_through` and the table's size beforehand.
 LOAD_LOG = """
-    extract_date date, extracted_rows bigint, inserted_rows bigint, updated_rows bigint,
-    superseded_rows bigint, merged_through date, rows_before bigint"""
+    table_name string, extract_date date, extracted_rows bigint, inserted_rows bigint,
+    updated_rows bigint, superseded_rows bigint, rows_after bigint"""
+
+
+@dataclass(frozen=True)
+class TableLoad:
+    """The raw table afterwards, the rows that were written, and the dates merged or skipped as finished."""
+
+    rows: DataFrame
+    changes: DataFrame
+    merged: list[date]
+    skipped: list[date] = field(default_factory=list)
+
+    def with_actions(self, name: str = "merge_action") -> DataFrame:
+        """The whole table, with what this load did to each row.
+
+        That is `inserted`, `updated` or `untouched`; `kept_newer` where a newer extract has the key;
+        or `replaced` for the rows without a key of a reloaded date.
+        """
+        actions = self.changes.select(*EXTRACT_ORDER, F.col("merge_action").alias("_action"))
+        action = F.coalesce("_action", F.lit("untouched")).alias(name)
+        return self.rows.join(actions, EXTRACT_ORDER, "left").select(*self.rows.columns, action)
+
+    def counts(self) -> DataFrame:
+        """The `row_count` of each `merge_action` among the rows that were written."""
+        return self.changes.groupBy("merge_action").agg(F.expr("count(*) AS row_count"))
+
+
+@dataclass(frozen=True)
+class RawLoad:
+    """The `load_log` afterwards, and what this run did to each table."""
+
+    log: DataFrame
+    tables: Mapping[str, TableLoad]
 
 
 def load_raw_layer(
@@ -33,8 +68,8 @@ def load_raw_layer(
     source: Tables | Database,
     extract_date: date | None = None,
     strict: bool = False,
-) -> DataFrame:
-    """Load every unfinished extract of the five tables, parents first, and return `load_log`.
+) -> RawLoad:
+    """Load every unfinished extract of the five tables, parents first.
 
     `source` is the tables by name or the source database. Give an `extract_date` if they have
     no such column. If `strict`, a value that doesn't fit its raw type fails the load.
@@ -43,59 +78,102 @@ def load_raw_layer(
     if isinstance(source, Database):
         source = extracts.read_database_tables(store.spark, source)
     rows = {table: extracts.as_extract(source[table.name], extract_date) for table in SOURCE_TABLES}
-    concurrently(store.spark, [partial(stage_extracts, store, t, rows[t]) for t in SOURCE_TABLES])
+    skipped = concurrently(store.spark, [partial(stage_extracts, store, t, rows[t]) for t in SOURCE_TABLES])
+    loads = []
     for tier in LOAD_TIERS:
-        concurrently(store.spark, [partial(merge_staged, store, table, strict) for table in tier])
-    return load_log(store)
+        loads += concurrently(store.spark, [partial(merge_staged, store, table, strict) for table in tier])
+    tables = {t.name: replace(load, skipped=days) for t, load, days in zip(SOURCE_TABLES, loads, skipped)}
+    return RawLoad(load_log(store), tables)
 
 
-def load_table(store: Store, table: SourceTable, rows: DataFrame, strict: bool = False) -> None:
-    """Stage and merge the unfinished extracts of a single table."""
-    stage_extracts(store, table, rows)
-    merge_staged(store, table, strict)
+def load_table(store: Store, table: SourceTable, rows: DataFrame, strict: bool = False) -> TableLoad:
+    """Stage and merge the unfinished extracts of a single table, late ones included."""
+    skipped = stage_extracts(store, table, rows)
+    return replace(merge_staged(store, table, strict), skipped=skipped)
+
+
+def reload_extract(store: Store, table: SourceTable, rows: DataFrame, day: date, strict: bool = False) -> TableLoad:
+    """Load the extract of `day` from `rows`, even if it is finished, without undoing later days.
+
+    Its rows without a key replace those that the earlier delivery brought. A key that only the earlier
+    delivery had stays, as nothing is ever deleted. Reloading the same rows again changes no row.
+    """
+    rows = extracts.as_extract(rows, day).where(F.col("extract_date") == day)
+    if not store.staging.stage(table.name, _stamped(rows, table)):
+        return _merge(store, table, [], strict)
+    return _merge(store, table, [day], strict, reload=True)
 
 
 def finished_extracts(store: Store, table: SourceTable) -> list[date]:
     """The dates of the extracts that the raw table holds: at most one per calendar day."""
-    return sorted(day for (day,) in store.raw(table).log(LOAD_LOG).select("extract_date").collect())
+    return sorted(map(date.fromisoformat, _log_entries(store.raw(table))))
 
 
-def stage_extracts(store: Store, table: SourceTable, rows: DataFrame) -> None:
-    """Stage the extracts in `rows` that aren't finished, under raw names and with audit columns."""
-    waiting = rows.where(~F.col("extract_date").isin(finished_extracts(store, table)))
-    store.staging.stage(table.name, extracts.with_audit_columns(extracts.with_raw_names(waiting, table)))
+def stage_extracts(store: Store, table: SourceTable, rows: DataFrame) -> list[date]:
+    """Stage the unfinished extracts in `rows`, renamed and stamped. Returns the dates that it skipped."""
+    finished = finished_extracts(store, table)
+    is_finished = F.col("extract_date").isin(finished)
+    store.staging.stage(table.name, _stamped(rows.where(~is_finished), table))
+    return extracts.extract_dates(rows.where(is_finished)) if finished else []
 
 
-def merge_staged(store: Store, table: SourceTable, strict: bool = False) -> list[date]:
-    """Merge the staged extracts that aren't finished, and return their dates."""
-    finished = finished_extracts(store, table)
-    waiting = sorted(store.staging.extracts(table.name).keys() - set(finished))
-    raw = store.raw(table)
-    target = raw.read()
-    if not waiting:
-        if not raw.exists():
-            raw.replace(target, "empty")
-        return []
-    source = extracts.with_raw_types(store.staging.read(table.name, waiting), table, strict)
-    counts = upsert_counts(target, source, table.raw_key, "extract_date").withColumns(
-        {
-            "merged_through": F.lit(waiting[-1]),
-            "rows_before": F.lit(target.count() if raw.exists() else 0).cast("bigint"),
-        }
-    )
-    if finished and waiting[0] < finished[-1]:
-        # An extract came late. Stored rows from newer ones compete again, so it can't undo them.
-        newer = target.where(F.col("extract_date") > waiting[0])
-        source = source.unionByName(with_match(newer, source, table.raw_key))
-    merged = upsert(target, source, table.raw_key, EXTRACT_ORDER, extracts.AUDIT_NAMES)
-    log = raw.log(LOAD_LOG).unionByName(counts)
-    raw.replace(merged.drop("merge_action"), f"through-{waiting[-1]}", log)
-    return waiting
+def merge_staged(store: Store, table: SourceTable, strict: bool = False) -> TableLoad:
+    """Merge the staged extracts that aren't finished."""
+    return _merge(store, table, sorted(store.staging.extracts(table.name) - set(finished_extracts(store, table))), strict)
 
 
 def load_log(store: Store) -> DataFrame:
-    """One row per table and finished extract: what its merge did, and the table's size after."""
-    logs = union_named({t.name: store.raw(t).log(LOAD_LOG) for t in SOURCE_TABLES}, "table_name")
-    same_merge = Window.partitionBy("table_name", "merged_through").orderBy("extract_date")
-    rows_after = F.col("rows_before") + F.sum("inserted_rows").over(same_merge)
-    return logs.withColumn("rows_after", rows_after).drop("merged_through", "rows_before")
+    """One row per table and finished extract: what its newest merge did, and the table's size after it."""
+    entries = [
+        {**entry, "table_name": table.name, "extract_date": day}
+        for table in SOURCE_TABLES
+        for day, entry in _log_entries(store.raw(table)).items()
+    ]
+    return literal_table(store.spark, entries, LOAD_LOG)
+
+
+def _stamped(rows: DataFrame, table: SourceTable) -> DataFrame:
+    return extracts.with_audit_columns(extracts.with_raw_names(rows, table))
+
+
+def _log_entries(raw: StoredTable) -> dict[str, dict]:
+    return raw.version().notes.get("loads", {})
+
+
+def _merge(store: Store, table: SourceTable, days: list[date], strict: bool, reload: bool = False) -> TableLoad:
+    raw, key = store.raw(table), table.raw_key
+    target, version = raw.read(), raw.version()
+    if not days:
+        if not raw.exists():
+            raw.replace(target, "empty")
+        return TableLoad(target, target.limit(0).selectExpr("*", "string(NULL) AS merge_action"), [])
+    source = extracts.with_raw_types(store.staging.read(table.name, days), table, strict).select(target.columns)
+    # The log tells the table's size and newest date, unless something else has written to it since.
+    is_logged = version.notes.get("logged_version", 0) == version.number
+    size, newest = version.notes.get("rows", 0), version.notes.get("newest", "")
+    if not is_logged:
+        size, newest = target.selectExpr("count(*)", "coalesce(string(max(extract_date)), '')").first()
+
+    competing = source
+    if newest > str(days[0]):
+        # An extract came late. Stored rows from newer ones compete again, so it can't undo them.
+        competing = source.unionByName(with_match(target.where(F.col("extract_date") > days[0]), source, key))
+    changes = upsert_changes(target, competing, key, EXTRACT_ORDER, extracts.AUDIT_NAMES, "extract_date")
+    action = F.when(~F.col("extract_date").isin(days), "kept_newer").when(F.expr(any_null(key)) & reload, "replaced")
+    earlier_delivery = f"extract_date = DATE '{days[0]}'" if reload else None
+    if reload:
+        size -= target.where(any_null(key)).where(earlier_delivery).count()
+
+    def log(written: DataFrame) -> dict:
+        entries, rows_after = dict(_log_entries(raw)), size
+        counts = upsert_counts(written.replace("replaced", "inserted", "merge_action"), source, "extract_date")
+        for entry in (row.asDict() for row in sorted(counts.collect())):
+            rows_after += entry["inserted_rows"]
+            day = entry.pop("extract_date")
+            entries[str(day)] = {**entry, "rows_after": rows_after}
+        state = {"rows": rows_after, "newest": max(newest, str(days[-1])), "logged_version": raw.version().number + 1}
+        return {"loads": entries, **state}
+
+    changes = changes.withColumn("merge_action", action.otherwise(F.col("merge_action")))
+    written = raw.update(changes, drop=earlier_delivery, notes=log)
+    return TableLoad(raw.read(), written.drop("batches"), days)

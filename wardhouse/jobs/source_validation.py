@@ -13,9 +13,12 @@ from wardhouse.jobs.store import Store
 from wardhouse.operators.checks import Tables
 from wardhouse.operators.validation import Rules, count_violations, validation_reports
 from wardhouse.session import materialize_measured
+from wardhouse.sources.tables import StoredTable
 from wardhouse.warehouse.extracts import as_extract, read_csv_tables
 from wardhouse.warehouse.rules import SOURCE_RULES
 
+REPORTS = "status string, row_counts map<string, bigint>, error_count int, errors array<string>, extract_date date"
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -26,13 +29,18 @@ class Validation:
     failed: bool
 
 
+def reports_table(store: Store) -> StoredTable:
+    """The newest report of every extract that has been validated."""
+    return store.reports("source_validation", REPORTS, partition_by="extract_date")
+
+
 def validate_sources(
     store: Store,
     sources: Tables | str,
     extract_date: date | None = None,
     rules: Rules = SOURCE_RULES,
 ) -> Validation:
-    """Run every check on each extract and write a JSON report per extract.
+    """Run every check on each extract and write a JSON report per extract, in place of any earlier one.
 
     `sources` is the tables by name, or a folder of `<table>.csv` files. Give an `extract_date`
     if they have no such column. A missing table or file is an error; a failed check is not.
@@ -46,5 +54,5 @@ def validate_sources(
         count_violations(extracts, rules, "extract_date"), F.expr("count_if(violations > 0)")
     )
     reports = validation_reports(checks, "extract_date")
-    store.reports("source_validation", partition_by=["extract_date"]).append(reports)
+    reports_table(store).append(reports)
     return Validation(checks.withColumnRenamed("status", "extract_status"), reports, bool(failed_checks))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.functions.times import as_utc
 from wardhouse.operators.layout import NewColumn, add_missing_columns
 from wardhouse.sources import schemas
+from wardhouse.sources.files import Folder
+from wardhouse.sources.publishing import Publisher
 from wardhouse.sources.staging import StagingArea
 from wardhouse.sources.tables import StoredTable
 from wardhouse.warehouse.extracts import raw_schema
@@ -35,7 +37,8 @@ class Store:
     """The tables of one warehouse, under one folder. Each is created when it is first written.
 
     `incidents`, `quality_history` and `schema_registry` are existing tables to carry on from.
-    They are read where they lie and are never changed, so pass them on every run.
+    They are read where they lie and are never changed, so pass them on every run. Jobs publish their
+    tables in the catalog's `database`, which by default is named after a hash of the folder.
     """
 
     def __init__(
@@ -43,6 +46,7 @@ class Store:
         spark: SparkSession,
         root: str,
         *,
+        database: str | None = None,
         incidents: DataFrame | None = None,
         quality_history: DataFrame | None = None,
         schema_registry: DataFrame | None = None,
@@ -52,8 +56,9 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.staging = StagingArea(spark, f"{self.root}/staging")
-        self.lineage_nodes = self.table("lineage/nodes")
-        self.lineage_edges = self.table("lineage/edges")
+        self.database = database or f"wardhouse_{sha256(self.root.encode()).hexdigest()[:12]}"
+        self.publisher = Publisher(spark, self.database, Folder(spark, self.root).uri("catalog"))
+        self.lineage = self.table("lineage")
         self.schema_registry = self.table(
             "monitoring/schema_registry", schemas.SCHEMA_REGISTRY, initial=schema_registry
         )
@@ -82,6 +87,6 @@ class Store:
     def history(self, snapshot: Snapshot) -> StoredTable:
         return self.table(f"snapshots/{snapshot.name}", keys=[snapshot.key, "valid_from"])
 
-    def reports(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
+    def reports(self, name: str, schema: str | None = None, partition_by: str | None = None) -> StoredTable:
         """A folder of JSON documents, one per line."""
-        return self.table(f"reports/{name}", file_format="json", partition_by=partition_by)
+        return self.table(f"reports/{name}", schema, file_format="json", partition_by=partition_by)

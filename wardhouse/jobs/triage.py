@@ -1,4 +1,4 @@
-"""Detect schema drift, rank what it threatens, and write the reports for the engineer on call."""
+"""Rank what schema drift or a proposed change threatens, and write the reports for the engineer on call."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from wardhouse.jobs.store import Store, run_label
+from wardhouse.operators import impact
 from wardhouse.operators.drift import schema_drift
-from wardhouse.operators.impact import DEFAULT_WEIGHTS, RiskWeights, rank_blast_radius
-from wardhouse.operators.narrative import ASSETS_PER_PROMPT, Completion, narrate
-from wardhouse.operators.triage import triage_pages
+from wardhouse.operators.impact import DEFAULT_WEIGHTS, RiskWeights
+from wardhouse.operators.keyed import without_match
+from wardhouse.operators.narrative import JUDGEMENTS, Narrator, briefing_drafts, rank_briefings
+from wardhouse.operators.triage import triage_documents
 from wardhouse.session import materialize
 
 
@@ -23,25 +25,48 @@ class Triage:
     ranking: DataFrame
 
 
+@dataclass(frozen=True)
+class WhatIf:
+    """The ranked assets below each changed node, and the changed nodes that are unknown or have none."""
+
+    ranking: DataFrame
+    nothing_downstream: DataFrame
+
+
 def assess_drift(store: Store, graph: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS) -> Triage:
     """Find the drift in the stored registry, and rank its impact by the stored metrics."""
     drift = materialize(schema_drift(store.schema_registry.read()))
-    return Triage(drift, rank_blast_radius(graph, drift, store.quality_metrics.read(), weights))
+    return Triage(drift, impact.rank_blast_radius(graph, drift, store.quality_metrics.read(), weights))
+
+
+def assess_changes(store: Store, graph: DataFrame, changes: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS) -> WhatIf:
+    """Rank the impact of changes that are only proposed. Nothing in the store is altered.
+
+    `changes` has `changed_node` (an exact node id), `column_name` and `change_type`, which is
+    `column_dropped`, `type_changed` or `column_added`. State a rename as a drop and an add.
+    """
+    changed = impact.proposed_nodes(changes)
+    ranking = impact.rank_assets(graph, changed, store.quality_metrics.read(), weights)
+    return WhatIf(ranking, without_match(changed.selectExpr("node_id AS changed_node"), ranking, ["changed_node"]))
 
 
 def write_triage_reports(store: Store, triage: Triage, run_at: datetime) -> DataFrame:
-    """Write a JSON document per drifted model, and return the documents as stored."""
+    """Write each drifted model's head document and pages as JSON, and return them as stored."""
     reports = store.reports("blast_radius")
-    reports.replace(triage_pages(triage.drift, triage.ranking), run_label("triage", run_at))
+    reports.replace(triage_documents(triage.drift, triage.ranking), run_label("triage", run_at))
     return reports.read()
 
 
-def write_briefings(
-    store: Store, triage: Triage, run_at: datetime, complete: Completion | None = None
-) -> DataFrame:
-    """Write and return a plain-language briefing per drifted model. A retry makes no new calls."""
-    briefings, label = store.reports("briefings"), run_label("briefings", run_at)
-    if not briefings.has(label):
-        pages = triage_pages(triage.drift, triage.ranking, ASSETS_PER_PROMPT)
-        briefings.replace(narrate(pages, complete), label)
-    return briefings.batch(label)
+def write_briefings(store: Store, triage: Triage, run_at: datetime, narrator: Narrator | None = None) -> DataFrame:
+    """Write and return each drifted model's ranked assets, with a plain sentence on each.
+
+    The language model's judgements are kept by prompt, so a retry repeats only the calls that failed.
+    """
+    drafts = materialize(briefing_drafts(triage.drift, triage.ranking))
+    judgements = store.table("reports/judgements", JUDGEMENTS, keys=["prompt"])
+    if narrator is not None:
+        prompts = drafts.select("prompt").dropna().distinct()
+        judgements.update(narrator.judge(prompts.join(judgements.read().where("model_error IS NULL"), "prompt", "left_anti")))
+    briefings = store.reports("briefings")
+    briefings.replace(rank_briefings(drafts, judgements.read()), run_label("briefings", run_at))
+    return briefings.read()

@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.times import timestamp
+from wardhouse.functions.times import as_utc, timestamp
 from wardhouse.jobs.store import Store, run_label
 from wardhouse.operators.checks import Tables, run_data_tests
 from wardhouse.operators.history import version_changes
 from wardhouse.operators.keyed import union_named
 from wardhouse.session import concurrently
+from wardhouse.sources.tables import StoredTable
 from wardhouse.warehouse import models as star
 from wardhouse.warehouse.rules import MART_TESTS
 from wardhouse.warehouse.tables import SourceTable
@@ -50,48 +51,98 @@ def build_warehouse(
     """Publish all models, snapshot suppliers and parts as of `run_at`, and run the mart tests.
 
     The raw tables come from the store unless `read_raw` supplies them. Failed tests are
-    reported, not raised.
+    reported, not raised. Starting again with the same `run_at` skips what is finished.
     """
-    models = publish_models(store, read_raw)
+    label = run_label("build", run_at)
+    models = publish_models(store, read_raw, label)
 
     def take_snapshot(snapshot: star.Snapshot) -> None:
         sightings = models[snapshot.dimension].withColumn("valid_from", timestamp(run_at))
-        update_history(store, snapshot, sightings)
+        update_history(store, snapshot, sightings, times=[as_utc(run_at)])
+        store.publisher.view(snapshot.name, store.history(snapshot))
 
     def test_marts() -> None:
-        store.mart_tests.replace(run_data_tests(models, MART_TESTS), run_label("build", run_at))
+        if not store.mart_tests.has(label):
+            store.mart_tests.replace(run_data_tests(models, MART_TESTS), label)
 
     concurrently(store.spark, [test_marts, *[partial(take_snapshot, s) for s in star.SNAPSHOTS]])
-    results = store.mart_tests.read()
+    results = store.mart_tests.batch(label)
     return WarehouseBuild(models, results, tests_failed=not results.where("NOT passed").isEmpty())
 
 
-def publish_models(store: Store, read_raw: RawReader | None = None) -> dict[str, DataFrame]:
-    """Write the dimensions, then the facts, and register every model as a view of its name."""
-    read_raw = read_raw or partial(_loaded_raw_table, store)
-    models = {name: star.staging_model(read_raw(t), t) for name, t in star.STAGING_MODELS.items()}
+def publish_models(store: Store, read_raw: RawReader | None = None, label: str | None = None) -> dict[str, DataFrame]:
+    """Publish the staging models as views and the marts as tables, in the store's database.
+
+    A view needs stored rows, so what `read_raw` supplies is computed once and kept. Tables that
+    were already written under `label` are not built again.
+    """
+
+    def publish_view(name: str) -> DataFrame:
+        source = star.STAGING_MODELS[name]
+        raw = store.table(f"supplied/{source.name}") if read_raw else store.raw(source)
+        if read_raw and not raw.has(label):
+            raw.replace(read_raw(source), label or "all")
+        # Empty marts pass every test, so a raw table that was never loaded must be an error.
+        if not raw.exists():
+            raise FileNotFoundError(f"The raw table {source.name} has not been loaded: {raw.folder.path}")
+        return publish_staging_view(store, name, raw)
+
+    views = concurrently(store.spark, [partial(publish_view, name) for name in star.STAGING_MODELS])
+    models = write_marts(store, dict(zip(star.STAGING_MODELS, views)), label)
+    for name in star.MARTS:
+        store.publisher.table(name, store.mart(name))
+    return models
+
+
+def publish_staging_view(store: Store, name: str, raw: StoredTable) -> DataFrame:
+    rows = raw.read()
+    columns = star.staging_columns(rows, star.STAGING_MODELS[name])
+    store.publisher.view(name, raw, columns)
+    return rows.selectExpr(columns)
+
+
+def write_marts(store: Store, staging: Tables, label: str | None = None) -> dict[str, DataFrame]:
+    """Write the dimensions, then the facts, from the staging models, and return all ten models."""
+    models = {name: staging[name] for name in star.STAGING_MODELS}
 
     def write_mart(name: str) -> DataFrame:
         table = store.mart(name)
-        table.replace(star.mart_model(star.MARTS[name], models))
+        if not table.has(label):
+            table.replace(star.mart_model(star.MARTS[name], models), label or "all")
         return table.read()
 
     dimensions = [name for name, mart in star.MARTS.items() if not mart.dimensions]
     facts = [name for name, mart in star.MARTS.items() if mart.dimensions]
     for names in (dimensions, facts):
         models.update(zip(names, concurrently(store.spark, [partial(write_mart, n) for n in names])))
-    for name, rows in models.items():
-        rows.createOrReplaceTempView(name)
     return models
 
 
 def update_history(
-    store: Store, snapshot: star.Snapshot, sightings: DataFrame, order: Sequence[str] = ()
+    store: Store,
+    snapshot: star.Snapshot,
+    sightings: DataFrame,
+    order: Sequence[str] = (),
+    times: Sequence[datetime] | None = None,
 ) -> DataFrame:
-    """Apply sightings to a stored type-2 history and return it. Only changes are written."""
+    """Apply snapshots to a stored type-2 history and return it. Only changes are written.
+
+    `times` are the distinct values of `valid_from`, if the caller knows them. A snapshot whose time was
+    applied before is skipped. A new one that is older than the newest is refused: the history no longer
+    knows what was seen in between, so it would take the late values for the current ones.
+    """
     table = store.history(snapshot)
-    stored = table.read() if table.exists() else None
-    table.update(version_changes(sightings, snapshot.key, snapshot.tracked, order, stored))
+    applied = set(map(datetime.fromisoformat, table.version().notes.get("times", [])))
+    if times is None:
+        times = [time for (time,) in sightings.select("valid_from").distinct().collect()]
+    new = set(times) - applied
+    if applied and new and min(new) < max(applied):
+        raise ValueError(f"{snapshot.name} has reached {max(applied)}, so the snapshot of {min(new)} is too late")
+    if new or not table.exists():
+        stored = table.read() if table.exists() else None
+        unseen = sightings.where(F.col("valid_from") > timestamp(max(applied))) if applied else sightings
+        changes = version_changes(unseen, snapshot.key, snapshot.tracked, order, stored)
+        table.update(changes, notes=lambda _: {"times": sorted(map(str, applied | new))})
     return table.read()
 
 
@@ -100,11 +151,3 @@ def update_history_from_extracts(
 ) -> DataFrame:
     """`update_history` from one or more daily extracts, each as of 00:00 on its date."""
     return update_history(store, snapshot, star.extract_sightings(extracts, snapshot), ["row_id"])
-
-
-def _loaded_raw_table(store: Store, table: SourceTable) -> DataFrame:
-    """Empty marts pass every test, so a raw table that was never loaded must be an error."""
-    raw = store.raw(table)
-    if not raw.exists():
-        raise FileNotFoundError(f"The raw table {table.name} has not been loaded: {raw.folder.path}")
-    return raw.read()

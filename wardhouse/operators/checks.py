@@ -159,11 +159,13 @@ def orphan_summary(orphans: DataFrame, by: str, sample_size: int = 10) -> DataFr
     totals = orphans.groupBy(group).agg(
         F.expr("count(*) AS missing_values"), F.expr("sum(affected_rows) AS affected_rows")
     )
-    smallest = top_per_key(orphans, group, ["missing_key"], sample_size, "position")
-    samples = smallest.groupBy(group).agg(
-        F.array_join(F.sort_array(F.collect_list("missing_key")), ",").alias("sample_keys")
-    )
-    return totals.join(samples, group)
+    return totals.join(smallest_values(orphans, group, "missing_key", "sample_keys", sample_size), group)
+
+
+def smallest_values(rows: DataFrame, group: Sequence[str], column: str, name: str, count: int = 10) -> DataFrame:
+    """Per group, its `count` smallest values of `column`, joined by commas as `name`."""
+    smallest = top_per_key(rows, group, [column], count, "position")
+    return smallest.groupBy(*group).agg(F.array_join(F.sort_array(F.collect_list(column)), ",").alias(name))
 
 
 def run_data_tests(tables: Tables, tests: Sequence[DataTest]) -> DataFrame:

@@ -24,6 +24,7 @@ def version_changes(
     are not kept. A version opens when a key is first seen and whenever a `tracked` column
     changes; null equals only null. Null keys are left out. A key that is no longer seen stays
     open. Sightings no newer than the open version are ignored, so a replay changes nothing.
+    Other snapshots must be newer than all that `history` has seen; `update_history` sees to that.
 
     Sightings are reduced to one per key and time on the map side, so the window over a key
     holds at most one row per snapshot.

@@ -53,6 +53,8 @@ class RiskWeights:
 
 DEFAULT_WEIGHTS = RiskWeights()
 
+CHANGE_TYPES = ("column_dropped", "type_changed", "column_added")
+
 REASON = """concat(
     asset_node, ' is ', depth, if(depth = 1, ' hop', ' hops'), ' below ', changed_node, ', which ',
     CASE
@@ -76,16 +78,26 @@ def nodes_of_models(graph: DataFrame, models: DataFrame) -> DataFrame:
 
 def changed_nodes(graph: DataFrame, drift: DataFrame) -> DataFrame:
     """The nodes of drifted models, with whether a change `is_breaking` and is a `lost_column`."""
-    worst = drift.groupBy(F.expr("upper(model_name) AS model_name")).agg(
-        F.expr("any(severity = 'HIGH') AS is_breaking"),
+    return materialize(nodes_of_models(graph, _worst_change(drift, "upper(model_name) AS model_name")))
+
+
+def proposed_nodes(changes: DataFrame) -> DataFrame:
+    """As `changed_nodes`, for changes that name their `changed_node`. An unknown `change_type` is an error."""
+    kind = F.col("change_type")
+    unknown = F.raise_error(F.concat_ws(" ", F.lit("Unknown change type"), kind))
+    checked = changes.withColumn("change_type", F.when(kind.isin(*CHANGE_TYPES), kind).otherwise(unknown))
+    return materialize(_worst_change(checked, "changed_node AS node_id"))
+
+
+def _worst_change(changes: DataFrame, subject: str) -> DataFrame:
+    return changes.groupBy(F.expr(subject)).agg(
+        F.expr("any(change_type != 'column_added') AS is_breaking"),
         F.expr("any(change_type = 'column_dropped') AS lost_column"),
     )
-    return materialize(nodes_of_models(graph, worst))
 
 
-def blast_radius(graph: DataFrame, drift: DataFrame, history: DataFrame) -> DataFrame:
+def blast_radius(graph: DataFrame, changed: DataFrame, history: DataFrame) -> DataFrame:
     """One row per changed node and asset below it, with the asset's depth and latest metrics."""
-    changed = changed_nodes(graph, drift)
     assets = graphs.descendants(graph, changed).withColumnRenamed("start_node", "changed_node")
     assets = skew_join(assets, changed.withColumnRenamed("node_id", "changed_node"), ["changed_node"])
     latest = latest_runs(history).select("model_name", "row_count", "null_pk_rate")
@@ -95,9 +107,16 @@ def blast_radius(graph: DataFrame, drift: DataFrame, history: DataFrame) -> Data
 
 def rank_blast_radius(
     graph: DataFrame, drift: DataFrame, history: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS
+) -> DataFrame:
+    """`rank_assets` for every node of a drifted model."""
+    return rank_assets(graph, changed_nodes(graph, drift), history, weights)
+
+
+def rank_assets(
+    graph: DataFrame, changed: DataFrame, history: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS
 ) -> DataFrame:
     """`blast_radius` with each asset's `score`, `risk_level`, `risk_rank` and a `reason`."""
-    assets = blast_radius(graph, drift, history)
+    assets = blast_radius(graph, changed, history)
     scored = materialize(assets.selectExpr("*", f"{weights.score()} AS score"))
     riskiest_first = [
         F.desc("score"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.json_objects import json_object
+from wardhouse.functions.json_objects import KEEP_NULLS, json_object
 from wardhouse.functions.text import node_model
 from wardhouse.operators.keyed import skew_join
 from wardhouse.operators.series import number_series
@@ -14,61 +14,67 @@ ASSETS_PER_PAGE = 10_000
 NOTHING_DOWNSTREAM = "Nothing is downstream of this model."
 
 
-def triage_pages(
-    drift: DataFrame, ranking: DataFrame, assets_per_page: int = ASSETS_PER_PAGE
-) -> DataFrame:
-    """One document per drifted model, with its `changes` and its `assets` in rank order.
+def changes_by_model(drift: DataFrame) -> DataFrame:
+    """Per drifted `model_name`, its sorted `changes` and the `model_key` by which lineage nodes name it."""
+    change = "struct(change_type, column_name, from_type, to_type, severity)"
+    return drift.groupBy("model_name").agg(
+        F.expr("upper(model_name) AS model_key"), F.expr(f"sort_array(collect_list({change})) AS changes")
+    )
+
 
-    A hub can have much of the graph below it, so a document with more than `assets_per_page`
-    assets continues on further pages. No group ever holds more than a page.
+def triage_documents(drift: DataFrame, ranking: DataFrame, assets_per_page: int = ASSETS_PER_PAGE) -> DataFrame:
+    """Per drifted model a head document, as `page` 0, and its `assets` in rank order on pages from 1.
+
+    The head has the `changes`, the counts, the `top_asset` and the `page_count`. The layout is the
+    same for every model, and no group holds more than a page, however much lies below a hub.
     """
-    change = "struct(change_type, column_name, from_type, to_type, severity)"
     asset = """struct(
         risk_rank, changed_node, asset_node, depth, risk_level, score, row_count, null_pk_rate, reason)"""
-    changes = drift.groupBy("model_name").agg(
-        F.expr("upper(model_name) AS model_key"), F.expr(f"sort_array(collect_list({change})) AS changes")
-    )
+    changes = changes_by_model(drift)
     keyed = ranking.withColumn("model_key", node_model("changed_node"))
-    # Every drifted model adds a blank entry, which gives it a first page even without assets.
-    entries = (
-        number_series(keyed, ["model_key"], ["risk_rank", "changed_node"], "position")
-        .selectExpr("model_key", f"int((position - 1) div {assets_per_page}) + 1 AS page", f"{asset} AS asset")
-        .unionByName(changes.selectExpr("model_key", "1 AS page"), allowMissingColumns=True)
+    numbered = number_series(keyed, ["model_key"], ["risk_rank", "changed_node"], "position")
+    totals = numbered.groupBy("model_key").agg(
+        F.expr("count(*) AS assets"),
+        F.expr("count_if(risk_level = 'CRITICAL') AS critical"),
+        F.expr("count_if(risk_level = 'HIGH') AS high"),
+        F.expr("max(if(position = 1, asset_node, NULL)) AS top_asset"),
+    )
+    heads = changes.join(totals, "model_key", "left").selectExpr(
+        "model_name",
+        "0 AS page",
+        "changes",
+        "coalesce(assets, 0) AS asset_count",
+        f"int(ceil(coalesce(assets, 0) / {assets_per_page})) AS page_count",
+        "coalesce(critical, 0) AS critical_count",
+        "coalesce(high, 0) AS high_count",
+        "top_asset",
+        f"if(assets IS NULL, '{NOTHING_DOWNSTREAM}', NULL) AS note",
     )
-    pages = entries.groupBy("model_key", "page").agg(F.expr("sort_array(collect_list(asset)) AS assets"))
-    return skew_join(pages, changes, ["model_key"]).selectExpr(
-        "model_name", "page", "changes", "assets", f"if(size(assets) = 0, '{NOTHING_DOWNSTREAM}', NULL) AS note"
+    pages = numbered.groupBy("model_key", F.expr(f"int((position - 1) div {assets_per_page}) + 1 AS page")).agg(
+        F.expr(f"sort_array(collect_list({asset})) AS assets")
     )
+    named = skew_join(pages, changes.drop("changes"), ["model_key"]).drop("model_key")
+    return heads.unionByName(named, allowMissingColumns=True)
 
 
-def triage_summaries(pages: DataFrame) -> DataFrame:
-    """One row per model with its counts, its first-ranked asset and its document as JSON.
+def triage_summaries(documents: DataFrame) -> DataFrame:
+    """One row per model with its counts, its first-ranked asset and its whole report as JSON.
 
-    `report_json` joins all of a model's pages into one value. Leave it unselected, and read the
-    pages instead, where a model has more assets than fit in a row.
+    Pages are turned into text where they lie, and `report_json` only strings them together. Leave
+    it unselected, and read the pages instead, where a model has more assets than fit in a row.
     """
-
-    def count_of(level: str) -> str:
-        return f"sum(size(filter(assets.risk_level, level -> level = '{level}')))"
-
-    whole = pages.groupBy("model_name").agg(
-        F.expr("min_by(changes, page) AS events"),
-        F.expr("sum(size(assets.risk_level)) AS asset_count"),
-        F.expr(f"{count_of('CRITICAL')} AS critical_count"),
-        F.expr(f"{count_of('HIGH')} AS high_count"),
-        F.expr("min_by(get(assets.asset_node, 0), page) AS top_asset"),
-        F.expr("flatten(sort_array(collect_list((page, assets))).assets) AS assets"),
-        F.expr("max(note) AS note"),
-    )
-    listed = "transform(events, c -> concat(c.change_type, ':', c.column_name))"
-    document = json_object(model_name="model_name", changes="events", assets="assets", note="note")
-    return whole.select(
+    entries = F.btrim(F.to_json("assets", KEEP_NULLS), F.lit("[]")).alias("entries")
+    lists = documents.where("page > 0").select("model_name", "page", entries).groupBy("model_name")
+    assets = lists.agg(F.expr("array_join(sort_array(collect_list((page, entries))).entries, ',') AS entries"))
+    head = F.rtrim(json_object(model_name="model_name", changes="changes", note="note"), F.lit("}"))
+    listed = "transform(changes, c -> concat(c.change_type, ':', c.column_name))"
+    return documents.where("page = 0").join(assets, "model_name", "left").select(
         "model_name",
-        F.expr("bigint(size(events)) AS drift_count"),
+        F.expr("bigint(size(changes)) AS drift_count"),
         F.expr(f"array_join(sort_array({listed}), ',') AS changes"),
         "asset_count",
         "critical_count",
         "high_count",
         "top_asset",
-        document.alias("report_json"),
+        F.concat_ws("", head, F.lit(',"assets":['), "entries", F.lit("]}")).alias("report_json"),
     )

@@ -7,100 +7,97 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.checks import repeated_values
 from wardhouse.operators.keyed import any_null, latest_per_key, skew_join, without_match, without_nulls
 
 
-def merged_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def merged_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: Sequence[str] = ()) -> DataFrame:
     """Per key, the row with the greatest `order`, plus every row with a null in its key.
 
-    This is what upserting all the rows one by one leaves. `order` must tell all rows apart.
+    This is what upserting all the rows one by one leaves. If some columns tell all rows apart,
+    naming them as `row_id` saves the second scan for the rows without a key.
     """
-    return latest_per_key(rows, [*keys, _keyless_tag(keys, order)], order)
+    if row_id:
+        own_group = F.when(F.expr(any_null(keys)), F.concat_ws("/", *row_id))
+        return latest_per_key(rows, [*keys, own_group], order)
+    return latest_per_key(without_nulls(rows, keys), keys, order).unionByName(rows.where(any_null(keys)))
 
 
 def collapse(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], audit: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], audit: Sequence[str], batch_column: str | None = None
 ) -> DataFrame:
     """`merged_rows`, except that the `audit` columns keep their values from a key's first load.
 
-    The first audit column is the load time.
+    The first audit column is the load time. With a `batch_column`, the column `batches` lists the
+    distinct values of it among each key's rows.
     """
-    if not audit:
+    if not audit and not batch_column:
         return merged_rows(rows, keys, order)
-    loaded_at, *other_audit = audit
     updated = [name for name in rows.columns if name not in {*keys, *audit}]
-    collapsed = rows.groupBy(*keys, _keyless_tag(keys, order)).agg(
-        F.max_by(F.struct(*updated), F.struct(*order)).alias("_newest"),
-        F.min(loaded_at).alias(loaded_at),
-        *[F.min_by(name, loaded_at).alias(name) for name in other_audit],
-    )
-    return collapsed.select([f"_newest.{c}" if c in updated else c for c in rows.columns])
+    aggregates = [F.max_by(F.struct(*updated), F.struct(*order)).alias("_newest")]
+    aggregates += [F.min_by(name, audit[0]).alias(name) for name in audit]
+    keyless = rows.where(any_null(keys))
+    if batch_column:
+        aggregates.append(F.collect_set(batch_column).alias("batches"))
+        keyless = keyless.withColumn("batches", F.array(batch_column))
+    keyed = without_nulls(rows, keys).groupBy(*keys).agg(*aggregates)
+    return keyed.select([f"_newest.{c}" if c in updated else c for c in keyless.columns]).unionByName(keyless)
 
 
-def upsert(
+def upsert_changes(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] = (),
     audit: Sequence[str] = (),
+    batch_column: str | None = None,
 ) -> DataFrame:
-    """`target` after merging `source` into it, with each row's `merge_action` added.
+    """The rows that merging `source` into `target` writes, each with its `merge_action`.
 
-    A matched row is `updated`: it takes the source's values, nulls included, but keeps its
-    `audit` columns. Other rows are `inserted` or `untouched`. If the source repeats a key, the
-    greatest `order` wins; without an `order` that is an error.
+    A matched row is `updated`: it takes the source's values, nulls included, but keeps its `audit`
+    columns. Any other is `inserted`. If the source repeats a key, the greatest `order` wins; without
+    an `order` that is an error. `batch_column` is as in `collapse`.
 
-    Only the target's key and audit columns meet the source's rows. If the source's keys are
-    few enough to broadcast, the target's other columns are never shuffled.
+    The target is scanned once, and only for its key and audit columns.
     """
-    if order:
-        batch = collapse(source, keys, order, audit)
-    elif repeated_values(source, keys).isEmpty():
-        batch = source
-    else:
+    if not order and not repeated_values(source, keys).isEmpty():
         raise ValueError(f"The source repeats a value of {list(keys)}; give an order to pick one")
+    batch = collapse(source, keys, order or keys, audit, batch_column) if order or batch_column else source
     stored = without_nulls(target, keys).select(*keys, F.struct(*audit).alias("_stored"))
-    matched = skew_join(batch, stored, keys, "left")
     is_new = F.isnull("_stored")
     first_load = {name: F.when(is_new, F.col(name)).otherwise(F.col("_stored")[name]) for name in audit}
-    action = F.when(is_new, "inserted").otherwise("updated").alias("merge_action")
-    changed = matched.withColumns(first_load).select(*target.columns, action)
-    untouched = without_match(target, source, keys).selectExpr("*", "'untouched' AS merge_action")
-    return untouched.unionByName(changed)
+    action = F.when(is_new, "inserted").otherwise("updated")
+    return skew_join(batch, stored, keys, "left").withColumns({**first_load, "merge_action": action}).drop("_stored")
 
 
-def upsert_counts(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], batch_column: str
+def upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str] = (), audit: Sequence[str] = ()
 ) -> DataFrame:
-    """What each batch of `source` does if they are merged one after another, in order.
+    """All of `target` after the merge: its `upsert_changes`, and its other rows as `untouched`."""
+    changed = upsert_changes(target, source, keys, order, audit).select(*target.columns, "merge_action")
+    return without_match(target, source, keys).selectExpr("*", "'untouched' AS merge_action").unionByName(changed)
+
 
-    One row per value of `batch_column`, with `extracted_rows`, `inserted_rows`, `updated_rows`
-    and `superseded_rows`. Every match is an update, changed or not. Only keys are shuffled, and
-    they are counted per batch first, so the window over a key holds one row per batch.
+def upsert_counts(changes: DataFrame, source: DataFrame, batch_column: str) -> DataFrame:
+    """From the `upsert_changes` of several batches, what each would have done if merged in its turn.
+
+    One row per value of `batch_column` in `source`, with `extracted_rows`, `inserted_rows`,
+    `updated_rows` and `superseded_rows`. Every match is an update, changed or not.
     """
-    keyless = any_null(keys)
-    # A stored key has a null batch, which sorts before all others.
-    sightings = source.select(*keys, batch_column).unionByName(target.select(*keys), allowMissingColumns=True)
-    is_new = F.row_number().over(Window.partitionBy(*keys).orderBy(batch_column)) == 1
+    merged = changes.selectExpr(
+        "explode(batches) AS batch", "if(merge_action = 'inserted', array_min(batches), NULL) AS inserted_by"
+    ).selectExpr("batch", "batch <=> inserted_by AS is_insert")
     return (
-        sightings.groupBy(*keys, batch_column)
-        .count()
-        .withColumn("is_new", is_new)
-        .where(F.isnotnull(batch_column))
-        .groupBy(batch_column)
+        merged.unionByName(source.select(F.col(batch_column).alias("batch")), allowMissingColumns=True)
+        .groupBy(F.col("batch").alias(batch_column))
         .agg(
-            F.expr("sum(count) AS extracted_rows"),
-            F.expr(f"sum(if({keyless}, count, int(is_new))) AS inserted_rows"),
-            F.expr(f"count_if(NOT {keyless} AND NOT is_new) AS updated_rows"),
-            F.expr(f"sum(if({keyless}, 0, count - 1)) AS superseded_rows"),
+            F.expr("count_if(is_insert IS NULL) AS extracted_rows"),
+            F.expr("count_if(is_insert) AS inserted_rows"),
+            F.expr("count_if(NOT is_insert) AS updated_rows"),
         )
+        .where("extracted_rows > 0")
+        .selectExpr("*", "extracted_rows - inserted_rows - updated_rows AS superseded_rows")
     )
-
-
-def _keyless_tag(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """Makes each row without a key a group of its own, which also spreads them over the tasks."""
-    return F.when(F.expr(any_null(keys)), F.concat_ws("/", *order))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.text import sql_string
-from wardhouse.operators.checks import ForeignKey, RowCheck, Tables, orphan_values
+from wardhouse.operators.checks import ForeignKey, RowCheck, Tables, orphan_summary, orphan_values
 from wardhouse.operators.keyed import union_all
 
 
@@ -38,21 +38,20 @@ def count_violations(tables: Tables, rules: Rules, by: str) -> DataFrame:
     `violations` counts rows beyond the first per key, nulls being equal, for `duplicate_key`;
     distinct missing values for `foreign_key`; and failing rows for a row check. `row_count` is
     the size of the checked table in the delivery, and `status` the delivery's overall verdict.
+    `sample_keys` lists the ten smallest missing values of a foreign key.
     """
     counts = [_table_counts(name, tables[name], rules, by) for name in rules.keys]
     if rules.foreign_keys:
-        counts.append(
-            orphan_values(tables, rules.foreign_keys, by)
-            .groupBy(by, F.expr("array(table_name, 'foreign_key', column_name) AS counter"))
-            .count()
-        )
+        orphans = orphan_summary(orphan_values(tables, rules.foreign_keys, by), by)
+        counter = "array(table_name, 'foreign_key', column_name) AS counter"
+        counts.append(orphans.selectExpr(by, counter, "missing_values AS count", "sample_keys"))
     # One small map of counters per delivery. Looking every check up in it gives zeros for a
     # table that is absent from the delivery.
     per_delivery = (
         union_all(counts)
         .groupBy(by)
         .agg(
-            F.expr("map_from_entries(collect_list(struct(counter, count))) AS counters"),
+            F.expr("map_from_entries(collect_list((counter, (count, sample_keys)))) AS counters"),
             F.expr("if(any(size(counter) > 1 AND count > 0), 'FAILED', 'PASSED') AS status"),
         )
     )
@@ -62,9 +61,10 @@ def count_violations(tables: Tables, rules: Rules, by: str) -> DataFrame:
         "listed[0] AS table_name",
         "listed[1] AS check_name",
         "listed[2] AS column_name",
-        "coalesce(counters[listed], 0) AS violations",
-        "coalesce(counters[array(listed[0])], 0) AS row_count",
+        "coalesce(counters[listed].count, 0) AS violations",
+        "coalesce(counters[array(listed[0])].count, 0) AS row_count",
         "status",
+        "counters[listed].sample_keys AS sample_keys",
     )
 
 
@@ -75,7 +75,7 @@ def validation_reports(violations: DataFrame, by: str) -> DataFrame:
         CASE check_name
             WHEN 'duplicate_key' THEN 'rows repeat a key'
             WHEN 'not_null' THEN 'values are missing'
-            WHEN 'foreign_key' THEN 'distinct values have no parent row'
+            WHEN 'foreign_key' THEN concat('distinct values have no parent row, such as ', sample_keys)
             WHEN 'nonnegative' THEN 'values are negative'
             WHEN 'date_order' THEN 'dates are out of order'
             ELSE concat('rows fail ', check_name)
@@ -99,7 +99,7 @@ def _table_counts(name: str, rows: DataFrame, rules: Rules, by: str) -> DataFram
     totals = ["sum(size)", "sum(size - 1)"] + [f"sum({tally})" for tally in tallies]
     entries = ", ".join(f"{counter}, {total}" for counter, total in zip(counters, totals))
     totalled = per_key.groupBy(by).agg(F.expr(f"map({entries}) AS counters"))
-    return totalled.selectExpr(by, "explode(counters) AS (counter, count)")
+    return totalled.selectExpr(by, "explode(counters) AS (counter, count)", "string(NULL) AS sample_keys")
 
 
 def _counter(*names: str) -> str:

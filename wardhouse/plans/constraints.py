@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.jobs.source_validation import validate_sources
-from wardhouse.jobs.warehouse_build import publish_models
+from wardhouse.jobs.warehouse_build import write_marts
 from wardhouse.operators import checks, history
 from wardhouse.operators.keyed import union_all, union_named
 from wardhouse.operators.upsert import merged_rows
@@ -20,7 +20,7 @@ from wardhouse.warehouse.tables import CUSTOMER, EXTRACT_ORDER, LINEITEM, ORDERS
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 24 source checks on each day's extracts: one row per day and check."""
     inputs = Inputs(spark, data_dir)
-    return validate_sources(inputs.new_store(), inputs.extracts()).checks
+    return validate_sources(inputs.new_store(), inputs.extracts()).checks.drop("sample_keys")
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Inputs(spark, data_dir).extracts()
     orphans = (
         checks.broken_foreign_keys(
-            merged_rows(extracts[table.name], table.key, EXTRACT_ORDER),
+            merged_rows(extracts[table.name], table.key, EXTRACT_ORDER, row_id=EXTRACT_ORDER),
             [key for key in SOURCE_RULES.foreign_keys if key.table == table.name],
             extracts,
             keep=["row_id"],
@@ -102,7 +102,7 @@ def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts and run their 15 data tests: one row per test."""
     inputs = Inputs(spark, data_dir)
-    return checks.run_data_tests(publish_models(inputs.new_store(), inputs.raw), MART_TESTS)
+    return checks.run_data_tests(write_marts(inputs.new_store(), inputs.models()), MART_TESTS)
 
 
 def unaccepted_segments(spark: SparkSession, data_dir: str) -> DataFrame:

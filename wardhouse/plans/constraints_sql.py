@@ -72,20 +72,6 @@ results AS (
 SELECT *, if(max(violations) OVER (PARTITION BY extract_date) > 0, 'FAILED', 'PASSED') extract_status
 FROM results"""
 
-_SIZES = ", ".join(f"max(row_count) FILTER (table_name = '{t}') AS {t}_rows" for t in TABLE_NAMES)
-
-VALIDATION_REPORT = f"""
-WITH worded AS (
-    SELECT *, table_name || '.' || column_name || ': ' || violations || ' ' || CASE check_name
-        WHEN 'duplicate_key' THEN 'rows repeat a key' WHEN 'not_null' THEN 'values are missing'
-        WHEN 'foreign_key' THEN 'distinct values have no parent row'
-        WHEN 'nonnegative' THEN 'values are negative' ELSE 'dates are out of order' END AS message
-    FROM ({SOURCE_VALIDATION}))
-SELECT extract_date, extract_status AS status, {_SIZES},
-    (count(*) FILTER (violations > 0))::INT AS error_count,
-    coalesce(string_agg(message, '; ' ORDER BY message) FILTER (violations > 0), '') AS errors
-FROM worded GROUP BY extract_date, extract_status"""
-
 REPEATED_KEYS = """
 WITH versions AS (
     SELECT 'customer' AS table_name, extract_date, c_custkey::VARCHAR AS key_value, to_json(t) AS body
@@ -216,3 +202,17 @@ totals AS (
     FROM stg_orders JOIN stg_lineitem USING (order_key) GROUP BY ALL)
 SELECT *, total_price - line_total AS difference FROM totals
 WHERE total_price IS DISTINCT FROM line_total"""
+
+_SIZES = ", ".join(f"max(row_count) FILTER (table_name = '{t}') AS {t}_rows" for t in TABLE_NAMES)
+
+VALIDATION_REPORT = f"""
+WITH worded AS (
+    SELECT *, table_name || '.' || column_name || ': ' || violations || ' ' || CASE check_name
+        WHEN 'duplicate_key' THEN 'rows repeat a key' WHEN 'not_null' THEN 'values are missing'
+        WHEN 'foreign_key' THEN 'distinct values have no parent row, such as ' || sample_keys
+        WHEN 'nonnegative' THEN 'values are negative' ELSE 'dates are out of order' END AS message
+    FROM ({SOURCE_VALIDATION}) LEFT JOIN ({ORPHAN_KEY_VALUES}) USING (extract_date, column_name))
+SELECT extract_date, extract_status AS status, {_SIZES},
+    (count(*) FILTER (violations > 0))::INT AS error_count,
+    coalesce(string_agg(message, '; ' ORDER BY message) FILTER (violations > 0), '') AS errors
+FROM worded GROUP BY extract_date, extract_status"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.jobs.triage import assess_drift, write_briefings, write_triage_reports
 from wardhouse.operators import impact, root_causes
 from wardhouse.operators.anomalies import score_volumes
-from wardhouse.operators.narrative import configured_model
+from wardhouse.operators.narrative import configured_narrator
 from wardhouse.operators.triage import triage_summaries
 from wardhouse.plans.inputs import RUN_AT, Inputs
 
@@ -30,10 +30,10 @@ def blast_radius_report(spark: SparkSession, data_dir: str, run_at: datetime = R
 def blast_radius_narrative(
     spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """A plain-language briefing per drifted model, by the session's language model if it has one."""
+    """Each drifted model's assets, ranked and explained by the session's language model if it has one."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_store("schema_registry", "quality_history")
-    return write_briefings(store, assess_drift(store, inputs.graph()), run_at, configured_model(spark))
+    return write_briefings(store, assess_drift(store, inputs.graph()), run_at, configured_narrator(spark))
 
 
 def rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,8 @@ from wardhouse.plans.inputs_sql import (
     shortest_paths,
 )
 
-RANKING = f"""{DESCENDANTS}, {DRIFT}, {SCORED_RUNS},
-changed AS (
-    SELECT node_id, max(CASE change_type WHEN 'column_dropped' THEN 3 WHEN 'type_changed' THEN 2
-        ELSE 0 END) AS change_points
-    FROM graph_nodes JOIN drift ON upper(model_name) = model_key GROUP BY node_id),
+# Needs `changed`, which gives each changed `node_id` its `change_points`.
+RANKED_ASSETS = """
 at_risk AS (
     SELECT start_node AS changed_node, asset_node, depth, row_count, null_pk_rate, change_points,
         if(change_points = 0, 0, change_points + greatest(4 - depth, 1)
@@ -30,6 +27,13 @@ ranking AS (
             null_pk_rate DESC NULLS LAST, row_count DESC NULLS LAST, asset_node))::INT AS risk_rank
     FROM at_risk)"""
 
+RANKING = f"""{DESCENDANTS}, {DRIFT}, {SCORED_RUNS},
+changed AS (
+    SELECT node_id, max(CASE change_type WHEN 'column_dropped' THEN 3 WHEN 'type_changed' THEN 2
+        ELSE 0 END) AS change_points
+    FROM graph_nodes JOIN drift ON upper(model_name) = model_key GROUP BY node_id),
+{RANKED_ASSETS}"""
+
 # All columns but the freely worded `reason`.
 BLAST_RADIUS_RANKING = f"WITH RECURSIVE {RANKING} SELECT * EXCLUDE (change_points) FROM ranking"
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.jobs import raw_load
+from wardhouse.jobs.quarantine import load_with_quarantine
 from wardhouse.jobs.store import Store
 from wardhouse.operators import layout
 from wardhouse.operators.keyed import union_named
-from wardhouse.operators.upsert import collapse, upsert
+from wardhouse.operators.upsert import collapse, upsert_changes
 from wardhouse.plans.inputs import Inputs
 from wardhouse.sources.files import storage_summary
 from wardhouse.warehouse import extracts, reports
@@ -20,7 +23,7 @@ from wardhouse.warehouse.tables import CUSTOMER, EXTRACT_ORDER, LINEITEM, ORDERS
 def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all extracts into five empty raw tables, and report what each one's merge did."""
     inputs = Inputs(spark, data_dir)
-    return raw_load.load_raw_layer(inputs.new_store(), inputs.extracts())
+    return raw_load.load_raw_layer(inputs.new_store(), inputs.extracts()).log
 
 
 def raw_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +42,25 @@ def raw_lineitem_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     lines, key = extracts.in_raw_form(inputs.extract(LINEITEM), LINEITEM), LINEITEM.raw_key
     is_newest = _in_newest_extract(lines)
-    table = inputs.new_store().table("raw/lineitem")
-    earlier = collapse(lines.where(~is_newest), key, EXTRACT_ORDER, AUDIT_NAMES)
-    table.replace(earlier.drop(*EXTRACT_ORDER))
-    table.replace(upsert(table.read(), lines.where(is_newest), key, EXTRACT_ORDER, AUDIT_NAMES))
-    return layout.lower_case(table.read())
+    table = inputs.new_store().table("raw/lineitem", keys=key)
+    table.replace(collapse(lines.where(~is_newest), key, EXTRACT_ORDER, AUDIT_NAMES).drop(*EXTRACT_ORDER))
+    table.update(upsert_changes(table.read(), lines.where(is_newest), key, EXTRACT_ORDER, AUDIT_NAMES).drop(*EXTRACT_ORDER))
+    return layout.lower_case(table.read().fillna({"merge_action": "untouched"}))
+
+
+def late_extract_load(spark: SparkSession, data_dir: str, late_day: date = date(2025, 3, 29)) -> DataFrame:
+    """The raw order lines if the extract of `late_day` arrives last, with what that did to each."""
+    inputs = Inputs(spark, data_dir)
+    store, lines = inputs.new_store(), inputs.extract(LINEITEM)
+    raw_load.load_table(store, LINEITEM, lines.where(lines.extract_date != late_day))
+    late = raw_load.load_table(store, LINEITEM, lines.where(lines.extract_date == late_day))
+    return layout.lower_case(late.with_actions("late_action").drop(*EXTRACT_ORDER))
+
+
+def quarantined_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the sound rows of every extract, and count what was loaded or set aside, and why."""
+    inputs = Inputs(spark, data_dir)
+    return load_with_quarantine(inputs.new_store(), inputs.extracts()).outcomes
 
 
 def staged_text_landing(spark: SparkSession, data_dir: str) -> DataFrame:

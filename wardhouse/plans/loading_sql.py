@@ -1,6 +1,6 @@
 """The results of the loading queries, stated in DuckDB SQL."""
 
-from wardhouse.plans.inputs_sql import EXTRACTED_KEYS, MERGED, TABLE_NAMES, day
+from wardhouse.plans.inputs_sql import EXTRACTED_KEYS, MERGED, TABLE_NAMES, day, for_each
 
 RAW_LAYER_LOAD = f"""
 WITH {EXTRACTED_KEYS},
@@ -39,6 +39,51 @@ SELECT l_orderkey, l_partkey, l_suppkey AS l_supplierkey, l_linenumber, l_quanti
         ELSE 'untouched' END AS merge_action
 FROM dated"""
 
+LATE_EXTRACT_LOAD = f"""
+WITH {MERGED},
+deliveries AS (
+    SELECT l_orderkey, l_linenumber, bool_or(extract_date = DATE '2025-03-29') AS came_late,
+        min(extract_date) FILTER (extract_date != DATE '2025-03-29') AS first_on_time
+    FROM src_lineitem GROUP BY ALL)
+SELECT l_orderkey, l_partkey, l_suppkey AS l_supplierkey, l_linenumber, l_quantity, l_extendedprice,
+    l_discount, l_tax, l_returnflag, l_linestatus, {day("l_shipdate")} AS l_shipdate,
+    {day("l_commitdate")} AS l_commitdate, {day("l_receiptdate")} AS l_receiptdate, l_shipinstruct,
+    l_shipmode, l_comment, coalesce(first_on_time, extract_date)::TIMESTAMP AS _loaded_at, 'postgres' AS _source,
+    CASE WHEN extract_date = DATE '2025-03-29' THEN if(first_on_time IS NULL, 'inserted', 'updated')
+        WHEN came_late THEN 'kept_newer' ELSE 'untouched' END AS late_action
+FROM lineitem_rows LEFT JOIN deliveries USING (l_orderkey, l_linenumber)"""
+
+
+def _judged(table: str, key: list[str], parents: dict[str, str], checks: str = "") -> str:
+    """SQL for `<table>_outcomes`, and for `<table>_keys`: from when on each key has been loaded."""
+    joins = " ".join(f"LEFT JOIN {name}_keys ON {name}_keys.value = {column}" for name, column in parents.items())
+    absent = {name: f"WHEN ({name}_keys.since <= extract_date) IS NOT TRUE THEN" for name in parents}
+    return f"""
+{table}_faults AS (
+    SELECT s.*, CASE WHEN {" OR ".join(f"{column} IS NULL" for column in [*key, *parents.values()])} THEN 'null_key'
+        WHEN row_id < max(row_id) OVER (PARTITION BY extract_date, {", ".join(key)}) THEN 'superseded' {checks}
+        {" ".join(f"{absent[name]} 'missing_{name.removesuffix('s')}'" for name in parents)} END AS fault,
+        CASE WHEN fault NOT LIKE 'missing%' THEN NULL {" ".join(f"{absent[n]} {parents[n]}" for n in parents)} END missing
+    FROM src_{table} s {joins}),
+{table}_keys AS (SELECT {key[0]} AS value, min(extract_date) AS since FROM {table}_faults WHERE fault IS NULL GROUP BY 1),
+{table}_outcomes AS (
+    SELECT '{table}' AS table_name, extract_date, missing, coalesce(fault, if(extract_date =
+        min(extract_date) FILTER (fault IS NULL) OVER (PARTITION BY {", ".join(key)}), 'inserted', 'updated')) AS outcome
+    FROM {table}_faults)"""
+
+
+_LINE_CHECKS = f"""WHEN least(l_quantity, l_extendedprice, l_discount, l_tax) < 0 THEN 'negative_amount'
+    WHEN {day("l_receiptdate")} < {day("l_shipdate")} THEN 'date_order'"""
+_LINE_PARENTS = {"orders": "l_orderkey", "part": "l_partkey", "supplier": "l_suppkey"}
+
+QUARANTINED_LOAD = f"""
+WITH {_judged("customer", ["c_custkey"], {})}, {_judged("supplier", ["s_suppkey"], {})}, {_judged("part", ["p_partkey"], {})},
+{_judged("orders", ["o_orderkey"], {"customer": "o_custkey"}, "WHEN o_totalprice < 0 THEN 'negative_amount'")},
+{_judged("lineitem", ["l_orderkey", "l_linenumber"], _LINE_PARENTS, _LINE_CHECKS)}
+SELECT table_name, extract_date, outcome, count(*) AS row_count,
+    if(outcome LIKE 'missing%', array_to_string(list_sort(list(DISTINCT missing))[1:10], ','), NULL) AS sample_keys
+FROM ({for_each(TABLE_NAMES, "FROM $name_outcomes")}) GROUP BY table_name, extract_date, outcome"""
+
 STAGED_TEXT_LANDING = """
 SELECT row_id::VARCHAR AS row_id, extract_date::VARCHAR AS extract_date,
     c_custkey::VARCHAR AS c_custkey, c_name, c_address, c_nationkey::VARCHAR AS c_nationkey, c_phone,

@@ -2,18 +2,49 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardhouse.functions.times import timestamp
 from wardhouse.jobs.daily_run import run_daily
+from wardhouse.jobs.fault_drill import run_fault_drill
+from wardhouse.jobs.lineage_refresh import LINEAGE_COLUMNS, refresh_lineage
+from wardhouse.jobs.publication import publish_monitoring, published_counts
+from wardhouse.jobs.store import Store
+from wardhouse.jobs.warehouse_build import publish_models, update_history_from_extracts, write_marts
 from wardhouse.operators import health
 from wardhouse.operators.anomalies import score_latest_runs
 from wardhouse.operators.graph import reach
 from wardhouse.operators.impact import nodes_of_models
 from wardhouse.operators.manifests import current_manifests, parse_manifests
 from wardhouse.plans.inputs import RUN_AT, Inputs
-from wardhouse.session import materialize
+from wardhouse.session import concurrently
+from wardhouse.sources.literals import literal_table
+from wardhouse.warehouse.extracts import raw_rows
+from wardhouse.warehouse.models import MODEL_NAMES, SNAPSHOTS, Snapshot
+from wardhouse.warehouse.tables import SOURCE_TABLES
+
+PUBLISHED_NAMES = [
+    *MODEL_NAMES,
+    *[snapshot.name for snapshot in SNAPSHOTS],
+    *LINEAGE_COLUMNS,
+    "quality_metrics",
+    "schema_registry",
+    "incidents",
+]
+
+# The column that tells when a row of each input table came in.
+ARRIVAL_COLUMNS = {
+    **{f"src_{table.name}": "extract_date" for table in SOURCE_TABLES},
+    "manifests": "built_at",
+    "quality_history": "collected_at",
+    "schema_registry": "snapshot_at",
+    "incidents": "created_at",
+}
 
 
 def daily_observability_run(
@@ -25,13 +56,39 @@ def daily_observability_run(
     return run_daily(store, inputs["manifests"], run_at, inputs.raw).summary
 
 
+def catalog_publication(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, database: str | None = None
+) -> DataFrame:
+    """Publish the warehouse as it was a day before `run_at`, then as it is, in the same database.
+
+    Returns the rows that another session, which knows only the names, finds after each of the runs.
+    """
+    inputs = Inputs(spark, data_dir)
+    store = Store(spark, inputs.new_store().root, database=database)
+    day_before = run_at - timedelta(days=1)
+    earlier = {name: inputs[name].where(F.col(at) < timestamp(day_before)) for name, at in ARRIVAL_COLUMNS.items()}
+    counts = []
+    for number, (tables, at) in enumerate([(earlier, day_before), (inputs, run_at)], start=1):
+        _publish(store, tables, at)
+        found = published_counts(spark.newSession(), store.database, PUBLISHED_NAMES).collect()
+        counts += [{"run_number": number, **row.asDict()} for row in found]
+    return literal_table(spark, counts, "run_number int, object_name string, row_count bigint")
+
+
+def fault_drill(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Inject five faults into freshly built marts, and report which ones the monitors catch."""
+    inputs = Inputs(spark, data_dir)
+    store = inputs.new_store("quality_history")
+    return run_fault_drill(store, write_marts(store, inputs.models()), run_at)
+
+
 def model_health_scorecard(
     spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Freshness, anomalies, drift, open incidents and reach of every monitored table."""
     inputs = Inputs(spark, data_dir)
     graph = inputs.graph()
-    monitored = materialize(nodes_of_models(graph, inputs["model_catalog"].select("model_name")))
+    monitored = nodes_of_models(graph, inputs["model_catalog"].select("model_name"))
     return health.scorecard(
         inputs.freshness(run_at),
         score_latest_runs(inputs["quality_history"]),
@@ -50,3 +107,19 @@ def monitoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs["schema_registry"],
         inputs["quality_history"],
     )
+
+
+def _publish(store: Store, tables: Mapping[str, DataFrame] | Inputs, run_at: datetime) -> None:
+    def history(snapshot: Snapshot) -> None:
+        update_history_from_extracts(store, snapshot, tables[f"src_{snapshot.table.name}"])
+        store.publisher.view(snapshot.name, store.history(snapshot))
+
+    def monitoring() -> None:
+        store.quality_metrics.replace(tables["quality_history"])
+        store.schema_registry.replace(tables["schema_registry"])
+        store.incidents.replace(tables["incidents"])
+        publish_monitoring(store)
+
+    models = partial(publish_models, store, lambda table: raw_rows(tables[f"src_{table.name}"], table))
+    lineage = partial(refresh_lineage, store, tables["manifests"], run_at)
+    concurrently(store.spark, [models, lineage, monitoring, *[partial(history, s) for s in SNAPSHOTS]])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.operators.anomalies import RUN_ORDER
@@ -9,7 +11,7 @@ from wardhouse.operators.layout import lower_case
 from wardhouse.plans.incidents import BOOKKEEPING_COLUMNS
 from wardhouse.plans.inputs import Inputs
 from wardhouse.streaming import loading, monitors
-from wardhouse.streaming.batches import replay
+from wardhouse.streaming.batches import Replay
 from wardhouse.warehouse.tables import CUSTOMER, EXTRACT_ORDER, LINEITEM
 
 
@@ -17,7 +19,7 @@ def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw customers, kept current from rows that arrive in any order."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_store()
-    loading.start_raw_upsert(store, CUSTOMER, replay(inputs.extract(CUSTOMER))).awaitTermination()
+    Replay(inputs.extract(CUSTOMER)).feed(partial(loading.start_raw_upsert, store, CUSTOMER))
     return lower_case(store.raw(CUSTOMER).read().drop(*EXTRACT_ORDER))
 
 
@@ -25,7 +27,7 @@ def stream_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of bad order lines per extract."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_store()
-    loading.start_source_checks(store, LINEITEM, replay(inputs.extract(LINEITEM))).awaitTermination()
+    Replay(inputs.extract(LINEITEM)).feed(partial(loading.start_source_checks, store, LINEITEM))
     return loading.check_counts_table(store, LINEITEM).read()
 
 
@@ -33,16 +35,16 @@ def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume alerts raised as the measurements arrive."""
     inputs = Inputs(spark, data_dir)
     store, runs = inputs.new_store(), inputs["quality_history"]
-    measurements = replay(runs.select("model_name", *RUN_ORDER, "row_count"), RUN_ORDER)
-    monitors.start_volume_alerts(store, measurements).awaitTermination()
+    measurements = Replay(runs.select("model_name", *RUN_ORDER, "row_count"), RUN_ORDER)
+    measurements.feed(partial(monitors.start_volume_alerts, store))
     return monitors.volume_alerts_table(store).read()
 
 
 def stream_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift alerts raised as the schema snapshots arrive."""
     inputs = Inputs(spark, data_dir)
-    store, snapshots = inputs.new_store(), replay(inputs["schema_registry"], ["snapshot_at"])
-    monitors.start_drift_alerts(store, snapshots).awaitTermination()
+    store, snapshots = inputs.new_store(), Replay(inputs["schema_registry"], ["snapshot_at"])
+    snapshots.feed(partial(monitors.start_drift_alerts, store))
     return monitors.drift_alerts_table(store).read()
 
 
@@ -50,8 +52,8 @@ def stream_silent_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of more than 48 hours in which a model's measurements stopped arriving."""
     inputs = Inputs(spark, data_dir)
     store, runs = inputs.new_store(), inputs["quality_history"]
-    measurements = replay(runs.select("model_name", "collected_at"), ["collected_at"])
-    monitors.start_silence_alerts(store, measurements).awaitTermination()
+    measurements = Replay(runs.select("model_name", "collected_at"), ["collected_at"])
+    measurements.feed(partial(monitors.start_silence_alerts, store))
     return monitors.silences_table(store).read()
 
 
@@ -59,6 +61,6 @@ def stream_incident_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident table, kept current from requests that are delivered at least once."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_store("incidents")
-    requests = replay(inputs["incident_requests"], ["requested_at", "request_id"])
-    monitors.start_incident_requests(store, requests).awaitTermination()
+    requests = Replay(inputs["incident_requests"], ["requested_at", "request_id"])
+    requests.feed(partial(monitors.start_incident_requests, store))
     return store.incidents.read().drop(*BOOKKEEPING_COLUMNS)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,22 +25,35 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._hadoop_path(self.child(name)))
 
-    def create(self) -> None:
-        self._files.mkdirs(self._hadoop_path(self.path))
+    def uri(self, name: str) -> str:
+        """The full address of an entry, which means the same to every application."""
+        return self._files.makeQualified(self._hadoop_path(self.child(name))).toString()
+
+    def create(self, name: str = "") -> None:
+        self._files.mkdirs(self._hadoop_path(self.child(name)))
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it doesn't exist."""
-        if not self.exists():
+    def names(self, name: str = "") -> list[str]:
+        """The sorted names of the entries of the folder, or of one inside it; none if it doesn't exist."""
+        if not self.exists(name):
             return []
-        entries = self._files.listStatus(self._hadoop_path(self.path))
+        entries = self._files.listStatus(self._hadoop_path(self.child(name)))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time. Object stores silently ignore this, so it is checked."""
-        path = self._hadoop_path(self.child(name))
-        self._files.setTimes(path, epoch_millis, -1)
-        if self._files.getFileStatus(path).getModificationTime() != epoch_millis:
-            raise OSError(f"The file system of {self.path} can't set modification times")
+    def size(self, name: str) -> int:
+        """The bytes of all files at or below an entry."""
+        return self._files.getContentSummary(self._hadoop_path(self.child(name))).getLength()
+
+    def text(self, name: str) -> str:
+        with closing(self._files.open(self._hadoop_path(self.child(name)))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def add_text(self, name: str, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        path, draft = (self._hadoop_path(self.child(name + suffix)) for suffix in ("", f".{uuid.uuid4().hex}"))
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self.exists(name) or not self._files.rename(draft, path):
+            raise FileExistsError(f"Another writer has just added {self.child(name)}")
 
 
 def require(spark: SparkSession, path: str, what: str) -> None:

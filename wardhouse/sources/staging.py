@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardhouse.functions.text import quoted
-from wardhouse.operators.keyed import union_all
 from wardhouse.sources.files import Folder, require
 from wardhouse.sources.literals import empty_table
-from wardhouse.sources.tables import StoredTable, Write
-
-EXTRACT_FOLDER = "extract_date="
+from wardhouse.sources.tables import StoredTable
 
 
 class StagingArea:
@@ -24,7 +19,6 @@ class StagingArea:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._tables: dict[str, StoredTable] = {}
 
     def create(self) -> None:
         """Set the area up. Loads never do, so that a mistyped path fails instead of filling."""
@@ -33,29 +27,22 @@ class StagingArea:
     def require(self) -> None:
         require(self.spark, self.folder.path, "Staging folder")
 
-    def stage(self, table_name: str, rows: DataFrame) -> None:
-        """Stage every extract in `rows`, told apart by `extract_date`, in a single pass."""
+    def table(self, table_name: str) -> StoredTable:
+        return StoredTable(self.spark, self.folder.child(table_name), partition_by="extract_date")
+
+    def stage(self, table_name: str, rows: DataFrame) -> list[date]:
+        """Stage every extract in `rows` in a single pass, and return their values of `extract_date`."""
         self.require()
-        self._deliveries(table_name).append(rows)
+        table = self.table(table_name)
+        table.append(rows)
+        return list(map(date.fromisoformat, table.version().newest.partitions))
 
-    def extracts(self, table_name: str) -> dict[date, Write]:
-        """For each staged extract, the newest delivery that holds it."""
-        return {
-            date.fromisoformat(name.removeprefix(EXTRACT_FOLDER)): delivery
-            for delivery in self._deliveries(table_name).writes()
-            for name in Folder(self.spark, delivery.path).names()
-            if name.startswith(EXTRACT_FOLDER)
-        }
+    def extracts(self, table_name: str) -> set[date]:
+        return set(map(date.fromisoformat, self.table(table_name).partitions()))
 
     def read(self, table_name: str, days: Collection[date]) -> DataFrame:
         """The extracts of `days`, which must be staged, in the types they were delivered with."""
-        staged, wanted = self.extracts(table_name), defaultdict(list)
-        for day in days:
-            wanted[staged[day]].append(day)
-        return union_all(
-            self._deliveries(table_name).load([delivery]).where(F.col("extract_date").isin(held))
-            for delivery, held in wanted.items()
-        )
+        return self.table(table_name).read_partitions(days)
 
     def read_as_text(self, table_name: str, columns: Collection[str]) -> DataFrame:
         """The landing table: these columns of every staged extract, found by name, as text."""
@@ -64,9 +51,3 @@ class StagingArea:
         if not days:
             return empty_table(self.spark, ", ".join(f"{name} string" for name in names))
         return self.read(table_name, days).selectExpr([f"string({n}) AS {n}" for n in names])
-
-    def _deliveries(self, table_name: str) -> StoredTable:
-        if table_name not in self._tables:
-            path = self.folder.child(table_name)
-            self._tables[table_name] = StoredTable(self.spark, path, partition_by=["extract_date"])
-        return self._tables[table_name]

@@ -1,39 +1,58 @@
 """Tables that jobs can write safely on plain files.
 
 Overwriting a Parquet folder destroys the table if the write fails, or if the new rows are
-computed from the old. So every write goes to a new numbered folder and counts only once Spark
-has left its `_SUCCESS` marker there. A table has one writer at a time. Nothing is deleted:
-`superseded` lists the folders that a retention job may remove.
+computed from the old. So every write goes to a new folder, and counts once a small numbered record
+lists it among the table's current folders. Reading, writing and looking for a label touch only a
+few such records, however many writes there have been. A table has one writer at a time.
+
+Nothing is deleted: `superseded` lists the folders that a retention job may remove.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
-from typing import NamedTuple
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from functools import partial, reduce
+from itertools import groupby
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardhouse.operators.keyed import any_null, latest_per_key, union_all, without_nulls
+from wardhouse.operators.keyed import any_null, latest_per_key, without_nulls
 from wardhouse.sources.files import Folder
 from wardhouse.sources.literals import empty_table
 
-# After this many updates the table is written in full, which keeps reading it cheap.
-MAX_PENDING_UPDATES = 16
+# With this many folders, the newest are merged into one, which keeps reading the table cheap.
+MAX_FOLDERS = 16
+
+LABEL = re.compile(r"[\w-]+")
 
-FOLDER_NAME = re.compile(r"(\d+)-(full|part)-([\w-]+)")
+# Takes the rows as they were written, and returns notes to store in the same step.
+Describe = Callable[[DataFrame], dict[str, Any]]
 
 
 class Write(NamedTuple):
-    """One folder of a table: either all of its rows, or a batch on top of the earlier ones."""
+    """One folder of a table. Only its `partitions` count, if it has any, and no rows that are `dropped`."""
 
     name: str
-    path: str
-    number: int
-    is_full: bool
     label: str
+    schema: dict
+    partitions: list[str]
+    dropped: list[str]
+
+
+class Version(NamedTuple):
+    """The table after its `newest` write. Once `is_whole`, the `current` folders hold all of its rows."""
+
+    number: int
+    newest: Write | None
+    current: list[Write]
+    is_whole: bool
+    notes: dict[str, Any]
 
 
 class StoredTable:
@@ -43,7 +62,8 @@ class StoredTable:
     updating under a label that is already stored does nothing, so retries are harmless.
 
     `schema` lets a table that was never written read as empty. `initial` stands for rows kept
-    elsewhere before this table took over; they are read in place. `keys` enables `update`.
+    elsewhere before this table took over; they are read in place. `keys` enables `update`. With
+    `partition_by`, a batch takes the place of all stored rows that share a value of that column.
     """
 
     def __init__(
@@ -55,7 +75,7 @@ class StoredTable:
         keys: Sequence[str] = (),
         initial: DataFrame | None = None,
         file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -63,138 +83,154 @@ class StoredTable:
         self.keys = list(keys)
         self.initial = initial
         self.file_format = file_format
-        self.partition_by = list(partition_by)
-        self._finished: set[Write] = set()
-        self._written_schemas: dict[str, StructType] = {}
-
-    def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        attempts = self._attempts()
-        for write in set(attempts) - self._finished:
-            if self.folder.exists(f"{write.name}/_SUCCESS"):
-                self._finished.add(write)
-        return [write for write in attempts if write in self._finished]
+        self.partition_by = partition_by
+        self._known = Version(0, None, [], False, {})
+
+    def version(self) -> Version:
+        """The newest version, found in doubling and then halving steps from the last one seen."""
+        number, step, rising = self._known.number, 1, True
+        while step:
+            found = self.folder.exists(f"_versions/{number + step}")
+            number, rising = number + step * found, rising and found
+            step = 2 * step if rising else step // 2
+        self._known = self._version(number)
+        return self._known
 
     def exists(self) -> bool:
-        return bool(self.writes())
+        return self.version().number > 0
 
     def has(self, label: str | None) -> bool:
-        return any(write.label == label for write in self.writes())
+        return label is not None and self._labelled(label) is not None
+
+    def partitions(self) -> set[str]:
+        """The stored values of the column `partition_by`, as text."""
+        return {value for write in self.version().current for value in write.partitions}
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
-        full, batches = self._current()
-        base = self.load([full]) if full else self.initial
+        version = self.version()
+        base, batches = None if version.is_whole else self.initial, version.current
+        if base is None and batches and self.keys:
+            base, batches = self._load(batches[:1]), batches[1:]
         if not batches:
-            return self._empty() if base is None else base
+            return self._load([]) if base is None else base
         if not self.keys:
-            added = self.load(batches)
-            return added if base is None else added.unionByName(base, allowMissingColumns=True)
-        changed = self._newest_changes(batches)
-        if base is None:
-            return changed
-        unchanged = base.join(self.load(batches).select(self.keys), self.keys, "left_anti")
-        return changed.unionByName(unchanged, allowMissingColumns=True)
+            return _stack([self._load(batches), *([] if base is None else [base])])
+        unchanged = base.join(self._load(batches).select(self.keys), self.keys, "left_anti")
+        return _stack([self._newest_rows(batches), unchanged])
+
+    def read_partitions(self, values: Collection[object]) -> DataFrame:
+        wanted = set(map(str, values))
+        writes = [w._replace(partitions=sorted(wanted.intersection(w.partitions))) for w in self.version().current]
+        return self._load([write for write in writes if write.partitions])
 
     def batch(self, label: str) -> DataFrame:
         """The rows of the newest write with this label."""
-        labelled = [write for write in self.writes() if write.label == label]
-        if not labelled:
+        if not (write := self._labelled(label)):
             raise FileNotFoundError(f"{self.folder.path} has no batch {label!r}")
-        return self.load(labelled[-1:])
-
-    def load(self, writes: Sequence[Write]) -> DataFrame:
-        """The rows of the given writes."""
-        schema = self.schema or self._written_schemas.get(writes[-1].path)
-        return self.spark.read.load([write.path for write in writes], self.file_format, schema)
-
-    def replace(self, rows: DataFrame, label: str = "all", log: DataFrame | None = None) -> None:
-        """Make `rows` the whole table. A `log` becomes visible together with them, or never."""
-        path = self._next_path("full", label)
-        if log is not None:
-            # Claim the number first, so that no later write can inherit this one's log.
-            Folder(self.spark, path).create()
-            log.write.parquet(f"{path}.log")
-        self._write(rows, path)
-
-    def log(self, schema: str) -> DataFrame:
-        """The newest log that was stored together with the table."""
-        logged = self._logged_write()
-        if logged is None:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{logged.path}.log")
+        return self._load([write])
+
+    def replace(self, rows: DataFrame, label: str = "all") -> None:
+        """Make `rows` the whole table."""
+        write = self._write(rows, label)
+        self._commit(self.version()._replace(newest=write, current=[write], is_whole=True))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add a batch of rows, creating the table if it is absent."""
-        if not self.has(label):
-            self._write(rows, self._next_path("part", label or "rows"))
+        self._add(rows, label, None, None)
 
-    def update(self, rows: DataFrame, label: str | None = None) -> None:
+    def update(
+        self, rows: DataFrame, label: str | None = None, *, drop: str | None = None, notes: Describe | None = None
+    ) -> DataFrame | None:
         """Add rows, at most one per key, in place of the stored rows with the same key.
 
-        Only these rows are written, so the cost follows the change and not the table.
+        Only these rows are written, so the cost follows the change and not the table. Stored rows
+        without a key go if they meet the SQL condition `drop`. Returns the rows as written, if they were.
         """
         if not self.keys:
             raise ValueError(f"{self.folder.path} has no keys to update by")
-        full, batches = self._current()
-        if not full and not batches and self.initial is None:
-            self.replace(rows, label or "all")
-            return
-        if len(batches) >= MAX_PENDING_UPDATES and not self.has(label):
-            self.replace(self.read(), "compacted")
-        self.append(rows, label)
+        return self._add(rows, label, drop and f"{any_null(self.keys)} AND ({drop})", notes)
 
     def superseded(self) -> list[str]:
-        """The folders that `read` and `log` no longer need. Their labels go with them."""
-        full, batches = self._current()
-        needed = {full, *batches, self._logged_write()}
-        return [write.path for write in self.writes() if write not in needed]
-
-    def _logged_write(self) -> Write | None:
-        logs = set(map(self.folder.child, self.folder.names()))
-        return next((w for w in reversed(self.writes()) if f"{w.path}.log" in logs), None)
-
-    def _current(self) -> tuple[Write | None, list[Write]]:
-        full, batches = None, []
-        for write in self.writes():
-            if write.is_full:
-                full, batches = write, []
-            else:
-                batches.append(write)
-        return full, batches
-
-    def _newest_changes(self, batches: list[Write]) -> DataFrame:
-        if len(batches) == 1:
-            return self.load(batches)
-        rows = union_all(
-            self.load([write]).withColumn("_batch", F.lit(number))
-            for number, write in enumerate(batches)
-        )
+        """The folders that the table no longer needs. Labels stay known when they are removed."""
+        version = self.version()
+        needed = {write.name for write in version.current}
+        folders = [name for name in self.folder.names() if name[:9].isdigit() and int(name[:9]) <= version.number]
+        return [self.folder.child(name) for name in folders if name not in needed]
+
+    def _add(self, rows: DataFrame, label: str | None, drop: str | None, notes: Describe | None) -> DataFrame | None:
+        if self.has(label):
+            return None
+        if len(self.version().current) >= MAX_FOLDERS and not self.partition_by:
+            self._compact()
+        version, write = self.version(), self._write(rows, label or "rows")
+        earlier = [w._replace(dropped=[*w.dropped, drop]) if drop else w for w in version.current]
+        if self.partition_by:
+            earlier = [w._replace(partitions=sorted(set(w.partitions) - set(write.partitions))) for w in earlier]
+            earlier = [w for w in earlier if w.partitions]
+        written = self.spark.read.load(self.folder.child(write.name), self.file_format, rows.schema) if self.keys else None
+        described = {**version.notes, **(notes(written) if notes else {})}
+        self._commit(version._replace(newest=write, current=[*earlier, write], notes=described))
+        return written
+
+    def _compact(self) -> None:
+        """Merge from the first folder that later ones outweigh, so a row is rewritten only a few times."""
+        version = self.version()
+        sizes = [self.folder.size(write.name) for write in version.current]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        merge = self._newest_rows if self.keys else self._load
+        write = self._write(merge(version.current[first:]), "compacted")
+        self._commit(version._replace(current=[*version.current[:first], write]))
+
+    def _newest_rows(self, writes: list[Write]) -> DataFrame:
+        if len(writes) == 1:
+            return self._load(writes)
+        rows = _stack([self._load([write]).withColumn("_batch", F.lit(n)) for n, write in enumerate(writes)])
         newest = latest_per_key(without_nulls(rows, self.keys), self.keys, ["_batch"])
         return newest.unionByName(rows.where(any_null(self.keys))).drop("_batch")
 
-    def _empty(self) -> DataFrame:
-        if self.schema is None:
+    def _load(self, writes: Sequence[Write]) -> DataFrame:
+        """The rows of the given writes. Folders that are alike share a scan, unless they are partitioned."""
+        if not writes and self.schema is None:
             raise FileNotFoundError(f"Table not found: {self.folder.path}")
-        return empty_table(self.spark, self.schema)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(path, self.file_format, mode="append", partitionBy=self.partition_by)
-        self._written_schemas[path] = rows.schema
-
-    def _next_path(self, kind: str, label: str) -> str:
-        number = max((write.number for write in self._attempts()), default=0) + 1
-        name = f"{number:09d}-{kind}-{label}"
-        if not FOLDER_NAME.fullmatch(name):
+        scans = []
+        for _, (first, *others) in groupby(writes, lambda w: w.name if self.partition_by else (w.schema, w.dropped)):
+            reader = self.spark.read.schema(self.schema or StructType.fromJson(first.schema))
+            paths = [self.folder.child(write.name) for write in (first, *others)]
+            if first.partitions:
+                reader = reader.option("basePath", paths[0])
+                paths = [f"{paths[0]}/{self.partition_by}={value}" for value in first.partitions]
+            rows = reader.load(paths, self.file_format)
+            scans.append(reduce(DataFrame.where, [f"({condition}) IS NOT TRUE" for condition in first.dropped], rows))
+        return _stack(scans) if scans else empty_table(self.spark, self.schema)
+
+    def _write(self, rows: DataFrame, label: str) -> Write:
+        if not LABEL.fullmatch(label):
             raise ValueError(f"A label may hold only letters, digits, '-' and '_': {label!r}")
-        return self.folder.child(name)
-
-    def _attempts(self) -> list[Write]:
-        """Every write that was begun, finished or not, oldest first."""
-        attempts = []
-        for name in self.folder.names():
-            if match := FOLDER_NAME.fullmatch(name):
-                number, kind, label = match.groups()
-                attempts.append(Write(name, self.folder.child(name), int(number), kind == "full", label))
-        return attempts
+        name = f"{self.version().number + 1:09d}-{label}-{uuid.uuid4().hex[:8]}"
+        rows.write.save(self.folder.child(name), self.file_format, partitionBy=self.partition_by)
+        entries = self.folder.names(name) if self.partition_by else []
+        return Write(name, label, rows.schema.jsonValue(), [e.partition("=")[2] for e in entries if "=" in e], [])
+
+    def _commit(self, changed: Version) -> None:
+        version = changed._replace(number=changed.number + 1)
+        self.folder.create(f"_labels/{version.newest.label}/{version.number}")
+        self.folder.add_text(f"_versions/{version.number}", json.dumps(version))
+        self._known = version
+
+    def _labelled(self, label: str) -> Write | None:
+        """A label's marks name the versions that tried to use it. One that failed has left its number to another."""
+        newest = self.version().number
+        numbers = sorted(map(int, self.folder.names(f"_labels/{label}")), reverse=True)
+        writes = (self._version(number).newest for number in numbers if number <= newest)
+        return next((write for write in writes if write.label == label), None)
+
+    def _version(self, number: int) -> Version:
+        if number == self._known.number:
+            return self._known
+        _, newest, current, is_whole, notes = json.loads(self.folder.text(f"_versions/{number}"))
+        return Version(number, Write(*newest), [Write(*write) for write in current], is_whole, notes)
+
+
+def _stack(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

@@ -8,19 +8,16 @@ output before its state, so a second delivery computes from the same state as th
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.jobs.store import Store
-from wardhouse.session import scratch_path
+from wardhouse.session import materialize_measured, scratch_path
 from wardhouse.sources.files import Folder
 
-PART_FILE = re.compile(r"part-(\d+)-.*[-.]c(\d+)\..*")
-
 
 def start(
     store: Store,
@@ -53,23 +50,28 @@ def start(
     )
 
 
-def replay(rows: DataFrame, order: Sequence[str] = (), batches: int = 3) -> DataFrame:
-    """A stored table as a stream of `batches` micro-batches or a few more, in `order` if given.
+class Replay:
+    """A stored table, to be fed to a stream in about equal `batches`, in `order` if given.
 
-    This backfills a stream's state from history before it is pointed at live data.
+    This backfills a stream's state from history before it is pointed at live data. A batch is
+    delivered only after the one before it was handled, so no file system needs to keep file times.
     """
-    spark = rows.sparkSession
-    feed = Folder(spark, scratch_path(spark, "replay"))
-    rows_per_batch = math.ceil(rows.count() / batches)
-    ordered = rows.orderBy(*order) if order else rows
-    ordered.write.option("maxRecordsPerFile", rows_per_batch).parquet(feed.path)
-    files = sorted(filter(PART_FILE.fullmatch, feed.names()), key=_task_and_file_number)
-    # The file source takes files in the order of their modification times.
-    for number, name in enumerate(files, start=1):
-        feed.set_modified(name, 1000 * number)
-    reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", max(len(files) // batches, 1)).parquet(feed.path)
-
 
-def _task_and_file_number(file_name: str) -> list[int]:
-    return [int(number) for number in PART_FILE.fullmatch(file_name).groups()]
+    def __init__(self, rows: DataFrame, order: Sequence[Column | str] = (), batches: int = 3):
+        spark = rows.sparkSession
+        parts = batches * spark.sparkContext.defaultParallelism
+        dealt = rows.repartitionByRange(parts, *order) if order else rows.repartition(parts)
+        numbered, last = materialize_measured(dealt.withColumn("_part", F.spark_partition_id()), F.max("_part"))
+        batch = F.floor(F.col("_part") * batches / ((last or 0) + 1))
+        feed = scratch_path(spark, "replay")
+        self._waiting = [(f"{feed}/{n}", numbered.where(batch == n).drop("_part")) for n in range(batches)]
+        self._open_stream = lambda: spark.readStream.schema(rows.schema).parquet(f"{feed}/*")
+
+    def feed(self, start_stream: Callable[[DataFrame], StreamingQuery]) -> None:
+        """Deliver each batch and let the stream catch up. After a failure, call this again to go on."""
+        while self._waiting:
+            folder, rows = self._waiting[0]
+            if not Folder(rows.sparkSession, folder).exists("_SUCCESS"):
+                rows.write.parquet(folder, mode="append")
+            start_stream(self._open_stream()).awaitTermination()
+            del self._waiting[0]

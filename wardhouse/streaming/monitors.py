@@ -66,22 +66,27 @@ def drift_alerts_table(store: Store) -> StoredTable:
     return store.table("streams/schema_drift/alerts", DRIFT_ALERTS)
 
 
+def late_snapshots_table(store: Store) -> StoredTable:
+    """The snapshots that came after a newer one of their model, and so were not checked."""
+    return store.table("streams/schema_drift/late", f"{SCHEMA_REGISTRY}, checked_through timestamp_ntz")
+
+
 def start_drift_alerts(store: Store, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append an alert for each snapshot that differs from its model's baseline.
 
-    The state is each model's newest baseline and newest other snapshot. A row that is no newer
-    than both is a repeat and is dropped.
+    The state is each model's newest baseline and newest other snapshot. A repeat of the newer of
+    them is dropped. An older row, late or repeated, goes to `late_snapshots_table` instead.
     """
-    alerts = drift_alerts_table(store)
+    alerts, late = drift_alerts_table(store), late_snapshots_table(store)
     kinds = [*MODEL, "is_baseline"]
     newest = store.table("streams/schema_drift/newest", SCHEMA_REGISTRY, keys=kinds)
 
     def check(rows: DataFrame, label: str) -> None:
         known = with_match(newest.read(), rows, MODEL)
         checked = known.groupBy(MODEL).agg(F.expr("max(snapshot_at) AS checked_through"))
-        unseen = skew_join(rows, checked, MODEL, "left").where(
-            "(snapshot_at <= checked_through) IS NOT TRUE"
-        )
+        arrived = skew_join(rows, checked, MODEL, "left")
+        late.append(arrived.where("snapshot_at < checked_through"), label)
+        unseen = arrived.where("(snapshot_at <= checked_through) IS NOT TRUE")
         current = materialize(
             known.where("is_baseline").unionByName(distinct_snapshots(unseen.select(known.columns)))
         )

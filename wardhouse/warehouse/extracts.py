@@ -28,14 +28,27 @@ def read_csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     for table in SOURCE_TABLES:
         path = f"{folder}/{table.name}.csv"
         known = {field.name: field for field in StructType.fromDDL(table.extract_schema)}
-        fields = [known.get(c, StructField(c, StringType())) for c in csv_columns(spark, path)]
+        fields = [known.get(c.lower(), StructField(c, StringType())) for c in csv_columns(spark, path)]
         tables[table.name] = read_csv(spark, path, StructType(fields))
     return tables
 
 
 def read_database_tables(spark: SparkSession, database: Database) -> dict[str, DataFrame]:
-    """The five tables of the source database, each read in parallel ranges of its key."""
-    return {t.name: database.read_table(spark, t.name, t.key[0]) for t in SOURCE_TABLES}
+    """The five tables of the source database, each read in parallel ranges.
+
+    The ranges are of `row_id` where a table has one, since a business key may be spread unevenly.
+    """
+
+    def read(table: SourceTable) -> DataFrame:
+        columns = {name.lower(): name for name in database.read_table(spark, table.name).columns}
+        return database.read_table(spark, table.name, columns.get("row_id") or columns[table.key[0]])
+
+    return {table.name: read(table) for table in SOURCE_TABLES}
+
+
+def extract_dates(rows: DataFrame) -> list[date]:
+    """The dates of the extracts in `rows`, in order: at most one per calendar day."""
+    return sorted(day for (day,) in rows.select("extract_date").distinct().collect())
 
 
 def as_extract(rows: DataFrame, extract_date: date | None) -> DataFrame:
@@ -75,7 +88,7 @@ def in_raw_form(extracts: DataFrame, table: SourceTable) -> DataFrame:
 def raw_rows(extracts: DataFrame, table: SourceTable) -> DataFrame:
     """The business rows that the raw table holds once all of `extracts` are loaded."""
     typed = with_raw_types(with_raw_names(extracts, table), table)
-    return merged_rows(typed, table.raw_key, EXTRACT_ORDER)
+    return merged_rows(typed, table.raw_key, EXTRACT_ORDER, row_id=EXTRACT_ORDER)
 
 
 def raw_null_patterns(extracts: DataFrame, table: SourceTable) -> DataFrame:
@@ -88,7 +101,7 @@ def raw_null_patterns(extracts: DataFrame, table: SourceTable) -> DataFrame:
     bits = {f.raw_name: 1 << n for n, f in enumerate(table.fields) if f.raw_name not in keys}
     pattern = " + ".join(f"nvl2({name}, {bit}L, 0)" for name, bit in bits.items())
     packed = in_raw_form(extracts, table).selectExpr(*keys, *EXTRACT_ORDER, f"{pattern} AS pattern")
-    return merged_rows(packed, table.raw_key, EXTRACT_ORDER).selectExpr(
+    return merged_rows(packed, table.raw_key, EXTRACT_ORDER, row_id=EXTRACT_ORDER).selectExpr(
         *keys, *[f"if(pattern & {bit} = 0, NULL, true) AS {name}" for name, bit in bits.items()]
     )
 

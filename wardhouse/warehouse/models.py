@@ -75,7 +75,11 @@ def freshness_catalog(last_changes: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def staging_model(raw: DataFrame, table: SourceTable) -> DataFrame:
-    """A raw table's business columns under their model names.
+    return raw.selectExpr(staging_columns(raw, table))
+
+
+def staging_columns(raw: DataFrame, table: SourceTable) -> list[str]:
+    """SQL for a raw table's business columns under their model names.
 
     The key is required. Other columns that the table lacks are left out: filling them with nulls
     would pin the model's worst null rate at 1 and blind the null monitor.
@@ -85,7 +89,7 @@ def staging_model(raw: DataFrame, table: SourceTable) -> DataFrame:
     if missing:
         raise ValueError(f"The raw table {table.name} lacks its key columns {missing}")
     fields = [field for field in table.fields if field.raw_name in present]
-    return raw.selectExpr([f"{field.raw_name} AS {field.model_name}" for field in fields])
+    return [f"{field.raw_name} AS {field.model_name}" for field in fields]
 
 
 def mart_model(mart: Mart, models: Mapping[str, DataFrame]) -> DataFrame:
