@@ -69,4 +69,6 @@ def test_query_matches_its_sql(results, name):
     connection, running = results
     rows, plan = running[name].result()
     assert assert_matches_sql(rows, connection, QUERIES[name][1]) == FREE_COLUMNS.get(name, [])
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    # Spark hands each micro-batch to its handler as an RDD.
+    expected = {"ExistingRDD"} if name.startswith("stream_") else set()
+    assert {operator for operator in SLOW_OPERATORS if operator in plan} <= expected

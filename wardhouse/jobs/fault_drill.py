@@ -29,8 +29,8 @@ from wardhouse.operators.profile import null_counts
 from wardhouse.session import concurrently
 from wardhouse.sources.catalog import describe_tables
 from wardhouse.sources.literals import literal_table
-from wardhouse.sources.schemas import FRESHNESS_OVERRIDES
-from wardhouse.warehouse.models import freshness_catalog
+from wardhouse.sources.schemas import FRESHNESS_OVERRIDES, MODEL_CATALOG
+from wardhouse.warehouse.models import SLA_HOURS, source_of
 
 RESULTS = """
     scenario string, model_name string, rows_before bigint, rows_during bigint, affected_rows bigint,
@@ -150,8 +150,9 @@ class Drill:
         return {self.fault.model: self.mart.read()}
 
     def _catalog(self) -> DataFrame:
-        built = literal_table(self.store.spark, [{"at": self.run_at.isoformat()}], "at timestamp_ntz")
-        return freshness_catalog({self.fault.model: built})
+        model = self.fault.model
+        entry = {"model_name": model.upper(), "sla_hours": SLA_HOURS[source_of(model).name]}
+        return literal_table(self.store.spark, [{**entry, "last_altered": self.run_at.isoformat()}], MODEL_CATALOG)
 
     def _register_schema(self, at: datetime) -> None:
         register_schemas(self.store, describe_tables(self.store.spark, self._models()), at)
