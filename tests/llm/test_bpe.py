@@ -47,7 +47,9 @@ def test_joining_leaves_gives_the_ids_of_the_whole_text(name, text, leaf_chars):
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
-@pytest.mark.parametrize("text", ["a" * 5001, "ab" * 2501, "x" + " " * 3000 + "y", prose(1, 900).replace(" ", "")], ids=len)
+@pytest.mark.parametrize(
+    "text", ["a" * 5001, "ab" * 2501, "x" + " " * 3000 + "y", prose(1, 900).replace(" ", "")], ids=len
+)
 def test_text_without_any_word_boundary_is_joined_exactly(name, text):
     assert by_tree(text, 500, codec_of(name).encode_one).ids.tolist() == library_ids(name, text)
 
@@ -95,6 +97,8 @@ def test_short_long_odd_and_repeated_documents_match_the_library(spark, name):
 def test_byte_level_ids_decode_to_the_very_text(spark):
     texts = [*ODD_TEXTS, prose(2, 500, "dd")]
     encoded = encode_documents(table(spark, DOCUMENTS, enumerate(texts)), tokenizer_file(BYTE_BPE), leaf_chars=300)
-    stored = encoded.select("doc_id", "token_ids").unionByName(table(spark, "doc_id bigint, token_ids array<int>", [(99, None)]))
+    stored = encoded.select("doc_id", "token_ids").unionByName(
+        table(spark, "doc_id bigint, token_ids array<int>", [(99, None)])
+    )
     decoded = rows_of(decode_documents(stored, tokenizer_file(BYTE_BPE)), "doc_id", "decoded")
     assert decoded == [*enumerate(text or "" for text in texts), (99, "")]

@@ -12,7 +12,9 @@ from wardhouse.llm.language import LanguageModel, identify_language, keep_langua
 def model(spark):
     rows = [(seed, prose(seed, 200, name), name) for name in SYLLABLES for seed in range(20)]
     mislabelled = [(0, prose(50, 200, "bb"), "aa"), (0, prose(51, 200, "cc"), "aa")]
-    return train_language_model(table(spark, DOCUMENTS, [*rows, *mislabelled, (1, None, "xx"), (2, "", "aa"), (3, "ka", None)]))
+    return train_language_model(
+        table(spark, DOCUMENTS, [*rows, *mislabelled, (1, None, "xx"), (2, "", "aa"), (3, "ka", None)])
+    )
 
 
 def test_unseen_texts_of_any_length_are_identified_despite_wrong_labels(model):
@@ -44,7 +46,9 @@ def test_hits_that_a_full_filter_gives_by_chance_do_not_count(model):
 def test_texts_without_a_letter_are_undetermined_and_every_row_stays(spark, model):
     rows = [(1, None), (2, ""), (3, "12 + 3 📦"), (None, "kati moru", "cc"), (None, "kati moru", "cc"), (4, "数据")]
     found = identify_language(with_clashing_columns(table(spark, DOCUMENTS, rows)), model)
-    assert rows_of(found, "doc_id", "lang_pred") == [(None, "aa"), (None, "aa"), (1, "und"), (2, "und"), (3, "und"), (4, "aa")]
+    assert rows_of(found, "doc_id", "lang_pred") == [
+        (None, "aa"), (None, "aa"), (1, "und"), (2, "und"), (3, "und"), (4, "aa")
+    ]
     assert rows_of(found.where("doc_id > 0"), "score") == [(0.0,)] * 4
     assert_keeps_clashing_columns(found)
 
@@ -59,7 +63,9 @@ def test_the_filter_keeps_clean_rows_unchanged(spark, model):
 
 def test_without_labelled_rows_everything_is_undetermined(spark):
     documents = table(spark, DOCUMENTS, [(1, "words")])
-    assert rows_of(identify_language(documents, train_language_model(documents)), "lang_pred", "score") == [("und", 0.0)]
+    assert rows_of(
+        identify_language(documents, train_language_model(documents)), "lang_pred", "score"
+    ) == [("und", 0.0)]
 
 
 def test_more_languages_than_a_byte_has_bits_and_a_small_sample(spark):

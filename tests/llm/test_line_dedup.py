@@ -65,10 +65,14 @@ def test_the_result_equals_comparing_every_line_with_all_earlier_ones(spark, rul
 
 def test_odd_rows_a_very_long_line_and_a_line_that_most_documents_vary(spark):
     long_line = prose(1, 30_000)
-    rows = [(1, "a\n\nb\na\n \n"), (1, "a\n\nb\na\n \n"), (2, None), (3, ""), (4, "b\n\n a"), (None, "b\nc"), (5, "c\nA")]
+    rows = [
+        (1, "a\n\nb\na\n \n"), (1, "a\n\nb\na\n \n"), (2, None), (3, ""), (4, "b\n\n a"), (None, "b\nc"), (5, "c\nA")
+    ]
     rows += [(6, long_line), (7, f"{long_line} more\nend")]
     rows += [(100 + n, f"This made-up page was last edited by user{n} on a Monday") for n in range(300)]
-    cleaned = remove_repeated_lines(with_clashing_columns(table(spark, DOCUMENTS, rows))).withColumn("emptied", is_emptied())
+    cleaned = remove_repeated_lines(
+        with_clashing_columns(table(spark, DOCUMENTS, rows))
+    ).withColumn("emptied", is_emptied())
     found = rows_of(cleaned, "doc_id", "text", "lines_removed", "emptied")
     assert found[:10] == [
         (None, "", 2, True),

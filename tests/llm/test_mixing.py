@@ -21,7 +21,13 @@ def test_excess_is_shared_again_until_no_target_is_above_its_limit(spark):
     sizes = table(spark, SIZES, [("Z", 500), ("Z", 300), ("a", 10), ("b", 150), ("é", 0), (None, 240), (None, None)])
     assert_same_rows(
         rows_of(source_rates(sizes, (1, 2, 3))),
-        [("Z", 800, 240.0, 0.3), ("a", 10, 30.0, 3.0), ("b", 150, 450.0, 3.0), ("é", 0, 0.0, 0.0), (None, 240, 480.0, 2.0)],
+        [
+            ("Z", 800, 240.0, 0.3),
+            ("a", 10, 30.0, 3.0),
+            ("b", 150, 450.0, 3.0),
+            ("é", 0, 0.0, 0.0),
+            (None, 240, 480.0, 2.0),
+        ],
     )
 
 
@@ -34,12 +40,16 @@ def test_named_weights_and_a_budget_that_cannot_be_filled(spark):
 
 
 def test_each_document_comes_floor_or_ceiling_times_and_sources_near_their_targets(spark):
-    documents = spark.range(6000).selectExpr("id AS doc_id", "'one two' AS text", "if(id < 4000, 'big', NULL) AS source")
+    documents = spark.range(6000).selectExpr(
+        "id AS doc_id", "'one two' AS text", "if(id < 4000, 'big', NULL) AS source"
+    )
     mixed = rows_of(mix_sources(documents, {"big": 1, None: 3}), "source", "doc_id")
     copies = Counter(mixed)
     assert {count for (source, _), count in copies.items() if source} == {1}
     assert {copies[None, doc_id] for doc_id in range(4000, 6000)} == {2, 3}
-    assert Counter(source for source, _ in mixed) == {"big": pytest.approx(1500, abs=100), None: pytest.approx(4500, abs=70)}
+    assert Counter(source for source, _ in mixed) == {
+        "big": pytest.approx(1500, abs=100), None: pytest.approx(4500, abs=70)
+    }
     assert mixed == rows_of(mix_sources(documents.repartition(5), {"big": 1, None: 3}), "source", "doc_id")
     assert mixed != rows_of(mix_sources(documents, {"big": 1, None: 3}, seed=1), "source", "doc_id")
 

@@ -40,7 +40,9 @@ def test_recall_against_brute_force_with_exact_scores_over_several_query_blocks(
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 3000, 20) for rank in range(1, 11)]
-    assert [score for *_, score in found] == pytest.approx([scores[query, other] for query, _, other, _ in found], rel=1e-12)
+    assert [score for *_, score in found] == pytest.approx(
+        [scores[query, other] for query, _, other, _ in found], rel=1e-12
+    )
     assert all(a[3] >= b[3] for a, b in zip(found, found[1:]) if a[0] == b[0])
     assert np.mean([other in np.argsort(-scores[query])[:10] for query, _, other, _ in found]) >= 0.9
 
@@ -48,12 +50,16 @@ def test_recall_against_brute_force_with_exact_scores_over_several_query_blocks(
 def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     rows = table(spark, VECTORS, [(n, [3.0, 0.1] if n % 2 else [0.5, n / 1000]) for n in range(900)])
     found = ForestIndex.build(rows, leaf_size=4).search(rows.where("vec_id IN (0, 3)"), 3)
-    assert rows_of(found, "query_id", "rank", "vec_id") == [(0, 1, 1), (0, 2, 3), (0, 3, 5), (3, 1, 1), (3, 2, 5), (3, 3, 7)]
+    assert rows_of(found, "query_id", "rank", "vec_id") == [
+        (0, 1, 1), (0, 2, 3), (0, 3, 5), (3, 1, 1), (3, 2, 5), (3, 3, 7)
+    ]
 
 
 def test_unusable_rows_take_no_part_and_fewer_candidates_are_all_returned(spark):
     usable = [(0, [1, 0]), (1, [2, 1]), (1, [2, 1]), (2, [-1, 3]), (2, [-2, 0]), (3, [1, 1, 1])]
-    unusable = [(4, None), (5, []), (6, [0, -0.0]), (7, [1, None]), (8, [math.nan, 1]), (9, [-math.inf, 1]), (None, [9, 9])]
+    unusable = [
+        (4, None), (5, []), (6, [0, -0.0]), (7, [1, None]), (8, [math.nan, 1]), (9, [-math.inf, 1]), (None, [9, 9])
+    ]
     rows = with_clashing_columns(table(spark, VECTORS, usable + unusable))
     assert rows_of(ForestIndex.build(rows).search(rows, 20)) == [
         (0, 1, 1, 2.0),

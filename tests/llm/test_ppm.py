@@ -45,12 +45,20 @@ def plain_scores(rows, is_held_out, order):
     for doc_id, text in rows:
         counts = [words[word] for word in [*words_of(ascii_lower(text)), None]]
         base = sum(math.log10((count + 1) / (total + len(words) + 1)) for count in counts)
-        yield doc_id, is_held_out(doc_id), len(counts), sum(map(bool, counts)), total, base, plain_score(seen, text, order)
+        yield doc_id, is_held_out(doc_id), len(counts), sum(map(bool, counts)), total, base, plain_score(
+            seen, text, order
+        )
 
 
 @pytest.mark.parametrize("order", [2, 4, 6])
 def test_scores_equal_a_textbook_model_on_odd_rows(spark, order):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, " padded  text ", *[prose(n, 40, "ab"[n % 2] * 2) for n in range(20)], prose(1, 30, "dd")]
+    texts = [
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        " padded  text ",
+        *[prose(n, 40, "ab"[n % 2] * 2) for n in range(20)],
+        prose(1, 30, "dd"),
+    ]
     rows = [*enumerate(texts), (4, texts[4]), (None, "has no id"), (300, "Never seen: ☃")]
     documents = with_clashing_columns(table(spark, DOCUMENTS, rows)).repartition(3)
     scored = ppm.score_documents(documents, F.col("doc_id") % 3 == 0, order=order)

@@ -11,7 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, library_ids, library_tokenizer, prose, with_clashing_columns, words_of
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    library_ids,
+    library_tokenizer,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.llm.test_simhash import plain_fingerprint
 from tests.support import arrow_table, assert_matches_sql, data_dir, duckdb_over, rows_of, table
 from wardhouse.llm import queries, queries_sql
@@ -97,7 +105,9 @@ def test_token_digests_and_the_file_index_follow_from_the_library_ids(results, t
     ids = [library_ids(queries.CORPUS_TOKENIZER, text) for text in texts.values()]
     decoded = library_tokenizer(queries.CORPUS_TOKENIZER).decode_batch(ids, skip_special_tokens=False)
     digests = zip(texts, map(len, ids), [digest(" ".join(map(str, own))) for own in ids], map(digest, decoded))
-    assert values(results[queries.bpe_round_trip], "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == list(digests)
+    assert values(
+        results[queries.bpe_round_trip], "doc_id", "n_tokens", "ids_sha256", "decoded_sha256"
+    ) == list(digests)
     sizes = [len(own) + 1 for own in ids]
     checksums = [zlib.crc32(struct.pack(f"<{len(own) + 1}I", *own, 2)) for own in ids]
     index = zip(texts, accumulate(sizes, initial=0), sizes, checksums)
@@ -127,10 +137,14 @@ def test_exact_duplicates_match_their_sql(results):
 
 def test_conversations_are_read_back_from_their_windows(results):
     expected = []
-    for conv_id, rows in groupby(values(sample_table("conversations"), "conv_id", "turn", "role", "text"), lambda row: row[0]):
+    for conv_id, rows in groupby(
+        values(sample_table("conversations"), "conv_id", "turn", "role", "text"), lambda row: row[0]
+    ):
         turns = [row[2:] for row in rows]
         targets = "".join(text for role, text in turns if role == "assistant")
-        expected.append((conv_id, len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(targets), digest(targets)))
+        expected.append(
+            (conv_id, len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(targets), digest(targets))
+        )
     assert values(results[chat_digests], "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == expected
 
 

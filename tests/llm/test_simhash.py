@@ -92,13 +92,25 @@ def test_groups_equal_brute_force_on_odd_rows(spark, corpus):
     groups = plain_groups(range(len(corpus)), lambda a, b: distance(prints[a], prints[b]) <= 2)
     smallest = [min({corpus[other][0] for other in groups[row]} - {None}, default=None) for row in range(len(corpus))]
     found = simhash.near_duplicate_groups(with_clashing_columns(table(spark, DOCUMENTS, corpus)))
-    unsigned = [(doc_id, value % 2**64, first) for doc_id, value, first in rows_of(found, "doc_id", "fingerprint", "component_id")]
+    unsigned = [
+        (doc_id, value % 2**64, first)
+        for doc_id, value, first in rows_of(found, "doc_id", "fingerprint", "component_id")
+    ]
     assert in_order(unsigned) == in_order(zip([doc_id for doc_id, _ in corpus], prints, smallest))
     assert any(len({prints[row] for row in group}) > 1 for group in groups.values())
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [(5, "a b", "en", "y"), (5, "a b", "en", "x"), (7, "A  B"), (None, "a b"), (None, "c"), (None, "c"), (9, None), (8, "")]
+    rows = [
+        (5, "a b", "en", "y"),
+        (5, "a b", "en", "x"),
+        (7, "A  B"),
+        (None, "a b"),
+        (None, "c"),
+        (None, "c"),
+        (9, None),
+        (8, ""),
+    ]
     kept = simhash.drop_near_duplicates(with_clashing_columns(table(spark, DOCUMENTS, rows))).cache()
     assert rows_of(kept, "doc_id", "text", "source") == [(None, "c", None), (5, "a b", "x"), (8, "", None)]
     assert_keeps_clashing_columns(kept)

@@ -22,7 +22,9 @@ def column_chunks(files):
     for path in sorted(Path(files.path).glob("documents/*.parquet")):
         metadata = pq.read_metadata(path)
         for group in map(metadata.row_group, range(metadata.num_row_groups)):
-            yield {column.path_in_schema.split(".")[0]: column for column in map(group.column, range(group.num_columns))}
+            yield {
+                column.path_in_schema.split(".")[0]: column for column in map(group.column, range(group.num_columns))
+            }
 
 
 @pytest.fixture(scope="module")
@@ -40,14 +42,18 @@ def test_the_files_hold_every_id_in_document_order(spark, files, stream):
     documents = rows_of(TokenFiles(spark, files.path).read(), "start", "doc_id", "n_tokens", "token_ids")
     assert [doc_id for _, doc_id, _, _ in documents] == [doc_id for doc_id, _ in ROWS]
     assert all(stream[start : start + count] == ids for start, _, count, ids in documents)
-    stored = [pq.read_table(path)["token_ids"].to_pylist() for path in sorted(Path(files.path).glob("documents/*.parquet"))]
+    stored = [
+        pq.read_table(path)["token_ids"].to_pylist() for path in sorted(Path(files.path).glob("documents/*.parquet"))
+    ]
     assert len(stored) == 3 and [token for shard in stored for ids in shard for token in ids] == stream
 
 
 def test_encodings_row_groups_and_page_indexes_are_as_asked(files):
     groups = list(column_chunks(files))
     assert len(groups) > 6
-    assert all("RLE_DICTIONARY" in group["token_ids"].encodings for group in groups if group["token_ids"].num_values > 1000)
+    assert all(
+        "RLE_DICTIONARY" in group["token_ids"].encodings for group in groups if group["token_ids"].num_values > 1000
+    )
     assert all("DELTA_BINARY_PACKED" in group[name].encodings for group in groups for name in ("doc_id", "offset"))
     assert all(column.has_column_index and column.has_offset_index for group in groups for column in group.values())
 
@@ -60,7 +66,12 @@ def test_ids_can_be_delta_encoded_and_a_folder_is_never_overwritten(spark, tmp_p
 
 
 def test_metadata_is_read_without_ids_and_filters_reach_the_files(files):
-    [scan] = [line for line in plan_of(files.read().where("doc_id = 23").drop("token_ids")).splitlines() if "offset#" in line and "Scan" in line]
+    [scan] = [
+        line
+        for line in plan_of(
+            files.read().where("doc_id = 23").drop("token_ids")
+        ).splitlines() if "offset#" in line and "Scan" in line
+    ]
     assert "EqualTo(doc_id,23)" in scan and "token_ids" not in scan
 
 

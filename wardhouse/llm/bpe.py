@@ -51,7 +51,8 @@ def encode_documents(
 
     long = documents.where(is_long).drop("token_ids").withColumn(helper, F.sha2("text", 256))
     cut = partial(_leaf_rows, leaf_chars=leaf_chars)
-    leaves = map_chunks(long.select(F.col(helper).alias("digest"), "text"), cut, "digest string, leaf bigint, text string")
+    texts = long.select(F.col(helper).alias("digest"), "text")
+    leaves = map_chunks(texts, cut, "digest string, leaf bigint, text string")
     encoded = leaves.distinct().withColumn("token_ids", encode("text"))
     joined = encoded.groupBy("digest").applyInArrow(
         lambda rows: _joined_row(rows, codec()), "digest string, token_ids array<int>"

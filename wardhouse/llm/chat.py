@@ -118,7 +118,9 @@ def parse_window(window: str) -> Iterator[tuple[str, str]]:
         yield unescape(role[0]), unescape(turn[role.end() + len(ROLE_END) :])
 
 
-def plan_windows(sizes: Sequence[int], first_new: int, has_system: bool, budget: Budget) -> Iterator[tuple[list[int], range]]:
+def plan_windows(
+    sizes: Sequence[int], first_new: int, has_system: bool, budget: Budget
+) -> Iterator[tuple[list[int], range]]:
     """For turns of the given token counts, the repeated and the new turns of each window."""
     before = [0, *accumulate(sizes)]
     start = first_new
@@ -146,12 +148,15 @@ def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
     short = skew_join(turns, long_sizes, ["conversation"], "left_anti").withColumns(whole)
     long = number_series(skew_join(turns, long_sizes, ["conversation"]), ["conversation"], TURN_ORDER, "position")
     own = f"(position - 1) div {length}"
-    last = f"(least(if(position = 1 AND role = '{SYSTEM}', count, position + {budget.history_turns}), count) - 1) div {length}"
+    needed_until = f"if(position = 1 AND role = '{SYSTEM}', count, position + {budget.history_turns})"
+    last = f"(least({needed_until}, count) - 1) div {length}"
     lent = long.selectExpr("*", f"explode(sequence({own}, {last})) AS section")
     return short.unionByName(lent.selectExpr(*turns.columns, "section", f"section = {own} AS is_new"))
 
 
-def _window_rows(batches: Iterator[pa.RecordBatch], codec: Callable[[], Codec], budget: Budget) -> Iterator[pa.RecordBatch]:
+def _window_rows(
+    batches: Iterator[pa.RecordBatch], codec: Callable[[], Codec], budget: Budget
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch["turns"], TURNS_PER_CHUNK):
             rows = [window for section in batch[chunk].to_pylist() for window in _windows(section, codec(), budget)]

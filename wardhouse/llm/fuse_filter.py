@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 
@@ -30,8 +29,10 @@ class FuseFilter:
         segment_length = 2 ** min(int(scale / math.log(3.33) + 2.25), 18)
         capacity = len(keys) * max(1.125, 0.875 + 0.25 * math.log(1e6) / scale)
         segments = max(math.ceil(capacity / segment_length), ARITY)
-        attempts = (cls(seed, segment_length, np.zeros((segments + seed) * segment_length, np.uint8)) for seed in count())
-        return next(attempt for attempt in attempts if attempt._fill(keys))
+        seed = 0
+        while not (built := cls(seed, segment_length, np.zeros(segments * segment_length, np.uint8)))._fill(keys):
+            seed, segments = seed + 1, segments + 1
+        return built
 
     def may_contain(self, keys: np.ndarray) -> np.ndarray:
         places, fingerprints = self._hash(keys)

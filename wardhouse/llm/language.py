@@ -142,7 +142,9 @@ def _count_grams(batch: pa.RecordBatch, gram_lengths: Sequence[int]) -> Iterator
     for language in pc.unique(batch["language"]).to_pylist():
         for _, grams in _grams(batch["text"].filter(pc.equal(batch["language"], language)), gram_lengths):
             distinct, counts = np.unique(grams.view(np.int64), return_counts=True)
-            yield pa.record_batch({"language": np.full(len(counts), language, np.int32), "gram": distinct, "count": counts})
+            yield pa.record_batch(
+                {"language": np.full(len(counts), language, np.int32), "gram": distinct, "count": counts}
+            )
 
 
 def _filter(kept: pa.Table) -> pa.Table:

@@ -79,7 +79,9 @@ class ForestIndex:
                 return FOUND.empty_table()
             forest, query_ids = Forest.from_bytes(stored["forest"][0].as_py()), block["vec_id"].to_numpy()
             ids, scores, leaves = zip(*[find(forest, *query, k) for query in zip(_matrix(block), query_ids)])
-            return pa.table([np.repeat(query_ids, list(map(len, ids))), *map(np.concatenate, (ids, scores, leaves))], FOUND)
+            return pa.table(
+                [np.repeat(query_ids, list(map(len, ids))), *map(np.concatenate, (ids, scores, leaves))], FOUND
+            )
 
         asking = queries.selectExpr(
             "*", f"pmod(xxhash64(vec_id), {blocks}) AS block", f"explode(sequence(0L, {self.shards - 1})) AS shard"

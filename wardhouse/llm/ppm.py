@@ -51,10 +51,14 @@ BLOCK_ROWS = pa.schema(
         "count": pa.int64(),
     }
 )
-SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, n_bytes bigint"
+SCORES = """
+    doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint,
+    base_score double, score double, n_bytes bigint"""
 
 
-def score_documents(documents: DataFrame, held_out: Column, *, order: int = 4, block_bytes: int = 48 << 20) -> DataFrame:
+def score_documents(
+    documents: DataFrame, held_out: Column, *, order: int = 4, block_bytes: int = 48 << 20
+) -> DataFrame:
     """Learn from all rows where `held_out` is not true, and score every row.
 
     A text is read as its words, with A-Z lower-cased and single spaces between, and then an end mark.
@@ -167,7 +171,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], order: int, size: int) -> Iterato
         for _, rows in numbered:
             tokens = _tokens(pc.ascii_lower(rows["text"]))
             texts = pc.ascii_rtrim_whitespace(pc.binary_join(tokens, " "))
-            yield from _block_rows(block, pa.table({"doc_id": rows["doc_id"], "held_out": rows["held_out"], "text": texts}))
+            yield from _block_rows(block, pa.table(rows.drop_columns("text").append_column("text", texts)))
             for weight, chosen in ((0, rows["held_out"]), (1, pc.invert(rows["held_out"]))):
                 distinct, counts = tokens.filter(chosen).flatten().value_counts().flatten()
                 words.append(pa.table({"word": distinct, "count": pc.multiply(counts, weight)}))

@@ -89,7 +89,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.encode_documents(documents, tokenizer_file(CORPUS_TOKENIZER), decode=True).select("doc_id", *token_digests())
+    encoded = bpe.encode_documents(documents, tokenizer_file(CORPUS_TOKENIZER), decode=True)
+    return encoded.select("doc_id", *token_digests())
 
 
 def ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ class TokenFiles:
         begun = self._documents().where((shard == first.shard) & (offset <= max(start - first.shard_start, 0)))
         from_first = (shard > first.shard) | (offset >= begun.agg(F.max(offset)).first()[0])
         to_last = (shard < last.shard) | (offset < stop - last.shard_start)
-        rows = _with_start(self._documents().where(shard.between(first.shard, last.shard) & from_first & to_last), shards)
+        in_span = shard.between(first.shard, last.shard) & from_first & to_last
+        rows = _with_start(self._documents().where(in_span), shards)
         begin = F.greatest("start", F.lit(start))
         length = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - begin
         ids = F.slice("token_ids", (begin - F.col("start") + 1).cast("int"), length.cast("int"))
