@@ -26,7 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that repeat earlier ones, drop the documents that this empties, and update `n_chars`."""
-    cleaned = line_dedup.remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
+    cleaned = line_dedup.remove_repeated_lines(
+        docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
+    )
     changed = {"text": F.col("text"), "n_chars": F.length("text")}
     columns = [
         changed.get(field.name, F.col(f"row.{quoted(field.name)}")).cast(field.dataType).alias(field.name)
@@ -47,7 +49,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row of the mix: its token ids, their number, and digests of them and of their decoded text."""
-    encoded = bpe.encode_documents(docs.select("doc_id", "source", "text"), tokenizer_file(CORPUS_TOKENIZER), decode=True)
+    encoded = bpe.encode_documents(
+        docs.select("doc_id", "source", "text"), tokenizer_file(CORPUS_TOKENIZER), decode=True
+    )
     return encoded.select("doc_id", *token_digests(), "source", "token_ids")
 
 
