@@ -55,7 +55,9 @@ def test_validation_runs_every_check_and_writes_a_report_per_extract(store, fami
 
 def test_validating_a_day_again_replaces_only_its_report(store, family):
     def validate(day, condition="true"):
-        validate_sources(store, {n: t.where(t.extract_date == day).where(condition) for n, t in family.items()}, rules=RULES)
+        validate_sources(
+            store, {n: t.where(t.extract_date == day).where(condition) for n, t in family.items()}, rules=RULES
+        )
         return rows_of(reports_table(store).read(), "extract_date", "error_count")
 
     validate(TUESDAY)

@@ -91,7 +91,9 @@ def test_scans_read_only_the_columns_that_a_query_uses(spark):
     assert "ReadSchema: struct<row_id:bigint,extract_date:date,c_custkey:bigint,c_mktsegment:string>" in plan
 
 
-@pytest.mark.parametrize("left_type, right_type", [("int", "bigint"), ("bigint", "decimal(9,2)"), ("decimal(5,0)", "decimal(25,3)")])
+@pytest.mark.parametrize(
+    "left_type, right_type", [("int", "bigint"), ("bigint", "decimal(9,2)"), ("decimal(5,0)", "decimal(25,3)")]
+)
 def test_keys_of_different_types_match_as_in_a_plain_join(spark, left_type, right_type):
     left = spark.range(5).selectExpr(f"CAST(nullif(id, 0) AS {left_type}) AS k", "id AS l")
     right = spark.range(3, 8).selectExpr(f"CAST(id AS {right_type}) AS k", "id AS r")

@@ -23,7 +23,10 @@ def extracts(spark, **rows):
         source.name: table(
             spark,
             source.extract_schema,
-            [{"row_id": n, "extract_date": date(2025, 3, day), **values} for n, (day, values) in enumerate(rows.get(source.name, []))],
+            [
+                {"row_id": n, "extract_date": date(2025, 3, day), **values}
+                for n, (day, values) in enumerate(rows.get(source.name, []))
+            ],
         )
         for source in SOURCE_TABLES
     }
@@ -36,14 +39,23 @@ def published(store, name, *columns):
 def test_another_session_reads_the_newest_models_and_a_failed_run_changes_nothing(spark, store):
     sources = extracts(spark, customer=[(1, {"c_custkey": 1, "c_name": "old"}), (2, {"c_custkey": 1, "c_name": "new"})])
     for last_day, name in ((1, "old"), (2, "new")):
-        raw_load.load_raw_layer(store, {n: rows.where(F.day("extract_date") <= last_day) for n, rows in sources.items()})
+        raw_load.load_raw_layer(
+            store, {n: rows.where(F.day("extract_date") <= last_day) for n, rows in sources.items()}
+        )
         publish_models(store)
-        assert published(store, "stg_customer", "customer_name") == published(store, "dim_customer", "customer_name") == [(name,)]
+        assert published(store, "stg_customer", "customer_name") == published(
+            store, "dim_customer", "customer_name"
+        ) == [(name,)]
     kinds = [spark.catalog.getTable(f"{store.database}.{name}").tableType for name in ("stg_customer", "fact_orders")]
     assert kinds == ["VIEW", "EXTERNAL"]
     with pytest.raises(Exception, match="disk full"):
-        publish_models(store, lambda source: store.raw(source).read().withColumn("C_NAME", F.raise_error("disk full").cast("string")))
-    assert published(store, "stg_customer", "customer_name") == published(store, "dim_customer", "customer_name") == [("new",)]
+        publish_models(
+            store,
+            lambda source: store.raw(source).read().withColumn("C_NAME", F.raise_error("disk full").cast("string")),
+        )
+    assert published(store, "stg_customer", "customer_name") == published(
+        store, "dim_customer", "customer_name"
+    ) == [("new",)]
 
 
 def test_a_published_table_follows_a_new_layout_but_never_displaces_a_view(spark, store):
@@ -61,7 +73,9 @@ def test_nodes_and_edges_change_over_in_one_write(spark, store):
     for number, name in enumerate(["old", "new"], start=1):
         document = json.dumps({"nodes": {name: {"resource_type": "model", "depends_on": {"nodes": ["s"]}}}})
         refresh_lineage(store, table(spark, MANIFESTS, [(number, "p", NOW, document)]), NOW + timedelta(number))
-        assert published(store, "lineage_nodes", "node_id") == published(store, "lineage_edges", "downstream_node") == [(name,)]
+        assert published(store, "lineage_nodes", "node_id") == published(
+            store, "lineage_edges", "downstream_node"
+        ) == [(name,)]
         assert store.lineage.version().number == number
 
 
@@ -75,14 +89,24 @@ def test_each_row_gets_the_first_outcome_that_applies_and_a_day_can_be_run_again
         customer=[(1, {"c_custkey": 1}), (2, {"c_custkey": 1}), (2, {"c_custkey": 2})],
         supplier=[(1, {"s_suppkey": 1}), (2, {})],
         part=[(1, {"p_partkey": 1})],
-        orders=[(day, {"o_orderkey": key, "o_custkey": key}) for day, key in [*[(1, key) for key in range(1, 14)], (2, 2)]],
+        orders=[
+            (day, {"o_orderkey": key, "o_custkey": key}) for day, key in [*[(1, key) for key in range(1, 14)], (2, 2)]
+        ],
         lineitem=[
-            *[(1, values) for values in (line(1), line(2), line(2, l_partkey=None), line(3, l_tax=Decimal(-1), **backwards))],
+            *[
+                (1, values)
+                for values in (line(1), line(2), line(2, l_partkey=None), line(3, l_tax=Decimal(-1), **backwards))
+            ],
             *[(1, values) for values in (line(4, l_partkey=9, **backwards), line(5, l_orderkey=2, l_partkey=9))],
-            *[(2, values) for values in (line(1), line(6, l_partkey=9, l_suppkey=8), line(7, l_suppkey=8), line(1, l_orderkey=2))],
+            *[
+                (2, values)
+                for values in (line(1), line(6, l_partkey=9, l_suppkey=8), line(7, l_suppkey=8), line(1, l_orderkey=2))
+            ],
         ],
     )
-    assert load_with_quarantine(store, {name: rows.where(F.day("extract_date") == 1) for name, rows in sources.items()}).any_quarantined
+    assert load_with_quarantine(
+        store, {name: rows.where(F.day("extract_date") == 1) for name, rows in sources.items()}
+    ).any_quarantined
     outcomes = load_with_quarantine(store, sources).outcomes.withColumn("extract_date", F.day("extract_date"))
     assert rows_of(outcomes) == [
         ("customer", 1, "inserted", 1, None),
@@ -107,6 +131,8 @@ def test_each_row_gets_the_first_outcome_that_applies_and_a_day_can_be_run_again
     ]
     assert [store.raw(source).read().count() for source in (CUSTOMER, ORDERS, LINEITEM)] == [2, 2, 2]
     lines = sources["lineitem"]
-    assert rows_of(quarantine_table(store, LINEITEM).read(), *lines.columns) == rows_of(lines.where("row_id NOT IN (0, 6, 9)"))
+    assert rows_of(quarantine_table(store, LINEITEM).read(), *lines.columns) == rows_of(
+        lines.where("row_id NOT IN (0, 6, 9)")
+    )
     assert rows_of(reports_table(store).read(), "quarantined_rows") == [(3,), (17,)]
     assert list(Path(store.root).glob("reports/quarantine/*/extract_date=2025-03-02/*.json"))

@@ -162,4 +162,6 @@ def test_a_drilled_fault_is_undone_only_once_it_is_detected(spark, store, marts)
         drill.undo()
     assert "mktsegment" in drill.mart.read().columns and drill.monitor().is_raised
     assert drill.undo() == marts[fault.model].count() and drill.mart.read().dtypes == marts[fault.model].dtypes
-    assert rows_of(store.incidents.read(), "affected_model", "severity", "status") == [("DIM_CUSTOMER", "CRITICAL", "RESOLVED")]
+    assert rows_of(store.incidents.read(), "affected_model", "severity", "status") == [
+        ("DIM_CUSTOMER", "CRITICAL", "RESOLVED")
+    ]

@@ -133,9 +133,13 @@ def test_reports_hold_every_change_and_asset_however_they_are_paged(store, triag
 
 def test_proposed_changes_are_ranked_each_by_itself_and_store_nothing(spark, tmp_path, situation):
     graph, _, history = situation
-    store, layout = Store(spark, tmp_path, quality_history=history), "changed_node string, column_name string, change_type string"
+    store, layout = Store(
+        spark, tmp_path, quality_history=history
+    ), "changed_node string, column_name string, change_type string"
     rename = [("m.p.orders", "A", "column_dropped"), ("m.p.orders", "B", "column_added")] * 2
-    others = [("m.p.small", "C", "column_added"), ("m.p.fragile", "D", "type_changed"), ("m.p.ORDERS", "E", "type_changed")]
+    others = [
+        ("m.p.small", "C", "column_added"), ("m.p.fragile", "D", "type_changed"), ("m.p.ORDERS", "E", "type_changed")
+    ]
     result = assess_changes(store, graph, table(spark, layout, rename + others))
     assert rows_of(result.ranking, "changed_node", "risk_rank", "asset_node", "depth", "score") == [
         ("m.p.orders", 1, "m.p.fragile", 2, 8),
@@ -151,7 +155,9 @@ def test_proposed_changes_are_ranked_each_by_itself_and_store_nothing(spark, tmp
 
 def test_briefings_come_from_the_rules_without_a_language_model(store, triage):
     lonely, first, *_ = write_briefings(store, triage, NOW).orderBy("model_name", "briefing_rank").collect()
-    assert (lonely.what_changed, lonely.narrative) == ("PRICE went from NUMBER to TEXT", "Nothing is downstream of this model.")
+    assert (lonely.what_changed, lonely.narrative) == (
+        "PRICE went from NUMBER to TEXT", "Nothing is downstream of this model."
+    )
     assert (first.risk_level, first.written_by, lonely.prompt) == ("CRITICAL", "rules", None)
     assert first.narrative.startswith("m.p.fragile is 2 hops below")
     assert "PRIORITY was dropped" in first.prompt and '"table":"m.p.fragile","hops":2,"rows":1500000' in first.prompt
@@ -180,10 +186,17 @@ def test_the_model_can_put_a_hubs_last_asset_first_and_only_failed_calls_are_rep
     def recovered(prompt):
         return '{"level": "MEDIUM", "danger": 40, "sentence": "Asked again."}'
 
-    runs = [write_briefings(store, triage, NOW, narrative.Narrator(model, 2, pause_seconds=0)) for model in (flaky, recovered)]
-    first, second = (rows_of(run, "briefing_rank", "asset_node", "written_by", "model_error", "narrative") for run in runs)
+    runs = [
+        write_briefings(store, triage, NOW, narrative.Narrator(model, 2, pause_seconds=0))
+        for model in (flaky, recovered)
+    ]
+    first, second = (
+        rows_of(run, "briefing_rank", "asset_node", "written_by", "model_error", "narrative") for run in runs
+    )
     assert first[0] == second[0] == (1, "a149", "language_model", None, "Repair this first.")
-    assert [row[1:4] for row in first[1:3]] == [("a001", "rules", "TimeoutError('too slow')"), ("a002", "rules", "unreadable answer")]
+    assert [row[1:4] for row in first[1:3]] == [
+        ("a001", "rules", "TimeoutError('too slow')"), ("a002", "rules", "unreadable answer")
+    ]
     assert [row[4] for row in second[1:]] == ["Asked again."] * 2 + ["It can wait."] * 147
     assert runs[0].schema == runs[1].schema == store.reports("briefings").read().schema
 

@@ -41,7 +41,9 @@ def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, tmp_path):
     with pytest.raises(ZeroDivisionError):
         stored.update(table(spark, PAIRS, [(1, "b")]), "second", notes=lambda written: {"rows": 1 / 0})
     reopened = StoredTable(spark, tmp_path, keys=["k"])
-    assert (rows_of(reopened.read()), reopened.version().notes, reopened.has("second")) == ([(1, "a")], {"rows": 1}, False)
+    assert (
+        rows_of(reopened.read()), reopened.version().notes, reopened.has("second")
+    ) == ([(1, "a")], {"rows": 1}, False)
     stored.replace(table(spark, PAIRS, [(3, "c")]))
     assert rows_of(reopened.read()) == [(3, "c")]
 

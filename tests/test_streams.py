@@ -116,9 +116,13 @@ def test_a_silence_is_stored_while_it_lasts(spark, store, tmp_path):
 def test_a_late_snapshot_is_reported_and_a_repeat_of_the_newest_is_not(spark, store, tmp_path):
     baseline, late, newest = (("m", NOW + timedelta(n), [(name, "TEXT", True)], n == 0) for n, name in enumerate("ABC"))
     for batch in ([baseline, newest], [late, newest]):
-        monitors.start_drift_alerts(store, deliver(spark, tmp_path / "in", schemas.SCHEMA_REGISTRY, batch)).awaitTermination()
+        monitors.start_drift_alerts(
+            store, deliver(spark, tmp_path / "in", schemas.SCHEMA_REGISTRY, batch)
+        ).awaitTermination()
     assert rows_of(monitors.drift_alerts_table(store).read(), "snapshot_at") == [(newest[1],)]
-    assert rows_of(monitors.late_snapshots_table(store).read(), "snapshot_at", "checked_through") == [(late[1], newest[1])]
+    assert rows_of(
+        monitors.late_snapshots_table(store).read(), "snapshot_at", "checked_through"
+    ) == [(late[1], newest[1])]
 
 
 def test_a_rejected_request_is_not_tried_again_when_it_is_redelivered(spark, store, tmp_path):

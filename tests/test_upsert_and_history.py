@@ -148,7 +148,9 @@ def test_a_late_extract_never_overwrites_a_newer_one(spark, store):
 
 
 def test_a_small_load_scans_only_the_keys_of_a_large_table_once_and_writes_only_its_rows(spark, store, monkeypatch):
-    one = orders(spark, (0, 1, 0, "2025-01-01")).withColumn("row_id", F.explode(F.sequence(F.lit(0), F.lit(49_999).cast("bigint"))))
+    one = orders(spark, (0, 1, 0, "2025-01-01")).withColumn(
+        "row_id", F.explode(F.sequence(F.lit(0), F.lit(49_999).cast("bigint")))
+    )
     raw_load.load_table(store, ORDERS, one.withColumn("o_orderkey", F.col("row_id")))
     [base] = store.raw(ORDERS).version().current
     monkeypatch.setattr(type(one), "count", None)
@@ -175,7 +177,9 @@ def test_a_reload_repairs_its_date_without_doubling_rows_or_undoing_later_days(s
     assert rows_of(store.raw(ORDERS).read()) == before
 
     reloaded = raw_load.reload_extract(store, ORDERS, corrected, day)
-    assert rows_of(reloaded.with_actions().selectExpr("O_ORDERKEY", "string(O_ORDERDATE)", "day(_LOADED_AT)", "merge_action")) == [
+    assert rows_of(
+        reloaded.with_actions().selectExpr("O_ORDERKEY", "string(O_ORDERDATE)", "day(_LOADED_AT)", "merge_action")
+    ) == [
         (None, wrong, 1, "untouched"),
         (None, right, 2, "replaced"),
         (1, right, 2, "updated"),
@@ -213,7 +217,9 @@ def test_history_is_the_same_day_by_day_as_all_at_once(spark, tmp_path):
 
 def test_a_snapshot_that_comes_after_a_newer_one_is_refused(spark, store):
     def apply(*days_and_brands):
-        rows = [{"row_id": 1, "extract_date": date(2025, 1, d), "p_partkey": 1, "p_brand": b} for d, b in days_and_brands]
+        rows = [
+            {"row_id": 1, "extract_date": date(2025, 1, d), "p_partkey": 1, "p_brand": b} for d, b in days_and_brands
+        ]
         return update_history_from_extracts(store, PART_SNAPSHOT, table(spark, PART.extract_schema, rows))
 
     apply((1, "A"), (3, "A"))

@@ -37,7 +37,10 @@ def extract(*rows):
 
 def manifest(parents, number=1, project="p"):
     """From each model's name to the names of its parents, one letter each."""
-    nodes = {f"m.{name}": {"resource_type": "model", "depends_on": {"nodes": [f"m.{p}" for p in own]}} for name, own in parents.items()}
+    nodes = {
+        f"m.{name}": {"resource_type": "model", "depends_on": {"nodes": [f"m.{p}" for p in own]}}
+        for name, own in parents.items()
+    }
     return number, project, march(number), json.dumps({"nodes": nodes})
 
 
@@ -119,13 +122,17 @@ def test_staleness_is_traced_only_through_stale_tables(run):
     ages = {"A": 30, "B": 30, "C": 30, "D": 1, "E": 30, "F": None, "X": 30, "Y": 30}
     graph = manifest({"a": "a", "c": "ab", "d": "c", "e": "df", "x": "y", "y": "x"})
     result = run(impact.stale_root_causes, manifests=[graph], model_catalog=[catalog(*entry) for entry in ages.items()])
-    assert rows_of(result) == [("m.a", "m.a", 0), ("m.b", "m.b", 0), ("m.c", "m.a", 1), ("m.c", "m.b", 1), ("m.e", "m.e", 0)]
+    assert rows_of(result) == [
+        ("m.a", "m.a", 0), ("m.b", "m.b", 0), ("m.c", "m.a", 1), ("m.c", "m.b", 1), ("m.e", "m.e", 0)
+    ]
 
 
 def test_an_anomaly_is_blamed_on_its_farthest_ancestor_of_the_same_day(run):
     steady = [100] * 10
     history = [*runs("a", *steady, 5), *runs("z", *steady, 5), *runs("C", *steady, 5), *runs("d", *steady, 100, 5)]
-    result = run(impact.anomaly_root_causes, manifests=[manifest({"b": "az", "c": "b", "d": "c"})], quality_history=history)
+    result = run(
+        impact.anomaly_root_causes, manifests=[manifest({"b": "az", "c": "b", "d": "c"})], quality_history=history
+    )
     assert rows_of(result) == [
         (date(2025, 3, 11), "m.a", 0, "m.a", 0),
         (date(2025, 3, 11), "m.c", 2, "m.a", 2),
@@ -139,9 +146,14 @@ def test_a_dropped_column_reaches_only_as_far_as_it_is_carried(run):
         impact.dropped_column_exposure,
         manifests=[manifest({"b": "a", "c": "b", "d": "a", "e": "d", "f": "c"})],
         schema_registry=snapshots("a", "ID PHONE", "ID EXTRA"),
-        model_catalog=[catalog(*entry) for entry in [("B", 1, "PHONE EXTRA"), ("C", 1, "PHONE"), ("D", 1, "phone"), ("E", 1, "PHONE")]],
+        model_catalog=[
+            catalog(*entry)
+            for entry in [("B", 1, "PHONE EXTRA"), ("C", 1, "PHONE"), ("D", 1, "phone"), ("E", 1, "PHONE")]
+        ],
     )
-    assert rows_of(result) == [("m.a", "PHONE", "column_dropped", "m.b", 1), ("m.a", "PHONE", "column_dropped", "m.c", 2)]
+    assert rows_of(result) == [
+        ("m.a", "PHONE", "column_dropped", "m.b", 1), ("m.a", "PHONE", "column_dropped", "m.c", 2)
+    ]
 
 
 def test_the_backlog_covers_quiet_days_and_goes_by_times_alone(run):
@@ -163,7 +175,9 @@ def test_the_backlog_covers_quiet_days_and_goes_by_times_alone(run):
 
 def test_response_times_give_means_and_the_least_value_that_covers_95_percent(run):
     known = [incident(str(n), "a", "M", march(1), march(1) + timedelta(seconds=n)) for n in range(1, 22)]
-    known += [incident("x", "a", "M", march(2), march(1), march(1, 1), None), incident("y", "a", "M", march(1), severity=None)]
+    known += [
+        incident("x", "a", "M", march(2), march(1), march(1, 1), None), incident("y", "a", "M", march(1), severity=None)
+    ]
     assert rows_of(run(incidents.incident_response_summary, incidents=known)) == [
         ("a", "HIGH", 21, 21, 0, 11.0, 20.0, None, None),
         ("a", "UNKNOWN", 2, 1, 1, -86400.0, -86400.0, 3600.0, 3600.0),
@@ -201,7 +215,9 @@ def test_coverage_counts_each_model_once_per_monitor_that_has_enough_data(run):
 
 
 def test_a_line_gets_the_version_of_its_own_day(run):
-    parts = extract(*[(day, {"p_partkey": 1, "p_brand": brand}) for day, brand in [(2, "typo"), (2, "A"), (3, "A"), (4, "B")]])
+    parts = extract(
+        *[(day, {"p_partkey": 1, "p_brand": brand}) for day, brand in [(2, "typo"), (2, "A"), (3, "A"), (4, "B")]]
+    )
     lines = extract(*[(day, {"l_partkey": key}) for day, key in [(1, 1), (3, 1), (4, 1), (9, 1), (4, 2), (4, None)]])
     result = run(star_schema.lines_with_part_version, src_part=parts, src_lineitem=lines)
     assert [row[1:] for row in rows_of(result, "row_id", "brand", "valid_from", "valid_to")] == [
@@ -214,7 +230,9 @@ def test_a_line_gets_the_version_of_its_own_day(run):
 
 def test_an_hour_without_events_of_a_type_counts_as_zero(run):
     events = [("steady", march(1, hour + 0.5)) for hour in range(10)] + [(None, march(5)), ("steady", None)]
-    events += [("noisy", march(1, hour)) for hour in range(10) for _ in range(1 + 2 * (hour % 2))] + [("noisy", march(2))] * 4
+    events += [
+        ("noisy", march(1, hour)) for hour in range(10) for _ in range(1 + 2 * (hour % 2))
+    ] + [("noisy", march(2))] * 4
     result = run(quality.event_volume_monitor, events=events)
     last_hour = [("noisy", march(2), 4, 10, 2 / math.sqrt(10 / 9), False), ("steady", march(2), 0, 10, None, True)]
     assert_same_rows(rows_of(result.where("baseline_sample_count >= 10")), last_hour)
@@ -223,7 +241,9 @@ def test_an_hour_without_events_of_a_type_counts_as_zero(run):
 
 def test_each_build_is_compared_with_the_last_readable_one(run):
     # The second manifest is cut off on purpose; made up for the test.
-    builds = [manifest({"c": "ab"}), (2, "p", march(2), '{"nodes"'), manifest({"c": "dbb"}, 3), manifest({"c": "bd"}, 4)]
+    builds = [
+        manifest({"c": "ab"}), (2, "p", march(2), '{"nodes"'), manifest({"c": "dbb"}, 3), manifest({"c": "bd"}, 4)
+    ]
     assert rows_of(run(lineage.lineage_changes, manifests=[*builds, manifest({"x": "y"}, 5, "other")])) == [
         (3, "m.a", "m.c", "p", 1, "edge_removed"),
         (3, "m.d", "m.c", "p", 1, "edge_added"),
@@ -233,7 +253,18 @@ def test_each_build_is_compared_with_the_last_readable_one(run):
 def test_the_backtest_trades_recall_for_precision(run):
     # Ten runs of 99 and 101 deviate by 1.054, so 103 scores 2.85 and 104 scores 3.79.
     history = [*runs("a", *[99, 101] * 5, 103), *runs("b", *[99, 101] * 5, 104), *runs("c", 5)]
-    known = [incident(str(n), "volume_anomaly", model, at) for n, (model, at) in enumerate([("B", march(11)), ("b", march(11, 1)), ("C", march(1))])]
-    result = run(quality.threshold_backtest, quality_history=history, incidents=[*known, incident("x", "null_surge", "A", march(11))])
-    by_threshold = {"2.0": (2, 2, 1, 0.5, 0.5), "2.5": (2, 2, 1, 0.5, 0.5), "3.0": (1, 2, 1, 1.0, 0.5), "4.0": (0, 2, 0, None, 0.0)}
-    assert rows_of(result) == [(window, Decimal(z), *counts) for window in (14, 30, 60) for z, counts in by_threshold.items()]
+    known = [
+        incident(str(n), "volume_anomaly", model, at)
+        for n, (model, at) in enumerate([("B", march(11)), ("b", march(11, 1)), ("C", march(1))])
+    ]
+    result = run(
+        quality.threshold_backtest,
+        quality_history=history,
+        incidents=[*known, incident("x", "null_surge", "A", march(11))],
+    )
+    by_threshold = {
+        "2.0": (2, 2, 1, 0.5, 0.5), "2.5": (2, 2, 1, 0.5, 0.5), "3.0": (1, 2, 1, 1.0, 0.5), "4.0": (0, 2, 0, None, 0.0)
+    }
+    assert rows_of(result) == [
+        (window, Decimal(z), *counts) for window in (14, 30, 60) for z, counts in by_threshold.items()
+    ]

@@ -140,10 +140,13 @@ def drill(store: Store, inputs: Inputs, options: Namespace) -> bool:
     return results.where("NOT detected").isEmpty()
 
 
+JOBS = (init, validate, load, reload, quarantine, build, daily, freshness, requests, incidents, publish, whatif, drill)
+
+
 def argument_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for job in (init, validate, load, reload, quarantine, build, daily, freshness, requests, incidents, publish, whatif, drill):
+    for job in JOBS:
         command = commands.add_parser(job.__name__, help=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="folder of the input tables")
@@ -159,7 +162,9 @@ def argument_parser() -> ArgumentParser:
             command.add_argument("--day", required=True, type=date.fromisoformat, help="the extract's date")
         if job is whatif:
             about = "TYPE is column_dropped, type_changed or column_added; may be repeated"
-            command.add_argument("--change", required=True, action="append", nargs=3, metavar=("NODE", "COLUMN", "TYPE"), help=about)
+            command.add_argument(
+                "--change", required=True, action="append", nargs=3, metavar=("NODE", "COLUMN", "TYPE"), help=about
+            )
         if job is incidents:
             command.add_argument("--status", default=EVERY_STATUS, help="list only this status")
             command.add_argument("--limit", default=20, type=int, help="how many to list")

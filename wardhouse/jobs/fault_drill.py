@@ -68,8 +68,18 @@ class Fault:
 STANDARD_FAULTS = (
     Fault.lost_rows("volume_drop", "fact_lineitem", "order_key % 4 = 0"),
     Fault.lost_values("null_surge", "fact_orders", "customer_key", "order_key % 3 = 0"),
-    Fault("schema_column_rename", "dim_customer", "schema_drift", lambda t: t.withColumnRenamed("market_segment", "mktsegment")),
-    Fault("schema_type_change", "fact_orders", "schema_drift", lambda t: t.withColumn("total_price", t.total_price.cast("string"))),
+    Fault(
+        "schema_column_rename",
+        "dim_customer",
+        "schema_drift",
+        lambda t: t.withColumnRenamed("market_segment", "mktsegment"),
+    ),
+    Fault(
+        "schema_type_change",
+        "fact_orders",
+        "schema_drift",
+        lambda t: t.withColumn("total_price", t.total_price.cast("string")),
+    ),
     Fault("freshness_sla_breach", "fact_orders", "sla_breach", age_hours=48, sla_hours=24),
 )
 
@@ -103,7 +113,9 @@ class Drill:
         about = {"incident_type": self.fault.incident_type, "affected_model": self.fault.model, "severity": severity}
         try:
             self._set_fault(active=True)
-            self.incident_id = submit_request(self.store, "create", self.run_at, details={"drill": self.fault.name}, **about)
+            self.incident_id = submit_request(
+                self.store, "create", self.run_at, details={"drill": self.fault.name}, **about
+            )
         except Exception:
             self._set_fault(active=False)
             raise
@@ -161,7 +173,9 @@ class Drill:
         return Alarm(*scored.select(*QUALITY_ALARMS[self.fault.incident_type]).first())
 
 
-def run_fault_drill(store: Store, models: dict[str, DataFrame], run_at: datetime, faults: Sequence[Fault] = STANDARD_FAULTS) -> DataFrame:
+def run_fault_drill(
+    store: Store, models: dict[str, DataFrame], run_at: datetime, faults: Sequence[Fault] = STANDARD_FAULTS
+) -> DataFrame:
     """Drill each fault on the stored `models`, against the metric history of `store`: one row per fault.
 
     A fault that no monitor detects stays in the drill's store as `INJECTED`, to be looked into.
@@ -171,8 +185,9 @@ def run_fault_drill(store: Store, models: dict[str, DataFrame], run_at: datetime
     def run(fault: Fault) -> dict:
         own = Store(store.spark, f"{root}/{fault.name}", quality_history=store.quality_metrics.read())
         drill = Drill(own, fault, models[fault.model], run_at)
-        result = drill.backup.selectExpr("count(*) AS rows_before", f"count_if({fault.affected}) AS affected_rows").first().asDict()
-        result |= {"scenario": fault.name, "model_name": fault.model.upper(), "alarmed_before": drill.alarm_before()}
+        sizes = drill.backup.selectExpr("count(*) AS rows_before", f"count_if({fault.affected}) AS affected_rows")
+        result = {"scenario": fault.name, "model_name": fault.model.upper(), **sizes.first().asDict()}
+        result["alarmed_before"] = drill.alarm_before()
         drill.inject()
         result["rows_during"] = drill.mart.read().count()
         result["detected"], result["z_score"] = drill.monitor()

@@ -19,8 +19,17 @@ from wardhouse.session import concurrently, materialize
 
 # The columns of each kind of row, under the name that it is published by.
 LINEAGE_COLUMNS = {
-    "lineage_nodes": "project_name node_id node_name resource_type schema_name database_name columns captured_at".split(),
-    "lineage_edges": "project_name upstream_node downstream_node parsed_at".split(),
+    "lineage_nodes": [
+        "project_name",
+        "node_id",
+        "node_name",
+        "resource_type",
+        "schema_name",
+        "database_name",
+        "columns",
+        "captured_at",
+    ],
+    "lineage_edges": ["project_name", "upstream_node", "downstream_node", "parsed_at"],
 }
 
 

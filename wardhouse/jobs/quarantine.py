@@ -58,7 +58,9 @@ def load_with_quarantine(store: Store, sources: Tables, extract_date: date | Non
         # Row ids that were only just made up must not change between the scans below.
         return _load_sound_rows(store, table, rows if "row_id" in sources[table.name].columns else materialize(rows))
 
-    days = set().union(*[own for tier in LOAD_TIERS for own in concurrently(store.spark, [partial(load, t) for t in tier])])
+    days: set[str] = set()
+    for tier in LOAD_TIERS:
+        days.update(*concurrently(store.spark, [partial(load, table) for table in tier]))
     reports = reports_table(store)
     reports.append(_reports(store, sorted(map(date.fromisoformat, days))))
     stored = reports.read_partitions(days)
@@ -99,8 +101,9 @@ def _with_outcome(store: Store, table: SourceTable, rows: DataFrame) -> DataFram
         _failing(rows, table, "date_order", "date_order"),
         F.col("_fault.outcome"),
     )
-    judged = rows.join(materialize(first), EXTRACT_ORDER, "left").select(*rows.columns, outcome.alias("outcome"), "_fault")
-    return judged.withColumn("missing_key", F.expr("if(outcome = _fault.outcome, _fault.missing_key, NULL)")).drop("_fault")
+    missing_key = F.when(outcome == F.col("_fault.outcome"), F.col("_fault.missing_key"))
+    judged = rows.join(materialize(first), EXTRACT_ORDER, "left")
+    return judged.select(*rows.columns, outcome.alias("outcome"), missing_key.alias("missing_key"))
 
 
 def _failing(rows: DataFrame, table: SourceTable, check_name: str, outcome: str) -> Column:
@@ -121,7 +124,9 @@ def _without_parent(store: Store, rows: DataFrame, key: ForeignKey) -> DataFrame
     parent = next(table for table in SOURCE_TABLES if table.name == key.parent_table)
     known = store.raw(parent).read().selectExpr(f"{parent.raw_key[0]} AS missing_key", "struct(_LOADED_AT) AS parent")
     used = rows.selectExpr(*EXTRACT_ORDER, f"bigint({key.column}) AS missing_key")
-    missing = skew_join(used, known, ["missing_key"], "left").where("parent IS NULL OR date(parent._LOADED_AT) > extract_date")
+    missing = skew_join(used, known, ["missing_key"], "left").where(
+        "parent IS NULL OR date(parent._LOADED_AT) > extract_date"
+    )
     return missing.selectExpr(*EXTRACT_ORDER, f"'missing_{parent.name.removesuffix('s')}' AS outcome", "missing_key")
 
 
@@ -131,9 +136,8 @@ def _reports(store: Store, days: list[date]) -> DataFrame:
     counted = materialize(union_named(set_aside, "table_name").where(in_days).groupBy(*group, "missing_key").count())
     samples = smallest_values(without_nulls(counted, ["missing_key"]), group, "missing_key", "sample_keys")
     quarantined = counted.groupBy(group).agg(F.expr("sum(count) AS row_count")).join(samples, group, "left")
-    loaded = raw_load.load_log(store).selectExpr(
-        "table_name", "extract_date", "stack(2, 'inserted', inserted_rows, 'updated', updated_rows) AS (outcome, row_count)"
-    )
+    actions = "stack(2, 'inserted', inserted_rows, 'updated', updated_rows) AS (outcome, row_count)"
+    loaded = raw_load.load_log(store).selectExpr("table_name", "extract_date", actions)
     return (
         quarantined.unionByName(loaded.where(in_days).where("row_count > 0"), allowMissingColumns=True)
         .groupBy("extract_date")

@@ -119,7 +119,8 @@ def stage_extracts(store: Store, table: SourceTable, rows: DataFrame) -> list[da
 
 def merge_staged(store: Store, table: SourceTable, strict: bool = False) -> TableLoad:
     """Merge the staged extracts that aren't finished."""
-    return _merge(store, table, sorted(store.staging.extracts(table.name) - set(finished_extracts(store, table))), strict)
+    waiting = store.staging.extracts(table.name) - set(finished_extracts(store, table))
+    return _merge(store, table, sorted(waiting), strict)
 
 
 def load_log(store: Store) -> DataFrame:

@@ -39,7 +39,9 @@ def assess_drift(store: Store, graph: DataFrame, weights: RiskWeights = DEFAULT_
     return Triage(drift, impact.rank_blast_radius(graph, drift, store.quality_metrics.read(), weights))
 
 
-def assess_changes(store: Store, graph: DataFrame, changes: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS) -> WhatIf:
+def assess_changes(
+    store: Store, graph: DataFrame, changes: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS
+) -> WhatIf:
     """Rank the impact of changes that are only proposed. Nothing in the store is altered.
 
     `changes` has `changed_node` (an exact node id), `column_name` and `change_type`, which is
@@ -66,7 +68,8 @@ def write_briefings(store: Store, triage: Triage, run_at: datetime, narrator: Na
     judgements = store.table("reports/judgements", JUDGEMENTS, keys=["prompt"])
     if narrator is not None:
         prompts = drafts.select("prompt").dropna().distinct()
-        judgements.update(narrator.judge(prompts.join(judgements.read().where("model_error IS NULL"), "prompt", "left_anti")))
+        answered = judgements.read().where("model_error IS NULL")
+        judgements.update(narrator.judge(prompts.join(answered, "prompt", "left_anti")))
     briefings = store.reports("briefings")
     briefings.replace(rank_briefings(drafts, judgements.read()), run_label("briefings", run_at))
     return briefings.read()

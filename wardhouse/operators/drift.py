@@ -120,9 +120,10 @@ def likely_renames(registry: DataFrame) -> DataFrame:
     added = _columns_only_in(pairs, "latest", "baseline").toDF("model_name", "after", "data_type", "new")
     difference = "levenshtein(old.name, new.name) / greatest(length(old.name), length(new.name))"
     best_first = f"ORDER BY least({difference}, 0.5), abs(old.offset - new.offset), old.offset, new.offset"
+    ranks = [f"row_number() OVER (PARTITION BY model_name, {s}.name {best_first}) {s}_rank" for s in ("old", "new")]
     return (
         dropped.join(added, ["model_name", "after", "data_type"])
-        .selectExpr("*", *[f"row_number() OVER (PARTITION BY model_name, {s}.name {best_first}) {s}_rank" for s in ("old", "new")])
+        .selectExpr("*", *ranks)
         .where("old_rank = 1 AND new_rank = 1")
         .selectExpr("model_name", "new.ordinal_position", "old.name AS old_name", "new.name AS new_name", "data_type")
     )
@@ -134,9 +135,8 @@ def _columns_only_in(pairs: DataFrame, own: str, other: str) -> DataFrame:
     columns = names.selectExpr("*", f"posexplode({own})").where("NOT array_contains(others, col.column_name)")
     placed = columns.selectExpr("*", "slice(reverse(array_intersect(slice(names, 1, pos), others)), 1, 1) AS after")
     offset = "pos - coalesce(array_position(names, get(after, 0)), 0)"
-    return placed.selectExpr(
-        "model_name", "after", "col.data_type", f"(col.column_name AS name, pos + 1 AS ordinal_position, {offset} AS offset)"
-    )
+    column = f"(col.column_name AS name, pos + 1 AS ordinal_position, {offset} AS offset)"
+    return placed.selectExpr("model_name", "after", "col.data_type", column)
 
 
 def distinct_snapshots(registry: DataFrame) -> DataFrame:

@@ -120,7 +120,8 @@ def reach(graph: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     for arrivals in _first_arrivals(graph, numbered):
         if len(pieces) == MAX_PIECES:
             pieces = [materialize(totals())]
-        pieces.append(_by_start(arrivals).selectExpr("start", "bigint(depth = 1)", "1L", "depth").toDF(*pieces[0].columns))
+        counts = _by_start(arrivals).selectExpr("start", "bigint(depth = 1)", "1L", "depth")
+        pieces.append(counts.toDF(*pieces[0].columns))
     return numbered.join(totals(), "start").drop("start")
 
 

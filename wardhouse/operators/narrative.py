@@ -82,9 +82,13 @@ class Narrator:
                 for batch in batches:
                     yield pa.RecordBatch.from_pylist(list(pool.map(ask, batch["prompt"].to_pylist())), layout)
 
-        replies = prompts.repartition(self.tasks, "prompt").mapInArrow(ask_all, "prompt string, answer string, error string")
+        replies = prompts.repartition(self.tasks, "prompt").mapInArrow(
+            ask_all, "prompt string, answer string, error string"
+        )
         # Models like to wrap their JSON in prose or a code fence.
-        reply = F.from_json(F.regexp_extract("answer", r"(?s)\{.*\}", 0), "level string, danger double, sentence string")
+        reply = F.from_json(
+            F.regexp_extract("answer", r"(?s)\{.*\}", 0), "level string, danger double, sentence string"
+        )
         is_usable = F.upper(reply.level).isin(LEVELS) & reply.danger.between(0, 100) & (F.trim(reply.sentence) != "")
         return replies.select(
             "prompt",
@@ -140,7 +144,9 @@ def rank_briefings(drafts: DataFrame, judgements: DataFrame) -> DataFrame:
     The level decides, then the language model's `danger`, then the rule-based rank.
     """
     judged = drafts.join(judgements, "prompt", "left").withColumn("risk_level", F.coalesce("level", "risk_level"))
-    order = [F.array_position(F.lit(LEVELS), F.col("risk_level")), F.desc_nulls_last("danger"), "risk_rank", "changed_node"]
+    order = [
+        F.array_position(F.lit(LEVELS), F.col("risk_level")), F.desc_nulls_last("danger"), "risk_rank", "changed_node"
+    ]
     return number_series(judged, ["model_name"], order, "briefing_rank").selectExpr(
         "model_name",
         "int(briefing_rank) AS briefing_rank",

@@ -44,7 +44,8 @@ def raw_lineitem_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     is_newest = _in_newest_extract(lines)
     table = inputs.new_store().table("raw/lineitem", keys=key)
     table.replace(collapse(lines.where(~is_newest), key, EXTRACT_ORDER, AUDIT_NAMES).drop(*EXTRACT_ORDER))
-    table.update(upsert_changes(table.read(), lines.where(is_newest), key, EXTRACT_ORDER, AUDIT_NAMES).drop(*EXTRACT_ORDER))
+    changes = upsert_changes(table.read(), lines.where(is_newest), key, EXTRACT_ORDER, AUDIT_NAMES)
+    table.update(changes.drop(*EXTRACT_ORDER))
     return layout.lower_case(table.read().fillna({"merge_action": "untouched"}))
 
 

@@ -63,12 +63,15 @@ def _judged(table: str, key: list[str], parents: dict[str, str], checks: str = "
     SELECT s.*, CASE WHEN {" OR ".join(f"{column} IS NULL" for column in [*key, *parents.values()])} THEN 'null_key'
         WHEN row_id < max(row_id) OVER (PARTITION BY extract_date, {", ".join(key)}) THEN 'superseded' {checks}
         {" ".join(f"{absent[name]} 'missing_{name.removesuffix('s')}'" for name in parents)} END AS fault,
-        CASE WHEN fault NOT LIKE 'missing%' THEN NULL {" ".join(f"{absent[n]} {parents[n]}" for n in parents)} END missing
+        CASE WHEN fault NOT LIKE 'missing%' THEN NULL
+        {" ".join(f"{absent[n]} {parents[n]}" for n in parents)} END missing
     FROM src_{table} s {joins}),
-{table}_keys AS (SELECT {key[0]} AS value, min(extract_date) AS since FROM {table}_faults WHERE fault IS NULL GROUP BY 1),
+{table}_keys AS (
+    SELECT {key[0]} AS value, min(extract_date) AS since FROM {table}_faults WHERE fault IS NULL GROUP BY 1),
 {table}_outcomes AS (
     SELECT '{table}' AS table_name, extract_date, missing, coalesce(fault, if(extract_date =
-        min(extract_date) FILTER (fault IS NULL) OVER (PARTITION BY {", ".join(key)}), 'inserted', 'updated')) AS outcome
+        min(extract_date) FILTER (fault IS NULL) OVER (PARTITION BY {", ".join(key)}),
+        'inserted', 'updated')) AS outcome
     FROM {table}_faults)"""
 
 
@@ -77,7 +80,9 @@ _LINE_CHECKS = f"""WHEN least(l_quantity, l_extendedprice, l_discount, l_tax) <
 _LINE_PARENTS = {"orders": "l_orderkey", "part": "l_partkey", "supplier": "l_suppkey"}
 
 QUARANTINED_LOAD = f"""
-WITH {_judged("customer", ["c_custkey"], {})}, {_judged("supplier", ["s_suppkey"], {})}, {_judged("part", ["p_partkey"], {})},
+WITH {_judged("customer", ["c_custkey"], {})},
+{_judged("supplier", ["s_suppkey"], {})},
+{_judged("part", ["p_partkey"], {})},
 {_judged("orders", ["o_orderkey"], {"customer": "o_custkey"}, "WHEN o_totalprice < 0 THEN 'negative_amount'")},
 {_judged("lineitem", ["l_orderkey", "l_linenumber"], _LINE_PARENTS, _LINE_CHECKS)}
 SELECT table_name, extract_date, outcome, count(*) AS row_count,

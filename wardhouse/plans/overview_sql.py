@@ -1,17 +1,8 @@
 """The results of the queries that span all monitors, stated in DuckDB SQL."""
 
 from wardhouse.plans.impact_sql import RANKING
-from wardhouse.plans.inputs_sql import (
-    DESCENDANTS,
-    DRIFT,
-    FRESHNESS,
-    MANIFEST_NODES,
-    MODEL_NAMES,
-    MODELS,
-    SCORED_RUNS,
-    for_each,
-)
-from wardhouse.plans.overview import ARRIVAL_COLUMNS
+from wardhouse.plans.inputs_sql import DESCENDANTS, DRIFT, FRESHNESS, MANIFEST_NODES, MODELS, SCORED_RUNS, for_each
+from wardhouse.plans.overview import ARRIVAL_COLUMNS, PUBLISHED_NAMES
 from wardhouse.plans.quality_sql import HISTORY_WITH_NEW_RUN
 from wardhouse.plans.star_schema_sql import PART_HISTORY, SUPPLIER_HISTORY
 
@@ -77,13 +68,14 @@ SELECT project_name, count(model_key) AS model_count, count(*) FILTER (timed) AS
     count(*) FILTER (NOT (timed OR baselined OR measured)) AS unwatched
 FROM readable LEFT JOIN marked USING (project_name) WHERE is_current GROUP BY project_name"""
 
-_COUNTED = (*MODEL_NAMES, "snap_supplier", "snap_part", "lineage_nodes", "lineage_edges", "quality_metrics")
 _PUBLISHED_COUNTS = f"""
 WITH {MODELS}, {MANIFEST_NODES}, snap_supplier AS ({SUPPLIER_HISTORY}), snap_part AS ({PART_HISTORY}),
 lineage_nodes AS (FROM kept_nodes WHERE is_current), lineage_edges AS (FROM dependencies WHERE is_current),
 quality_metrics AS (FROM quality_history)
-{for_each((*_COUNTED, "schema_registry", "incidents"), "SELECT '$name' AS object_name, count(*) AS row_count FROM $name")}"""
-_DAY_BEFORE = ", ".join(f"{name} AS (FROM main.{name} WHERE {at} < '2025-03-31')" for name, at in ARRIVAL_COLUMNS.items())
+{for_each(PUBLISHED_NAMES, "SELECT '$name' AS object_name, count(*) AS row_count FROM $name")}"""
+_DAY_BEFORE = ", ".join(
+    f"{name} AS (FROM main.{name} WHERE {at} < '2025-03-31')" for name, at in ARRIVAL_COLUMNS.items()
+)
 
 CATALOG_PUBLICATION = f"""
 (WITH {_DAY_BEFORE} SELECT 1 AS run_number, * FROM ({_PUBLISHED_COUNTS}))
@@ -113,9 +105,11 @@ drills(scenario, model_name, rows_before, rows_during, affected_rows, detected,
     SELECT 'volume_drop', 'FACT_LINEITEM', b.row_count, d.row_count, b.row_count - d.row_count,
         d.is_volume_anomaly, d.z_score, b.is_volume_anomaly
     FROM {_scored("FACT_LINEITEM", "FROM fact_lineitem")} b, {_scored("FACT_LINEITEM", _FEWER_LINES)} d
-    UNION ALL SELECT 'null_surge', 'FACT_ORDERS', size, size, nulled, d.is_null_anomaly, d.null_z_score, b.is_null_anomaly
+    UNION ALL SELECT 'null_surge', 'FACT_ORDERS', size, size, nulled,
+        d.is_null_anomaly, d.null_z_score, b.is_null_anomaly
     FROM orders_size, {_scored("FACT_ORDERS", "FROM fact_orders")} b, {_scored("FACT_ORDERS", _NULLED_ORDERS)} d
     UNION ALL SELECT 'schema_column_rename', 'DIM_CUSTOMER', count(*), count(*), 0, true, NULL, false FROM dim_customer
     UNION ALL SELECT 'schema_type_change', 'FACT_ORDERS', size, size, 0, true, NULL, false FROM orders_size
     UNION ALL SELECT 'freshness_sla_breach', 'FACT_ORDERS', size, size, 0, true, NULL, false FROM orders_size)
-SELECT *, if(detected, 'RESOLVED', 'INJECTED') AS status, if(detected, rows_before, NULL) AS rows_restored FROM drills"""
+SELECT *, if(detected, 'RESOLVED', 'INJECTED') AS status, if(detected, rows_before, NULL) AS rows_restored
+FROM drills"""

@@ -55,7 +55,8 @@ candidates AS (
         [least(levenshtein(old_name, new_name) / greatest(length(old_name), length(new_name)), 0.5),
             abs(d.steps - a.steps), d.steps, a.steps] AS cost
     FROM anchored d JOIN anchored a USING (model_name, data_type)
-    WHERE d.change_type = 'column_dropped' AND a.change_type = 'column_added' AND d.anchor IS NOT DISTINCT FROM a.anchor)
+    WHERE d.change_type = 'column_dropped' AND a.change_type = 'column_added'
+        AND d.anchor IS NOT DISTINCT FROM a.anchor)
 SELECT * EXCLUDE (cost) FROM candidates
 QUALIFY cost = min(cost) OVER (PARTITION BY model_name, old_name)
     AND cost = min(cost) OVER (PARTITION BY model_name, new_name)"""

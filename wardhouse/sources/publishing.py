@@ -57,7 +57,9 @@ class Publisher:
 
     def _prepared(self, name: str) -> str:
         if not self._is_created:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {sql_string(self.location)}")
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {sql_string(self.location)}"
+            )
             self._is_created = True
         return self.full_name(name)
 
@@ -81,10 +83,10 @@ def _current_rows(stored: StoredTable) -> str:
 
 def _folder_rows(stored: StoredTable, write: Write, schema: StructType) -> str:
     present = {name.lower() for name in StructType.fromJson(write.schema).names}
-    columns = [
-        f"CAST({quoted(f.name) if f.name.lower() in present else 'NULL'} AS {f.dataType.simpleString()}) {quoted(f.name)}"
-        for f in schema
-    ]
-    held = f"string({stored.partition_by}) IN ({', '.join(map(sql_string, write.partitions))})" if write.partitions else "true"
-    kept = " AND ".join([held, *[f"({condition}) IS NOT TRUE" for condition in write.dropped]])
-    return f"SELECT {', '.join(columns)} FROM parquet.{quoted(stored.folder.uri(write.name))} WHERE {kept}"
+    values = [quoted(name) if name.lower() in present else "NULL" for name in schema.names]
+    columns = [f"CAST({value} AS {f.dataType.simpleString()}) {quoted(f.name)}" for value, f in zip(values, schema)]
+    kept = ["true", *[f"({condition}) IS NOT TRUE" for condition in write.dropped]]
+    if write.partitions:
+        kept.append(f"string({stored.partition_by}) IN ({', '.join(map(sql_string, write.partitions))})")
+    files = f"parquet.{quoted(stored.folder.uri(write.name))}"
+    return f"SELECT {', '.join(columns)} FROM {files} WHERE {' AND '.join(kept)}"

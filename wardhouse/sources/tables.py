@@ -168,7 +168,8 @@ class StoredTable:
         if self.partition_by:
             earlier = [w._replace(partitions=sorted(set(w.partitions) - set(write.partitions))) for w in earlier]
             earlier = [w for w in earlier if w.partitions]
-        written = self.spark.read.load(self.folder.child(write.name), self.file_format, rows.schema) if self.keys else None
+        path = self.folder.child(write.name)
+        written = self.spark.read.load(path, self.file_format, rows.schema) if self.keys else None
         described = {**version.notes, **(notes(written) if notes else {})}
         self._commit(version._replace(newest=write, current=[*earlier, write], notes=described))
         return written
