@@ -70,7 +70,7 @@ def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_di
     """
     groups = near_duplicate_groups(documents, shingle_words=shingle_words, max_distance=max_distance)
     key, position = free_name("document", documents), free_name("position", documents)
-    firsts = groups.where("is_first").select(F.struct("row_key", "doc_id").alias(key))
+    firsts = groups.where("is_first").select(F.struct("row_key", "doc_id").alias(key)).distinct()
     keyed = documents.withColumn(key, F.struct(row_key().alias("row_key"), "doc_id"))
     others = F.to_json(F.struct(*[quoted(name) for name in documents.columns if name != "text"]))
     # Both steps partition by the same key, so the texts are shuffled only once.
