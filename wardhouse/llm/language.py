@@ -82,21 +82,22 @@ def train_language_model(
     It keeps an n-gram only at `min_relative_frequency` times the frequency that the n-gram has in the
     language that uses it most, so that wrong labels and shared boilerplate don't blur the filters.
     """
-    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    sizes = labelled.groupBy("lang").count().dropna().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
-    languages = [language for language, _ in sizes]
-    filters = np.zeros((-(-len(languages) // 8), 2**SLOT_BITS), np.uint8)
-    if languages:
-        numbered = rows.select("text", (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"))
-        size = F.lit([count for _, count in sizes])[F.col("language")]
-        sample = numbered.where(F.pmod(F.xxhash64("text"), size) < sample_documents).distinct()
+    learned = []
+    if sizes:
+        labels, counts = (F.lit(list(column)) for column in zip(*sizes))
+        numbered = labelled.select("text", (F.array_position(labels, F.col("lang")) - 1).alias("language")).dropna()
+        sample = numbered.where(F.pmod(F.xxhash64("text"), counts[F.col("language")]) < sample_documents).distinct()
         kept = _usual_grams(sample, gram_lengths, min_relative_frequency)
-        for language, bits in kept.groupBy("language").applyInArrow(_filter, "language int, bits binary").collect():
-            filters[language // 8] |= np.unpackbits(np.frombuffer(bits, np.uint8)) << language % 8
-    filled = [np.mean(filters[language // 8] >> language % 8 & 1) for language in range(len(languages))]
-    return LanguageModel(tuple(languages), tuple(gram_lengths), filters, np.array(filled) ** PROBES)
+        learned = sorted(kept.groupBy("language").applyInArrow(_filter, "language int, bits binary").collect())
+    filters, filled = np.zeros((-(-len(learned) // 8), 2**SLOT_BITS), np.uint8), np.zeros(len(learned))
+    for place, (_, packed) in enumerate(learned):
+        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+        filters[place // 8] |= bits << place % 8
+        filled[place] = bits.mean()
+    return LanguageModel(tuple(sizes[n].lang for n, _ in learned), tuple(gram_lengths), filters, filled**PROBES)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
