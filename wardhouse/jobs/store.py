@@ -37,8 +37,10 @@ class Store:
     """The tables of one warehouse, under one folder. Each is created when it is first written.
 
     `incidents`, `quality_history` and `schema_registry` are existing tables to carry on from.
-    They are read where they lie and are never changed, so pass them on every run. Jobs publish their
-    tables in the catalog's `database`, which by default is named after a hash of the folder.
+    They are never changed, and are read where they lie until the store's table is first published,
+    which copies them in. Pass them on every run.
+
+    Jobs publish their tables in the catalog's `database`, by default one named after a hash of the folder.
     """
 
     def __init__(

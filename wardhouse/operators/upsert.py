@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.checks import repeated_values
-from wardhouse.operators.keyed import any_null, latest_per_key, skew_join, without_match, without_nulls
+from wardhouse.operators.keyed import any_null, latest_per_key, skew_join, with_match, without_match, without_nulls
 
 
 def merged_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: Sequence[str] = ()) -> DataFrame:
@@ -61,12 +61,13 @@ def upsert_changes(
     columns. Any other is `inserted`. If the source repeats a key, the greatest `order` wins; without
     an `order` that is an error. `batch_column` is as in `collapse`.
 
-    The target is scanned once, and only for its key and audit columns.
+    The target is scanned once, and only for its key and audit columns. If the source's keys are
+    few enough to broadcast, only the target's matching keys are shuffled.
     """
     if not order and not repeated_values(source, keys).isEmpty():
         raise ValueError(f"The source repeats a value of {list(keys)}; give an order to pick one")
     batch = collapse(source, keys, order or keys, audit, batch_column) if order or batch_column else source
-    stored = without_nulls(target, keys).select(*keys, F.struct(*audit).alias("_stored"))
+    stored = with_match(target.select(*keys, F.struct(*audit).alias("_stored")), source, keys)
     is_new = F.isnull("_stored")
     first_load = {name: F.when(is_new, F.col(name)).otherwise(F.col("_stored")[name]) for name in audit}
     action = F.when(is_new, "inserted").otherwise("updated")

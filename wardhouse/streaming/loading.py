@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardhouse.jobs.store import Store
 from wardhouse.operators.keyed import with_match
 from wardhouse.operators.upsert import collapse
-from wardhouse.session import session_settings
+from wardhouse.session import materialize_measured, session_settings
 from wardhouse.sources.tables import StoredTable
 from wardhouse.streaming.batches import start
 from wardhouse.warehouse import extracts
@@ -35,14 +35,19 @@ def start_raw_upsert(
     """Upsert extracted rows into the raw table, in whatever order they arrive.
 
     A late row never overwrites a newer one, though it does move the key's load time back.
-    Each batch writes only the keys that it touches.
+    Each batch writes only the keys that it touches, and reads the stored values only if it has late rows.
     """
-    raw = store.raw(table)
+    raw, key, audit = store.raw(table), table.raw_key, extracts.AUDIT_NAMES
 
     def merge(rows: DataFrame, label: str) -> None:
-        touched = with_match(raw.read(), rows, table.raw_key)
-        candidates = touched.unionByName(rows)
-        raw.update(collapse(candidates, table.raw_key, EXTRACT_ORDER, extracts.AUDIT_NAMES), label)
+        stored = raw.read()
+        touched = with_match(stored.selectExpr(*key, *EXTRACT_ORDER, *audit, "true AS is_stored"), rows, key)
+        winners = collapse(rows.unionByName(touched, allowMissingColumns=True), key, EXTRACT_ORDER, audit)
+        winners, late_keys = materialize_measured(winners, F.count("is_stored"))
+        changes = winners.where("is_stored IS NULL").select(stored.columns)
+        if late_keys:
+            changes = changes.unionByName(stored.drop(*audit).join(winners.where("is_stored").select(key + audit), key))
+        raw.update(changes, label)
 
     prepared = extracts.in_raw_form(source_rows, table)
     return start(store, f"upsert_{table.name}", prepared, merge, every)
