@@ -16,11 +16,9 @@ from wardhouse.jobs.schema_registration import register_schemas
 from wardhouse.jobs.store import Store, run_label
 from wardhouse.jobs.triage import Triage, assess_drift, write_briefings, write_triage_reports
 from wardhouse.jobs.warehouse_build import RawReader, WarehouseBuild, build_warehouse
-from wardhouse.operators.graph import reach
 from wardhouse.operators.narrative import Narrator
 from wardhouse.session import concurrently
 from wardhouse.sources.catalog import describe_tables
-from wardhouse.sources.literals import literal_table
 
 
 @dataclass(frozen=True)
@@ -49,18 +47,15 @@ def run_daily(
     """
     spark = store.spark
     build = build_warehouse(store, run_at, read_raw)
-    node_id = F.concat(F.lit(f"model.{project}."), "model_name")
 
-    def trace_lineage() -> tuple[DataFrame, DataFrame]:
+    def trace_lineage() -> DataFrame:
         if store.lineage.has(run_label("lineage", run_at)):
             publish_lineage(store)
         else:
             refresh_lineage(store, manifests, run_at)
-        graph = stored_graph(store)
-        names = literal_table(spark, [{"model_name": name} for name in build.models], "model_name string")
-        return graph, reach(graph, names.select(node_id.alias("node_id")))
+        return stored_graph(store)
 
-    metrics, (graph, reached), _ = concurrently(
+    metrics, graph, _ = concurrently(
         spark,
         [
             partial(monitor_quality, store, build.models, run_at),
@@ -68,26 +63,29 @@ def run_daily(
             partial(register_schemas, store, describe_tables(spark, build.models), run_at),
         ],
     )
-    built = metrics.withColumn("model_name", F.lower("model_name")).withColumn("node_id", node_id)
+    built = metrics.withColumn("model_name", F.lower("model_name")).withColumn(
+        "node_id", F.concat(F.lit(f"model.{project}."), "model_name")
+    )
 
     def report_drift() -> Triage:
-        triage = assess_drift(store, graph)
+        triage = assess_drift(store, graph, watched=built)
         write_triage_reports(store, triage, run_at)
         if narrator is not None:
             write_briefings(store, triage, run_at, narrator)
         return triage
 
     triage, _ = concurrently(spark, [report_drift, partial(publish_monitoring, store)])
-    return DailyRun(build, triage, _summary(built, reached, triage))
+    return DailyRun(build, triage, _summary(built, triage))
 
 
-def _summary(built: DataFrame, reached: DataFrame, triage: Triage) -> DataFrame:
+def _summary(built: DataFrame, triage: Triage) -> DataFrame:
     first_ranked = triage.ranking.where("risk_rank = 1").selectExpr(
         "changed_node AS node_id", "asset_node AS top_asset", "risk_level AS top_risk_level"
     )
+    reached = triage.below.groupBy(F.expr("start_node AS node_id")).agg(F.expr("count(*) AS descendants"))
     return (
         built.join(triage.drift.groupBy("model_name").count(), "model_name", "left")
-        .join(reached, "node_id")
+        .join(reached, "node_id", "left")
         .join(first_ranked, "node_id", "left")
         .selectExpr(
             "model_name",
@@ -95,7 +93,7 @@ def _summary(built: DataFrame, reached: DataFrame, triage: Triage) -> DataFrame:
             "is_volume_anomaly",
             "is_null_anomaly",
             "coalesce(count, 0) AS drift_count",
-            "descendant_count AS downstream_count",
+            "coalesce(descendants, 0) AS downstream_count",
             "top_asset",
             "top_risk_level",
         )

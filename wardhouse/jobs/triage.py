@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from wardhouse.jobs.store import Store, run_label
 from wardhouse.operators import impact
 from wardhouse.operators.drift import schema_drift
+from wardhouse.operators.graph import descendants
 from wardhouse.operators.impact import DEFAULT_WEIGHTS, RiskWeights
 from wardhouse.operators.keyed import without_match
 from wardhouse.operators.narrative import JUDGEMENTS, Narrator, briefing_drafts, rank_briefings
@@ -19,10 +20,11 @@ from wardhouse.session import materialize
 
 @dataclass(frozen=True)
 class Triage:
-    """The drift events, and the ranked assets below each drifted model."""
+    """The drift events, the ranked assets below each drifted model, and all descendants that were found."""
 
     drift: DataFrame
     ranking: DataFrame
+    below: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,19 @@ class WhatIf:
     nothing_downstream: DataFrame
 
 
-def assess_drift(store: Store, graph: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS) -> Triage:
-    """Find the drift in the stored registry, and rank its impact by the stored metrics."""
+def assess_drift(
+    store: Store, graph: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS, watched: DataFrame | None = None
+) -> Triage:
+    """Find the drift in the stored registry, and rank its impact by the stored metrics.
+
+    The same walk of the graph also finds the descendants of each `node_id` in `watched`.
+    """
     drift = materialize(schema_drift(store.schema_registry.read()))
-    return Triage(drift, impact.rank_blast_radius(graph, drift, store.quality_metrics.read(), weights))
+    changed = impact.changed_nodes(graph, drift)
+    below = descendants(
+        graph, changed if watched is None else changed.select("node_id").union(watched.select("node_id"))
+    )
+    return Triage(drift, impact.rank_assets(below, changed, store.quality_metrics.read(), weights), below)
 
 
 def assess_changes(
@@ -48,7 +59,7 @@ def assess_changes(
     `column_dropped`, `type_changed` or `column_added`. State a rename as a drop and an add.
     """
     changed = impact.proposed_nodes(changes)
-    ranking = impact.rank_assets(graph, changed, store.quality_metrics.read(), weights)
+    ranking = impact.rank_assets(descendants(graph, changed), changed, store.quality_metrics.read(), weights)
     return WhatIf(ranking, without_match(changed.selectExpr("node_id AS changed_node"), ranking, ["changed_node"]))
 
 

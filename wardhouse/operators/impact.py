@@ -96,9 +96,12 @@ def _worst_change(changes: DataFrame, subject: str) -> DataFrame:
     )
 
 
-def blast_radius(graph: DataFrame, changed: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per changed node and asset below it, with the asset's depth and latest metrics."""
-    assets = graphs.descendants(graph, changed).withColumnRenamed("start_node", "changed_node")
+def blast_radius(below: DataFrame, changed: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per changed node and asset below it, with the asset's depth and latest metrics.
+
+    `below` holds the `descendants` of the changed nodes, and may hold those of others.
+    """
+    assets = below.withColumnRenamed("start_node", "changed_node")
     assets = skew_join(assets, changed.withColumnRenamed("node_id", "changed_node"), ["changed_node"])
     latest = latest_runs(history).select("model_name", "row_count", "null_pk_rate")
     named = assets.withColumn("model_name", node_model("asset_node"))
@@ -109,14 +112,15 @@ def rank_blast_radius(
     graph: DataFrame, drift: DataFrame, history: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS
 ) -> DataFrame:
     """`rank_assets` for every node of a drifted model."""
-    return rank_assets(graph, changed_nodes(graph, drift), history, weights)
+    changed = changed_nodes(graph, drift)
+    return rank_assets(graphs.descendants(graph, changed), changed, history, weights)
 
 
 def rank_assets(
-    graph: DataFrame, changed: DataFrame, history: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS
+    below: DataFrame, changed: DataFrame, history: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS
 ) -> DataFrame:
     """`blast_radius` with each asset's `score`, `risk_level`, `risk_rank` and a `reason`."""
-    assets = blast_radius(graph, changed, history)
+    assets = blast_radius(below, changed, history)
     scored = materialize(assets.selectExpr("*", f"{weights.score()} AS score"))
     riskiest_first = [
         F.desc("score"),
