@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from pathlib import Path
+from threading import Lock
 from typing import Iterator
 
 import numpy as np
@@ -21,10 +22,13 @@ from wardhouse.session import materialize, session_settings
 # Kernels make several 8-byte values for each byte of text, so they take a little text at a time.
 CHUNK_SIZE = 1 << 18
 
+_SHIPPING = Lock()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, whether or not it is installed there."""
-    _add_package(spark.sparkContext)
+    with _SHIPPING:
+        _add_package(spark.sparkContext)
 
 
 @lru_cache(maxsize=1)
