@@ -41,7 +41,7 @@ def encode_documents(
 
     A null or empty text has no ids and decodes to the empty text. Every row is kept, repeats included,
     and `doc_id` is not read. A text of up to `leaf_chars` is its own leaf and is never shuffled. Copies
-    of a longer text are encoded once.
+    of a longer text are encoded once. Other columns are kept, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     codec = shared_codec(spark, tokenizer_path)

@@ -79,6 +79,7 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str, budget:
 
     A null role or text is empty, and rows without `conv_id` form one conversation. Null turn numbers come
     last, ties go by role and text, and repeated rows are repeated turns. An empty table gives no rows.
+    Other columns are not read.
     """
     ship_package(conversations.sparkSession)
     turns = conversations.select(

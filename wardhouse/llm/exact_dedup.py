@@ -121,7 +121,8 @@ def mark_duplicates(documents: DataFrame, snapshots: Sequence[Snapshot]) -> Data
 
     Of equal texts, null counting as empty, the one with the largest id stays. Every row counts towards
     its group, and rows that repeat the staying id are all marked as kept. A null id stays only in a
-    group that has no other. An empty table gives no rows.
+    group that has no other. An empty table gives no rows. Texts of any length are compared whole, and
+    other columns are not read.
     """
     # Both figures only grow, so their maxima are those of the newest snapshot that has the text.
     groups = union_all(snapshot.groups() for snapshot in snapshots).groupBy("digest")

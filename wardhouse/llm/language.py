@@ -105,6 +105,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only `text` is read, and no row is shuffled. A null text, one without a letter, and any text under
     a model that learned nothing get `und` and score 0. A tie goes to the commoner language.
+    Every row is kept with its other columns, repeats included, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     predict = column_function(

@@ -53,6 +53,7 @@ def remove_repeated_lines(documents: DataFrame, rule: LineRule = LineRule()) ->
     Lines end at line feeds. Earlier means by `doc_id`, nulls last, and then within the document; the
     earlier line need not stay itself. Blank lines always stay, and a null text stays null. Rows that
     repeat both id and text are one document, and each gets its result. An empty table gives no rows.
+    Lines of any length are compared whole, and other columns are kept.
     """
     key, flags = free_name("document", documents), free_name("flags", documents)
     repeats = _line_flags(repeated_lines(documents, rule), F.struct("row_key", "doc_id")).toDF(key, flags)

@@ -20,7 +20,9 @@ def mix_sources(
 ) -> DataFrame:
     """The mixed corpus: each row of `documents`, unchanged, as often as its source's rate asks.
 
-    Sizes are counted in words; see `source_rates` and `with_copies` for the rest.
+    Sizes are counted in words; see `source_rates` and `with_copies` for the rates. A null or empty text
+    has size 0 and is copied like any other, repeated rows each count and get the same number of copies,
+    and null is a source of its own. An empty table gives no rows.
     """
     sizes = documents.select("source", word_count().alias("size"))
     rates = source_rates(sizes, weights, budget=budget, max_repeats=max_repeats)

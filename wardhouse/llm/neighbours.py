@@ -35,7 +35,8 @@ class ForestIndex:
 
     Vectors and queries are rows of `vec_id` and `embedding`. A row takes no part if its id is null, or
     its vector is null, zero, or has a null or non-finite component. Of rows with the same id, the one
-    with the greatest vector counts. Only vectors of the same length are compared.
+    with the greatest vector counts. Only vectors of the same length are compared, and other columns
+    are not read.
     """
 
     forests: DataFrame

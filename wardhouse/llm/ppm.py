@@ -68,6 +68,7 @@ def score_documents(
 
     A null or wordless text is just the end. Repeated rows each count and are each scored, and ids are only
     passed on. Without training rows all bytes are equally likely. An empty table gives no rows.
+    Texts of any length are read whole, and other columns not at all.
     """
     if not SUBTREE_DEPTH <= order <= 6:
         raise ValueError(f"order must be between {SUBTREE_DEPTH} and 6.")

@@ -44,7 +44,8 @@ def near_duplicate_groups(
 
     A text with too few words is one shingle. A null or wordless text has fingerprint zero and links
     like any other. A null id counts as the largest, so `component_id` is null only where a group has
-    no id at all. Repeated rows get the same result, and an empty table gives no rows.
+    no id at all. Repeated rows get the same result, and an empty table gives no rows. Texts of any
+    length are read whole, and other columns not at all.
     """
     fingerprint = column_function(
         documents.sparkSession, partial(fingerprints_of, shingle_words=shingle_words), "bigint"

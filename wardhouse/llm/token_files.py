@@ -71,7 +71,7 @@ class TokenFiles:
 
         A null or empty text is just the end id. Null ids come last, rows that share an id are ordered by
         a hash of their text, and repeated rows are all written. An empty table gives files without rows.
-        There are as many shards as shuffle partitions unless `shards` says otherwise.
+        Other columns are not read. There are as many shards as shuffle partitions unless `shards` is given.
         """
         shards = shards or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         if shards > MAX_SHARDS:
