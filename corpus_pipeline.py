@@ -1,7 +1,8 @@
 """From raw documents to a mixed, tokenized training corpus, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last
-return the columns that they were given. An empty table passes through every stage as an empty table.
+return the columns that they were given, whatever their names. Texts of any length are processed whole, and
+an empty table passes through every stage as an empty table.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, drop the documents that this empties, and update `n_chars`."""
+    """Remove lines that repeat earlier ones, drop the documents that this empties, and update `n_chars`.
+
+    Null and blank texts stay as they are. A null id counts as the latest, and repeated rows as one document.
+    """
     cleaned = line_dedup.remove_repeated_lines(
         docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     )
@@ -38,17 +42,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of documents with close fingerprints."""
+    """Keep one row, that of the smallest id, of each group of documents with close fingerprints.
+
+    Null and wordless texts form one group, a null id counts as the largest, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words. Copies keep their id."""
+    """Repeat or leave out documents until each source has its share of the words.
+
+    Copies keep their id. Null is a source of its own, a null text has no words, and repeated rows each count.
+    """
     return mixing.mix_sources(docs, SOURCE_WEIGHTS, budget=1.0, max_repeats=3)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row of the mix: its token ids, their number, and digests of them and of their decoded text."""
+    """Per row of the mix: its token ids, their number, and digests of them and of their decoded text.
+
+    A null or empty text has no ids, and repeated rows each get their own row.
+    """
     encoded = bpe.encode_documents(
         docs.select("doc_id", "source", "text"), tokenizer_file(CORPUS_TOKENIZER), decode=True
     )
