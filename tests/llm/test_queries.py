@@ -176,3 +176,19 @@ def test_each_pipeline_stage_takes_effect_and_leaves_clean_documents_alone(spark
     pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
     expected = [(doc_id, library_ids(queries.CORPUS_TOKENIZER, text)) for doc_id, text, _ in kept[-1]]
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "token_ids") == expected
+
+
+@pytest.mark.parametrize(
+    "stage, expected",
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("line_dedup", [1, 2, 3, 3, 4]),
+        ("simhash_near_dedup", [1, 3, 4]),
+        ("source_mix", [None, 1, 2, 3, 3, 4]),
+        ("bpe_encoding", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_copes_with_odd_rows_by_itself(spark, stage, expected):
+    rows = [(1, None), (2, ""), *[(3, prose(3, 9), "aa")] * 2, (None, prose(3, 9)), (4, prose(4, 20_000), "aa")]
+    result = dict(corpus_pipeline.STAGES)[stage](spark, with_clashing_columns(table(spark, DOCUMENTS, rows)), "")
+    assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == expected
