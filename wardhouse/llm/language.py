@@ -27,7 +27,7 @@ SLOT_BITS = 21
 PROBES = 3
 # A language keeps only n-grams of at least this frequency, which bounds how full its filter gets.
 MIN_FREQUENCY = 2.0**-18
-# The filters take 256 KB a language, so what is collected and broadcast never exceeds 64 MB.
+# The filters take 256 KB a language, so a model, which is collected and broadcast, never exceeds 64 MB.
 MAX_LANGUAGES = 256
 
 SPACE = ord(" ")
@@ -45,6 +45,16 @@ class LanguageModel:
     filters: np.ndarray
     false_positive_rates: np.ndarray
 
+    @classmethod
+    def from_words(cls, words: np.ndarray, languages: tuple[str, ...], gram_lengths: tuple[int, ...]) -> LanguageModel:
+        """Slice ordinary Bloom filters, one row of 64-bit words per language, into masks of languages."""
+        filters, filled = np.zeros((-(-len(words) // 8), 2**SLOT_BITS), np.uint8), np.zeros(len(words))
+        for place, own in enumerate(words):
+            bits = np.unpackbits(own.view(np.uint8), bitorder="little")
+            filters[place // 8] |= bits << place % 8
+            filled[place] = bits.mean()
+        return cls(languages, gram_lengths, filters, filled**PROBES)
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         names = np.array([*self.languages, UNDETERMINED])
@@ -85,19 +95,15 @@ def train_language_model(
     sizes = labelled.groupBy("lang").count().dropna().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
-    learned = []
-    if sizes:
-        labels, counts = (F.lit(list(column)) for column in zip(*sizes))
-        numbered = labelled.select("text", (F.array_position(labels, F.col("lang")) - 1).alias("language")).dropna()
-        sample = numbered.where(F.pmod(F.xxhash64("text"), counts[F.col("language")]) < sample_documents).distinct()
-        kept = _usual_grams(sample, gram_lengths, min_relative_frequency)
-        learned = sorted(kept.groupBy("language").applyInArrow(_filter, "language int, bits binary").collect())
-    filters, filled = np.zeros((-(-len(learned) // 8), 2**SLOT_BITS), np.uint8), np.zeros(len(learned))
-    for place, (_, packed) in enumerate(learned):
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
-        filters[place // 8] |= bits << place % 8
-        filled[place] = bits.mean()
-    return LanguageModel(tuple(sizes[n].lang for n, _ in learned), tuple(gram_lengths), filters, filled**PROBES)
+    labels = F.lit([language for language, _ in sizes]).cast("array<string>")
+    counts = F.lit([count for _, count in sizes]).cast("array<bigint>")
+    numbered = labelled.select("text", (F.array_position(labels, F.col("lang")) - 1).alias("language")).dropna()
+    sample = numbered.where(F.pmod(F.xxhash64("text"), counts[F.col("language")]) < sample_documents).distinct()
+    set_bits = _filter_words(_usual_grams(sample, gram_lengths, min_relative_frequency)).toArrow()
+    learned, places = np.unique(set_bits["language"].to_numpy(), return_inverse=True)
+    words = np.zeros((len(learned), 2**SLOT_BITS // 64), "<i8")
+    words[places, set_bits["word"].to_numpy()] = set_bits["bits"].to_numpy()
+    return LanguageModel.from_words(words, tuple(sizes[number].lang for number in learned), tuple(gram_lengths))
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -149,11 +155,16 @@ def _count_grams(batch: pa.RecordBatch, gram_lengths: Sequence[int]) -> Iterator
             )
 
 
-def _filter(kept: pa.Table) -> pa.Table:
-    """One language's Bloom filter. It has at most 1 / MIN_FREQUENCY n-grams."""
-    bits = np.zeros(2**SLOT_BITS, bool)
-    bits[np.concatenate(_slots(kept["gram"].to_numpy().view(np.uint64)))] = True
-    return pa.table({"language": kept["language"][:1], "bits": [np.packbits(bits).tobytes()]})
+def _filter_words(grams: DataFrame) -> DataFrame:
+    """The `bits` of each `word` that is in use in each language's Bloom filter."""
+
+    def slot_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slots in _slots(batch["gram"].to_numpy().view(np.uint64)):
+                yield pa.record_batch({"language": batch["language"], "slot": slots})
+
+    words = grams.mapInArrow(slot_rows, "language int, slot bigint").groupBy("language", F.expr("slot div 64 AS word"))
+    return words.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
 
 
 def _grams(texts: pa.Array, lengths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
