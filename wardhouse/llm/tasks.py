@@ -22,13 +22,19 @@ from wardhouse.session import materialize, session_settings
 # Kernels make several 8-byte values for each byte of text, so they take a little text at a time.
 CHUNK_SIZE = 1 << 18
 
+# A task holds several copies of a batch outside the heap, so Spark's default of 64 MB is too much for texts.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 _SHIPPING = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, whether or not it is installed there."""
+    """Make this package importable on the executors, and limit its batches unless the session already does."""
     with _SHIPPING:
         _add_package(spark.sparkContext)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 @lru_cache(maxsize=1)
