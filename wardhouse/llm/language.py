@@ -123,7 +123,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    documents: DataFrame, model: LanguageModel, *, languages: Sequence[str] | None = None, min_score: float = 0.3
+    documents: DataFrame, model: LanguageModel, *, languages: Sequence[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
     """The unchanged rows that reach `min_score` in one of `languages`, by default in any learned one."""
     wanted = list(model.languages if languages is None else languages)
