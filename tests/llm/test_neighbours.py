@@ -22,10 +22,10 @@ def clustered(count, seed):
 def test_the_queue_yields_every_leaf_once_and_the_best_ones_early():
     vectors = clustered(4000, 1)
     forest = Forest.from_bytes(Forest.grow(np.arange(4000), vectors, 8, 16, 0).to_bytes())
-    assert (np.bincount(np.concatenate(list(forest.leaves(vectors[0])))) == 8).all()
+    assert (np.bincount(np.concatenate([np.unique(leaf) for leaf in forest.leaves(vectors[:1])])) == 8).all()
     hits = 0
-    for query in vectors[:50]:
-        candidates = np.unique(np.concatenate(list(islice(forest.leaves(query), 50))))
+    for query, members in zip(vectors, np.hstack(list(islice(forest.leaves(vectors[:50]), 50)))):
+        candidates = np.unique(members)
         assert len(candidates) < 800
         hits += np.isin(np.argsort(-forest.vectors @ query)[:10], candidates).sum()
     assert hits >= 0.9 * 500

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import heapq
 import io
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
 
 import numpy as np
 
@@ -15,8 +15,8 @@ import numpy as np
 class Forest:
     """Balanced trees over the distinct `vectors`. Vector v has `ids[id_offsets[v] : id_offsets[v + 1]]`.
 
-    Node n of a tree has the children 2n and 2n + 1, and the root is 1. `orders` lists each tree's vectors
-    leaf by leaf, and all leaves are equally large, give or take one.
+    Node n of a tree has the children 2n and 2n + 1, and the root is 1. `members` has a row of vector
+    numbers for each leaf of each tree; a leaf that is one short repeats its last.
     """
 
     vectors: np.ndarray
@@ -24,7 +24,7 @@ class Forest:
     id_offsets: np.ndarray
     directions: np.ndarray
     thresholds: np.ndarray
-    orders: np.ndarray
+    members: np.ndarray
 
     @classmethod
     def grow(cls, ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_size: int, seed: int) -> Forest:
@@ -41,40 +41,75 @@ class Forest:
 
     def to_bytes(self) -> bytes:
         stored = io.BytesIO()
-        np.savez(stored, **vars(self))
+        np.savez(stored, **{field.name: getattr(self, field.name) for field in fields(self)})
         return stored.getvalue()
 
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The vectors of each leaf, most promising leaf first.
+    def leaves(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """Step by step, a row for each query with the vectors of its most promising leaf not yet taken.
 
-        All trees share one priority queue. A branch costs the sum of the squared distances from the
-        query to the planes that had to be crossed to reach it.
+        A query has one priority queue that all trees share. A branch costs the sum of the squared
+        distances to the planes that had to be crossed to reach it. The queues advance side by side.
         """
-        point = _on_sphere(query[None])[0]
-        leaf_count, size = self.thresholds.shape[1], len(self.vectors)
-        queue = [(0.0, tree, 1) for tree in range(len(self.orders))]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            while node < leaf_count:
-                margin = float(self.directions[tree, node].dot(point) - self.thresholds[tree, node])
-                node = 2 * node + (margin >= 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            leaf = node - leaf_count
-            yield self.orders[tree, leaf * size // leaf_count : (leaf + 1) * size // leaf_count]
+        points = np.pad(_unit(queries), ((0, 0), (0, 1)))
+        trees, leaf_count = self.thresholds.shape
+        queues = _Queues(len(points), 2 * leaf_count * np.arange(trees) + 1)
+        for _ in range(trees * leaf_count):
+            tree, node = np.divmod(queues.pop(), 2 * leaf_count)
+            while len(rows := np.flatnonzero(node < leaf_count)):
+                split = tree[rows], node[rows]
+                margins = np.einsum("ij,ij->i", self.directions[split], points[rows]) - self.thresholds[split]
+                node[rows] = 2 * node[rows] + (margins >= 0)
+                queues.push(rows, 2 * leaf_count * tree[rows] + (node[rows] ^ 1), margins**2)
+            yield self.members[tree, node - leaf_count]
 
     def rerank(self, query: np.ndarray, own_id: int, candidates: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """The ids, exact scores and vector numbers of the `k` best rows among distinct candidates."""
+        # Single precision rules out all that trail the best by more than its rounding can account for.
+        rough = self._scaled.take(candidates, axis=0) @ _unit(query[None])[0]
+        spare = min(k + 1, len(rough))
+        candidates = candidates[rough >= np.partition(rough, -spare)[-spare] - (len(query) + 2) * 2.0**-22]
         # Unlike a matrix product, this sums every row the same way, so that equal vectors tie exactly.
         scores = np.einsum("ij,j->i", self.vectors[candidates], query)
-        spare = min(k + 1, len(scores))
-        best = np.flatnonzero(~(scores < np.partition(scores, -spare)[-spare]))
-        starts = self.id_offsets[candidates[best]]
-        places = starts[:, None] + np.arange(k + 1)
-        rows, copies = np.nonzero(places < self.id_offsets[candidates[best] + 1, None])
-        ids, best = self.ids[places[rows, copies]], best[rows]
-        ranked = np.lexsort((ids, -scores[best]))
+        places = self.id_offsets[candidates, None] + np.arange(k + 1)
+        rows, copies = np.nonzero(places < self.id_offsets[candidates + 1, None])
+        ids = self.ids[places[rows, copies]]
+        ranked = np.lexsort((ids, -scores[rows]))
         ranked = ranked[ids[ranked] != own_id][:k]
-        return ids[ranked], scores[best[ranked]], candidates[best[ranked]]
+        return ids[ranked], scores[rows[ranked]], candidates[rows[ranked]]
+
+    @cached_property
+    def _scaled(self) -> np.ndarray:
+        return np.ascontiguousarray(_on_sphere(self.vectors)[:, :-1])
+
+
+class _Queues:
+    """One priority queue of branches per row. A branch is pushed at the cost of the last one popped, and more."""
+
+    def __init__(self, count: int, roots: np.ndarray):
+        self._branches = np.tile(roots.astype(np.int32), (count, 1))
+        self._costs = np.zeros(self._branches.shape, np.float32)
+        self._sizes = np.full(count, len(roots))
+        self._popped = np.zeros(count, np.float32)
+
+    def pop(self) -> np.ndarray:
+        cheapest = np.arange(len(self._costs)), self._costs.argmin(axis=1)
+        self._popped = self._costs[cheapest]
+        self._costs[cheapest] = np.inf
+        return self._branches[cheapest]
+
+    def push(self, rows: np.ndarray, branches: np.ndarray, extra_costs: np.ndarray) -> None:
+        if self._sizes.max() == self._costs.shape[1]:
+            room = (0, 0), (0, self._costs.shape[1] // 4 + 1)
+            self._branches = np.pad(self._branches, room)
+            self._costs = np.pad(self._costs, room, constant_values=np.inf)
+        free = rows, self._sizes[rows]
+        self._branches[free], self._costs[free] = branches, self._popped[rows] + extra_costs
+        self._sizes[rows] += 1
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
@@ -99,4 +134,6 @@ def _grow_tree(points: np.ndarray, depth: int, random: np.random.Generator) -> t
         ascending = np.lexsort((along, nodes))
         order, along = order[ascending], along[ascending]
         directions[width : 2 * width], thresholds[width : 2 * width] = lines, (along[middles - 1] + along[middles]) / 2
-    return directions, thresholds, order
+    edges = np.arange(2**depth + 1) * len(points) // 2**depth
+    places = np.minimum(edges[:-1, None] + np.arange(np.diff(edges).max()), edges[1:, None] - 1)
+    return directions, thresholds, order[places]

@@ -9,10 +9,9 @@ a sample of the queries is also answered by brute force.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from wardhouse.session import materialize, materialize_measured
 
 # A task holds this many vector components of a shard, and as many of a block of queries.
 VALUES_PER_TASK = 1 << 22
+QUERIES_PER_STEP = 256
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "leaves": pa.int64()})
 
 
@@ -73,24 +73,28 @@ class ForestIndex:
         return found.select("query_id", "rank", "vec_id", "score")
 
     def _nearest(self, queries: DataFrame, blocks: int, k: int, find: Callable) -> DataFrame:
-        """The best `k` per query of what `find(forest, query, query_id, k)` returns for each shard."""
+        """The best `k` per query of what `find(forest, queries, query_ids, k)` yields for each shard."""
 
         def visit(block: pa.Table, stored: pa.Table) -> pa.Table:
             if not len(block) or not len(stored):
                 return FOUND.empty_table()
-            forest, query_ids = Forest.from_bytes(stored["forest"][0].as_py()), block["vec_id"].to_numpy()
-            ids, scores, leaves = zip(*[find(forest, *query, k) for query in zip(_matrix(block), query_ids)])
-            return pa.table(
-                [np.repeat(query_ids, list(map(len, ids))), *map(np.concatenate, (ids, scores, leaves))], FOUND
-            )
+            forest = Forest.from_bytes(stored["forest"][0].as_py())
+            steps = (block[start : start + QUERIES_PER_STEP] for start in range(0, len(block), QUERIES_PER_STEP))
+            found = [own for step in steps for own in find(forest, _matrix(step), step["vec_id"].to_numpy(), k)]
+            query_ids = np.repeat(block["vec_id"].to_numpy(), [len(ids) for ids, _, _ in found])
+            return pa.table([query_ids, *map(np.concatenate, zip(*found))], FOUND)
 
         asking = queries.selectExpr(
             "*", f"pmod(xxhash64(vec_id), {blocks}) AS block", f"explode(sequence(0L, {self.shards - 1})) AS shard"
         )
         answering = self.forests.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
-        # A visit is small in bytes but long in time, so adaptive execution must not merge the tasks.
-        task = ["width", "shard", "block"]
-        left, right = (side.repartition(4 * self.shards * blocks, *task).groupBy(task) for side in (asking, answering))
+        # A visit is small in bytes but long in time, so the visits are dealt out in turn and never merged.
+        tasks = min(self.shards * blocks, 16 * queries.sparkSession.sparkContext.defaultParallelism)
+        task = F.expr(f"int((block * {self.shards} + shard) % {tasks})")
+        left, right = (
+            side.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "width", "shard", "block")
+            for side in (asking, answering)
+        )
         found = left.cogroup(right).applyInArrow(visit, "query_id bigint, vec_id bigint, score double, leaves bigint")
         return top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
@@ -109,22 +113,33 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _found_neighbours(forest: Forest, query: np.ndarray, query_id: int, k: int, leaves: int) -> tuple[np.ndarray, ...]:
-    queue, chosen = forest.leaves(query), np.zeros(len(forest.vectors), bool)
-    for members in islice(queue, leaves):
-        chosen[members] = True
-    while np.count_nonzero(chosen) < min(k + 1, len(chosen)):
-        chosen[next(queue)] = True
-    ids, scores, _ = forest.rerank(query, query_id, np.flatnonzero(chosen), k)
-    return ids, scores, np.full(len(ids), leaves)
-
-
-def _true_neighbours(forest: Forest, query: np.ndarray, query_id: int, k: int) -> tuple[np.ndarray, ...]:
-    """A shard's nearest rows by brute force, each with the number of leaves that it takes to find it."""
-    ids, scores, numbers = forest.rerank(query, query_id, np.arange(len(forest.vectors)), k)
-    found_at = np.zeros(len(forest.vectors), np.int64)
-    for count, members in enumerate(forest.leaves(query), 1):
-        found_at[members[found_at[members] == 0]] = count
-        if found_at[numbers].all():
+def _found_neighbours(
+    forest: Forest, queries: np.ndarray, query_ids: np.ndarray, k: int, leaves: int
+) -> Iterator[tuple]:
+    """Each query's best rows in its first `leaves` leaves, or in as many more as it takes to have `k`."""
+    chosen = np.zeros((len(queries), len(forest.vectors)), bool)
+    searching = np.arange(len(queries))
+    for count, members in enumerate(forest.leaves(queries), 1):
+        chosen[searching[:, None], members[searching]] = True
+        if count >= leaves:
+            searching = searching[np.count_nonzero(chosen[searching], axis=1) < min(k + 1, chosen.shape[1])]
+        if not len(searching):
+            break
+    for query, query_id, candidates in zip(queries, query_ids, chosen):
+        ids, scores, _ = forest.rerank(query, query_id, np.flatnonzero(candidates), k)
+        yield ids, scores, np.full(len(ids), leaves)
+
+
+def _true_neighbours(forest: Forest, queries: np.ndarray, query_ids: np.ndarray, k: int) -> Iterator[tuple]:
+    """Each query's best rows by brute force, each with the number of leaves that it takes to find it."""
+    nearest = [forest.rerank(*query, np.arange(len(forest.vectors)), k) for query in zip(queries, query_ids)]
+    sizes = [len(ids) for ids, _, _ in nearest]
+    rows, wanted = np.repeat(np.arange(len(queries)), sizes), np.concatenate([numbers for _, _, numbers in nearest])
+    found_at, missing = np.zeros(len(wanted), np.int64), np.arange(len(wanted))
+    for count, members in enumerate(forest.leaves(queries), 1):
+        found_at[missing] = count
+        missing = missing[(members[rows[missing]] != wanted[missing, None]).all(axis=1)]
+        if not len(missing):
             break
-    return ids, scores, found_at[numbers]
+    for (ids, scores, _), counts in zip(nearest, np.split(found_at, np.cumsum(sizes))):
+        yield ids, scores, counts
