@@ -5,7 +5,8 @@ emit all such variants as hashed keys, equal variants are joined, and the true e
 
 A line has as many variants as words, and most lines resemble no other. A lossless screen therefore
 comes first: one edit leaves either the head or the tail of a line intact, so a line that shares
-neither with another line has no neighbour and need not take part.
+neither with another line has no neighbour and need not take part. It runs over all lines, and once more
+after exact copies have been merged.
 """
 
 from __future__ import annotations
@@ -92,8 +93,8 @@ def within_edits(first: Sequence, second: Sequence, edits: int) -> bool:
     )
 
 
-def _suspect_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
-    """The `place` and space-joined words, as `text`, of every line that may match another."""
+def _screened(texts: DataFrame, rule: LineRule) -> DataFrame:
+    """`row_key` and `line` of the lines that share an anchor with another, perhaps several times each."""
     anchors = map_chunks(
         texts.select("row_key", "text"),
         partial(_anchor_rows, rule=rule),
@@ -101,8 +102,12 @@ def _suspect_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
         chunk_size=1 << 24,
     )
     holders = F.count("*").over(Window.partitionBy("anchor"))
-    shared = anchors.withColumn("holders", holders).where("shared OR holders > 1")
-    flags = settle(_line_flags(shared, F.col("row_key")).toDF("row_key", "flags"))
+    return anchors.withColumn("holders", holders).where("shared OR holders > 1").select("row_key", "line")
+
+
+def _suspect_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
+    """The `place` and space-joined words, as `text`, of every line that may match another."""
+    flags = settle(_line_flags(_screened(texts, rule), F.col("row_key")).toDF("row_key", "flags"))
     flagged = F.zip_with(F.split("text", "\n"), "flags", lambda line, flag: F.when(flag, line))
     lines = skew_join(texts, flags, ["row_key"]).select("doc_id", "row_key", F.posexplode(flagged).alias("line", "raw"))
     words = F.trim(F.regexp_replace("raw", r"\s\s+|[\x09-\x0D]", " "))
@@ -116,7 +121,8 @@ def _ranks_with_earlier_neighbour(distinct: DataFrame, rule: LineRule) -> DataFr
     Lines that reach a variant by deleting at the same places are equally close to any other line with
     that variant. Only the earliest of them is a candidate, so a common variant never makes all pairs.
     """
-    lines = distinct.select("rank", "text")
+    similar = _screened(distinct.selectExpr("rank AS row_key", "text"), rule).selectExpr("row_key AS rank")
+    lines = settle(distinct.select("rank", "text").join(similar, "rank", "left_semi"))
     variants = map_chunks(lines, partial(_variant_rows, rule=rule), "variant bigint, deleted bigint, rank bigint")
     earliest = variants.groupBy("variant", "deleted").agg(F.min("rank").alias("earlier")).drop("deleted")
     pairs = skew_join(variants, earliest, ["variant"]).where("earlier < rank").select("rank", "earlier").distinct()
