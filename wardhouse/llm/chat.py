@@ -160,14 +160,18 @@ def _window_rows(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch["turns"], TURNS_PER_CHUNK):
-            rows = [window for section in batch[chunk].to_pylist() for window in _windows(section, codec(), budget)]
+            sections = batch[chunk].to_pylist()
+            texts = [[render_turn(turn["role"], turn["text"]) for turn in section["turns"]] for section in sections]
+            parts = pa.array([part for own in texts for turn in own for part in turn])
+            encoded = (ids.values.to_numpy() for ids in codec().encode(parts))
+            ids = [[[next(encoded) for _ in turn] for turn in own] for own in texts]
+            rows = [window for section in zip(sections, texts, ids) for window in _windows(*section, budget)]
             yield pa.RecordBatch.from_pylist(rows, WINDOWS)
 
 
-def _windows(section: dict, codec: Codec, budget: Budget) -> Iterator[dict]:
+def _windows(section: dict, texts: list[tuple], ids: list[list[np.ndarray]], budget: Budget) -> Iterator[dict]:
+    """The windows of a section, given the text and the ids of each of the three parts of its turns."""
     turns = section["turns"]
-    texts = [render_turn(turn["role"], turn["text"]) for turn in turns]
-    ids = [[codec.encode_one(part) for part in parts] for parts in texts]
     borrowed = sum(not turn["is_new"] for turn in turns)
     has_system = borrowed > budget.history_turns if section["section"] else turns[0]["role"] == SYSTEM
     for repeated, new in plan_windows([sum(map(len, parts)) for parts in ids], borrowed, has_system, budget):

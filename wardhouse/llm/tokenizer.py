@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 TOKEN_IDS = pa.list_(pa.int32())
 MAX_FILE_BYTES = 64 << 20
@@ -21,6 +22,7 @@ MAX_FILE_BYTES = 64 << 20
 ENCODE_CHUNK_BYTES = 4 << 20
 MEMO_BYTES = 48 << 20
 
+BEFORE_SPACE = re.compile(r"(?= )(?<=\S)")
 LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 LETTERS_AND_REST = re.compile(rf"([{LATIN_LETTERS}]+(?=[{re.escape(string.punctuation)}]|\Z)|)(.*)", re.DOTALL)
 
@@ -63,9 +65,12 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none."""
         texts = texts.cast(pa.string()).fill_null("")
-        if not self._encodes_words_alone:
-            return pa.array(map(self._library_ids, texts.to_pylist()), TOKEN_IDS)
-        words = pc.ascii_split_whitespace(texts)
+        if self._drops_white_space:
+            words = pc.ascii_split_whitespace(texts)
+        elif self._splits_before_spaces:
+            words = pa.array(map(BEFORE_SPACE.split, texts.to_pylist()), pa.list_(pa.string()))
+        else:
+            return self._encode_each(texts.to_pylist())
         coded = words.flatten().dictionary_encode()
         ids = self._ids_of_words(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
@@ -84,7 +89,7 @@ class Codec:
         return pa.array(map(self._tokenizer.id_to_token, range(max(self._tokenizer.get_vocab().values()) + 1)))
 
     @cached_property
-    def _encodes_words_alone(self) -> bool:
+    def _drops_white_space(self) -> bool:
         """Whether the model marks word ends, drops white space and takes a run of letters as one piece."""
         if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
             return False
@@ -92,6 +97,14 @@ class Codec:
         apart = self._encode_words(words).flatten().to_pylist()
         return all(self._library_ids(gap.join(["", *words, gap])) == apart for gap in string.whitespace)
 
+    @cached_property
+    def _splits_before_spaces(self) -> bool:
+        """Whether this is a plain byte-level tokenizer, in which a space after a word always starts a new piece."""
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex
+        spans_spaces = any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        return is_byte_level and self._tokenizer.normalizer is None and not spans_spaces
+
     @cached_property
     def _letter_symbols(self) -> dict[int, str]:
         """What the model gets to see of each Latin letter, once it is normalized and pre-tokenized."""
@@ -102,6 +115,9 @@ class Codec:
     def _library_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        return pa.array(map(self._library_ids, texts), TOKEN_IDS)
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """A word's leading letters go straight to the model, which takes a quarter of the time."""
         tokenize, ids_of_rest = self._tokenizer.model.tokenize, lru_cache(maxsize=None)(self._library_ids)
@@ -117,7 +133,8 @@ class Codec:
         places = pc.index_in(self._memo["word"], words)
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
-        fresh = pa.table({"word": words.take(new), "ids": self._encode_words(words.take(new).to_pylist())})
+        encode = self._encode_words if self._drops_white_space else self._encode_each
+        fresh = pa.table({"word": words.take(new), "ids": encode(words.take(new).to_pylist())})
         ids = pa.concat_arrays([*self._memo["ids"].filter(places.is_valid()).chunks, *fresh["ids"].chunks])
         self._memo = pa.concat_tables([self._memo, fresh]) if len(fresh) else self._memo
         while self._memo.nbytes > MEMO_BYTES:
