@@ -87,8 +87,15 @@ def score_documents(
         skew_join(blocks.select("block", "word"), words, ["word"]), allowMissingColumns=True
     )
     log_total = math.log10(train_tokens + vocabulary + 1)
-    stored = blocks.where("text IS NOT NULL").select("block", *texts.columns).groupBy("block")
-    scores = stored.cogroup(settle(answers).groupBy("block")).applyInArrow(
+    stored = blocks.where("text IS NOT NULL").select("block", *texts.columns)
+    # Hashing would put several blocks into some tasks. Each returns to the task that cut it instead.
+    home = F.shiftright("block", 32).cast("int")
+    tasks = (blocks.agg(F.max(home)).first()[0] or 0) + 1
+    own_texts, own_answers = (
+        side.withColumn("home", home).repartitionById(tasks, "home").groupBy("home", "block")
+        for side in (stored, settle(answers))
+    )
+    scores = own_texts.cogroup(own_answers).applyInArrow(
         lambda rows, answered: _block_scores(rows, answered, order, log_total), SCORES
     )
     return scores.select(
