@@ -31,6 +31,20 @@ def test_the_queue_yields_every_leaf_once_and_the_best_ones_early():
     assert hits >= 0.9 * 500
 
 
+@pytest.mark.parametrize("factor", [1.0, 1 + 2.0**-40, 1e200])
+def test_a_stored_forest_keeps_every_digit_and_is_narrow_where_it_can_be(factor):
+    forest = Forest.grow(np.arange(2000), clustered(2000, 3) * factor, 4, 32, 0)
+    stored = forest.to_bytes()
+    assert np.array_equal(Forest.from_bytes(stored).vectors, forest.vectors)
+    assert (len(stored) < forest.vectors.nbytes) == (factor == 1)
+
+
+def test_double_precision_vectors_are_ranked_by_digits_that_single_precision_lacks(spark):
+    rows = table(spark, "vec_id bigint, embedding array<double>", [(n, [1 + n * 2.0**-40, 0.0]) for n in range(5)])
+    found = ForestIndex.build(rows).search(rows.where("vec_id = 0"), 2)
+    assert rows_of(found) == [(0, 1, 4, 1 + 4 * 2.0**-40), (0, 2, 3, 1 + 3 * 2.0**-40)]
+
+
 def test_recall_against_brute_force_with_exact_scores_over_several_query_blocks(spark, monkeypatch):
     vectors = clustered(3000, 2)
     rows = table(spark, VECTORS, enumerate(vectors.tolist()))

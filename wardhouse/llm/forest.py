@@ -15,14 +15,15 @@ import numpy as np
 class Forest:
     """Balanced trees over the distinct `vectors`. Vector v has `ids[id_offsets[v] : id_offsets[v + 1]]`.
 
-    Node n of a tree has the children 2n and 2n + 1, and the root is 1. `members` has a row of vector
-    numbers for each leaf of each tree; a leaf that is one short repeats its last.
+    Node n of a tree has the children 2n and 2n + 1, and the root is 1. It splits along the line through
+    its two `pivots`, so it stores their numbers and no direction. `members` has a row of vector numbers
+    for each leaf of each tree; a leaf that is one short repeats its last.
     """
 
     vectors: np.ndarray
     ids: np.ndarray
     id_offsets: np.ndarray
-    directions: np.ndarray
+    pivots: np.ndarray
     thresholds: np.ndarray
     members: np.ndarray
 
@@ -37,11 +38,16 @@ class Forest:
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> Forest:
-        return cls(**np.load(io.BytesIO(stored)))
+        arrays = dict(np.load(io.BytesIO(stored)))
+        return cls(arrays.pop("vectors").astype(np.float64), **arrays)
 
     def to_bytes(self) -> bytes:
-        stored = io.BytesIO()
-        np.savez(stored, **{field.name: getattr(self, field.name) for field in fields(self)})
+        """The vectors are stored in single precision if that changes none of them."""
+        stored, arrays = io.BytesIO(), {field.name: getattr(self, field.name) for field in fields(self)}
+        with np.errstate(over="ignore"):
+            if np.array_equal(narrow := self.vectors.astype(np.float32), self.vectors):
+                arrays["vectors"] = narrow
+        np.savez(stored, **arrays)
         return stored.getvalue()
 
     def leaves(self, queries: np.ndarray) -> Iterator[np.ndarray]:
@@ -57,7 +63,7 @@ class Forest:
             tree, node = np.divmod(queues.pop(), 2 * leaf_count)
             while len(rows := np.flatnonzero(node < leaf_count)):
                 split = tree[rows], node[rows]
-                margins = np.einsum("ij,ij->i", self.directions[split], points[rows]) - self.thresholds[split]
+                margins = np.einsum("ij,ij->i", self._directions[split], points[rows]) - self.thresholds[split]
                 node[rows] = 2 * node[rows] + (margins >= 0)
                 queues.push(rows, 2 * leaf_count * tree[rows] + (node[rows] ^ 1), margins**2)
             yield self.members[tree, node - leaf_count]
@@ -81,6 +87,10 @@ class Forest:
     def _scaled(self) -> np.ndarray:
         return np.ascontiguousarray(_on_sphere(self.vectors)[:, :-1])
 
+    @cached_property
+    def _directions(self) -> np.ndarray:
+        return _lines(_on_sphere(self.vectors), self.pivots)
+
 
 class _Queues:
     """One priority queue of branches per row. A branch is pushed at the cost of the last one popped, and more."""
@@ -119,21 +129,26 @@ def _on_sphere(vectors: np.ndarray) -> np.ndarray:
     return (np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
 
 
+def _lines(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The unit direction from the second to the first point of each pair."""
+    lines = points[pivots[..., 0]] - points[pivots[..., 1]]
+    return lines / np.maximum(np.linalg.norm(lines, axis=-1, keepdims=True), np.finfo(np.float32).tiny)
+
+
 def _grow_tree(points: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
     """Split every node of a level at the median along the line through two random members of it."""
-    directions, thresholds = np.zeros((2**depth, points.shape[1]), np.float32), np.zeros(2**depth, np.float32)
-    order = np.arange(len(points), dtype=np.int32)
+    order = np.arange(len(points), dtype=np.min_scalar_type(len(points) - 1))
+    pivots, thresholds = np.zeros((2**depth, 2), order.dtype), np.zeros(2**depth, np.float32)
     for width in (2**level for level in range(depth)):
         edges = np.arange(2 * width + 1) * len(points) // (2 * width)
         starts, middles, sizes = edges[:-1:2], edges[1::2], np.diff(edges[::2])
         first = random.integers(sizes)
-        lines = points[order[starts + first]] - points[order[starts + (first + random.integers(1, sizes)) % sizes]]
-        lines /= np.maximum(np.linalg.norm(lines, axis=1, keepdims=True), np.finfo(np.float32).tiny)
+        pairs = order[starts[:, None] + np.column_stack([first, (first + random.integers(1, sizes)) % sizes])]
         nodes = np.repeat(np.arange(width), sizes)
-        along = np.einsum("ij,ij->i", points[order], lines[nodes])
+        along = np.einsum("ij,ij->i", points[order], _lines(points, pairs)[nodes])
         ascending = np.lexsort((along, nodes))
         order, along = order[ascending], along[ascending]
-        directions[width : 2 * width], thresholds[width : 2 * width] = lines, (along[middles - 1] + along[middles]) / 2
+        pivots[width : 2 * width], thresholds[width : 2 * width] = pairs, (along[middles - 1] + along[middles]) / 2
     edges = np.arange(2**depth + 1) * len(points) // 2**depth
     places = np.minimum(edges[:-1, None] + np.arange(np.diff(edges).max()), edges[1:, None] - 1)
-    return directions, thresholds, order[places]
+    return pivots, thresholds, order[places]

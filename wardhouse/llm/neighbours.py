@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.forest import Forest
-from wardhouse.llm.tasks import part_count, ship_package
+from wardhouse.llm.tasks import part_count, settle, ship_package
 from wardhouse.operators.keyed import latest_per_key, top_per_key
-from wardhouse.session import materialize, materialize_measured
 
 # A task holds this many vector components of a shard, and as many of a block of queries.
 VALUES_PER_TASK = 1 << 22
@@ -57,7 +56,7 @@ class ForestIndex:
             return pa.table({"width": shard["width"][:1], "shard": shard["shard"][:1], "forest": [forest.to_bytes()]})
 
         dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).groupBy("width", "shard")
-        return cls(materialize(dealt.applyInArrow(grow, "width int, shard bigint, forest binary")), shards)
+        return cls(settle(dealt.applyInArrow(grow, "width int, shard bigint, forest binary")), shards)
 
     def search(self, queries: DataFrame, k: int, *, recall: float = 0.97, sample_queries: int = 100) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and exact `score` of the `k` nearest rows found for each query.
@@ -65,9 +64,11 @@ class ForestIndex:
         A query never finds its own id, and ties go to the smaller id. Each shard is searched as deep as
         it takes to reach `recall` on `sample_queries` of the queries, and until it has yielded `k` rows.
         """
-        rows, values = _usable(queries)
+        usable, values = _usable(queries)
+        rows = settle(usable)
         sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_queries)
-        depths = sorted(row.leaves for row in self._nearest(sample, 1, k, _true_neighbours).select("leaves").collect())
+        exact = settle(self._nearest(sample, 1, k, _true_neighbours).select("leaves"))
+        depths = sorted(row.leaves for row in exact.collect())
         leaves = depths[math.ceil(recall * len(depths)) - 1] if depths else 0
         found = self._nearest(rows, -(-values // VALUES_PER_TASK) or 1, k, partial(_found_neighbours, leaves=leaves))
         return found.select("query_id", "rank", "vec_id", "score")
@@ -100,17 +101,21 @@ class ForestIndex:
 
 
 def _usable(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """The rows that take part, with their `width`, and their number of components in all."""
-    rows = vectors.selectExpr("cast(vec_id AS bigint)", "cast(embedding AS array<double>)").where(
+    """The rows that take part, with their `width`, and how many components they have at most.
+
+    Single-precision vectors travel as they are, and are widened inside the tasks.
+    """
+    is_narrow = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = f"cast(embedding AS array<{'float' if is_narrow else 'double'}>) AS embedding"
+    rows = vectors.selectExpr("cast(vec_id AS bigint)", embedding).where(
         "vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     )
     single = latest_per_key(rows, ["vec_id"], ["embedding"]).withColumn("width", F.size("embedding"))
-    stored, values = materialize_measured(single, F.sum("width"))
-    return stored, values or 0
+    return single, rows.agg(F.sum(F.size("embedding"))).first()[0] or 0
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
 def _found_neighbours(
