@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,16 @@ from hypothesis import strategies as st
 
 from tests.llm.support import library_tokenizer, prose, with_clashing_columns
 from tests.support import table
-from wardhouse.llm.chat import Budget, format_conversations, parse_window, plan_windows, render_turn, unescape
+from wardhouse.llm.chat import (
+    Budget,
+    format_conversations,
+    format_sections,
+    parse_window,
+    plan_windows,
+    render_turn,
+    unescape,
+)
+from wardhouse.llm.queries import conversation_digests
 from wardhouse.llm.tokenizer import tokenizer_file
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -45,11 +55,15 @@ CONVERSATIONS = {
 
 
 @pytest.fixture(scope="module")
-def windows(spark):
+def shuffled_turns(spark):
     rows = [(key, 10 * n, *turn) for key, turns in CONVERSATIONS.items() for n, turn in enumerate(turns)]
-    turns = with_clashing_columns(table(spark, TURNS, random.Random(0).sample(rows, len(rows))))
+    return with_clashing_columns(table(spark, TURNS, random.Random(0).sample(rows, len(rows))))
+
+
+@pytest.fixture(scope="module")
+def windows(shuffled_turns):
     found = defaultdict(list)
-    for window in format_conversations(turns, tokenizer_file(TOKENIZER), BUDGET).collect():
+    for window in format_conversations(shuffled_turns, tokenizer_file(TOKENIZER), BUDGET).collect():
         found[window.conv_id].append(window)
     return {key: sorted(own, key=lambda window: window.first_turn) for key, own in found.items()}
 
@@ -103,6 +117,18 @@ def test_only_a_turn_that_cannot_fit_exceeds_the_budget(windows):
     assert all(window.repeated_turns > 1 for window in windows[1] if window.first_turn in (16, 32, 48))
 
 
+@pytest.mark.parametrize("budget", [BUDGET, Budget(tokens=150)], ids=["some_split", "all_whole"])
+def test_conversations_are_read_back_to_the_digests_of_their_turns(shuffled_turns, budget):
+    rows = conversation_digests(format_sections(shuffled_turns, tokenizer_file(TOKENIZER), budget)).collect()
+    assert len(rows) == len({row.conv_id for row in rows}) == len(CONVERSATIONS)
+    for row in rows:
+        turns = CONVERSATIONS[row.conv_id]
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        targets = "".join(text for role, text in turns if role == "assistant")
+        assert (row.n_turns, row.turns_sha256) == (len(turns), sha256(said.encode()).hexdigest())
+        assert (row.loss_chars, row.loss_sha256) == (len(targets), sha256(targets.encode()).hexdigest())
+
+
 def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
     rows = [
         (1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)

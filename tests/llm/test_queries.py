@@ -23,14 +23,14 @@ from tests.llm.support import (
 from tests.llm.test_simhash import plain_fingerprint
 from tests.support import arrow_table, assert_matches_sql, data_dir, duckdb_over, rows_of, table
 from wardhouse.llm import queries, queries_sql
-from wardhouse.llm.chat import format_conversations
+from wardhouse.llm.chat import format_sections
 from wardhouse.llm.tokenizer import tokenizer_file
 from wardhouse.session import materialize
 
 
 def chat_digests(spark, folder):
     turns = queries.read_table(spark, folder, "conversations")
-    return queries.conversation_digests(format_conversations(turns, tokenizer_file(queries.CHAT_TOKENIZER)))
+    return queries.conversation_digests(format_sections(turns, tokenizer_file(queries.CHAT_TOKENIZER)))
 
 
 QUERIES = [

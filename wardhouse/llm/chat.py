@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wardhouse.llm.tasks import chunks, ship_package
 from wardhouse.llm.text import whole_text
 from wardhouse.llm.tokenizer import TOKEN_IDS, Codec, shared_codec
-from wardhouse.operators.keyed import skew_join
+from wardhouse.operators.keyed import skew_join, union_all
 from wardhouse.operators.series import number_series
 from wardhouse.session import materialize_measured
 
@@ -38,9 +39,8 @@ ESCAPED_ROLE = re.compile(r"(?:[^\\:]|\\.)*")
 
 TURN_ORDER = ["has_no_turn", "turn", "role", "text"]
 TURNS_PER_CHUNK = 2048
-WINDOWS = pa.schema(
+WINDOW = pa.struct(
     {
-        "conv_id": pa.int64(),
         "first_turn": pa.int64(),
         "repeated_turns": pa.int32(),
         "text": pa.string(),
@@ -50,6 +50,14 @@ WINDOWS = pa.schema(
         "over_budget": pa.bool_(),
     }
 )
+SECTIONS = pa.schema({"conv_id": pa.int64(), "section": pa.int64(), "windows": pa.list_(WINDOW)})
+
+
+class Sections(NamedTuple):
+    """Rows of `SECTIONS`: those that are a `whole` conversation, and those of conversations that were `split`."""
+
+    whole: DataFrame
+    split: DataFrame
 
 
 @dataclass(frozen=True)
@@ -81,6 +89,14 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str, budget:
     last, ties go by role and text, and repeated rows are repeated turns. An empty table gives no rows.
     Other columns are not read.
     """
+    return union_all(format_sections(conversations, tokenizer_path, budget)).select("conv_id", F.inline("windows"))
+
+
+def format_sections(conversations: DataFrame, tokenizer_path: str, budget: Budget = Budget()) -> Sections:
+    """The windows of `format_conversations`, as one ordered list per section of a conversation.
+
+    Most conversations are a single section, so further work on them needs no shuffle.
+    """
     ship_package(conversations.sparkSession)
     turns = conversations.select(
         # Structs compare their null fields as equal, so a null id joins like any other.
@@ -90,13 +106,14 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str, budget:
         F.coalesce("role", F.lit("")).alias("role"),
         whole_text().alias("text"),
     )
-    sections = (
-        _in_sections(turns, budget)
-        .groupBy(F.col("conversation.id").alias("conv_id"), "section")
-        .agg(F.sort_array(F.collect_list(F.struct("is_new", *TURN_ORDER))).alias("turns"))
-    )
-    codec = shared_codec(conversations.sparkSession, tokenizer_path)
-    return sections.mapInArrow(partial(_window_rows, codec=codec, budget=budget), from_arrow_schema(WINDOWS))
+    make_windows = partial(_section_rows, codec=shared_codec(conversations.sparkSession, tokenizer_path), budget=budget)
+
+    def formatted(rows: DataFrame) -> DataFrame:
+        sections = rows.groupBy(F.col("conversation.id").alias("conv_id"), "section")
+        ordered = sections.agg(F.sort_array(F.collect_list(F.struct("is_new", *TURN_ORDER))).alias("turns"))
+        return ordered.mapInArrow(make_windows, from_arrow_schema(SECTIONS))
+
+    return Sections(*map(formatted, _in_sections(turns, budget)))
 
 
 def escape(text: str) -> str:
@@ -138,50 +155,53 @@ def plan_windows(
         start = stop
 
 
-def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Add `section` and `is_new`. Later sections also borrow the system turn and their history."""
+def _in_sections(turns: DataFrame, budget: Budget) -> tuple[DataFrame, DataFrame]:
+    """The turns of short and of long conversations, with `section` and `is_new`.
+
+    Later sections also borrow the system turn and their history.
+    """
     length = budget.section_turns
     sizes = turns.groupBy("conversation").count().where(f"count > {length}")
     long_sizes, any_long = materialize_measured(sizes, F.count("*"))
     whole = {"section": F.lit(0).cast("bigint"), "is_new": F.lit(True)}
     if not any_long:
-        return turns.withColumns(whole)
+        return turns.withColumns(whole), turns.withColumns(whole).limit(0)
     short = skew_join(turns, long_sizes, ["conversation"], "left_anti").withColumns(whole)
     long = number_series(skew_join(turns, long_sizes, ["conversation"]), ["conversation"], TURN_ORDER, "position")
     own = f"(position - 1) div {length}"
     needed_until = f"if(position = 1 AND role = '{SYSTEM}', count, position + {budget.history_turns})"
     last = f"(least({needed_until}, count) - 1) div {length}"
     lent = long.selectExpr("*", f"explode(sequence({own}, {last})) AS section")
-    return short.unionByName(lent.selectExpr(*turns.columns, "section", f"section = {own} AS is_new"))
+    return short, lent.selectExpr(*turns.columns, "section", f"section = {own} AS is_new")
 
 
-def _window_rows(
+def _section_rows(
     batches: Iterator[pa.RecordBatch], codec: Callable[[], Codec], budget: Budget
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch["turns"], TURNS_PER_CHUNK):
-            sections = batch[chunk].to_pylist()
-            texts = [[render_turn(turn["role"], turn["text"]) for turn in section["turns"]] for section in sections]
+            keys, numbers, sections = (column.to_pylist() for column in batch[chunk].columns)
+            texts = [[render_turn(turn["role"], turn["text"]) for turn in turns] for turns in sections]
             parts = pa.array([part for own in texts for turn in own for part in turn])
             encoded = (ids.values.to_numpy() for ids in codec().encode(parts))
             ids = [[[next(encoded) for _ in turn] for turn in own] for own in texts]
-            rows = [window for section in zip(sections, texts, ids) for window in _windows(*section, budget)]
-            yield pa.RecordBatch.from_pylist(rows, WINDOWS)
+            windows = [list(_windows(*section, budget)) for section in zip(numbers, sections, texts, ids)]
+            yield pa.record_batch([keys, numbers, windows], schema=SECTIONS)
 
 
-def _windows(section: dict, texts: list[tuple], ids: list[list[np.ndarray]], budget: Budget) -> Iterator[dict]:
+def _windows(
+    section: int, turns: list[dict], texts: list[tuple], ids: list[list[np.ndarray]], budget: Budget
+) -> Iterator[dict]:
     """The windows of a section, given the text and the ids of each of the three parts of its turns."""
-    turns = section["turns"]
     borrowed = sum(not turn["is_new"] for turn in turns)
-    has_system = borrowed > budget.history_turns if section["section"] else turns[0]["role"] == SYSTEM
+    has_system = borrowed > budget.history_turns if section else turns[0]["role"] == SYSTEM
     for repeated, new in plan_windows([sum(map(len, parts)) for parts in ids], borrowed, has_system, budget):
         parts = [(turn, part) for turn in (*repeated, *new) for part in range(3)]
         is_target = [part == 1 and turn in new and turns[turn]["role"] == ASSISTANT for turn, part in parts]
         part_texts, part_ids = ([source[turn][part] for turn, part in parts] for source in (texts, ids))
         starts = [0, *accumulate(map(len, part_texts))]
         yield {
-            "conv_id": section["conv_id"],
-            "first_turn": section["section"] * budget.section_turns + new.start - borrowed,
+            "first_turn": section * budget.section_turns + new.start - borrowed,
             "repeated_turns": len(repeated),
             "text": "".join(part_texts),
             "loss_spans": [(starts[at], starts[at + 1]) for at in np.flatnonzero(is_target)],

@@ -5,7 +5,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ CORPUS_TOKENIZER = "word_bpe_49k.json"
 CHAT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (1, 2, 3)
+WINDOWS_PER_CHUNK = 256
 
 CONVERSATION_DIGESTS = pa.schema(
     {
@@ -121,15 +122,18 @@ def token_digests() -> list[Column]:
     ]
 
 
-def conversation_digests(windows: DataFrame) -> DataFrame:
+def conversation_digests(sections: chat.Sections) -> DataFrame:
     """Read chat windows back: per conversation, the counts and SHA-256 of its turns and of its targets.
 
-    A digest needs its conversation in order, so that streams through one task, a window at a time.
+    A conversation of one section is read where it was formatted. Only longer ones are shuffled again:
+    a digest needs their sections in order, so those stream through one task, one at a time.
     """
-    ship_package(windows.sparkSession)
-    needed = windows.select("conv_id", "first_turn", "repeated_turns", "text", "loss_spans")
-    ordered = needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return ordered.mapInArrow(_digest_rows, from_arrow_schema(CONVERSATION_DIGESTS))
+    ship_package(sections.whole.sparkSession)
+    without_ids = F.transform("windows", lambda window: window.dropFields("token_ids", "loss_mask"))
+    whole, split = (rows.withColumn("windows", without_ids) for rows in sections)
+    ordered = split.repartition("conv_id").sortWithinPartitions("conv_id", "section")
+    schema = from_arrow_schema(CONVERSATION_DIGESTS)
+    return ordered.mapInArrow(_digest_rows, schema).unionByName(whole.mapInArrow(_digest_rows, schema))
 
 
 def _held_out(folds: int) -> Column:
@@ -143,16 +147,17 @@ def _checksums(ids: pa.ListArray) -> pa.Array:
 
 
 def _digest_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    windows = (window for batch in batches for chunk in chunks(batch["text"]) for window in batch[chunk].to_pylist())
-    digests = (_digest(*conversation) for conversation in groupby(windows, key=lambda window: window["conv_id"]))
+    pieces = (batch[chunk] for batch in batches for chunk in chunks(batch["windows"], WINDOWS_PER_CHUNK))
+    sections = (section for piece in pieces for section in piece.to_pylist())
+    digests = (_digest(*conversation) for conversation in groupby(sections, key=lambda section: section["conv_id"]))
     while rows := list(islice(digests, 4096)):
         yield pa.RecordBatch.from_pylist(rows, CONVERSATION_DIGESTS)
 
 
-def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
+def _digest(conv_id: int | None, sections: Iterator[dict]) -> dict:
     turns, targets = sha256(), sha256()
     counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
-    for window in windows:
+    for window in chain.from_iterable(section["windows"] for section in sections):
         counts["n_windows"] += 1
         counts["formatted_chars"] += len(window["text"])
         for role, text in islice(chat.parse_window(window["text"]), window["repeated_turns"], None):
