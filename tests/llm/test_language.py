@@ -74,3 +74,11 @@ def test_more_languages_than_a_byte_has_bits_and_a_small_sample(spark):
     model = train_language_model(table(spark, DOCUMENTS, rows), sample_documents=10)
     found = model.predict(pa.array([prose(99, 40).translate(script) for script in scripts.values()]))
     assert found.field("lang_pred").to_pylist() == list(scripts)
+
+
+def test_a_text_that_changes_between_wanted_languages_stays(spark, model):
+    mixed = " ".join([prose(1, 80, "aa"), prose(2, 30, "bb"), prose(3, 30, "cc")])
+    documents = table(spark, "doc_id bigint, text string", [(1, mixed), (2, "xqj wvxk zzyq jjxw " * 20)])
+    assert identify_language(documents, model).where("doc_id = 1").first().score < 0.5
+    assert [row.doc_id for row in keep_languages(documents, model).collect()] == [1]
+    assert keep_languages(documents, model, languages=["aa", "dd"]).count() == 0

@@ -55,28 +55,35 @@ class LanguageModel:
             filled[place] = bits.mean()
         return cls(languages, gram_lengths, filters, filled**PROBES)
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
+    def predict(self, texts: pa.Array, together: Sequence[str] = ()) -> pa.StructArray:
+        """`lang_pred` and `score`. If one of `together` wins, it scores the n-grams of any of them."""
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         names = np.array([*self.languages, UNDETERMINED])
-        shares = np.column_stack([self._contained_shares(texts), np.zeros(len(texts))])
+        is_joint = np.array([language in together for language in self.languages], bool)
+        own_shares, joint_shares = self._contained_shares(texts, is_joint)
+        shares = np.column_stack([own_shares, np.zeros(len(texts))])
         best = np.where(has_letter, shares.argmax(axis=1), len(self.languages))
-        scores = shares[np.arange(len(texts)), best]
+        scores = np.where(np.append(is_joint, False)[best], joint_shares, shares[np.arange(len(texts)), best])
         return pa.StructArray.from_arrays([pa.array(names[best]), pa.array(scores)], ["lang_pred", "score"])
 
-    def _contained_shares(self, texts: pa.Array) -> np.ndarray:
-        """Per text and language, the estimated share of the text's n-grams that the language has."""
+    def _contained_shares(self, texts: pa.Array, is_joint: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The estimated share of each text's n-grams that each language has, and that any joint one has."""
+        joint_masks = np.packbits(is_joint, bitorder="little")
         hits = np.zeros((len(texts), len(self.filters), 8))
-        totals = np.zeros(len(texts))
+        totals, joint_hits = np.zeros((2, len(texts)))
         for rows, grams in _grams(texts, self.gram_lengths):
             totals += np.bincount(rows, minlength=len(texts))
-            slots = _slots(grams)
+            slots, in_joint = _slots(grams), np.zeros(len(grams), np.uint8)
             for plane, table in enumerate(self.filters):
                 masks = np.bitwise_and.reduce([table[probe] for probe in slots])
                 mask_counts = np.bincount(rows * 256 + masks, minlength=256 * len(texts))
                 hits[:, plane] += mask_counts.reshape(-1, 256) @ MASK_BITS
-        observed = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(totals, 1)[:, None]
-        chance = self.false_positive_rates
-        return np.clip((observed - chance) / (1 - chance), 0, 1)
+                in_joint |= masks & joint_masks[plane]
+            joint_hits += np.bincount(rows[in_joint != 0], minlength=len(texts))
+        counts = np.column_stack([hits.reshape(len(texts), -1)[:, : len(self.languages)], joint_hits])
+        chance = np.append(self.false_positive_rates, 1 - np.prod(1 - self.false_positive_rates[is_joint]))
+        shares = np.clip((counts / np.maximum(totals, 1)[:, None] - chance) / (1 - chance), 0, 1)
+        return shares[:, :-1], shares[:, -1]
 
 
 def train_language_model(
@@ -106,16 +113,18 @@ def train_language_model(
     return LanguageModel.from_words(words, tuple(sizes[number].lang for number in learned), tuple(gram_lengths))
 
 
-def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(documents: DataFrame, model: LanguageModel, *, together: Sequence[str] = ()) -> DataFrame:
     """Add `lang_pred` and `score`, the share of the whole text's n-grams that this language has.
 
+    The languages in `together` pool their n-grams for the score, though not for the prediction.
+
     Only `text` is read, and no row is shuffled. A null text, one without a letter, and any text under
     a model that learned nothing get `und` and score 0. A tie goes to the commoner language.
     Every row is kept with its other columns, repeats included, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     predict = column_function(
-        documents.sparkSession, lambda texts: shared.value.predict(texts), "lang_pred string, score double"
+        documents.sparkSession, lambda texts: shared.value.predict(texts, together), "lang_pred string, score double"
     )
     found = free_name("language", documents)
     results = {name: F.col(found)[name] for name in ("lang_pred", "score")}
@@ -125,9 +134,13 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     documents: DataFrame, model: LanguageModel, *, languages: Sequence[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The unchanged rows that reach `min_score` in one of `languages`, by default in any learned one."""
+    """The unchanged rows that are mainly in one of `languages`, by default in any learned one.
+
+    These languages must have `min_score` of a text's n-grams between them, so a text that changes from
+    one to another stays.
+    """
     wanted = list(model.languages if languages is None else languages)
-    found = identify_language(documents.select("text", F.struct("*").alias("row")), model)
+    found = identify_language(documents.select("text", F.struct("*").alias("row")), model, together=wanted)
     return found.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select("row.*")
 
 
