@@ -70,6 +70,25 @@ def test_growth_and_weekends_are_recovered_despite_outliers(spark):
     ]
 
 
+def test_growth_goes_on_unless_the_caller_limits_it(spark):
+    def runs(days):
+        rows = [(f"m{day}", "m", START + timedelta(day), round(1e6 * 1.01**day)) for day in days]
+        return table(spark, schemas.QUALITY_HISTORY, rows)
+
+    trends = forecast.fit_trends(runs(range(21)))
+    for growth_days, grown_until in ((None, 220), (30, 50)):
+        predicted = rows_of(forecast.with_forecast(runs([220]), trends, growth_days), "predicted_rows")
+        assert predicted == [(pytest.approx(1e6 * 1.01**grown_until, rel=1e-3),)]
+
+
+def test_large_proposed_ranks_are_told_apart(spark):
+    verified = [{"blast_radius_rank": rank, "actual_rank": rank} for rank in range(100, 2100, 20)]
+    model = impact_rank.train_rank_model(table(spark, schemas.INCIDENTS, verified))
+    unseen = table(spark, schemas.INCIDENTS, [{"blast_radius_rank": rank} for rank in (510, 1510)])
+    predicted = rows_of(impact_rank.with_predicted_rank(unseen, model), "predicted_rank")
+    assert predicted == [(pytest.approx(rank, rel=0.05),) for rank in (510, 1510)]
+
+
 def test_odd_rows_get_finite_predictions(spark, tmp_path):
     write_odd_tables(tmp_path)
     for query, column, low, high in (
